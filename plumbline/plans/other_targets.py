@@ -48,14 +48,14 @@ def order_revenue_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a ladder of models of order revenue, and select one."""
     # Sums of doubles can differ in the last bit when recomputed, and exact medians read the rows
     # more than once. The checkpoint fixes them, and spares a lost executor the joins.
-    facts = checkpoint(order_facts(spark, data_dir))
+    facts = checkpoint(_order_facts(spark, data_dir))
     selection = select_model(facts, REVENUE_LADDER, "revenue", hash_fold("o_orderkey"))
     return selection.leaderboard.table(spark).select(
         "model", "rung", "cv_mae", "cv_rmse", "cv_adj_r2", "is_best", "is_selected"
     )
 
 
-def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order that has lines, a customer and a nation. Totals skip null and NaN."""
     lineitem, orders, customer, nation = (
         input_table(spark, data_dir, name) for name in ("lineitem", "orders", "customer", "nation")
