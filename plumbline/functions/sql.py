@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 
 MISSING_LEVEL = "Missing"
 
-_PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .,()&-]*")
+_PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .,:()<>&#/+-]*")
 
 
 def quote(name: str) -> str:

@@ -79,13 +79,14 @@ class Market:
     spark: SparkSession
     data_dir: str
 
-    def table(self, name: str, spread: bool = False) -> DataFrame:
-        """Any table of the folder; see :func:`plumbline.sources.tables.input_table`."""
-        return input_table(self.spark, self.data_dir, name, spread=spread)
+    def table(self, name: str) -> DataFrame:
+        """Any table of the folder."""
+        return input_table(self.spark, self.data_dir, name)
 
     def sales(self, spread: bool = False) -> DataFrame:
-        """Every recorded sale."""
-        return self.table("home_sales", spread)
+        """Every recorded sale. With ``spread``, even a small table is read by all cores."""
+        spread_by = SALE_KEY if spread else None
+        return input_table(self.spark, self.data_dir, "home_sales", spread_by=spread_by)
 
     def priced_sales(self, spread: bool = True) -> DataFrame:
         """The sales with a finite price, which are all that a model can learn from."""

@@ -15,6 +15,7 @@ from plumbline.functions import sql
 from plumbline.functions.statistics import FENCE_REACH, fences
 from plumbline.operators.levels import by_level
 from plumbline.operators.lookup import attach
+from plumbline.operators.melt import label
 from plumbline.operators.quantiles import QUARTILES, grouped_quantiles
 from plumbline.runtime import checkpoint
 
@@ -23,7 +24,8 @@ _GROUP = ["field", "level_name"]
 
 def group_median(rows: DataFrame, fields: Sequence[str], target: str) -> DataFrame:
     """Each level's ``n_rows`` and exact ``median``."""
-    return grouped_quantiles(_values(rows, fields, target), _GROUP, "value", {"median": 0.5})
+    medians = grouped_quantiles(_values(rows, fields, target), _GROUP, "value", {"median": 0.5})
+    return label(medians, "field", fields)
 
 
 def rank_levels(rows: DataFrame, fields: Sequence[str], target: str) -> DataFrame:
@@ -34,19 +36,24 @@ def rank_levels(rows: DataFrame, fields: Sequence[str], target: str) -> DataFram
 
 
 def box_stats(
-    rows: DataFrame, fields: Sequence[str], target: str, reach: float = FENCE_REACH
+    rows: DataFrame,
+    fields: Sequence[str],
+    target: str,
+    reach: float = FENCE_REACH,
+    rank_error: float = 0.0,
 ) -> DataFrame:
-    """Each level's exact box plot.
+    """Each level's box plot.
 
-    A whisker ends at the furthest value within its fence, but never inside the box.
+    A whisker ends at the furthest value within its fence, but never inside the box. With a
+    ``rank_error`` the quartiles are estimates, but the rest is exact for the quartiles given.
 
     Returns:
         ``n_rows``, ``q1``, ``median``, ``q3``, ``whisker_low``, ``whisker_high``, ``n_outliers``.
     """
     values = _values(rows, fields, target)
-    quartiles = grouped_quantiles(values, _GROUP, "value", QUARTILES)
+    quartiles = grouped_quantiles(values, _GROUP, "value", QUARTILES, rank_error)
     inlier = F.when(F.col("side").isNull(), F.col("value"))
-    return (
+    boxes = (
         _with_sides(values, quartiles, reach)
         .groupBy(*_GROUP)
         .agg(
@@ -57,6 +64,7 @@ def box_stats(
             F.count("side").alias("n_outliers"),
         )
     )
+    return label(boxes, "field", fields)
 
 
 def box_outliers(
@@ -65,39 +73,12 @@ def box_outliers(
     """The rows strictly beyond their level's fences, with the ``side``, ``low`` or ``high``."""
     values = _values(rows, fields, target, [key])
     quartiles = grouped_quantiles(values, _GROUP, "value", QUARTILES)
-    return (
+    outliers = (
         _with_sides(values, quartiles, reach)
         .where("side IS NOT NULL")
         .select("field", sql.quote(key), "level_name", F.col("value").alias(target), "side")
     )
-
-
-def approx_box_stats(
-    rows: DataFrame,
-    fields: Sequence[str],
-    target: str,
-    rank_error: float = 0.0025,
-    reach: float = FENCE_REACH,
-) -> DataFrame:
-    """Sketched quartiles, within ``rank_error * n`` in rank, and the exact count beyond them.
-
-    Returns:
-        ``n_rows``, ``q1``, ``median``, ``q3`` and ``n_outliers``, after two passes in all.
-    """
-    values = _values(rows, fields, target)
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
-    quartiles = values.groupBy(*_GROUP).agg(
-        *(sketch[at].alias(quartile) for at, quartile in enumerate(QUARTILES))
-    )
-    return (
-        _with_sides(values, quartiles, reach)
-        .groupBy(*_GROUP)
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(F.max(quartile).alias(quartile) for quartile in QUARTILES),
-            F.count("side").alias("n_outliers"),
-        )
-    )
+    return label(outliers, "field", fields)
 
 
 def _values(

@@ -11,7 +11,6 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 from plumbline.functions import sql
 from plumbline.functions.formatting import NumberFormat
 from plumbline.functions.terms import Term
-from plumbline.runtime import local_frame
 
 
 def present_value(field: StructField) -> str:
@@ -49,6 +48,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*sql.named(casts))
 
 
+def with_column_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly SQL expression so that it is evaluated once per row, however often it is used.
+
+    The optimizer copies an ordinary projection into every filter that mentions it. It does not do
+    that to a generator, so the value is produced by one that yields a single row.
+    """
+    return rows.selectExpr("*", f"explode(array({expression})) AS {sql.quote(name)}")
+
+
 def add_terms(rows: DataFrame, terms: Iterable[Term]) -> DataFrame:
     """Add one column per term: an integer for a bare 0/1 flag, otherwise a double."""
     return rows.withColumns(
@@ -68,35 +76,3 @@ def rescale(rows: DataFrame, columns: Sequence[str], divisor: float, suffix: str
 def format_columns(rows: DataFrame, formats: Mapping[str, NumberFormat]) -> DataFrame:
     """Replace numeric columns by their text."""
     return rows.withColumns({name: show(F.col(sql.quote(name))) for name, show in formats.items()})
-
-
-def melt(
-    rows: DataFrame,
-    values: Mapping[str, str],
-    name: str,
-    value: str,
-    keep: Sequence[str] = (),
-    seed_nulls: bool = False,
-) -> DataFrame:
-    """One row per input row and entry of ``values``, which maps labels to SQL of one type.
-
-    Aggregating the result by label treats any number of columns in one scan, with generated code
-    that stays small enough for the JVM to compile.
-
-    Args:
-        rows: The wide table.
-        values: Labels and their SQL expressions.
-        name: The output column for the label.
-        value: The output column for the value.
-        keep: Columns to repeat on every output row.
-        seed_nulls: Add a row of nulls per label, so that aggregates that skip nulls report every
-            label even for an empty table.
-    """
-    stacked = f"posexplode({sql.array(values.values())}) AS (_position, {sql.quote(value)})"
-    label = f"{sql.texts(values)}[_position] AS {sql.quote(name)}"
-    kept = sql.quoted(keep)
-    long = rows.selectExpr(*kept, stacked).selectExpr(*kept, label, sql.quote(value))
-    if seed_nulls:
-        labels = local_frame(rows.sparkSession, zip(values), f"{sql.quote(name)} string")
-        long = long.unionByName(labels.coalesce(1), allowMissingColumns=True)
-    return long

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from plumbline.functions import sql
 from plumbline.functions.statistics import CONSTANT_TOLERANCE, varies
 from plumbline.functions.terms import Term
-from plumbline.operators.columns import melt
-from plumbline.operators.gram import gram_matrices
+from plumbline.operators.gram import as_matrix, gram_matrices
+from plumbline.operators.melt import aggregate_each, label, melt
 from plumbline.operators.rank_search import RankSearch, Series, quantile_ranks
 from plumbline.runtime import local_frame
 
@@ -23,9 +23,9 @@ def complete_pairs(
     rows: DataFrame, features: Sequence[str], target: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``keep``, the target, ``feature`` and its value ``x``, wherever both numbers are finite."""
-    values = {feature: sql.finite(feature) for feature in features}
     usable = rows.where(sql.is_finite(target))
-    return melt(usable, values, "feature", "x", [*keep, target]).where("x IS NOT NULL")
+    pairs = melt(usable, map(sql.finite, features), "feature", "x", [*keep, target])
+    return label(pairs.where("x IS NOT NULL"), "feature", features)
 
 
 def simple_ols(rows: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -35,23 +35,22 @@ def simple_ols(rows: DataFrame, features: Sequence[str], target: str) -> DataFra
         Per ``feature``: ``n_pairs``, ``x_low``, ``x_high``, ``slope``, ``intercept``, Pearson's
         ``r`` and ``r2``. A constant feature has no line, and a constant target no correlation.
     """
-    values = {feature: sql.finite(feature) for feature in features}
-    usable = rows.where(sql.is_finite(target)).withColumn("_target", F.expr(sql.double(target)))
-    pairs = melt(usable, values, "feature", "x", ["_target"], seed_nulls=True)
-
-    x = F.col("x")
+    x = F.col("value")
     y = F.when(x.isNotNull(), F.col("_target"))
     covariance = F.when(varies(y), F.covar_pop(x, y))
     slope = F.when(varies(x), F.try_divide(F.coalesce(covariance, F.lit(0.0)), F.var_pop(x)))
     r = F.when(varies(x), F.try_divide(covariance, F.sqrt(F.var_pop(x)) * F.stddev_pop(y)))
-    lines = pairs.groupBy("feature").agg(
+    statistics = [
         F.count(x).alias("n_pairs"),
         F.min(x).alias("x_low"),
         F.max(x).alias("x_high"),
         slope.alias("slope"),
         (F.avg(y) - slope * F.avg(x)).alias("intercept"),
         r.alias("r"),
-    )
+    ]
+    usable = rows.where(sql.is_finite(target)).withColumn("_target", F.expr(sql.double(target)))
+    values = {feature: sql.finite(feature) for feature in features}
+    lines = aggregate_each(usable, values, "feature", statistics, keep=["_target"])
     return lines.withColumn("r2", F.col("r") * F.col("r"))
 
 
@@ -84,19 +83,18 @@ def pairwise_correlations(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
     With gaps set to 0, the cross-products of the terms' presence flags, values and squares hold
     every pair's sums, so no row is repeated per pair. A first pass finds centres for accuracy.
     """
-    expressions = [term.expression for term in terms]
-    search = RankSearch(rows, expressions, quantile_ranks(0.5))
-    centres = np.array([search.quantile(Series(at), 0.5) or 0.0 for at in range(len(terms))])
+    size = len(terms)
+    packed = rows.selectExpr(f"{sql.array(term.expression for term in terms)} AS values")
+    search = RankSearch(packed, "values", size, quantile_ranks(0.5))
+    centres = np.array([search.quantile(Series(at), 0.5) or 0.0 for at in range(size)])
 
     def expand(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        values = as_matrix(batch["values"])
         present = ~np.isnan(values)
         distances = np.where(present, values - centres, 0.0)
         yield 0, np.hstack([present, distances, distances**2])
 
-    inputs = rows.selectExpr(*(f"{value} AS _{at}" for at, value in enumerate(expressions)))
-    size = len(terms)
-    blocks = gram_matrices(inputs, expand, 3 * size)[0].reshape(3, size, 3, size)
+    blocks = gram_matrices(packed, expand, 3 * size)[0].reshape(3, size, 3, size)
 
     # Entry [a, b] of each matrix is about term a, in the rows that also have term b.
     counts, sums, squares, products = (blocks[i, :, j] for i, j in [(0, 0), (1, 0), (2, 0), (1, 1)])

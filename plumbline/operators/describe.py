@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from plumbline.functions import sql
 from plumbline.functions.metrics import mae
 from plumbline.functions.statistics import sample_skewness
-from plumbline.operators.columns import melt, null_non_finite, present_value
+from plumbline.operators.columns import null_non_finite, present_value
 from plumbline.operators.lookup import attach
+from plumbline.operators.melt import aggregate_each
 from plumbline.operators.quantiles import grouped_quantiles
-from plumbline.operators.rank_search import exact_quantiles
-from plumbline.runtime import checkpoint
+from plumbline.operators.rank_search import RankSearch, Series, exact_quantiles, quantile_ranks
+from plumbline.runtime import checkpoint, local_frame
 
 
 def preview(rows: DataFrame, columns: Sequence[str], order_by: str, count: int = 5) -> DataFrame:
@@ -42,18 +43,15 @@ def missing_profile(rows: DataFrame) -> DataFrame:
 def column_summary(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per numeric field, the count, mean, sample deviation, range and skewness of finite values."""
     value = F.col("value")
-    return (
-        _finite_values(rows, fields)
-        .groupBy("field")
-        .agg(
-            F.count(value).alias("n_values"),
-            F.avg(value).alias("mean_value"),
-            F.stddev_samp(value).alias("std_value"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            sample_skewness(value).alias("skewness"),
-        )
-    )
+    statistics = [
+        F.count(value).alias("n_values"),
+        F.avg(value).alias("mean_value"),
+        F.stddev_samp(value).alias("std_value"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        sample_skewness(value).alias("skewness"),
+    ]
+    return aggregate_each(rows, {field: sql.finite(field) for field in fields}, "field", statistics)
 
 
 def target_summary(rows: DataFrame, target: str, by: Sequence[str] = ()) -> DataFrame:
@@ -86,16 +84,19 @@ def target_summary(rows: DataFrame, target: str, by: Sequence[str] = ()) -> Data
     )
 
 
-def approx_medians(rows: DataFrame, fields: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """Per numeric field, in one pass, a value whose rank is within ``rank_error * n`` of the middle."""
-    return (
-        _finite_values(rows, fields)
-        .groupBy("field")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.percentile_approx("value", 0.5, round(1 / rank_error)).alias("approx_median"),
-        )
-    )
+def medians(rows: DataFrame, fields: Sequence[str], rank_error: float = 0.0) -> DataFrame:
+    """Per numeric ``field``, the exact number of finite values and their ``median``.
+
+    With a ``rank_error``, the search stops at any value whose rank is within that share of the
+    rows from the middle, which on very large tables halves the number of passes.
+    """
+    values = sql.array(map(sql.finite, fields))
+    search = RankSearch(rows, values, len(fields), quantile_ranks(0.5)).finish(rank_error)
+    entries = [
+        (field, search.sizes[Series(at)], search.quantile(Series(at), 0.5))
+        for at, field in enumerate(fields)
+    ]
+    return local_frame(rows.sparkSession, entries, "field string, n_values bigint, median double")
 
 
 def approx_distinct_counts(rows: DataFrame, sketch_bits: int = 14) -> DataFrame:
@@ -103,16 +104,14 @@ def approx_distinct_counts(rows: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
     The standard error is about ``2 ** (-sketch_bits / 2)``, under 1% by default.
     """
-    present = {field.name: present_value(field) for field in rows.schema}
-    hashes = {name: f"IF({value} IS NULL, NULL, xxhash64({value}))" for name, value in present.items()}
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", sketch_bits))
-    return (
-        melt(rows, hashes, "column_name", "hash", seed_nulls=True)
-        .groupBy("column_name")
-        .agg(F.count("hash").alias("n_present"), estimate.alias("approx_distinct"))
+    hashes = {
+        f"_{at}": f"IF({value} IS NULL, NULL, xxhash64({value}))"
+        for at, value in enumerate(map(present_value, rows.schema))
+    }
+    counts = sql.array(
+        f"struct({sql.text(column)} AS column_name, count({name}) AS n_present, "
+        f"hll_sketch_estimate(hll_sketch_agg({name}, {sketch_bits:d})) AS approx_distinct)"
+        for column, name in zip(rows.columns, hashes)
     )
-
-
-def _finite_values(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    values = {field: sql.finite(field) for field in fields}
-    return melt(rows, values, "field", "value", seed_nulls=True)
+    hashed = rows.selectExpr(*sql.named(hashes))
+    return hashed.selectExpr(f"{counts} AS counts").selectExpr("inline(counts)")

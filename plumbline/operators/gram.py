@@ -26,6 +26,11 @@ _BLOCK_CELLS = 1 << 21
 Expander = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 
 
+def as_matrix(arrays: pa.ListArray) -> np.ndarray:
+    """A nonempty column of equally long arrays of doubles as a matrix, with NaN for null."""
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
+
+
 def dense_blocks(
     batches: Iterable[pa.RecordBatch], expand: Expander, width: int
 ) -> Iterator[tuple[int, np.ndarray]]:

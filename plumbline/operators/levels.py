@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
-from plumbline.operators.columns import melt
+from plumbline.operators.melt import label, melt
 
 
 def fill_category(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -28,13 +28,14 @@ def filter_level(rows: DataFrame, field: str, level: str) -> DataFrame:
 
 
 def by_level(rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and field: ``keep``, ``field`` and ``level_name``."""
-    return melt(rows, {field: sql.level(field) for field in fields}, "field", "level_name", keep)
+    """One row per input row and field: ``keep``, the ``field``'s position and ``level_name``."""
+    return melt(rows, map(sql.level, fields), "field", "level_name", keep)
 
 
 def level_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``n_rows`` for every ``field`` and ``level_name`` that occurs."""
-    return by_level(rows, fields).groupBy("field", "level_name").agg(F.count("*").alias("n_rows"))
+    counts = by_level(rows, fields).groupBy("field", "level_name").agg(F.count("*").alias("n_rows"))
+    return label(counts, "field", fields)
 
 
 def unknown_codes(rows: DataFrame, allowed: Mapping[str, Sequence[str]], key: str) -> DataFrame:
@@ -43,17 +44,15 @@ def unknown_codes(rows: DataFrame, allowed: Mapping[str, Sequence[str]], key: st
     Returns:
         ``field``, ``bad_value``, ``n_rows`` and ``first_id``, the least ``key`` among those rows.
     """
-    as_text = {field: f"CAST({sql.quote(field)} AS STRING)" for field in allowed}
-    offending = {
-        field: f"IF({sql.is_one_of(value, allowed[field])}, NULL, {value})"
-        for field, value in as_text.items()
-    }
-    return (
-        melt(rows, offending, "field", "bad_value", [key])
-        .where("bad_value IS NOT NULL")
+    as_text = [f"CAST({sql.quote(field)} AS STRING)" for field in allowed]
+    codes = sql.array(map(sql.texts, allowed.values()))
+    offending = (
+        melt(rows, as_text, "field", "bad_value", [key])
+        .where(f"NOT array_contains({codes}[field], bad_value)")
         .groupBy("field", "bad_value")
         .agg(F.count("*").alias("n_rows"), F.min(sql.quote(key)).alias("first_id"))
     )
+    return label(offending, "field", allowed)
 
 
 def unseen_levels(
@@ -69,10 +68,11 @@ def unseen_levels(
     """
     known = by_level(training, fields).distinct()
     dropped = known.groupBy("field").agg(F.min("level_name").alias("scored_as"))
-    return (
+    unseen = (
         by_level(rows, fields, [key])
         .groupBy("field", "level_name")
         .agg(F.count("*").alias("n_rows"), F.min(sql.quote(key)).alias("first_id"))
         .join(known, ["field", "level_name"], "left_anti")
         .join(F.broadcast(dropped), "field", "left")  # One row per field.
     )
+    return label(unseen, "field", fields)

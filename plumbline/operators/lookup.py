@@ -27,7 +27,10 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     so a task that runs again sends its rows to the same places.
     """
     renamed = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
-    matches = [f"{sql.quote(key)} <=> {other}" for key, other in renamed.items()]
+    matches = [
+        f"{sql.quote(key)} {'<=>' if rows.schema[key].nullable else '='} {other}"
+        for key, other in renamed.items()
+    ]
     right = lookup.withColumnsRenamed(renamed)
 
     if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:

@@ -20,15 +20,21 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def grouped_quantiles(
-    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    quantiles: Mapping[str, float],
+    rank_error: float = 0.0,
 ) -> DataFrame:
-    """Exact, linearly interpolated quantiles of each group's finite values.
+    """Linearly interpolated quantiles of each group's finite values.
 
     Args:
         rows: The input, which must give the same rows each time it is read.
         keys: The grouping columns.
         column: The numeric column.
         quantiles: Output column names and their probabilities.
+        rank_error: By what share of a group's rows a rank may be off, to save passes. With 0, the
+            quantiles are exact.
 
     Returns:
         One row per group that has a finite value: the keys, ``n_rows`` and the quantiles.
@@ -36,10 +42,11 @@ def grouped_quantiles(
     group = sql.quoted(keys)
     values = (
         rows.where(sql.is_finite(column))
-        .selectExpr(*group, f"{sql.double(column)} AS _value")
+        .selectExpr(*group, f"coalesce({sql.double(column)}, 0D) AS _value")
         .selectExpr("*", f"{cells.cell('_value', 0)} AS _root")
     )
     holds_a_rank = _holds_a_rank(quantiles.values())
+    is_open = f"_low < _high AND _size > {sql.number(rank_error)} * n_rows"
 
     brackets = (
         _count(values, [*group, "_root"])
@@ -50,7 +57,7 @@ def grouped_quantiles(
     depth = 0
     while depth < cells.EXACT_DEPTH:
         brackets = checkpoint(brackets)
-        fullest = brackets.where("_low < _high").agg(F.max("_size")).first()[0]
+        fullest = brackets.where(is_open).agg(F.max("_size")).first()[0]
         if fullest is None:
             break
         depth = cells.next_depth(depth, fullest)

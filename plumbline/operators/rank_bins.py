@@ -43,7 +43,8 @@ def _reaches(
     if not order:
         raise ValueError("Rows cannot be ranked: their key is not unique.")
     head, *tie_breakers = order
-    search = RankSearch(rows, [head], lambda size: [r for r in ranks(size) if r < size]).finish()
+    search = RankSearch(rows, sql.array([head]), 1, lambda n: [r for r in ranks(n) if r < n])
+    search.finish()
 
     conditions: dict[int, str] = {}
     cut_ties: dict[Bracket, list[int]] = {}

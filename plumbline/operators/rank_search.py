@@ -80,7 +80,8 @@ class RankSearch:
 
     Args:
         rows: The input, which must give the same rows each time it is read.
-        columns: SQL expressions for finite doubles. Nulls are skipped.
+        values: SQL for an array of finite doubles, one per searched column. Nulls are skipped.
+        n_columns: The length of that array.
         ranks: Given the number of values in a series, the wanted ranks, counted from 0.
         fold: An integer column without nulls. Each of ``folds`` is left out in turn.
         folds: The folds to leave out. The series of all rows is always searched.
@@ -94,7 +95,8 @@ class RankSearch:
     def __init__(
         self,
         rows: DataFrame,
-        columns: Sequence[str],
+        values: str,
+        n_columns: int,
         ranks: Callable[[int], Iterable[int]],
         *,
         fold: str | None = None,
@@ -102,31 +104,31 @@ class RankSearch:
         weight: str | None = None,
     ) -> None:
         self._rows = rows
-        self._columns = columns
-        self._fold = "0" if fold is None else sql.quote(fold)
+        self._values, self._n_columns = values, n_columns
+        self._fold = "0L" if fold is None else sql.quote(fold)
         self._weight = "1L" if weight is None else sql.quote(weight)
         self._depth = 0
         self.sizes: dict[Series, int] = {}
         self.brackets: dict[tuple[Series, int], Bracket] = {}
 
-        for column, histogram in self._histograms(range(len(columns))).items():
+        for column, histogram in enumerate(self._histograms()):
             for held_out in (None, *folds):
                 series = Series(column, held_out)
                 size = self.sizes[series] = int(histogram.counts_without(held_out).sum())
                 for rank in ranks(size) if size else ():
                     self.brackets[series, rank] = histogram.narrow(_WHOLE_LINE, held_out, rank)
 
-    def finish(self) -> RankSearch:
-        """Narrow every bracket down to a single value."""
-        while pending := {key: b for key, b in self.brackets.items() if b.low < b.high}:
-            open_cells: dict[int, set[float]] = {}
+    def finish(self, rank_error: float = 0.0) -> RankSearch:
+        """Narrow every bracket to a single value, or to ``rank_error`` of its series' rows."""
+        while pending := self._open_brackets(rank_error):
+            open_cells: list[set[float]] = [set() for _ in range(self._n_columns)]
             for (series, _), bracket in pending.items():
-                open_cells.setdefault(series.column, set()).add(bracket.cell)
-            wanted = sql.array(sql.numbers(sorted(found)) for found in open_cells.values())
+                open_cells[series.column].add(bracket.cell)
+            wanted = sql.array(sql.numbers(sorted(found)) for found in open_cells)
             inside = f"array_contains({wanted}[position], {cells.cell('value', self._depth)})"
 
             self._depth = cells.next_depth(self._depth, max(b.size for b in pending.values()))
-            histograms = self._histograms(list(open_cells), inside)
+            histograms = self._histograms(inside)
             for (series, rank), bracket in pending.items():
                 histogram = histograms[series.column]
                 self.brackets[series, rank] = histogram.narrow(bracket, series.held_out, rank)
@@ -145,16 +147,22 @@ class RankSearch:
         share = position % 1
         return lower if lower == upper else lower * (1 - share) + upper * share
 
-    def _histograms(self, columns: Sequence[int], inside: str = "true") -> dict[int, _Histogram]:
+    def _open_brackets(self, rank_error: float) -> dict[tuple[Series, int], Bracket]:
+        return {
+            (series, rank): bracket
+            for (series, rank), bracket in self.brackets.items()
+            if bracket.low < bracket.high and bracket.size > rank_error * self.sizes[series]
+        }
+
+    def _histograms(self, inside: str = "true") -> list[_Histogram]:
         """Count in one pass. The result's size is bounded by the cells, not by the rows."""
-        if not columns:
-            return {}
-        values = sql.array(self._columns[column] for column in columns)
+        if not self._n_columns:
+            return []
         table = (
             self._rows.selectExpr(
                 f"{self._fold} AS fold",
                 f"{self._weight} AS weight",
-                f"posexplode({values}) AS (position, value)",
+                f"posexplode_outer({self._values}) AS (position, value)",
             )
             .where(f"value IS NOT NULL AND {inside}")
             .selectExpr("*", f"{cells.cell('value', self._depth)} AS cell")
@@ -162,10 +170,10 @@ class RankSearch:
             .agg(*map(F.expr, ("sum(weight) AS size", "min(value) AS low", "max(value) AS high")))
             .toArrow()
         )
-        return {
-            column: _Histogram(table.filter(pc.equal(table["position"], position)))
-            for position, column in enumerate(columns)
-        }
+        return [
+            _Histogram(table.filter(pc.equal(table["position"], position)))
+            for position in range(self._n_columns)
+        ]
 
 
 def quantile_ranks(*probabilities: float) -> Callable[[int], set[int]]:
@@ -184,5 +192,6 @@ def exact_quantiles(
     rows: DataFrame, column: str, probabilities: Sequence[float]
 ) -> list[float | None]:
     """Exact, linearly interpolated quantiles of a column's finite values."""
-    search = RankSearch(rows, [sql.finite(column)], quantile_ranks(*probabilities)).finish()
+    values = sql.array([sql.finite(column)])
+    search = RankSearch(rows, values, 1, quantile_ranks(*probabilities)).finish()
     return [search.quantile(Series(), probability) for probability in probabilities]

@@ -1,4 +1,4 @@
-"""Find the batch jobs by name, for the command line."""
+"""Find the jobs by name, for the command line."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.plans import (
+    exports,
     features,
     fits,
     other_targets,
@@ -15,14 +17,17 @@ from plumbline.plans import (
     profiling,
     relationships,
     residuals,
+    streams,
     study,
     term_search,
     updates,
     validation,
 )
 
-# In the order in which a study would use them.
+# The whole study first, then its steps in order.
 _MODULES = (
+    study,
+    exports,
     profiling,
     relationships,
     features,
@@ -31,14 +36,14 @@ _MODULES = (
     fits,
     pricing,
     residuals,
-    study,
     updates,
+    streams,
     other_targets,
 )
 
 
-def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules whose arguments start ``spark, data_dir``."""
+def all_jobs() -> dict[str, Callable[..., DataFrame | StreamingQuery]]:
+    """Every public function of the job modules whose first argument is the session."""
     return {
         name: member
         for module in _MODULES
@@ -46,5 +51,5 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+        and next(iter(inspect.signature(member).parameters)) == "spark"
     }

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.housing.market import Codebook
+from plumbline.housing.market import Market
 from plumbline.housing.schema import export_layout
 from plumbline.operators.levels import level_counts
 from plumbline.runtime import fresh_folder
-from plumbline.sources.csv import ParsedLines, infer_types, read_lines, scan_csv
+from plumbline.sources.csv import infer_types, read_lines, scan_csv
 from plumbline.sources.versions import new_version
 
 
-def load_exports(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> ParsedLines:
+def load_exports(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the exports as a typed table of sales, with malformed lines in a quarantine."""
     with new_version(spark, output_dir or fresh_folder(spark, "loaded-exports")) as folder:
-        return scan_csv(spark, csv_dir, export_layout()).write(folder)
+        return scan_csv(spark, csv_dir, export_layout()).write(folder).accepted()
 
 
 def export_types(spark: SparkSession, csv_dir: str) -> DataFrame:
@@ -23,8 +23,8 @@ def export_types(spark: SparkSession, csv_dir: str) -> DataFrame:
     return infer_types(read_lines(spark, csv_dir))
 
 
-def export_level_counts(spark: SparkSession, csv_dir: str, codebook: Codebook) -> DataFrame:
-    """Count the levels in the exports, keeping codes such as ``NA`` where they mean "has none"."""
-    codes = {field: codes for field, codes in codebook.codes.items() if field in codebook.categorical}
-    sales = scan_csv(spark, csv_dir, export_layout(codes)).accepted()
-    return level_counts(sales, codebook.categorical)
+def export_level_counts(spark: SparkSession, csv_dir: str, data_dir: str) -> DataFrame:
+    """Count the levels in the exports, keeping the codebook's "has none" codes such as ``NA``."""
+    codebook = Market(spark, data_dir).codebook()
+    layout = export_layout({field: codebook.codes.get(field, ()) for field in codebook.categorical})
+    return level_counts(scan_csv(spark, csv_dir, layout).accepted(), codebook.categorical)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumbline.housing.candidates import CORE_FEATURES, PREMIUM_FLAG
 from plumbline.housing.market import Market, sale_folds

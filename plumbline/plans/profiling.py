@@ -54,9 +54,11 @@ def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median of the price and of every numeric field in a single pass."""
+    """Estimate the median of the price and of every numeric field, to within 0.1% in rank."""
     market = Market(spark, data_dir)
-    return describe.approx_medians(market.priced_sales(), [*market.codebook().numeric, PRICE])
+    fields = [*market.codebook().numeric, PRICE]
+    medians = describe.medians(market.priced_sales(spread=False), fields, rank_error=0.001)
+    return medians.withColumnRenamed("median", "approx_median")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

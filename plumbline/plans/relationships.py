@@ -83,7 +83,10 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate price quartiles and count outliers for every level of every categorical field."""
+    """Estimate price quartiles to 0.5% in rank, and count outliers, for every category level."""
     market = Market(spark, data_dir)
-    boxes = boxplots.approx_box_stats(market.priced_sales(), market.codebook().categorical, PRICE)
-    return boxes.withColumnRenamed("median", "q2")
+    fields = market.codebook().categorical
+    boxes = boxplots.box_stats(market.sales(spread=True), fields, PRICE, rank_error=0.005)
+    return boxes.selectExpr(
+        "field", "level_name", "n_rows", "q1", "median AS q2", "q3", "n_outliers"
+    )

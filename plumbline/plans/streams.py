@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from plumbline.housing import schema
 from plumbline.housing.market import Market
 from plumbline.regression.fitting import summarize
-from plumbline.regression.spec import ModelSpec
 from plumbline.sources.models import load_model
 from plumbline.streaming.batches import CATCH_UP, Pace
 from plumbline.streaming.ingest import start_ingest
@@ -70,8 +69,8 @@ def follow_errors(
 
 
 def follow_sales(
-    spark: SparkSession, inbox: str, spec: ModelSpec, output_dir: str, pace: Pace = CATCH_UP
+    spark: SparkSession, inbox: str, data_dir: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep a price model trained on every sale that has arrived so far."""
+    """Keep the full model, as ``data_dir`` declares it, trained on every sale so far."""
     sales = pace.reader(spark).schema(schema.SALE_COLUMNS).parquet(inbox)
-    return start_refit(sales, spec, schema.PRICE, output_dir, pace)
+    return start_refit(sales, Market(spark, data_dir).spec(), schema.PRICE, output_dir, pace)

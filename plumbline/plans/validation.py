@@ -16,8 +16,8 @@ from plumbline.regression import validation
 from plumbline.regression.diagnostics import error_metrics
 from plumbline.regression.fitting import summarize, training_set
 from plumbline.regression.preprocessing import audit_folds
-from plumbline.regression.selection import select_model
-from plumbline.runtime import concurrently, fresh_folder
+from plumbline.regression.selection import repeat_selection
+from plumbline.runtime import fresh_folder
 from plumbline.sources.reports import write_report
 from plumbline.sources.versions import new_version, publish_table
 
@@ -89,10 +89,8 @@ def cv_given_folds(spark: SparkSession, data_dir: str, fold: str = "yr_sold") ->
 def repeated_cv(spark: SparkSession, data_dir: str, seeds: Sequence[int] = REPEAT_SEEDS) -> DataFrame:
     """Repeat the model selection under several shuffles, to see whether the choice holds."""
     market = Market(spark, data_dir)
-    sales, ladder = market.priced_sales(), market.ladder()
-    selections = concurrently(
-        spark, *(partial(select_model, sales, ladder, PRICE, sale_folds(seed)) for seed in seeds)
-    )
+    splits = [sale_folds(seed) for seed in seeds]
+    selections = repeat_selection(market.priced_sales(), market.ladder(), PRICE, splits)
     boards = [
         selection.leaderboard.table(spark).selectExpr(
             f"{seed:d} AS seed", "model", "cv_mae", "is_best", "is_selected"
@@ -123,11 +121,5 @@ def grouped_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every field known at listing at once, and compare training with held-out error."""
     market = Market(spark, data_dir)
-    sales, spec = market.priced_sales(), market.codebook().listing_fields()
-    is_held_out = (sale_folds() == VALIDATION_FOLD).cast("int")
-    model = summarize(sales, [spec], PRICE, is_held_out).fit(spec, held_out=1)
-
-    side = F.when(is_held_out == 1, "validation").otherwise("train")
-    n_features = len(model.coefficients)
-    errors = error_metrics(model.residuals(sales).withColumn("side", side), n_features, ["side"])
-    return errors.selectExpr("side", "n_rows", f"{n_features} AS n_features", "mae", "rmse", "r2")
+    spec, is_held_out = market.codebook().listing_fields(), sale_folds() == VALIDATION_FOLD
+    return validation.train_and_validate(market.priced_sales(), spec, PRICE, is_held_out)

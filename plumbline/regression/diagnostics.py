@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import metrics, sql
-from plumbline.operators.columns import melt
+from plumbline.operators.melt import aggregate_each
 from plumbline.operators.rank_bins import rank_bin
 
 #: The usual diagnostic scatter plots, as x and y columns of ``LinearModel.residuals``.
@@ -80,11 +80,10 @@ def approx_error_quantiles(
         rank_error: How far, as a share of all rows, an estimate's rank may be off.
     """
     errors = {name: f"abs(actual - {sql.quote(column)})" for name, column in predictions.items()}
-    sketch = F.percentile_approx("error", [pct / 100 for pct in percents], round(1 / rank_error))
+    sketch = F.percentile_approx("value", [pct / 100 for pct in percents], round(1 / rank_error))
+    statistics = [F.count("value").alias("n_rows"), sketch.alias("half_widths")]
     return (
-        melt(scored, errors, "model", "error")
-        .groupBy("model")
-        .agg(F.count("*").alias("n_rows"), sketch.alias("half_widths"))
+        aggregate_each(scored, errors, "model", statistics)
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
         .selectExpr("model", "pct", "n_rows", "half_widths[position] AS half_width")
     )

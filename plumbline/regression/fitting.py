@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from plumbline.functions import sql
 from plumbline.functions.statistics import CONSTANT_TOLERANCE
@@ -20,7 +22,8 @@ from plumbline.operators.gram import gram_matrices
 from plumbline.regression.encoding import Encoder, Feature
 from plumbline.regression.layout import Layout
 from plumbline.regression.model import LinearModel
-from plumbline.regression.preprocessing import Medians, Preprocessing, Vocabulary, with_folds
+from plumbline.regression.packing import pack
+from plumbline.regression.preprocessing import Medians, Preprocessing, Vocabulary
 from plumbline.regression.solver import LeastSquares
 from plumbline.regression.spec import ModelSpec, combine
 from plumbline.runtime import cached, concurrently
@@ -38,6 +41,10 @@ class TargetMoments:
     mean: float
     sum_of_squares: float
 
+    def r2(self, squared_error: float) -> float:
+        """The share of the variation that is explained; 0 if there is none to explain."""
+        return 1 - squared_error / self.sum_of_squares if self.sum_of_squares else 0.0
+
 
 class Design:
     """One model's features within a layout, and their least-squares fit.
@@ -168,7 +175,7 @@ class Summary:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """A summary together with the cached rows behind it, for work that needs further passes."""
+    """A summary together with the packed rows behind it, for work that needs further passes."""
 
     rows: DataFrame
     summary: Summary
@@ -183,38 +190,32 @@ def layout_spec(specs: Sequence[ModelSpec], target: str) -> ModelSpec:
 
 @contextmanager
 def training_set(
-    rows: DataFrame,
-    specs: Sequence[ModelSpec],
-    target: str,
-    folds: Column | None = None,
-    keep: Sequence[str] = (),
+    rows: DataFrame, specs: Sequence[ModelSpec], target: str, folds: Column | None = None
 ) -> Iterator[TrainingSet]:
-    """Cache the columns that ``specs`` read, in rows with a finite target, and summarize them.
+    """Pack and cache the rows with a finite target, and summarize them.
 
     Args:
-        rows: The raw table.
+        rows: The raw table, which must give the same rows each time it is read.
         specs: Models that between them declare every term to be fitted later.
         target: The column to predict.
         folds: An integer fold for each row, if any fold is to be held out.
-        keep: More columns to carry along in the cached rows.
     """
+    with training_sets(rows, specs, target, [F.lit(0) if folds is None else folds]) as (training,):
+        yield training
+
+
+@contextmanager
+def training_sets(
+    rows: DataFrame, specs: Sequence[ModelSpec], target: str, splits: Sequence[Column]
+) -> Iterator[list[TrainingSet]]:
+    """One :func:`training_set` for each way of splitting into folds, all on one cached scan."""
     union = layout_spec(specs, target)
-    usable = with_folds(rows.where(sql.is_finite(target)), [*union.fields, *keep], folds)
-    with cached(usable) as folded:
-        vocabulary = Vocabulary(folded, union.categorical)
-        levels = {field: vocabulary.levels(field) for field in union.categorical}
-        medians = Medians(folded, union.numeric, vocabulary.folds)
-
-        # The sums need only rough centres, so they run while the medians are made exact.
-        layout = Layout(union, medians.of(union.numeric), levels)
-        inputs = layout.inputs(folded)
-        products, _ = concurrently(
-            rows.sparkSession,
-            lambda: gram_matrices(inputs, layout.expander(), layout.width, vocabulary.folds),
-            medians.finish,
+    all_folds = F.array(*(folds.cast("bigint") for folds in splits))
+    with cached(pack(rows.where(sql.is_finite(target)), union, all_folds)) as packed:
+        views = [packed.withColumn("fold", F.expr(f"fold[{at}]")) for at in range(len(splits))]
+        yield concurrently(
+            rows.sparkSession, *(partial(_learn_from, view, union, target) for view in views)
         )
-        preprocessing = Preprocessing(vocabulary, medians)
-        yield TrainingSet(folded, Summary(target, preprocessing, layout, products))
 
 
 def summarize(
@@ -234,3 +235,18 @@ def fit_complete_rows(rows: DataFrame, fields: Sequence[str], target: str) -> Li
     """Fit plain least squares on the rows where all of ``fields`` are present."""
     complete = rows.where(" AND ".join(map(sql.is_finite, fields)))
     return fit_model(complete, ModelSpec("complete rows", numeric=fields), target)
+
+
+def _learn_from(packed: DataFrame, union: ModelSpec, target: str) -> TrainingSet:
+    vocabulary = Vocabulary(packed, union.categorical)
+    levels = {field: vocabulary.levels(field) for field in union.categorical}
+    medians = Medians(packed, union.numeric, vocabulary.folds)
+
+    # The sums need only rough centres, so they run while the medians are made exact.
+    layout = Layout(union, medians.of(union.numeric), levels)
+    products, _ = concurrently(
+        packed.sparkSession,
+        partial(gram_matrices, packed, layout.expander(), layout.width, vocabulary.folds),
+        medians.finish,
+    )
+    return TrainingSet(packed, Summary(target, Preprocessing(vocabulary, medians), layout, products))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
-from plumbline.operators.gram import gram_matrices
+from plumbline.operators.gram import as_matrix, gram_matrices
 from plumbline.operators.lookup import attach
 from plumbline.regression.solver import NormalEquations
 from plumbline.runtime import TooLargeError, checkpoint
@@ -125,7 +125,7 @@ def _between_products(cells: DataFrame, n_variables: int, width: int) -> np.ndar
         dummy, count = (field.to_numpy() for field in batch["counts"].flatten().flatten())
         group = np.repeat(np.arange(batch.num_rows), batch["counts"].value_lengths().to_numpy())
         block[group, dummy] = count
-        block[:, -n_variables:] = batch["sums"].flatten().to_numpy().reshape(-1, n_variables)
+        block[:, -n_variables:] = as_matrix(batch["sums"])
         yield 0, block / np.sqrt(batch["n"].to_numpy())[:, None]
 
     return gram_matrices(groups.drop("_group"), expand, width)[0]

@@ -94,7 +94,7 @@ def _residual_weighted_products(training: TrainingSet, design: Design) -> np.nda
         for fold, block in expand(batch):
             yield fold, block * (block @ weights)[:, None]
 
-    products = gram_matrices(layout.inputs(training.rows), times_residual, layout.width)[0]
+    products = gram_matrices(training.rows, times_residual, layout.width)[0]
     return design.restrict(products)[:-1, :-1]
 
 

@@ -13,16 +13,14 @@ lie near the medians, which keeps those sums accurate.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
-from plumbline.functions import sql
-from plumbline.operators.gram import Expander
+from plumbline.operators.gram import Expander, as_matrix
 from plumbline.regression.encoding import Feature
-from plumbline.regression.preprocessing import FOLD
 from plumbline.regression.spec import ModelSpec
 
 _ONE, _DISTANCE, _GAP = "one", "distance", "gap"
@@ -62,47 +60,47 @@ class Layout:
         """The column that holds a numeric term's distance from its centre."""
         return self._index[_DISTANCE, Feature(term)]
 
-    def inputs(self, folded: DataFrame) -> DataFrame:
-        """Project rows to what :meth:`expander` reads: the fold, the terms, then the levels."""
-        values = [term.expression for term in self.spec.numeric]
-        values += map(sql.level, self.spec.categorical)
-        return folded.selectExpr(FOLD, *(f"{value} AS _{at}" for at, value in enumerate(values)))
-
     def expander(self) -> Expander:
-        """A function for tasks that turns a batch of :meth:`inputs` into one block per fold."""
-        width, n_terms = self.width, len(self.centres)
+        """A function for tasks that turns a batch of packed rows into one block per fold."""
+        width, terms = self.width, list(self.centres)
         centres = np.array(list(self.centres.values()))
-        levels = [pa.array(field_levels, pa.string()) for field_levels in self.levels.values()]
-        crosses = [
-            (self.spec.categorical.index(field), list(self.centres).index(term))
-            for field, term in self.spec.crosses
-        ]
-
-        def block_of(values: np.ndarray, codes: list[np.ndarray]) -> np.ndarray:
-            gaps = np.isnan(values)
-            distances = np.where(gaps, 0.0, values - centres)
+
+        # All fields' levels are looked up at once; column_of[field, word] is the dummy's column.
+        words = {word: at for at, word in enumerate(dict.fromkeys(chain(*self.levels.values())))}
+        known_words, fields = pa.array(list(words), pa.string()), np.arange(len(self.levels))
+        column_of = np.zeros((len(fields), len(words)), dtype=np.intp)
+        for at, (field, levels) in enumerate(self.levels.items()):
+            for level in levels:
+                column_of[at, words[level]] = self._index[_ONE, Feature(None, field, level)]
+
+        # Each crossed column copies a term's column, and lies a fixed distance after its dummy.
+        crossed = {
+            (
+                self.spec.categorical.index(field),
+                self._index[part, Feature(term)],
+                position - self._index[_ONE, Feature(None, field, level)],
+            )
+            for (part, (term, field, level)), position in self._index.items()
+            if term is not None and field is not None
+        }
+
+        def block_of(values: np.ndarray, dummies: np.ndarray) -> np.ndarray:
+            gaps, rows = np.isnan(values), np.arange(len(values))
             block = np.zeros((len(values), width))
-            start = 1 + 2 * n_terms
             block[:, 0] = 1.0
-            block[:, 1:start] = np.hstack([distances, gaps])
-
-            runs = [(field, 1.0) for field in range(len(levels))]
-            runs += [(field, part[:, term]) for field, term in crosses for part in (distances, gaps)]
-            for field, entries in runs:
-                block[np.arange(len(block)), start + codes[field]] = entries
-                start += len(levels[field])
+            block[:, 1 : 1 + 2 * len(terms)] = np.hstack([np.where(gaps, 0, values - centres), gaps])
+            block[rows[:, None], dummies] = 1.0
+            for field, source, distance in crossed:
+                block[rows, dummies[:, field] + distance] = block[:, source]
             return block
 
         def expand(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            folds, *terms = (c.to_numpy(zero_copy_only=False) for c in batch.columns[: 1 + n_terms])
-            values = np.column_stack(terms)
-            codes = [
-                pc.index_in(column, value_set=known).to_numpy()
-                for column, known in zip(batch.columns[1 + n_terms :], levels)
-            ]
+            folds, values = batch["fold"].to_numpy(), as_matrix(batch["values"])
+            found = pc.index_in(batch["levels"].flatten(), value_set=known_words).to_numpy()
+            dummies = column_of[fields, found.reshape(batch.num_rows, len(fields))]
             for fold in np.unique(folds):
                 own = np.flatnonzero(folds == fold)
-                yield int(fold), block_of(values[own], [code[own] for code in codes])
+                yield int(fold), block_of(values[own], dummies[own])
 
         return expand
 

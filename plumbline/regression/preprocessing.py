@@ -1,7 +1,6 @@
 """Learn medians and levels for all rows and for every fold's training rows, in shared passes.
 
-Functions that take ``folded`` rows expect the integer column :data:`FOLD`; :func:`with_folds`
-adds it. Throughout, ``held_out`` names the fold to leave out, and ``None`` leaves out nothing.
+Throughout, ``held_out`` names the fold to leave out, and ``None`` leaves out nothing.
 """
 
 from __future__ import annotations
@@ -11,52 +10,45 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plumbline.functions import sql
 from plumbline.functions.terms import Term
 from plumbline.operators.rank_search import RankSearch, Series, quantile_ranks
 from plumbline.regression.encoding import Encoder
+from plumbline.regression.packing import pack
 from plumbline.regression.spec import ModelSpec, combine
 from plumbline.runtime import cached, collect_small, concurrently, local_frame
 
-FOLD = "_fold"
-
 #: The most (field, level, fold) combinations that a model's vocabulary may hold.
 MAX_LEVEL_COUNTS = 500_000
 
 
-def with_folds(rows: DataFrame, columns: Iterable[str], folds: Column | None = None) -> DataFrame:
-    """Keep ``columns`` and add :data:`FOLD`. Without ``folds``, all rows are in fold 0."""
-    fold = F.lit(0) if folds is None else folds
-    kept = sql.quoted(dict.fromkeys(columns))
-    return rows.withColumn(FOLD, fold).selectExpr(*kept, f"CAST({FOLD} AS BIGINT) AS {FOLD}")
-
-
 class Vocabulary:
-    """How many rows each fold has, in all and at each level of some fields. Takes one pass."""
+    """How many packed rows each fold has, in all and at each level. It takes one pass."""
 
-    def __init__(self, folded: DataFrame, fields: Sequence[str]) -> None:
-        # Position 0 is the same in every row, so that it counts the folds themselves.
-        levels = sql.array(["''", *map(sql.level, fields)])
+    def __init__(self, packed: DataFrame, fields: Sequence[str]) -> None:
         counts = (
-            folded.selectExpr(FOLD, f"posexplode({levels}) AS (position, level)")
-            .groupBy(FOLD, "position", "level")
+            packed.selectExpr("fold", "posexplode_outer(levels) AS (position, level)")
+            .groupBy("fold", "position", "level")
             .count()
         )
-        self.fold_sizes: dict[int, int] = {}
+        self.fold_sizes: Counter[int] = Counter()
         self._counts: dict[tuple[str, int], Counter[str]] = {}
         self._totals: dict[str, Counter[str]] = {field: Counter() for field in fields}
 
         for fold, position, level, count in collect_small(counts, MAX_LEVEL_COUNTS, "levels"):
             if fold is None:
                 raise ValueError("Every row needs a fold, but some folds are null.")
-            if position == 0:
-                self.fold_sizes[fold] = count
-            else:
-                field = fields[position - 1]
-                self._counts.setdefault((field, fold), Counter())[level] = count
-                self._totals[field][level] += count
+            if position in (0, None):
+                self.fold_sizes[fold] += count
+            if position is not None:
+                self._counts.setdefault((fields[position], fold), Counter())[level] = count
+                self._totals[fields[position]][level] += count
+
+        self._levels = {
+            (field, held_out): sorted(totals - self._counts.get((field, held_out), Counter()))
+            for field, totals in self._totals.items()
+            for held_out in (None, *self.fold_sizes)
+        }
 
     @property
     def folds(self) -> list[int]:
@@ -65,7 +57,7 @@ class Vocabulary:
 
     def levels(self, field: str, held_out: int | None = None) -> list[str]:
         """A field's training levels. Code point order is the same as UTF-8 byte order."""
-        return sorted(self._totals[field] - self._counts.get((field, held_out), Counter()))
+        return self._levels[field, held_out]
 
     def n_unseen(self, field: str, fold: int) -> int:
         """How many rows of ``fold`` have a level that no other fold has."""
@@ -74,12 +66,13 @@ class Vocabulary:
 
 
 class Medians:
-    """The training medians of some terms: close estimates at first, exact after :meth:`finish`."""
+    """The training medians of packed terms: estimates at first, exact after :meth:`finish`."""
 
-    def __init__(self, folded: DataFrame, terms: Sequence[Term], folds: Sequence[int] = ()) -> None:
+    def __init__(self, packed: DataFrame, terms: Sequence[Term], folds: Sequence[int] = ()) -> None:
         self._column_of = {term.name: column for column, term in enumerate(terms)}
-        expressions = [term.expression for term in terms]
-        self._search = RankSearch(folded, expressions, quantile_ranks(0.5), fold=FOLD, folds=folds)
+        self._search = RankSearch(
+            packed, "values", len(terms), quantile_ranks(0.5), fold="fold", folds=folds
+        )
 
     def finish(self) -> Medians:
         """Run the remaining passes."""
@@ -116,11 +109,11 @@ class Preprocessing:
 def learn_encoders(rows: DataFrame, specs: Sequence[ModelSpec]) -> list[Encoder]:
     """Learn each model's exact medians and levels from all of ``rows``."""
     union = combine("all", specs)
-    folded = with_folds(rows, union.fields)
+    packed = pack(rows, union)
     vocabulary, medians = concurrently(
         rows.sparkSession,
-        lambda: Vocabulary(folded, union.categorical),
-        lambda: Medians(folded, union.numeric).finish(),
+        lambda: Vocabulary(packed, union.categorical),
+        lambda: Medians(packed, union.numeric).finish(),
     )
     return [Preprocessing(vocabulary, medians).encoder(spec) for spec in specs]
 
@@ -147,9 +140,9 @@ def audit_folds(rows: DataFrame, spec: ModelSpec, folds: Column) -> DataFrame:
     A numeric term reports its ``fill_value`` and the held-out gaps. A categorical one reports its
     ``n_levels``, its ``dropped_level`` and the held-out rows whose level training never saw.
     """
-    with cached(with_folds(rows, spec.fields, folds)) as folded:
-        vocabulary = Vocabulary(folded, spec.categorical)
-        medians = Medians(folded, spec.numeric, vocabulary.folds).finish()
+    with cached(pack(rows, spec, folds)) as packed:
+        vocabulary = Vocabulary(packed, spec.categorical)
+        medians = Medians(packed, spec.numeric, vocabulary.folds).finish()
 
     entries = []
     for fold in vocabulary.folds:

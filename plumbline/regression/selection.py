@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from plumbline.functions.formatting import THREE_DECIMALS, WHOLE_DOLLARS
 from plumbline.operators.columns import format_columns
-from plumbline.regression.fitting import Summary, training_set
+from plumbline.regression.fitting import Summary, TrainingSet, training_sets
 from plumbline.regression.model import LinearModel
 from plumbline.regression.spec import BASELINE, ModelSpec
 from plumbline.regression.validation import Score, score_models
-from plumbline.runtime import local_frame
+from plumbline.runtime import concurrently, local_frame
 
 #: By how much, relatively, a model must lower the error for its extra terms to be worth having.
 TOLERANCE = 0.01
@@ -118,7 +119,22 @@ def select_model(
 
     Simpler means a lower rung, and among equal rungs an earlier place in ``ladder``.
     """
+    return repeat_selection(rows, ladder, target, [folds], tolerance)[0]
+
+
+def repeat_selection(
+    rows: DataFrame,
+    ladder: Sequence[ModelSpec],
+    target: str,
+    splits: Sequence[Column],
+    tolerance: float = TOLERANCE,
+) -> list[Selection]:
+    """:func:`select_model` under each of several splits into folds, from one scan of ``rows``."""
     ladder = sorted(ladder, key=lambda spec: spec.rung)
-    with training_set(rows, ladder, target, folds) as training:
+
+    def select(training: TrainingSet) -> Selection:
         baseline, *scores = score_models(training, [BASELINE, *ladder])
-    return Selection(Leaderboard(baseline, scores, tolerance), training.summary)
+        return Selection(Leaderboard(baseline, scores, tolerance), training.summary)
+
+    with training_sets(rows, ladder, target, splits) as trainings:
+        return concurrently(rows.sparkSession, *(partial(select, each) for each in trainings))

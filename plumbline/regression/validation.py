@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from statistics import fmean
 
@@ -67,7 +67,11 @@ class Score:
 def score_models(training: TrainingSet, specs: Sequence[ModelSpec]) -> list[Score]:
     """Cross-validate ``specs`` on the training set's folds, in one pass however many they are."""
     summary = training.summary
-    errors = _error_sums(training, specs)
+    weights = {
+        fold: [summary.residual_weights(spec, fold) for spec in specs]
+        for fold in summary.testable_folds
+    }
+    errors = _error_sums(training, weights)
     return [
         Score(
             spec,
@@ -131,7 +135,7 @@ def baseline_by_fold(rows: DataFrame, target: str, folds: Column) -> DataFrame:
 
 
 def held_out_predictions(
-    rows: DataFrame, summary: Summary, specs: dict[str, ModelSpec], folds: Column
+    rows: DataFrame, summary: Summary, specs: Mapping[str, ModelSpec], folds: Column
 ) -> DataFrame:
     """Add ``fold``, ``actual`` and, per entry of ``specs``, a column of held-out predictions.
 
@@ -152,22 +156,43 @@ def cross_predict(rows: DataFrame, spec: ModelSpec, target: str, folds: Column)
     return held_out_predictions(rows, summary, {"prediction": spec}, folds)
 
 
+def train_and_validate(
+    rows: DataFrame, spec: ModelSpec, target: str, is_held_out: Column
+) -> DataFrame:
+    """Fit ``spec`` once, and measure it on both sides of the split to show how much it overfits.
+
+    Returns:
+        Per nonempty ``side``, ``train`` or ``validation``: ``n_rows``, ``n_features``, ``mae``,
+        ``rmse`` and ``r2``.
+    """
+    sides = {0: "train", 1: "validation"}
+    with training_set(rows, [spec], target, is_held_out.cast("int")) as training:
+        summary = training.summary
+        weights = [summary.residual_weights(spec, held_out=1)]
+        errors = _error_sums(training, dict.fromkeys(summary.folds, weights))
+
+    entries = []
+    for (_, side), (absolute, squared) in errors.items():
+        own = summary.fold_target(side)
+        mae, rmse = absolute / own.n_rows, math.sqrt(squared / own.n_rows)
+        n_features = summary.n_features(spec, held_out=1)
+        entries.append((sides[side], own.n_rows, n_features, mae, rmse, own.r2(squared)))
+    schema = "side string, n_rows bigint, n_features int, mae double, rmse double, r2 double"
+    return local_frame(rows.sparkSession, entries, schema)
+
+
 def _error_sums(
-    training: TrainingSet, specs: Sequence[ModelSpec]
+    training: TrainingSet, residual_weights: Mapping[int, Sequence[np.ndarray]]
 ) -> dict[tuple[int, int], tuple[float, float]]:
-    """The sums of absolute and of squared held-out errors, by model position and fold.
+    """The sums of absolute and of squared errors, by model position and fold.
 
     Absolute errors cannot be read off cross-products, so this goes back to the rows. One matrix
     product per batch gives the residuals of all models, and only their sums leave the task.
     """
-    summary, layout = training.summary, training.summary.layout
-    if not specs or not summary.testable_folds:
+    if not any(residual_weights.values()):
         return {}
-    weights = {
-        fold: np.column_stack([summary.residual_weights(spec, fold) for spec in specs])
-        for fold in summary.testable_folds
-    }
-    expand, width, models = layout.expander(), layout.width, np.arange(len(specs))
+    weights = {fold: np.column_stack(vectors) for fold, vectors in residual_weights.items()}
+    expand, width = training.summary.layout.expander(), training.summary.layout.width
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -176,12 +201,12 @@ def _error_sums(
             sums = np.stack([errors.sum(axis=0), np.square(errors).sum(axis=0)])
             totals[fold] = totals.get(fold, 0.0) + sums
         for fold, (absolute, squared) in totals.items():
+            models = np.arange(len(absolute))
             columns = [models, np.full_like(models, fold), absolute, squared]
             yield pa.record_batch(columns, names=["model", "fold", "absolute", "squared"])
 
     summed = (
-        layout.inputs(training.rows)
-        .mapInArrow(measure, "model long, fold long, absolute double, squared double")
+        training.rows.mapInArrow(measure, "model long, fold long, absolute double, squared double")
         .groupBy("model", "fold")
         .sum("absolute", "squared")
     )
@@ -198,7 +223,7 @@ def _fold_score(
         squared = held_out.sum_of_squares + n_rows * (held_out.mean - train.mean) ** 2
         r2 = adj_r2 = 0.0
     else:
-        r2 = 1 - squared / held_out.sum_of_squares if held_out.sum_of_squares else 0.0
+        r2 = held_out.r2(squared)
         freedom = n_rows - n_features - 1
         adj_r2 = 1 - (1 - r2) * (n_rows - 1) / freedom if freedom > 0 else None
 

@@ -17,11 +17,28 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_LARGEST_COMPILED_METHOD = 8000
+
+_MEMORY_ONLY_UNSERIALIZED = StorageLevel(
+    useDisk=False, useMemory=True, useOffHeap=False, deserialized=True
+)
+
 
 class TooLargeError(ValueError):
     """A result that has to fit in one process, such as a model's list of levels, does not."""
 
 
+def prepare_for_wide_tables(spark: SparkSession) -> None:
+    """Have Spark split generated methods that the JVM would only interpret, unless told otherwise.
+
+    A stage over several dozen columns exceeds the size that HotSpot compiles, and then runs at
+    less than half speed. The setting changes no result.
+    """
+    if spark.conf.get(_METHOD_SIZE_SETTING, None) is None:
+        spark.conf.set(_METHOD_SIZE_SETTING, _LARGEST_COMPILED_METHOD)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -52,11 +69,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for the block. Lost partitions are recomputed."""
+    """Keep as much of ``frame`` in executor memory as fits, for the block.
+
+    Partitions that do not fit, or are lost, are computed again. Spilling them instead would take
+    several times the space of the Parquet files that they can be read from.
+    """
     if frame.storageLevel != StorageLevel.NONE:
         yield frame
         return
-    frame.persist()
+    frame.persist(_MEMORY_ONLY_UNSERIALIZED)
     try:
         yield frame
     finally:

@@ -16,10 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from plumbline.functions import sql
-from plumbline.runtime import local_frame
+from plumbline.operators.columns import with_column_once
+from plumbline.runtime import local_frame, prepare_for_wide_tables
 from plumbline.sources.tables import write_table
 
 #: The texts that stand for a missing value, as spreadsheets, databases and C libraries print it.
@@ -47,12 +48,23 @@ MISSING_MARKERS = (
 
 ACCEPTED, QUARANTINED, SKIPPED = "accepted", "quarantined", "skipped"
 
-# One field and its comma, directly after the previous one. The possessive quantifiers keep the
-# match linear in the length of the line.
-_NEXT_FIELD = r'\G(?:"((?:[^"]++|"")*+)"|([^",]*+)),'
+# The columns that describe a line, beside its fields.
+_LINE_COLUMNS = ("source_file", "line", "problem", "outcome")
+
+# The possessive quantifiers keep every match linear in the length of the line.
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
+_SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
+# For each supported type, texts that are too short to overflow it.
+_SURELY_FITS = {
+    "int": r"-?[0-9]{1,9}+",
+    "bigint": r"-?[0-9]{1,18}+",
+    "double": r"-?[0-9]{1,300}+(?:\.[0-9]++)?+",
+    "string": r"[^\n]*+",
+}
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -70,9 +82,12 @@ class CsvLayout:
     markers: Sequence[str] = MISSING_MARKERS
     codes: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
-    def markers_of(self, name: str) -> list[str]:
-        """The texts that mean a missing value in one field."""
-        return [marker for marker in self.markers if marker not in self.codes.get(name, ())]
+    def __post_init__(self) -> None:
+        for column in self.schema:
+            if column.name.lower() in _LINE_COLUMNS:
+                raise ValueError(f"Field {column.name} needs another name; that one is reserved.")
+            if column.dataType.simpleString() not in _SURELY_FITS:
+                raise ValueError(f"Field {column.name} must be one of {', '.join(_SURELY_FITS)}.")
 
 
 @dataclass(frozen=True)
@@ -86,7 +101,7 @@ class ParsedLines:
 
     def accepted(self) -> DataFrame:
         """The typed rows."""
-        return self._with_outcome(ACCEPTED).drop("source_file", "line", "problem", "outcome")
+        return self._with_outcome(ACCEPTED).drop(*_LINE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines: ``source_file``, ``line`` and ``problem``."""
@@ -155,37 +170,29 @@ def label_lines(text: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> ParsedLines:
     """Type each line's fields, or say why it is rejected. Headers and empty lines are skipped."""
-    columns = list(enumerate(layout.schema))
-    texts = _with_fields(lines).selectExpr(
-        "source_file",
-        "line",
-        "is_header OR line = '' AS _skip",
-        "array_size(_fields) AS _width",
-        *(
-            f"{_unless_marker(f'get(_fields, {at})', layout.markers_of(column.name))} AS _{at}"
-            for at, column in columns
-        ),
+    prepare_for_wide_tables(lines.sparkSession)
+    is_missing = sql.is_one_of("value", layout.markers)
+    if layout.codes:
+        codes = sql.array(sql.texts(layout.codes.get(name, ())) for name in layout.schema.names)
+        is_missing += f" AND NOT array_contains(get({codes}, at), value)"
+    texts = f"transform({_fields()}, (value, at) -> IF({is_missing}, NULL, value))"
+
+    is_skipped = "is_header OR line = ''"
+    checked = with_column_once(lines, "_texts", texts).selectExpr(
+        "*", f"IF({is_skipped}, NULL, {_problem(layout)}) AS problem"
     )
-    typed = texts.selectExpr(
-        "*", *(f"{_typed(f'_{at}', column)} AS {sql.quote(column.name)}" for at, column in columns)
-    )
-
-    problems = {"_width IS NULL": "broken quoting", f"_width != {len(columns)}": "wrong field count"}
-    for at, column in columns:
-        if not isinstance(column.dataType, StringType):
-            unreadable = f"_{at} IS NOT NULL AND {sql.quote(column.name)} IS NULL"
-            problems[unreadable] = f"bad number in {column.name}"
-    problems |= {f"{sql.quote(name)} IS NULL": f"missing {name}" for name in layout.required}
-    cases = " ".join(f"WHEN {test} THEN {sql.text(reason)}" for test, reason in problems.items())
-
-    checked = typed.selectExpr("*", f"CASE WHEN _skip THEN NULL {cases} END AS problem")
+    typed = {
+        column.name: f"try_cast(get(_texts, {at}) AS {column.dataType.simpleString()})"
+        for at, column in enumerate(layout.schema)
+    }
+    outcome = f"IF({is_skipped}, '{SKIPPED}', IF(problem IS NULL, '{ACCEPTED}', '{QUARANTINED}'))"
     return ParsedLines(
         checked.selectExpr(
-            *sql.quoted(layout.schema.names),
+            *sql.named(typed),
             "source_file",
             "IF(problem IS NULL, NULL, line) AS line",
             "problem",
-            f"IF(_skip, '{SKIPPED}', IF(problem IS NULL, '{ACCEPTED}', '{QUARANTINED}')) AS outcome",
+            f"{outcome} AS outcome",
         )
     )
 
@@ -199,7 +206,7 @@ def infer_types(lines: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> D
     Returns:
         ``ordinal`` from 1, ``header``, ``inferred_type``, ``n_present`` and ``n_missing``.
     """
-    split = _with_fields(lines)
+    split = with_column_once(lines, "_fields", _fields())
     header = split.where("is_header").select("_fields").first()
     if header is not None and header[0] is None:
         raise ValueError("The header has broken quoting.")
@@ -207,13 +214,16 @@ def infer_types(lines: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> D
 
     records = split.where(f"NOT is_header AND line != '' AND array_size(_fields) = {len(names)}")
     kind = f"""CASE WHEN {sql.is_one_of("value", markers)} THEN 'missing'
-                    WHEN {_typed("value", StructField("value", LongType()))} IS NOT NULL THEN 'bigint'
+                    WHEN {_fits("value", "bigint")} THEN 'bigint'
                     WHEN value RLIKE {sql.text(_DECIMAL)} THEN 'double'
                     ELSE 'string' END"""
+    # Most values repeat, so they are counted first and each is matched against the patterns once.
     tallies = (
         records.selectExpr("posexplode(_fields) AS (position, value)")
-        .groupBy("position", F.expr(kind))
+        .groupBy("position", "value")
         .count()
+        .groupBy("position", F.expr(kind))
+        .sum("count")
     )
     counts: list[dict[str, int]] = [{} for _ in names]
     for position, found, count in tallies.collect():
@@ -238,39 +248,51 @@ def scan_csv(spark: SparkSession, folder: str, layout: CsvLayout | None = None)
     return parse_lines(lines, layout)
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``_fields``, the unquoted fields of each line, or null if its quoting is broken.
+def _fields() -> str:
+    """The unquoted fields of ``line`` as an array, or null if its quoting is broken.
 
-    In a line with quotes, each separating comma first becomes a line break, which no field can
-    hold. Broken quoting stops that short of the end of the line.
+    In a line with quotes, each separating comma first becomes a line break, which no field holds.
     """
     newline, quote, doubled = sql.text("\n"), sql.text('"'), sql.text('""')
-    ends_field = f"concat('$1$2', {newline})"
-    unquoted = f"regexp_replace(concat(line, ','), {sql.text(_NEXT_FIELD)}, {ends_field})"
-    values = f"replace(left(_unquoted, length(_unquoted) - 1), {doubled}, {quote})"
-    fields = f"""CASE WHEN _unquoted IS NULL THEN split(line, ',')
-                      WHEN endswith(_unquoted, {newline}) THEN split({values}, {newline}) END"""
-
-    # The optimizer copies a projection into every filter that mentions it, but not a generator.
-    return (
-        lines.selectExpr("*", f"IF(contains(line, {quote}), {unquoted}, NULL) AS _unquoted")
-        .selectExpr("*", f"explode(array({fields})) AS _fields")
-        .drop("_unquoted")
+    separated = (
+        f"regexp_replace(concat(',', line), {sql.text(f',{_FIELD}')}, concat({newline}, '$1$2'))"
     )
-
-
-def _unless_marker(value: str, markers: Sequence[str]) -> str:
-    return f"IF({sql.is_one_of(value, markers)}, NULL, {value})"
-
-
-def _typed(value: str, column: StructField) -> str:
-    """A text as the column's type, or null if it is not exactly a number of that type."""
-    kind = column.dataType
-    if isinstance(kind, StringType):
-        return value
-    cast = f"try_cast({value} AS {kind.simpleString()})"
-    if isinstance(kind, IntegralType):
-        return f"IF({value} RLIKE {sql.text(_INTEGER)}, {cast}, NULL)"
-    if isinstance(kind, DoubleType):
-        return f"IF({value} RLIKE {sql.text(_DECIMAL)}, {sql.null_unless_finite(cast)}, NULL)"
-    raise ValueError(f"Field {column.name} must be an integer, a double or a string.")
+    unquoted = f"replace(substr({separated}, 2), {doubled}, {quote})"
+    return f"""CASE WHEN NOT contains(line, {quote}) THEN split(line, ',')
+                    WHEN line RLIKE {sql.text(_SOUND_LINE)} THEN split({unquoted}, {newline}) END"""
+
+
+def _problem(layout: CsvLayout) -> str:
+    """The first thing that is wrong with the fields in ``_texts``, or null."""
+    kinds = {column.name: column.dataType.simpleString() for column in layout.schema}
+
+    # One match clears nearly every line. Only the rest have their numbers looked at one by one.
+    plain_line = r"\A" + r"\n".join(_SURELY_FITS[kind] for kind in kinds.values()) + r"\z"
+    newline = sql.text("\n")
+    is_plain = f"array_join(_texts, {newline}, '0') RLIKE {sql.text(plain_line)}"
+    by_kind = " ".join(f"WHEN '{kind}' THEN {_fits('value', kind)}" for kind in _SURELY_FITS)
+    fits = f"value IS NULL OR CASE {sql.texts(kinds.values())}[at] {by_kind} END"
+    misfit_no = f"array_position(transform(_texts, (value, at) -> {fits}), false)"
+    misfit = f"get({sql.texts(kinds)}, CAST({misfit_no} AS INT) - 1)"
+
+    problems = [
+        "IF(_texts IS NULL, 'broken quoting', NULL)",
+        f"IF(array_size(_texts) = {len(kinds)}, NULL, 'wrong field count')",
+        f"IF({is_plain}, NULL, concat('bad number in ', {misfit}))",
+        *(
+            f"IF(get(_texts, {at}) IS NULL, {sql.text(f'missing {name}')}, NULL)"
+            for at, name in enumerate(kinds)
+            if name in layout.required
+        ),
+    ]
+    return f"coalesce({', '.join(problems)})"
+
+
+def _fits(value: str, kind: str) -> str:
+    """Whether a text is exactly a value of the type ``kind``."""
+    if kind == "string":
+        return "true"
+    number, syntax = f"try_cast({value} AS {kind})", _INTEGER
+    if kind == "double":
+        number, syntax = sql.null_unless_finite(number), _DECIMAL
+    return f"({value} RLIKE {sql.text(syntax)} AND {number} IS NOT NULL)"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StructField
 
 from plumbline.functions import sql
+from plumbline.operators.columns import with_column_once
 
 
 def conform_json(
@@ -30,15 +31,11 @@ def conform_json(
     is_whole = f"try_variant_get(_wrapped, '$[1]', 'bigint') = {seal}"
     record = "try_variant_get(_wrapped, '$[0]', 'map<string, variant>')"
 
-    # The optimizer copies a projection into every filter that mentions it, but not a generator.
-    return (
-        rows.selectExpr("*", f"{wrapped} AS _wrapped")
-        .selectExpr("*", f"explode(array(IF({is_whole}, {record}, NULL))) AS _record")
-        .selectExpr(
-            *sql.quoted(keep),
-            "_record IS NOT NULL AS is_valid",
-            *sql.named({field.name: _member(field) for field in fields}),
-        )
+    parsed = with_column_once(rows, "_wrapped", wrapped)
+    return with_column_once(parsed, "_record", f"IF({is_whole}, {record}, NULL)").selectExpr(
+        *sql.quoted(keep),
+        "_record IS NOT NULL AS is_valid",
+        *sql.named({field.name: _member(field) for field in fields}),
     )
 
 

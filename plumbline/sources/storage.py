@@ -18,10 +18,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(path))
 
 
-def size_on_disk(spark: SparkSession, location: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
+def extent(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files at or below ``location``, and the bytes in them."""
     files, path = _locate(spark, location)
-    return files.getContentSummary(path).getLength()
+    summary = files.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
 
 
 def write_text(spark: SparkSession, location: str, content: str) -> None:

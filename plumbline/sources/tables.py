@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from plumbline.sources.storage import size_on_disk
+from plumbline.runtime import prepare_for_wide_tables
+from plumbline.sources.storage import extent
 
 # A compressed table of this size keeps one core busy for longer than a task takes to start.
 _BYTES_WORTH_A_TASK = 1 << 19
@@ -32,20 +33,25 @@ FORMATS = tuple(_WRITE_OPTIONS)
 
 
 def input_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str | None = None, spread: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: str | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder.
 
-    With ``spread``, a table that is too small to give every core a row group is dealt out over the
-    cores, which pays off before heavy work on each row. Larger tables are never shuffled for this.
+    ``spread_by`` names a unique key. A small table in too few files to occupy the cores is dealt
+    out by it, which pays off before heavy work on each row. No other table is shuffled for this.
     """
+    prepare_for_wide_tables(spark)
     path = f"{data_dir}/{name}.parquet"
     table = read_table(spark, path, schema=schema)
-    if spread:
-        size, cores = size_on_disk(spark, path), spark.sparkContext.defaultParallelism
+    if spread_by is not None:
+        (n_files, size), cores = extent(spark, path), spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        if tasks > 1 and size < cores * _ROW_GROUP_BYTES:
-            table = table.repartition(tasks)
+        if tasks > 2 * n_files and size < cores * _ROW_GROUP_BYTES:
+            table = table.repartition(tasks, spread_by)
     return table
 
 

@@ -20,7 +20,8 @@ from plumbline.operators.rank_search import RankSearch, Series, quantile_ranks
 from plumbline.regression.encoding import Encoder
 from plumbline.regression.fitting import Design, layout_spec
 from plumbline.regression.layout import Layout
-from plumbline.regression.preprocessing import Vocabulary, with_folds
+from plumbline.regression.packing import pack
+from plumbline.regression.preprocessing import Vocabulary
 from plumbline.regression.spec import ModelSpec
 from plumbline.runtime import cached, concurrently
 from plumbline.sources import storage
@@ -34,9 +35,8 @@ def start_refit(
     rows: DataFrame, spec: ModelSpec, target: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Refit ``spec`` after each micro-batch. ``load_model`` on ``output_dir`` gives the latest."""
-    union = layout_spec([spec], target)
-    usable = with_folds(rows.where(sql.is_finite(target)), union.fields)
-    return start_batches(usable, output_dir, lambda batch: _refit(batch, spec, target), pace)
+    packed = pack(rows.where(sql.is_finite(target)), layout_spec([spec], target))
+    return start_batches(packed, output_dir, lambda batch: _refit(batch, spec, target), pace)
 
 
 def _refit(batch: Batch, spec: ModelSpec, target: str) -> None:
@@ -52,7 +52,7 @@ def _refit(batch: Batch, spec: ModelSpec, target: str) -> None:
             for field, known in old_layout.levels.items()
         }
         layout = Layout(union, medians, levels)
-        products = gram_matrices(layout.inputs(rows), layout.expander(), layout.width)[0]
+        products = gram_matrices(rows, layout.expander(), layout.width)[0]
     products += layout.adopt(old_products, old_layout)
 
     sums = {"centres": layout.centres, "levels": levels, "products": products.tolist()}
@@ -76,12 +76,12 @@ def _load_sums(spark: SparkSession, batch: Batch, union: ModelSpec) -> tuple[Lay
 
 def _update_medians(batch: Batch, union: ModelSpec) -> dict[str, float]:
     """Add the batch to the stored value counts, and return the medians of all rows so far."""
-    stacked = f"posexplode({sql.array(term.expression for term in union.numeric)}) AS (slot, value)"
-    values = batch.rows.selectExpr(stacked, "1L AS n").where("value IS NOT NULL")
+    values = batch.rows.selectExpr("posexplode_outer(values) AS (slot, value)", "1L AS n").dropna()
     counts = batch.write("values", batch.accumulate("values", values, ["slot", "value"]))
 
-    columns = [f"IF(slot = {slot}, value, NULL)" for slot in range(len(union.numeric))]
-    search = RankSearch(counts, columns, quantile_ranks(0.5), weight="n").finish()
+    n_terms = len(union.numeric)
+    in_own_slot = sql.array(f"IF(slot = {slot}, value, NULL)" for slot in range(n_terms))
+    search = RankSearch(counts, in_own_slot, n_terms, quantile_ranks(0.5), weight="n").finish()
     return {
         term.name: search.quantile(Series(slot), 0.5)
         for slot, term in enumerate(union.numeric)

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from plumbline.plans import sql_statement
-from plumbline.plans.catalog import batch_jobs
+from plumbline.plans.catalog import all_jobs
 from tests.support.frames import assert_rows
 
 STATED_JOBS = sorted(
@@ -24,7 +24,7 @@ def assert_matches_statement(spark, job: str, data_dir: str) -> None:
         database.read_parquet(str(table)).create_view(table.stem)
     expected = database.sql(sql_statement(job))
 
-    result = batch_jobs()[job](spark, data_dir)
+    result = all_jobs()[job](spark, data_dir)
     assert result.columns == expected.columns
     assert_rows(result, expected.fetchall())
 
