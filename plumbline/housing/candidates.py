@@ -17,11 +17,14 @@ CORE_FEATURES = (
     "tot_rms_abv_grd",
 )
 
+#: Every numeric field that a model reads; the condition enters only through an interaction.
+MODEL_NUMBERS = (*CORE_FEATURES, "overall_cond")
+
 #: Location and finish, which are encoded as dummies.
 MODEL_CATEGORIES = ("neighborhood", "ms_zoning", "kitchen_qual", "exter_qual")
 
 #: What jobs that store whole sales show of them: the models' inputs and the lot's frontage.
-MAIN_FIELDS = (*CORE_FEATURES, "overall_cond", *MODEL_CATEGORIES, "lot_frontage")
+MAIN_FIELDS = (*MODEL_NUMBERS, *MODEL_CATEGORIES, "lot_frontage")
 
 #: The neighborhood in which floor space is thought to be worth more than elsewhere.
 PREMIUM_NEIGHBORHOOD = "Highquill"

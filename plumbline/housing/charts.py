@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from plumbline.operators import boxplots, correlation, density, describe
 from plumbline.operators.columns import rescale
 from plumbline.regression.diagnostics import RESIDUAL_PLOTS
 from plumbline.regression.selection import Selection
-from plumbline.runtime import cached, concurrently, local_frame
+from plumbline.runtime import cached, checkpoint, concurrently, local_frame
 from plumbline.sources.reports import write_report
 
 #: Each table of the report, and the number of the chart that it feeds.
@@ -84,21 +83,20 @@ def key_variable_summary(sales: DataFrame) -> DataFrame:
     return describe.column_summary(sales, KEY_VARIABLES).drop("skewness").withColumns(texts)
 
 
-def price_scatter(sales: DataFrame, features: Sequence[str] = CORE_FEATURES) -> DataFrame:
-    """Grid counts of price against each feature."""
-    counts = density.scatter_density(sales, {feature: (feature, PRICE) for feature in features})
-    return counts.withColumnRenamed("plot", "feature")
+def price_scatter(sales: DataFrame) -> DataFrame:
+    """Grid counts of price against each core feature."""
+    plots = {feature: (feature, PRICE) for feature in CORE_FEATURES}
+    return density.scatter_density(sales, plots).withColumnRenamed("plot", "feature")
 
 
 def price_lines(sales: DataFrame) -> DataFrame:
     """The straight line of price, in thousands, on each core feature."""
-    return _lines_in_thousands(sales, CORE_FEATURES).drop("x_low", "x_high")
+    return _equations(_lines_in_thousands(sales))
 
 
-def price_trends(sales: DataFrame, features: Sequence[str] = CORE_FEATURES) -> DataFrame:
-    """Points along the straight line of price, in thousands, on each feature."""
-    points = correlation.trend_line(_lines_in_thousands(sales, features))
-    return points.withColumnRenamed("fitted", "fitted_k")
+def price_trends(sales: DataFrame) -> DataFrame:
+    """Points along each of :func:`price_lines`."""
+    return _points(_lines_in_thousands(sales))
 
 
 def price_boxes(sales: DataFrame) -> DataFrame:
@@ -119,28 +117,44 @@ def write_charts(
     needed = dict.fromkeys([PRICE, *CORE_FEATURES, *MODEL_CATEGORIES, *model.spec.fields])
 
     with cached(sales.selectExpr(*sql.quoted(needed))) as rows:
-        scored = model.residuals(rows)
+        plots = {TOP_PREDICTOR: (TOP_PREDICTOR, PRICE), **RESIDUAL_PLOTS}
+        boxes, distribution, grids, lines = concurrently(
+            spark,
+            lambda: price_boxes(rows),
+            lambda: price_histogram(rows),
+            lambda: checkpoint(density.scatter_density(model.residuals(rows), plots)),
+            lambda: checkpoint(_lines_in_thousands(rows)),
+        )
+        grid_of = {plot: grids.where(F.col("plot") == plot) for plot in plots}
+        board = selection.leaderboard.table(spark)
         tables = {
-            "target_distribution": partial(price_histogram, rows),
-            "top_predictor": partial(price_scatter, rows, [TOP_PREDICTOR]),
-            **{
-                plot: partial(density.scatter_density, scored, {plot: axes})
-                for plot, axes in RESIDUAL_PLOTS.items()
-            },
-            "model_mae": partial(selection.leaderboard.table, spark),
-            "model_r2": partial(selection.leaderboard.table, spark),
-            "summary_statistics": partial(key_variable_summary, rows),
-            "correlations": partial(price_trends, rows, TREND_FEATURES),
-            "coefficients": partial(model.top_coefficients, spark, CHARTED_COEFFICIENTS),
-            "numeric_panels": partial(price_lines, rows),
-            "category_panels": partial(price_boxes, rows),
+            "target_distribution": distribution,
+            "top_predictor": grid_of[TOP_PREDICTOR].withColumnRenamed("plot", "feature"),
+            "residuals": grid_of["residuals"],
+            "predicted_vs_actual": grid_of["predicted_vs_actual"],
+            "model_mae": board,
+            "model_r2": board,
+            "summary_statistics": key_variable_summary(rows),
+            "correlations": _points(lines.where(F.col("feature").isin(*TREND_FEATURES))),
+            "coefficients": model.top_coefficients(spark, CHARTED_COEFFICIENTS),
+            "numeric_panels": _equations(lines),
+            "category_panels": boxes,
         }
         stored = write_report(spark, tables, folder, file_format)
 
-    counts = concurrently(spark, *(table.count for table in stored.values()))
-    entries = [(name, CHART_NUMBERS[name], n_rows) for name, n_rows in zip(stored, counts)]
+    names = (table.selectExpr(f"{sql.text(name)} AS name") for name, table in stored.items())
+    n_rows = dict(reduce(DataFrame.union, names).groupBy("name").count().collect())
+    entries = [(name, chart, n_rows.get(name, 0)) for name, chart in CHART_NUMBERS.items()]
     return local_frame(spark, entries, "table_name string, chart int, n_rows bigint")
 
 
-def _lines_in_thousands(sales: DataFrame, features: Sequence[str]) -> DataFrame:
-    return correlation.simple_ols(rescale(sales, [PRICE], THOUSAND), features, PRICE)
+def _lines_in_thousands(sales: DataFrame) -> DataFrame:
+    return correlation.simple_ols(rescale(sales, [PRICE], THOUSAND), CORE_FEATURES, PRICE)
+
+
+def _equations(lines: DataFrame) -> DataFrame:
+    return lines.drop("x_low", "x_high")
+
+
+def _points(lines: DataFrame) -> DataFrame:
+    return correlation.trend_line(lines).withColumnRenamed("fitted", "fitted_k")

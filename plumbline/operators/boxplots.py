@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from plumbline.functions import sql
 from plumbline.functions.statistics import FENCE_REACH, fences
 from plumbline.operators.levels import by_level
-from plumbline.operators.lookup import attach
+from plumbline.operators.lookup import Lookup
 from plumbline.operators.melt import label
 from plumbline.operators.quantiles import QUARTILES, grouped_quantiles
-from plumbline.runtime import checkpoint
 
 _GROUP = ["field", "level_name"]
 
@@ -92,4 +91,4 @@ def _with_sides(values: DataFrame, quartiles: DataFrame, reach: float) -> DataFr
     """Give each value its level's quartiles and, if it is an outlier, its ``side``."""
     low, high = fences(F.col("q1"), F.col("q3"), reach)
     side = F.when(F.col("value") < low, "low").when(F.col("value") > high, "high")
-    return attach(values, checkpoint(quartiles), _GROUP).withColumn("side", side)
+    return Lookup(quartiles, _GROUP).attach(values).withColumn("side", side)

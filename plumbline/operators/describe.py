@@ -11,11 +11,11 @@ from plumbline.functions import sql
 from plumbline.functions.metrics import mae
 from plumbline.functions.statistics import sample_skewness
 from plumbline.operators.columns import null_non_finite, present_value
-from plumbline.operators.lookup import attach
+from plumbline.operators.lookup import Lookup
 from plumbline.operators.melt import aggregate_each
 from plumbline.operators.quantiles import grouped_quantiles
 from plumbline.operators.rank_search import RankSearch, Series, exact_quantiles, quantile_ranks
-from plumbline.runtime import checkpoint, local_frame
+from plumbline.runtime import local_frame
 
 
 def preview(rows: DataFrame, columns: Sequence[str], order_by: str, count: int = 5) -> DataFrame:
@@ -64,7 +64,7 @@ def target_summary(rows: DataFrame, target: str, by: Sequence[str] = ()) -> Data
     values = rows.selectExpr(*sql.quoted(by), f"{sql.finite(target)} AS _target")
     if by:
         medians = grouped_quantiles(values, by, "_target", {"_median": 0.5}).drop("n_rows")
-        values = attach(values, checkpoint(medians), by)
+        values = Lookup(medians, by).attach(values)
     else:
         (median,) = exact_quantiles(values, "_target", [0.5])
         values = values.withColumn("_median", F.lit(median).cast("double"))

@@ -8,6 +8,7 @@ spreads the merge over all reducers. What is collected depends on the width, not
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +32,12 @@ def as_matrix(arrays: pa.ListArray) -> np.ndarray:
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
 
 
-def dense_blocks(
-    batches: Iterable[pa.RecordBatch], expand: Expander, width: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Expand a task's batches a slice at a time, so that memory stays flat for any width."""
+def slices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Cut a task's batches so that each fits in memory once expanded to ``width`` columns."""
     step = max(_BLOCK_CELLS // width, 1)
     for batch in batches:
         for start in range(0, batch.num_rows, step):
-            yield from expand(batch.slice(start, step))
+            yield batch.slice(start, step)
 
 
 def gram_matrices(
@@ -54,7 +53,7 @@ def gram_matrices(
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
-        for fold, block in dense_blocks(batches, expand, width):
+        for fold, block in chain.from_iterable(map(expand, slices(batches, width))):
             totals[fold] = totals.get(fold, 0.0) + block.T @ block
         for fold, matrix in totals.items():
             filled = np.flatnonzero(np.triu(matrix))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
+from plumbline.operators.lookup import without_keys
 from plumbline.operators.melt import label, melt
 
 
@@ -68,11 +69,11 @@ def unseen_levels(
     """
     known = by_level(training, fields).distinct()
     dropped = known.groupBy("field").agg(F.min("level_name").alias("scored_as"))
-    unseen = (
+    found = (
         by_level(rows, fields, [key])
         .groupBy("field", "level_name")
         .agg(F.count("*").alias("n_rows"), F.min(sql.quote(key)).alias("first_id"))
-        .join(known, ["field", "level_name"], "left_anti")
-        .join(F.broadcast(dropped), "field", "left")  # One row per field.
     )
-    return label(unseen, "field", fields)
+    unseen = without_keys(found, known, ["field", "level_name"])
+    # The broadcast has one row per field.
+    return label(unseen.join(F.broadcast(dropped), "field", "left"), "field", fields)

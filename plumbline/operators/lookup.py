@@ -1,4 +1,4 @@
-"""Attach per-group values to the rows of a large table, however skewed its groups are."""
+"""Joins that stay balanced however skewed a large table's groups are."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
+from plumbline.runtime import checkpoint
 
 #: The most bytes that a lookup table may hold and still be sent to every executor.
 MAX_BROADCAST_BYTES = 64 << 20
@@ -18,34 +19,55 @@ SALTS = 16
 _ROW_OVERHEAD_BYTES = 32
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join ``rows`` to ``lookup``, which has a few rows per key. Null keys match each other.
+class Lookup:
+    """A table with a few rows per key, computed once and measured before it is joined.
 
-    The lookup table is measured first, so pass one that is stored or checkpointed. A small one is
-    broadcast and ``rows`` stay where they are. A large one is joined on the keys plus a salt,
-    which spreads a hot group over many tasks. The salt is a hash of the row, not a random number,
-    so a task that runs again sends its rows to the same places.
+    A small one is broadcast, and the rows that it is attached to stay where they are. A large one
+    is joined on its keys plus a salt, which spreads a hot group over many tasks. The salt is a hash
+    of the row, not a random number, so a task that runs again sends its rows to the same places.
     """
-    renamed = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
-    matches = [
-        f"{sql.quote(key)} {'<=>' if rows.schema[key].nullable else '='} {other}"
-        for key, other in renamed.items()
-    ]
-    right = lookup.withColumnsRenamed(renamed)
-
-    if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
-        right = F.broadcast(right)
-    else:
-        rows = rows.selectExpr("*", f"pmod(hash(*), {SALTS}) AS _salt")
-        right = right.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _lookup_salt")
-        right = right.hint("merge")
-        matches.append("_salt = _lookup_salt")
-
-    joined = rows.join(right, F.expr(" AND ".join(matches)))
-    return joined.drop("_salt", "_lookup_salt", *renamed.values())
-
-
-def _size_in_bytes(frame: DataFrame) -> int:
-    """Measure the rows as JSON, which accounts for long texts and arrays."""
-    row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"
-    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self.table = checkpoint(table)
+        self._keys = keys
+        self._n_bytes: int | None = None
+
+    def attach(self, rows: DataFrame, salted: bool = True) -> DataFrame:
+        """Inner-join ``rows`` to the table. Null keys match each other.
+
+        Pass ``salted=False`` for rows that were aggregated by the keys. They have no hot group,
+        and their sums might differ in the last bit, and so hash differently, when recomputed.
+        """
+        renamed = {key: f"_lookup_{position}" for position, key in enumerate(self._keys)}
+        matches = [
+            f"{sql.quote(key)} {'<=>' if rows.schema[key].nullable else '='} {other}"
+            for key, other in renamed.items()
+        ]
+        right = self.table.withColumnsRenamed(renamed)
+
+        is_small = self._is_small()
+        if salted and not is_small:
+            rows = rows.selectExpr("*", f"pmod(hash(*), {SALTS}) AS _salt")
+            right = right.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _lookup_salt")
+            matches.append("_salt = _lookup_salt")
+
+        right = right.hint("broadcast" if is_small else "merge")
+        joined = rows.join(right, F.expr(" AND ".join(matches)))
+        return joined.drop("_salt", "_lookup_salt", *renamed.values())
+
+    def _is_small(self) -> bool:
+        """Measure the rows as JSON, which accounts for long texts and arrays."""
+        if self._n_bytes is None:
+            row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"
+            (self._n_bytes,) = self.table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+        return self._n_bytes <= MAX_BROADCAST_BYTES
+
+
+def without_keys(aggregated: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``aggregated`` whose ``keys`` are not in ``known``.
+
+    The optimizer would push an anti join below the aggregation, and so send all raw rows of a hot
+    key to one task. An outer join stays above it.
+    """
+    marked = known.selectExpr(*sql.quoted(keys), "true AS _known")
+    return aggregated.join(marked, list(keys), "left").where("_known IS NULL").drop("_known")

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions import cells, sql
-from plumbline.operators.lookup import attach
-from plumbline.runtime import checkpoint
+from plumbline.operators.lookup import Lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -56,13 +55,14 @@ def grouped_quantiles(
     )
     depth = 0
     while depth < cells.EXACT_DEPTH:
-        brackets = checkpoint(brackets)
+        found = Lookup(brackets, [*keys, "_root"])
+        brackets = found.table
         fullest = brackets.where(is_open).agg(F.max("_size")).first()[0]
         if fullest is None:
             break
         depth = cells.next_depth(depth, fullest)
         inside = (
-            attach(values, brackets, [*keys, "_root"])
+            found.attach(values)
             .where("_value >= _low AND _value <= _high")
             .selectExpr("*", f"{cells.cell('_value', depth)} AS _cell")
         )

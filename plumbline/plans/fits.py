@@ -98,6 +98,13 @@ def coefficient_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.coefficient_errors(market.priced_sales(), market.spec(), PRICE)
 
 
+def influential_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sales that sway the full model most, by leverage and Cook's distance."""
+    market = Market(spark, data_dir)
+    measured = inference.influence(market.priced_sales(), market.spec(), PRICE, SALE_KEY)
+    return measured.where("is_influential").drop("is_influential")
+
+
 def marginal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what one more quality point or square foot is worth for each sale, in the full model."""
     market = Market(spark, data_dir)

@@ -9,10 +9,10 @@ from plumbline.functions.folds import hash_fold
 from plumbline.functions.terms import interaction, level_interaction, square
 from plumbline.operators.describe import target_summary
 from plumbline.operators.levels import fill_category
-from plumbline.operators.lookup import attach
+from plumbline.operators.lookup import Lookup
 from plumbline.regression.selection import select_model
 from plumbline.regression.spec import ModelSpec
-from plumbline.runtime import checkpoint
+from plumbline.runtime import materialize
 from plumbline.sources.tables import input_table
 
 _NUMBERS = (
@@ -47,8 +47,8 @@ REVENUE_LADDER = (
 def order_revenue_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a ladder of models of order revenue, and select one."""
     # Sums of doubles can differ in the last bit when recomputed, and exact medians read the rows
-    # more than once. The checkpoint fixes them, and spares a lost executor the joins.
-    facts = checkpoint(_order_facts(spark, data_dir))
+    # more than once. Storing them fixes that, and spares a lost executor the joins.
+    facts = materialize(_order_facts(spark, data_dir))
     selection = select_model(facts, REVENUE_LADDER, "revenue", hash_fold("o_orderkey"))
     return selection.leaderboard.table(spark).select(
         "model", "rung", "cv_mae", "cv_rmse", "cv_adj_r2", "is_best", "is_selected"
@@ -74,9 +74,10 @@ def _order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     nations = nation.selectExpr("n_nationkey AS c_nationkey", "n_name").dropna(subset="c_nationkey")
-    buyers = attach(customer, nations, ["c_nationkey"]).selectExpr(
-        "c_custkey AS o_custkey", "c_acctbal", "c_mktsegment", "n_name"
+    customers = customer.selectExpr(
+        "c_custkey AS o_custkey", "c_nationkey", "c_acctbal", "c_mktsegment"
     )
+    buyers = Lookup(Lookup(nations, ["c_nationkey"]).attach(customers), ["o_custkey"])
     headers = orders.selectExpr(
         "o_orderkey",
         "o_custkey",
@@ -85,7 +86,7 @@ def _order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         "o_orderpriority",
         "o_orderstatus",
     )
-    return attach(headers, buyers, ["o_custkey"]).drop("o_custkey").join(by_order, "o_orderkey")
+    return buyers.attach(headers).drop("o_custkey", "c_nationkey").join(by_order, "o_orderkey")
 
 
 def event_value_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

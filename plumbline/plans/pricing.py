@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.housing.candidates import MAIN_FIELDS
+from plumbline.housing.candidates import MAIN_FIELDS, MODEL_CATEGORIES, MODEL_NUMBERS
 from plumbline.housing.market import Market
 from plumbline.housing.schema import CLOSING_FIELDS, LISTING_KEY, PRICE, SALE_KEY, sale_schema
 from plumbline.operators.columns import pick
+from plumbline.operators.levels import fill_category
+from plumbline.operators.typical import out_of_range, typical_rows
 from plumbline.regression.model import LinearModel
 from plumbline.regression.quoting import quote
 from plumbline.runtime import cached, concurrently, fresh_folder
 from plumbline.sources.json_records import conform_json
 from plumbline.sources.models import load_model, save_model
-from plumbline.sources.tables import write_table
+from plumbline.sources.reports import write_report
 from plumbline.sources.versions import new_version, publish_table
 
 
@@ -45,6 +45,25 @@ def predict_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.full_model().predict(market.table("listings")).select(LISTING_KEY, "prediction")
 
 
+def extrapolated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn about listing numbers beyond those of all priced sales, where squared terms run away."""
+    market = Market(spark, data_dir)
+    sales = market.priced_sales(spread=False)
+    return out_of_range(sales, market.table("listings"), MODEL_NUMBERS, LISTING_KEY)
+
+
+def typical_house_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote each neighborhood's typical house, which has its median numbers and commonest grades."""
+    market = Market(spark, data_dir)
+    by = ["neighborhood"]
+    sales = fill_category(market.priced_sales(spread=False), by)
+    grades = [field for field in MODEL_CATEGORIES if field not in by]
+    houses, selection = concurrently(
+        spark, lambda: typical_rows(sales, by, MODEL_NUMBERS, grades), market.selection
+    )
+    return selection.final_model().predict_range(houses)
+
+
 def conform_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each quote request widened to all fields of a sale, and return its main fields."""
     requests = Market(spark, data_dir).table("quote_requests").select("request_id", "payload")
@@ -69,9 +88,5 @@ def quote_batch(
     output_dir = output_dir or fresh_folder(spark, "quotes")
     with cached(answers), new_version(spark, output_dir) as folder:
         rejected = answers.where("status = 'rejected'").select("request_id", "rejected_payload")
-        quotes, _ = concurrently(
-            spark,
-            partial(write_table, answers.drop("rejected_payload"), f"{folder}/quotes"),
-            partial(write_table, rejected, f"{folder}/quarantine"),
-        )
-    return quotes
+        tables = {"quotes": answers.drop("rejected_payload"), "quarantine": rejected}
+        return write_report(spark, tables, folder)["quotes"]

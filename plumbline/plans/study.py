@@ -53,20 +53,12 @@ def run_study(
             logger.warning("No model beats the constant guess, so quotes are the median price.")
 
         write_model(spark, model, folder)
-        sample_quote = _quote_sample_house(spark, model)
-        tables = {
-            "profile": partial(price_profile, sales),
-            "leaderboard": partial(board.table, spark),
-            "coefficients": partial(model.coefficient_table, spark),
-            "sample_quote": lambda: sample_quote,
-            "findings": partial(_findings, board, model, sample_quote),
-        }
-        stored, _ = concurrently(
+        findings, _ = concurrently(
             spark,
-            partial(write_report, spark, tables, folder, file_format),
+            partial(_write_findings, sales, board, model, folder, file_format),
             partial(write_charts, sales, selection, f"{folder}/charts", file_format),
         )
-    return stored["findings"]
+    return findings
 
 
 def chart_tables(
@@ -79,6 +71,21 @@ def chart_tables(
         return write_charts(market.sales(), selection, folder, file_format)
 
 
+def _write_findings(
+    sales: DataFrame, board: Leaderboard, model: LinearModel, folder: str, file_format: str
+) -> DataFrame:
+    spark = sales.sparkSession
+    sample_quote = _quote_sample_house(spark, model)
+    tables = {
+        "profile": price_profile(sales),
+        "leaderboard": board.table(spark),
+        "coefficients": model.coefficient_table(spark),
+        "sample_quote": sample_quote,
+        "findings": _findings(board, model, sample_quote),
+    }
+    return write_report(spark, tables, folder, file_format)["findings"]
+
+
 def _quote_sample_house(spark: SparkSession, model: LinearModel) -> DataFrame:
     house = conform(spark.createDataFrame(pa.Table.from_pylist([SAMPLE_HOUSE])), sale_schema())
     return model.predict_range(house).selectExpr(*SAMPLE_HOUSE, "prediction", "low", "high")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +34,16 @@ def model_selection(spark: SparkSession, data_dir: str, output_dir: str | None =
     It stores the ``leaderboard``, and a ``display`` copy with formatted numbers.
     """
     board = Market(spark, data_dir).selection().leaderboard
-    tables = {"leaderboard": partial(board.table, spark), "display": partial(board.display_table, spark)}
+    tables = {"leaderboard": board.table(spark), "display": board.display_table(spark).coalesce(1)}
     with new_version(spark, output_dir or fresh_folder(spark, "leaderboard")) as folder:
         return write_report(spark, tables, folder)["leaderboard"]
 
 
+def baseline_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check in one row that the best model beats the constant guess, as a gate before release."""
+    return Market(spark, data_dir).selection().leaderboard.verdict(spark)
+
+
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sale one of five shuffled folds, which stays put as the table grows."""
     return folds.kfold_assign(Market(spark, data_dir).sales().select(SALE_KEY), SALE_KEY)

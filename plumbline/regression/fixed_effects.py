@@ -1,29 +1,35 @@
 """Least squares with two sets of fixed effects, too many to encode as dummies.
 
-The factor with more levels is absorbed: by the Frisch-Waugh-Lovell theorem, taking its group means
-out of every other column leaves the remaining coefficients as they are. Its levels stay in
-DataFrames throughout, so there may be any number of them. What remains, the slopes and the other
-factor's dummies, is solved exactly, with no iteration.
+The rows are reduced once to cells, one per pair of levels that occurs. The factor with more levels,
+whose levels are called groups here, is absorbed: by the Frisch-Waugh-Lovell theorem, taking its
+means out of every column leaves the other coefficients as they are. The other factor's effects on
+each column then solve one linear system. It is solved directly while that factor is small, and by
+conjugate gradients over DataFrames beyond that, so neither factor's size is limited.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
-from plumbline.operators.gram import as_matrix, gram_matrices
-from plumbline.operators.lookup import attach
+from plumbline.operators.gram import gram_matrices
+from plumbline.operators.lookup import Lookup
 from plumbline.regression.solver import NormalEquations
-from plumbline.runtime import TooLargeError, checkpoint
+from plumbline.runtime import checkpoint, local_frame
 
-#: The most levels that the smaller factor may have.
-MAX_DUMMIES = 5_000
+#: Up to this many levels, the smaller factor's effects are solved for directly.
+MAX_DENSE_LEVELS = 2_000
+
+#: Conjugate gradients stop when what is left to explain is this small, relative to each column.
+TOLERANCE = 1e-11
+
+MAX_ITERATIONS = 1_000
 
 
 def fit_fixed_effects(
@@ -41,91 +47,175 @@ def fit_fixed_effects(
     Returns:
         The usable rows with ``fitted`` added. The effects are not unique, but these values are.
     """
-    variables = [*slopes, target]
-    usable = rows.where(" AND ".join(map(sql.is_finite, variables)))
+    columns = [*slopes, target]
+    usable = rows.where(" AND ".join(map(sql.is_finite, columns)))
+    factors = [f"struct({', '.join(sql.quoted(factor))})" for factor in (first, second)]
     *means, n_first, n_second = usable.selectExpr(
-        *(f"coalesce(avg({sql.double(name)}), 0D)" for name in variables),
-        *(f"approx_count_distinct({_level(factor)})" for factor in (first, second)),
+        *(f"coalesce(avg({sql.double(name)}), 0D)" for name in columns),
+        *(f"approx_count_distinct(xxhash64({factor}), 0.2)" for factor in factors),
     ).first()
-    absorbed, encoded = (first, second) if n_first >= n_second else (second, first)
-
-    centred = [f"({sql.double(name)} - {sql.number(mean)})" for name, mean in zip(variables, means)]
-    labelled = usable.selectExpr("*", f"{_level(absorbed)} AS _group", f"{_level(encoded)} AS _level")
-    cells = checkpoint(
-        labelled.groupBy("_group", "_level").agg(
-            F.count("*").alias("n"),
-            F.expr(sql.array(f"sum({value})" for value in centred)).alias("sums"),
-            F.expr(sql.array(f"sum({a} * {b})" for a, b in product(centred, centred))).alias("products"),
-        )
-    )
-    levels = _numbered_levels(cells, len(variables))
-    dummy_of_level = levels.select("_level", "_dummy")
-    cells = attach(cells, dummy_of_level, ["_level"])
-
-    total = _total_products(levels, len(variables))
-    within = total - _between_products(cells, len(variables), len(total))
-    solution = NormalEquations(within[:-1, :-1], np.diag(total)[:-1]).solve(within[:-1, -1])
-    effects, slope_values = np.split(solution, [len(solution) - len(slopes)])
-
-    def explained(values: Sequence[str], n_rows: str) -> str:
-        terms = (f"{sql.number(slope)} * {value}" for slope, value in zip(slope_values, values))
-        return " + ".join([f"{n_rows} * {sql.numbers(effects)}[_dummy]", *terms])
-
-    sums = [f"sums[{at}]" for at in range(len(variables))]
-    group_effects = cells.groupBy("_group").agg(
-        F.expr(f"sum({sums[-1]} - ({explained(sums, 'n')})) / sum(n) AS _effect")
+    group, level = factors if n_first >= n_second else reversed(factors)
+
+    labelled = usable.selectExpr("*", f"{group} AS _group", f"{level} AS _level")
+    centred = [f"({sql.double(name)} - {sql.number(mean)})" for name, mean in zip(columns, means)]
+    cells = _Cells(labelled, centred)
+    is_small = cells.levels.count() <= MAX_DENSE_LEVELS
+    solved = _solve_directly(cells) if is_small else _solve_iteratively(cells)
+
+    # What both factors leave of the columns is an ordinary, small least-squares problem.
+    left = cells.products_within_groups() - cells.sum_outer(solved, "sums", "effects")
+    slope_values = NormalEquations(left[:-1, :-1], np.diag(cells.products)[:-1]).solve(left[:-1, -1])
+
+    def less_slopes(values: Iterable[str]) -> str:
+        weights = [*-slope_values, 1.0]
+        return f"({' + '.join(f'{sql.number(w)} * {value}' for w, value in zip(weights, values))})"
+
+    by_level = Lookup(
+        solved.selectExpr("_level", f"{less_slopes(cells.each('effects[#]'))} AS _level_effect"),
+        ["_level"],
     )
-    fitted = f"{sql.number(means[-1])} + _effect + {explained(centred, '1')}"
+    unexplained = f"{less_slopes(cells.each('sums[#]'))} - n * _level_effect"
+    group_effect = F.expr(f"sum({unexplained}) / sum(n) AS _group_effect")
+    by_group = Lookup(by_level.attach(cells.table).groupBy("_group").agg(group_effect), ["_group"])
+
+    residual = f"{less_slopes(centred)} - _level_effect - _group_effect"
     return (
-        attach(attach(labelled, dummy_of_level, ["_level"]), checkpoint(group_effects), ["_group"])
-        .withColumn("fitted", F.expr(fitted))
-        .drop("_group", "_level", "_dummy", "_effect")
+        by_group.attach(by_level.attach(labelled))
+        .withColumn("fitted", F.expr(f"{sql.double(target)} - ({residual})"))
+        .drop("_group", "_level", "_level_effect", "_group_effect")
     )
 
 
-def _level(factor: Sequence[str]) -> str:
-    return f"struct({', '.join(sql.quoted(factor))})"
+class _Cells:
+    """The columns' sums by cell, by group and by level. Arrays have one entry per column.
 
+    Attributes:
+        table: Per ``_group`` and ``_level``: the row count ``n`` and the columns' ``sums``.
+        groups: Per ``_group``: ``group_n`` and the columns' ``means``.
+        levels: Per ``_level``: ``n`` and the ``sums`` of the columns less their group means.
+        products: The columns' cross-products over all rows.
+    """
 
-def _array_sum(column: str, size: int) -> str:
-    return f"{sql.array(f'sum({column}[{at}])' for at in range(size))} AS {column}"
+    def __init__(self, labelled: DataFrame, columns: Sequence[str]) -> None:
+        self._width = len(columns)
+        products = [f"sum({a} * {b})" for a, b in product(columns, columns)]
+        stored = checkpoint(
+            labelled.groupBy("_group", "_level").agg(
+                F.count("*").alias("n"),
+                F.expr(sql.array(f"sum({column})" for column in columns)).alias("sums"),
+                F.expr(sql.array(products)).alias("products"),
+            )
+        )
+        self.table = stored.drop("products")
+        self.products = self._sum_square(stored, (f"products[{at}]" for at in range(len(products))))
 
+        means = self.array("sum(sums[#]) / sum(n)").alias("means")
+        by_group = self.table.groupBy("_group").agg(F.sum("n").alias("group_n"), means)
+        self.groups = Lookup(by_group, ["_group"])
+        self.levels = checkpoint(self.within_groups(self.table, self.groups))
 
-def _numbered_levels(cells: DataFrame, n_variables: int) -> DataFrame:
-    """The totals of each level of the encoded factor, with the number of its dummy."""
-    totals = cells.groupBy("_level").agg(
-        F.sum("n").alias("n"),
-        F.expr(_array_sum("sums", n_variables)),
-        F.expr(_array_sum("products", n_variables**2)),
-    )
-    if totals.count() > MAX_DUMMIES:
-        raise TooLargeError(f"Both factors have more than {MAX_DUMMIES:,} levels.")
-    return checkpoint(totals.withColumn("_dummy", F.row_number().over(Window.orderBy("_level")) - 1))
-
-
-def _total_products(levels: DataFrame, n_variables: int) -> np.ndarray:
-    """The cross-products of the columns ``[dummies, slopes, target]`` over all rows."""
-    totals = sorted(levels.select("_dummy", "n", "sums", "products").collect())
-    sums = np.reshape([level.sums for level in totals], (-1, n_variables))
-    products = np.reshape([level.products for level in totals], (-1, n_variables, n_variables))
-    return np.block([[np.diag([level.n for level in totals]), sums], [sums.T, products.sum(axis=0)]])
-
-
-def _between_products(cells: DataFrame, n_variables: int, width: int) -> np.ndarray:
-    """The part of :func:`_total_products` that the absorbed factor's group means account for."""
-    # A group has at most one cell per dummy, so its list is bounded however many rows it has.
-    groups = cells.groupBy("_group").agg(
-        F.sum("n").alias("n"),
-        F.expr(_array_sum("sums", n_variables)),
-        F.collect_list(F.struct("_dummy", "n")).alias("counts"),
-    )
+    def each(self, template: str) -> list[str]:
+        """``template`` once per column, with the column's position in place of ``#``."""
+        return [template.replace("#", str(at)) for at in range(self._width)]
+
+    def array(self, template: str) -> Column:
+        """:meth:`each` as an array column."""
+        return F.expr(sql.array(self.each(template)))
+
+    def total(self, rows: DataFrame, template: str) -> np.ndarray:
+        """:meth:`each`, summed over ``rows``."""
+        return _sum(rows, self.each(template))
+
+    def sum_outer(self, rows: DataFrame, left: str, right: str) -> np.ndarray:
+        """The outer product of two arrays, summed over ``rows``."""
+        pairs = product(self.each(f"{left}[#]"), self.each(f"{right}[#]"))
+        return self._sum_square(rows, (f"{a} * {b}" for a, b in pairs))
+
+    def products_within_groups(self) -> np.ndarray:
+        """The cross-products of the columns less their group means."""
+        return self.products - self.sum_outer(self.groups.table, "group_n * means", "means")
+
+    def within_groups(self, cells: DataFrame, groups: Lookup) -> DataFrame:
+        """Total the ``sums`` of ``cells`` by level, after taking out the groups' ``means``."""
+        centred = self.array("sum(sums[#] - n * means[#])").alias("sums")
+        return groups.attach(cells).groupBy("_level").agg(F.sum("n").alias("n"), centred)
+
+    def _sum_square(self, rows: DataFrame, entries: Iterable[str]) -> np.ndarray:
+        return _sum(rows, entries).reshape(self._width, self._width)
+
+
+def _solve_directly(cells: _Cells) -> DataFrame:
+    """Add ``effects`` to the few levels, from the cross-products of their dummies."""
+    numbered = cells.levels.withColumn("dummy", F.row_number().over(Window.orderBy("_level")) - 1)
+    levels = sorted(numbered.select("dummy", "n", "sums").collect())
+    if not levels:
+        return cells.levels.withColumn("effects", F.col("sums"))
+    width, sizes = len(levels), np.array([level.n for level in levels], dtype=float)
 
     def expand(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        block = np.zeros((batch.num_rows, width))
         dummy, count = (field.to_numpy() for field in batch["counts"].flatten().flatten())
         group = np.repeat(np.arange(batch.num_rows), batch["counts"].value_lengths().to_numpy())
+        block = np.zeros((batch.num_rows, width))
         block[group, dummy] = count
-        block[:, -n_variables:] = as_matrix(batch["sums"])
-        yield 0, block / np.sqrt(batch["n"].to_numpy())[:, None]
+        yield 0, block / np.sqrt(block.sum(axis=1, keepdims=True))
+
+    # A group has at most one cell per level, so its list is short however many rows it has.
+    groups = (
+        cells.table.join(F.broadcast(numbered.select("_level", "dummy")), "_level")
+        .groupBy("_group")
+        .agg(F.collect_list(F.struct("dummy", "n")).alias("counts"))
+    )
+    between_groups = gram_matrices(groups.select("counts"), expand, width)[0]
+    inverse = NormalEquations(np.diag(sizes) - between_groups, sizes).inverse()
+    effects = inverse @ np.array([level.sums for level in levels])
+
+    schema = "dummy int, effects array<double>"
+    return numbered.join(local_frame(groups.sparkSession, enumerate(effects), schema), "dummy")
+
+
+def _solve_iteratively(cells: _Cells) -> DataFrame:
+    """Add ``effects`` to any number of levels, by preconditioned conjugate gradients."""
+    state = cells.levels.select(
+        "*",
+        cells.array("0D").alias("effects"),
+        F.col("sums").alias("residual"),
+        cells.array("0D").alias("direction"),
+    )
+    small_enough, previous = TOLERANCE**2 * np.diag(cells.products), 0.0
+
+    for _ in range(MAX_ITERATIONS):
+        left = cells.total(state, "residual[#] * residual[#] / n")
+        left[left <= small_enough] = 0.0
+        if not left.any():
+            return state
+
+        turn = f"residual[#] / n + {_ratios(left, previous)}[#] * direction[#]"
+        state = state.withColumn("direction", cells.array(turn))
+        state = checkpoint(state.join(_response(cells, state), "_level"))
+
+        step = _ratios(left, cells.total(state, "direction[#] * response[#]"))
+        moved = {
+            "effects": cells.array(f"effects[#] + {step}[#] * direction[#]"),
+            "residual": cells.array(f"residual[#] - {step}[#] * response[#]"),
+        }
+        state, previous = state.withColumns(moved).drop("response"), left
+
+    raise ArithmeticError(f"The effects did not converge in {MAX_ITERATIONS} iterations.")
+
+
+def _response(cells: _Cells, state: DataFrame) -> DataFrame:
+    """What effects of the size ``direction`` add to each level's sums, net of group means."""
+    directions = Lookup(state.select("_level", "direction"), ["_level"])
+    added = directions.attach(cells.table).withColumn("sums", cells.array("n * direction[#]"))
+    means = added.groupBy("_group").agg(cells.array("sum(sums[#]) / sum(n)").alias("means"))
+    net = cells.within_groups(added, Lookup(means, ["_group"]))
+    return net.selectExpr("_level", "sums AS response")
+
+
+def _sum(rows: DataFrame, expressions: Iterable[str]) -> np.ndarray:
+    return np.array(rows.selectExpr(*(f"coalesce(sum({e}), 0D)" for e in expressions)).first())
+
 
-    return gram_matrices(groups.drop("_group"), expand, width)[0]
+def _ratios(above: np.ndarray, below: np.ndarray | float) -> str:
+    """The ratios as a SQL array, with 0 for columns that have nothing left to explain."""
+    return sql.numbers(np.divide(above, below, out=np.zeros_like(above), where=np.greater(below, 0)))

@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
-from plumbline.operators.lookup import attach
+from plumbline.operators.lookup import Lookup
 from plumbline.operators.quantiles import grouped_quantiles
 from plumbline.regression.model import INTERCEPT
 from plumbline.regression.solver import LeastSquares
 from plumbline.regression.spec import ModelSpec
-from plumbline.runtime import checkpoint
 
 
 def fit_by_group(
@@ -45,23 +44,23 @@ def fit_by_group(
     values = rows.where(sql.is_finite(target)).selectExpr(
         *group, *(f"{expression} AS _{slot}" for slot, expression in enumerate(expressions))
     )
-    medians = checkpoint(_medians(values, by, slots).where(F.col("n_rows") >= min_rows))
+    medians = Lookup(_medians(values, by, slots).where(F.col("n_rows") >= min_rows), by)
 
     # Measured from its group's median, a filled gap is 0 and the sums stay accurate.
     distances = [f"coalesce(_{slot} - _medians[{slot}], 0D) AS _{slot}" for slot in slots]
     columns = ["1D", *(f"_{slot}" for slot in slots[1:]), "_0"]
     products = sql.array(f"sum({a} * {b})" for a, b in combinations_with_replacement(columns, 2))
     solved = (
-        attach(values, medians, by)
+        medians.attach(values)
         .selectExpr(*group, *distances)
         .groupBy(*group)
         .agg(_solve(F.expr(products), len(columns)).alias("_fit"))
     )
-    fits = checkpoint(attach(solved, medians, by))
+    fits = Lookup(medians.attach(solved, salted=False), by)
 
     fitted = " + ".join(["_fit[0]", *(f"_fit[{slot}] * _{slot}" for slot in slots[1:])])
     errors = (
-        attach(values, fits, by)
+        fits.attach(values)
         .selectExpr(*group, "_fit", *distances)
         .groupBy(*group)
         .agg(F.expr(f"avg(abs(_0 - ({fitted}))) AS mae"))
@@ -71,7 +70,7 @@ def fit_by_group(
     intercept = "_fit[0] + _medians[0]" + "".join(shifts)
     names = sql.texts([INTERCEPT, *(term.name for term in spec.numeric)])
     return (
-        attach(errors, fits, by)
+        fits.attach(errors, salted=False)
         .selectExpr("*", f"posexplode({names}) AS (_slot, feature)")
         .where("_medians[_slot] IS NOT NULL")
         .selectExpr(

@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from statistics import fmean, stdev
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from plumbline.operators.gram import gram_matrices
+from plumbline.functions import sql
+from plumbline.operators.gram import gram_matrices, slices
 from plumbline.regression.fitting import Design, TrainingSet, summarize, training_set
 from plumbline.regression.model import LinearModel
+from plumbline.regression.packing import pack
 from plumbline.regression.spec import ModelSpec
 from plumbline.runtime import local_frame
 
 #: A feature whose variance is inflated by more than this is determined by the others.
 MAX_INFLATION = 1e10
 
+# A leverage this close to 1 is 1 but for rounding.
+_LEVERAGE_NOISE = 1e-7
+
 
 def coefficient_errors(rows: DataFrame, spec: ModelSpec, target: str) -> DataFrame:
     """Fit ``spec`` and give each coefficient two standard errors.
@@ -77,6 +84,41 @@ def coefficient_stability(
     return local_frame(rows.sparkSession, entries, schema)
 
 
+def influence(rows: DataFrame, spec: ModelSpec, target: str, key: str) -> DataFrame:
+    """Fit ``spec`` and measure how strongly each training row pulls on the fit.
+
+    Returns:
+        ``key``, ``residual``, ``leverage`` and ``cooks_distance`` (Cook, 1977), which says how far
+        all predictions would move without the row. ``is_influential`` marks distances above the
+        customary 4 / n. A row that alone decides a coefficient has leverage 1 and no distance, and
+        is influential too.
+    """
+    summary = summarize(rows, [spec], target)
+    design, layout = summary.design(spec), summary.layout
+    fit, weights, expand = design.solution, design.residual_weights(), layout.expander()
+    n_rows, inverse = fit.n_rows, fit.equations.inverse()
+    centred = design.recipe[:, 1:-1] - np.outer(design.recipe[:, 0], fit.feature_means)
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, len(weights)):
+            ((_, block),) = expand(piece)
+            features = block @ centred
+            leverage = 1 / n_rows + (features @ inverse * features).sum(axis=1)
+            yield pa.record_batch({key: piece[key], "residual": block @ weights, "leverage": leverage})
+
+    packed = pack(rows.where(sql.is_finite(target)), layout.spec, keep=[key])
+    schema = StructType([rows.schema[key]]).add("residual", "double").add("leverage", "double")
+
+    n_parameters = fit.equations.rank + 1
+    scale = n_parameters * fit.squared_error / max(n_rows - n_parameters, 1)
+    residual, leverage = F.col("residual"), F.col("leverage")
+    is_decisive = leverage > 1 - _LEVERAGE_NOISE
+    distance = F.when(~is_decisive, F.try_divide(residual**2 * leverage, scale * (1 - leverage) ** 2))
+    is_influential = F.coalesce(distance > 4 / n_rows, is_decisive)
+    measured = packed.mapInArrow(measure, schema)
+    return measured.withColumns({"cooks_distance": distance, "is_influential": is_influential})
+
+
 def compare_coefficients(spark: SparkSession, old: LinearModel, new: LinearModel) -> DataFrame:
     """Two fits side by side, with null where one of them lacks a feature."""
     before, after = dict(old.named_coefficients()), dict(new.named_coefficients())

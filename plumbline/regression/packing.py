@@ -8,6 +8,8 @@ code for every model.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,14 @@ from plumbline.functions import sql
 from plumbline.regression.spec import ModelSpec
 
 
-def pack(rows: DataFrame, spec: ModelSpec, folds: Column | None = None) -> DataFrame:
-    """Derive the terms of ``spec`` and pack them. Without ``folds``, all rows are in fold 0."""
+def pack(
+    rows: DataFrame, spec: ModelSpec, folds: Column | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Pack the terms of ``spec`` beside the ``keep`` columns. By default, all folds are 0."""
     values = sql.array(term.expression for term in spec.numeric)
     levels = sql.array(map(sql.level, spec.categorical))
     return rows.select(
+        *sql.quoted(keep),
         (F.expr("0L") if folds is None else folds).alias("fold"),
         F.expr(f"CAST({values} AS ARRAY<DOUBLE>) AS values"),
         F.expr(f"CAST({levels} AS ARRAY<STRING>) AS levels"),

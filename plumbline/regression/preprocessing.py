@@ -16,11 +16,14 @@ from plumbline.operators.rank_search import RankSearch, Series, quantile_ranks
 from plumbline.regression.encoding import Encoder
 from plumbline.regression.packing import pack
 from plumbline.regression.spec import ModelSpec, combine
-from plumbline.runtime import cached, collect_small, concurrently, local_frame
+from plumbline.runtime import TooLargeError, cached, collect_small, concurrently, local_frame
 
 #: The most (field, level, fold) combinations that a model's vocabulary may hold.
 MAX_LEVEL_COUNTS = 500_000
 
+#: The most folds that a ready-made fold column may have.
+MAX_FOLDS = 2_000
+
 
 class Vocabulary:
     """How many packed rows each fold has, in all and at each level. It takes one pass."""
@@ -44,6 +47,8 @@ class Vocabulary:
                 self._counts.setdefault((fields[position], fold), Counter())[level] = count
                 self._totals[fields[position]][level] += count
 
+        if len(self.fold_sizes) > MAX_FOLDS:
+            raise TooLargeError(f"There are more than {MAX_FOLDS:,} folds.")
         self._levels = {
             (field, held_out): sorted(totals - self._counts.get((field, held_out), Counter()))
             for field, totals in self._totals.items()

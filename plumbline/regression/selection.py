@@ -89,6 +89,26 @@ class Leaderboard:
         )
         return local_frame(spark, entries, schema)
 
+    def verdict(self, spark: SparkSession) -> DataFrame:
+        """One row: whether and by how much the best model beats the baseline, and the choice."""
+        best, selected = self.best, self.selected
+        entry = (
+            self.baseline.mae,
+            best.spec.name,
+            best.mae,
+            self.gain_pct,
+            self.beats_baseline,
+            None if best.mae is None else (1 + self.tolerance) * best.mae,
+            selected.spec.name,
+            selected.mae,
+        )
+        schema = (
+            "baseline_mae double, best_model string, best_mae double, gain_pct double, "
+            "beats_baseline boolean, threshold_mae double, selected_model string, "
+            "selected_mae double"
+        )
+        return local_frame(spark, [entry], schema)
+
     def display_table(self, spark: SparkSession) -> DataFrame:
         """:meth:`table` for people: errors in whole dollars and R² to three decimals."""
         formats = dict.fromkeys(["cv_mae", "cv_rmse", "extra_mae"], WHOLE_DOLLARS)

@@ -92,6 +92,7 @@ class LeastSquares:
         self.equations = NormalEquations(centred[:-1, :-1], np.diag(products)[1:-1])
         self.slopes = self.equations.solve(centred[:-1, -1])
         self.intercept = float(means[-1] - self.feature_means @ self.slopes)
+        self.squared_error = max(float(centred[-1, -1] - self.slopes @ centred[:-1, -1]), 0.0)
 
 
 def _independent(correlation: np.ndarray) -> np.ndarray:

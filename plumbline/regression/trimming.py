@@ -14,7 +14,7 @@ from plumbline.operators.rank_search import exact_quantiles
 from plumbline.regression.fitting import fit_model
 from plumbline.regression.model import LinearModel
 from plumbline.regression.spec import ModelSpec
-from plumbline.runtime import checkpoint, local_frame
+from plumbline.runtime import local_frame, materialize
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def trimmed_fit(
     """Fit, drop for good the rows whose residuals are box-plot outliers, and fit again.
 
     Every fit learns its medians and levels anew. It stops once a fit has no outliers, or after
-    ``max_fits``. Each fit's residuals are checkpointed, so the plan does not grow with the fits
+    ``max_fits``. Each fit's residuals are stored, so the plan does not grow with the fits
     and a lost executor does not send the job back to the first one.
     """
     if max_fits < 1:
@@ -55,7 +55,7 @@ def trimmed_fit(
 
     for number in range(1, max_fits + 1):
         model = fit_model(remaining, spec, target)
-        scored = checkpoint(model.residuals(remaining).selectExpr(*columns, "residual"))
+        scored = materialize(model.residuals(remaining).selectExpr(*columns, "residual"))
         low, high = fences(*exact_quantiles(scored, "residual", [0.25, 0.75]), reach)
 
         is_inlier = F.col("residual").between(low, high)

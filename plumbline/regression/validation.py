@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
+from itertools import chain
 from statistics import fmean
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
-from plumbline.operators.gram import dense_blocks
+from plumbline.operators.gram import slices
 from plumbline.regression.fitting import Summary, TrainingSet, summarize, training_set
 from plumbline.regression.model import prediction_by_fold
 from plumbline.regression.spec import BASELINE, ModelSpec
@@ -196,7 +197,7 @@ def _error_sums(
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
-        for fold, block in dense_blocks(batches, expand, width):
+        for fold, block in chain.from_iterable(map(expand, slices(batches, width))):
             errors = np.abs(block @ weights[fold])
             sums = np.stack([errors.sum(axis=0), np.square(errors).sum(axis=0)])
             totals[fold] = totals.get(fold, 0.0) + sums

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +12,14 @@ from plumbline.sources.tables import write_table
 
 
 def write_report(
-    spark: SparkSession,
-    tables: Mapping[str, Callable[[], DataFrame]],
-    folder: str,
-    file_format: str = "parquet",
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Build the tables concurrently, write each to ``<folder>/<name>`` and return them as stored.
+    """Write each table to ``<folder>/<name>``, all at once, and return them as stored."""
 
-    Report tables are aggregates, so each is rebalanced into as few files as its size calls for.
-    """
+    def write(name: str, table: DataFrame) -> DataFrame:
+        if table.isLocal():  # A few rows, which Spark would otherwise deal out to a file per core.
+            table = table.coalesce(1)
+        return write_table(table, f"{folder}/{name}", file_format)
 
-    def write(name: str) -> DataFrame:
-        return write_table(tables[name]().hint("rebalance"), f"{folder}/{name}", file_format)
-
-    return dict(zip(tables, concurrently(spark, *(partial(write, name) for name in tables))))
+    stored = concurrently(spark, *(partial(write, *named) for named in tables.items()))
+    return dict(zip(tables, stored))

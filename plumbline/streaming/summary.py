@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.functions import sql
-from plumbline.operators.lookup import attach
 from plumbline.sources.versions import read_published
 from plumbline.streaming.batches import CATCH_UP, Batch, Pace, start_batches
 
@@ -37,7 +36,7 @@ def start_summary(
 
     def process(batch: Batch) -> None:
         newest = batch.rows.groupBy("key").agg(F.max("version").alias("version"))
-        offered = batch.write("versions", newest)
+        offered = batch.append("versions", newest)
         changes = _changes(batch.history("versions", offered), offered)
         counts = batch.accumulate("counts", changes, ["level_name", "value"]).where("n > 0")
         batch.write("summary", _summarize(batch.write("counts", counts)))
@@ -67,17 +66,30 @@ def _changes(history: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _summarize(counts: DataFrame) -> DataFrame:
-    """Weighted statistics. The mean comes first, so that the deviation suffers no cancellation."""
-    means = counts.groupBy("level_name").agg(F.expr("sum(n * value) / sum(n) AS mean"))
-    variance = "try_divide(sum(n * (value - mean) * (value - mean)), sum(n) - 1)"
+    """Statistics of values that each stand for ``n`` rows.
+
+    Spark has no weighted variance, and sums of squares would cancel. So values of equal weight are
+    aggregated together, and those few parts, at most the root of twice the rows, are then pooled.
+    """
+    parts = counts.groupBy("level_name", "n").agg(
+        F.sum("n").alias("size"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    level = Window.partitionBy("level_name")
+    overall = F.sum(F.expr("size * mean")).over(level) / F.sum("size").over(level)
+    squares = "sum(size * (variance + (mean - overall) * (mean - overall)))"
+    deviation = f"sqrt(try_divide(IF(min(low) < max(high), {squares}, 0D), sum(size) - 1))"
     return (
-        attach(counts, means, ["level_name"])
+        parts.withColumn("overall", overall)
         .groupBy("level_name")
         .agg(
-            F.sum("n").alias("n_values"),
-            F.max("mean").alias("mean_value"),
-            F.sqrt(F.expr(variance)).alias("std_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
+            F.sum("size").alias("n_values"),
+            F.max("overall").alias("mean_value"),
+            F.expr(deviation).alias("std_value"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
         )
     )

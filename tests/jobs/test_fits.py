@@ -135,3 +135,19 @@ def test_collinearity_check_flags_both_twins_and_rates_the_rest(spark, market_di
         intercept, slopes, _ = brute_force.least_norm(others, y)
         expected.append((name, False, y.var() / np.var(y - intercept - others @ slopes)))
     assert_rows(fits.collinearity_check(spark, market_dir), expected, rel=1e-6)
+
+
+def test_influential_sales(spark, market_dir, sales, full_fit):
+    design = full_fit.design(sales).to_numpy()
+    basis, _ = np.linalg.qr(np.column_stack([np.ones(len(sales)), design - design.mean(axis=0)]))
+    (n, k), leverages = basis.shape, (basis**2).sum(axis=1)
+    residuals = sales["sale_price"] - full_fit.predict(sales)
+    variance = (residuals**2).sum() / (n - k)
+
+    expected = []
+    for key, residual, leverage in zip(sales["id"], residuals, leverages):
+        if leverage > 1 - 1e-7:
+            expected.append((key, residual, leverage, None))
+        elif (distance := (residual / (1 - leverage)) ** 2 * leverage / (k * variance)) > 4 / n:
+            expected.append((key, residual, leverage, distance))
+    assert_rows(fits.influential_sales(spark, market_dir), expected, rel=1e-4, abs_tol=1e-4)

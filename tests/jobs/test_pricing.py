@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
+from plumbline.housing.candidates import MODEL_NUMBERS
 from plumbline.plans import pricing
 from plumbline.sources.versions import read_published
 from tests.support import brute_force
@@ -31,6 +34,24 @@ def test_predict_listings(spark, market_dir, full_fit):
     assert_rows(pricing.predict_listings(spark, market_dir), expected, abs_tol=1e-4)
 
 
+def test_typical_house_quotes(spark, market_dir, sales, final_fit, final_mae):
+    houses = []
+    for place, own in sales.groupby(brute_force.levels_of(sales["neighborhood"])):
+        grades = {
+            field: pd.Series(brute_force.levels_of(own[field])).mode().min()
+            for field in ("ms_zoning", "kitchen_qual", "exter_qual")
+        }
+        medians = own[list(MODEL_NUMBERS)].median()
+        houses.append({"neighborhood": place, "n_rows": len(own), **medians, **grades})
+
+    prices = final_fit.predict(brute_force.with_terms(pd.DataFrame(houses)))
+    expected = [
+        (*house.values(), price, price - final_mae, price + final_mae)
+        for house, price in zip(houses, prices)
+    ]
+    assert_rows(pricing.typical_house_quotes(spark, market_dir), expected)
+
+
 def test_conform_records(spark, market_dir, tmp_path):
     result = pricing.conform_records(spark, market_dir, str(tmp_path))
     requests = brute_force.read(market_dir, "quote_requests").drop_duplicates("request_id")

@@ -47,6 +47,13 @@ def test_model_selection_on_given_tables(spark, given_dir):
     )
 
 
+def test_baseline_lift(spark, market_dir, board):
+    constant, best, selected = (board.scores[name][0] for name in ("M0", board.best, board.selected))
+    gain = 100 * (constant - best) / constant
+    expected = (constant, board.best, best, gain, True, 1.01 * best, board.selected, selected)
+    assert_rows(validation.baseline_lift(spark, market_dir), [expected])
+
+
 def test_kfold_balanced_deals_every_priced_sale(spark, market_dir, sales):
     dealt = validation.kfold_balanced(spark, market_dir).collect()
     size, extra = divmod(len(sales), 5)

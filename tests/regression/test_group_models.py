@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from plumbline.operators import lookup
+from plumbline.regression import fixed_effects
 from plumbline.regression.fixed_effects import fit_fixed_effects
 from plumbline.regression.grouped import fit_by_group
 from plumbline.regression.spec import ModelSpec
@@ -52,9 +53,12 @@ def panel() -> pd.DataFrame:
     return table.assign(absorbed=0.1 * place, expected=fitted)
 
 
-@pytest.mark.parametrize("max_broadcast", [lookup.MAX_BROADCAST_BYTES, 0])
-def test_fixed_effects_equal_a_fit_with_every_dummy(spark, panel, monkeypatch, max_broadcast):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", max_broadcast)
+@pytest.mark.parametrize("size", ["small", "too large to broadcast", "too large to solve directly"])
+def test_fixed_effects_equal_a_fit_with_every_dummy(spark, panel, monkeypatch, size):
+    if size == "too large to broadcast":
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    if size == "too large to solve directly":
+        monkeypatch.setattr(fixed_effects, "MAX_DENSE_LEVELS", 0)
     rows = spark.createDataFrame(panel)
     fitted = fit_fixed_effects(rows, "y", ["x", "absorbed"], ["month"], ["place"])
     assert_rows(fitted.select("id", "fitted"), zip(panel["id"], panel["expected"]), rel=1e-12)

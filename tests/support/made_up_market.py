@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from plumbline.housing.candidates import CORE_FEATURES, DEFAULT_LADDER, MODEL_CATEGORIES
+from plumbline.housing.candidates import DEFAULT_LADDER, MODEL_CATEGORIES, MODEL_NUMBERS
 from plumbline.housing.schema import CLOSING_FIELDS, FEED_COLUMNS, REQUEST_COLUMNS, SALE_COLUMNS
 
 _TYPES = {
@@ -40,7 +40,6 @@ _NEIGHBORHOODS = [
     "\U0001f3e1 lane",
 ]
 _GRADES = ["Weak", "Std", "Fine", "Prime"]
-_MODEL_NUMBERS = [*CORE_FEATURES, "overall_cond"]
 _NEW_YEAR = datetime(2024, 1, 1)
 
 
@@ -61,7 +60,7 @@ def write_market(folder: Path, sales: list[dict] | None = None) -> str:
     usual_sales = made_up_sales(random, 700)
     listing_columns = ", ".join(
         ["listing_id bigint"]
-        + [f"{name} double" for name in _MODEL_NUMBERS]
+        + [f"{name} double" for name in MODEL_NUMBERS]
         + [f"{name} string" for name in (*MODEL_CATEGORIES, "remarks")]
     )
     tables = {
@@ -152,7 +151,7 @@ def _listings(random: np.random.Generator) -> list[dict]:
         {"lot_area": 1e200, "ms_zoning": "unheard of"},
         {"gr_liv_area": -math.inf, "ms_zoning": "unheard of"},
         {"lot_area": 0.25, "ms_zoning": ""},
-        dict.fromkeys([*_MODEL_NUMBERS, *MODEL_CATEGORIES]),
+        dict.fromkeys([*MODEL_NUMBERS, *MODEL_CATEGORIES]),
     ]
     return [
         _sale(random, key) | oddity | {"listing_id": key, "remarks": "sunny " * key}
@@ -178,7 +177,7 @@ def _feed(random: np.random.Generator, sales: list[dict]) -> list[dict]:
 
 
 def _requests(random: np.random.Generator) -> list[dict]:
-    fields = [*_MODEL_NUMBERS, *MODEL_CATEGORIES, "fireplaces", "house_style"]
+    fields = [*MODEL_NUMBERS, *MODEL_CATEGORIES, "fireplaces", "house_style"]
     houses = [_sale(random, 0) for _ in range(40)]
     payloads = [json.dumps({name: house[name] for name in fields}) for house in houses]
     # These payloads are deliberately malformed or mistyped.
