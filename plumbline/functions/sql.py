@@ -84,14 +84,14 @@ def is_finite(name: str) -> str:
     return f"({quote(name)} > {number(-math.inf)} AND {quote(name)} < {number(math.inf)})"
 
 
-def null_unless_finite(expression: str) -> str:
-    """A double expression with NaN and the infinities turned into null."""
-    return f"IF(abs({expression}) < {number(math.inf)}, {expression}, NULL)"
+def finite_or(expression: str, otherwise: str = "NULL") -> str:
+    """A double expression, with ``otherwise`` in place of null, NaN and the infinities."""
+    return f"IF(abs({expression}) < {number(math.inf)}, {expression}, {otherwise})"
 
 
 def finite(name: str) -> str:
     """A numeric column as a double that is null wherever the column has a gap."""
-    return null_unless_finite(double(name))
+    return finite_or(double(name))
 
 
 def level(name: str) -> str:

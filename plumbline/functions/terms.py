@@ -26,13 +26,17 @@ class Term:
         return self.factors if self.flag_field is None else (*self.factors, self.flag_field)
 
     @property
-    def expression(self) -> str:
-        """The term's value as a SQL double."""
+    def product(self) -> str:
+        """The term as a SQL double that is null, NaN or infinite at a gap."""
         parts = [sql.double(factor) for factor in self.factors]
         if self.flag_field is not None:
             matches = f"{sql.level(self.flag_field)} = {sql.text(self.flag_level)}"
             parts.append(f"CAST({matches} AS DOUBLE)")
-        return sql.null_unless_finite(" * ".join(parts)) if parts else "1D"
+        return f"({' * '.join(parts)})" if parts else "1D"
+
+    def filled(self, gap: str = "NULL") -> str:
+        """The term as a SQL double, with the SQL value ``gap`` at gaps."""
+        return sql.finite_or(self.product, gap)
 
     def over(self, factor: str) -> Term:
         """What is left of the product when one occurrence of ``factor`` is taken out."""

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from plumbline.functions.terms import indicator_flag, interaction, level_interaction, square
+from plumbline.functions.terms import (
+    Term,
+    indicator_flag,
+    interaction,
+    level_interaction,
+    plain,
+    square,
+)
 from plumbline.regression.spec import Cross, ModelSpec
 
 #: The numeric fields that say most about a house: quality, size, age and amenities.
@@ -79,3 +86,8 @@ SAMPLE_HOUSE = {
     "kitchen_qual": "Std",
     "exter_qual": "Std",
 }
+
+
+def term_named(name: str) -> Term:
+    """The derived term of that name, or else the plain field."""
+    return DERIVED_TERMS.get(name) or plain(name)

@@ -69,7 +69,8 @@ def price_profile(sales: DataFrame) -> DataFrame:
 def price_histogram(sales: DataFrame) -> DataFrame:
     """Sales per price bin, with the mean and the median, in thousands."""
     counts = density.histogram(sales, PRICE, unit=THOUSAND)
-    return counts.withColumnsRenamed({name: f"{name}_k" for name in ("low", "high", "mean", "median")})
+    in_thousands = {name: f"{name}_k" for name in ("low", "high", "mean", "median")}
+    return counts.withColumnsRenamed(in_thousands)
 
 
 def key_variable_summary(sales: DataFrame) -> DataFrame:

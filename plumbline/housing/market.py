@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from plumbline.functions import sql
 from plumbline.functions.folds import DEFAULT_SEED, hash_fold
-from plumbline.housing.candidates import DERIVED_TERMS, FULL_MODEL
+from plumbline.housing.candidates import FULL_MODEL, term_named
 from plumbline.housing.schema import CLOSING_FIELDS, PRICE, SALE_KEY
 from plumbline.regression.fitting import fit_model
 from plumbline.regression.model import LinearModel
@@ -100,7 +100,7 @@ class Market:
     def ladder(self) -> list[ModelSpec]:
         """The candidate models, simplest first. One that reads a closing field is refused."""
         ladder = [
-            ModelSpec(name, [DERIVED_TERMS.get(term, term) for term in numeric], categories, rung=rung)
+            ModelSpec(name, map(term_named, numeric), categories, rung=rung)
             for rung, name, numeric, categories in self._settings("model_specs", _LADDER_COLUMNS)
         ]
         for spec in ladder:

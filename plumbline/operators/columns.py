@@ -61,7 +61,7 @@ def add_terms(rows: DataFrame, terms: Iterable[Term]) -> DataFrame:
     """Add one column per term: an integer for a bare 0/1 flag, otherwise a double."""
     return rows.withColumns(
         {
-            term.name: F.expr(term.expression).cast("double" if term.factors else "int")
+            term.name: F.expr(term.filled()).cast("double" if term.factors else "int")
             for term in terms
         }
     )

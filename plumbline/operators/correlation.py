@@ -49,7 +49,7 @@ def simple_ols(rows: DataFrame, features: Sequence[str], target: str) -> DataFra
         r.alias("r"),
     ]
     usable = rows.where(sql.is_finite(target)).withColumn("_target", F.expr(sql.double(target)))
-    values = {feature: sql.finite(feature) for feature in features}
+    values = {feature: sql.double(feature) for feature in features}
     lines = aggregate_each(usable, values, "feature", statistics, keep=["_target"])
     return lines.withColumn("r2", F.col("r") * F.col("r"))
 
@@ -84,13 +84,13 @@ def pairwise_correlations(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
     every pair's sums, so no row is repeated per pair. A first pass finds centres for accuracy.
     """
     size = len(terms)
-    packed = rows.selectExpr(f"{sql.array(term.expression for term in terms)} AS values")
+    packed = rows.selectExpr(f"{sql.array(term.product for term in terms)} AS values")
     search = RankSearch(packed, "values", size, quantile_ranks(0.5))
     centres = np.array([search.quantile(Series(at), 0.5) or 0.0 for at in range(size)])
 
     def expand(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         values = as_matrix(batch["values"])
-        present = ~np.isnan(values)
+        present = np.isfinite(values)
         distances = np.where(present, values - centres, 0.0)
         yield 0, np.hstack([present, distances, distances**2])
 

@@ -51,7 +51,7 @@ def column_summary(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
         F.max(value).alias("max_value"),
         sample_skewness(value).alias("skewness"),
     ]
-    return aggregate_each(rows, {field: sql.finite(field) for field in fields}, "field", statistics)
+    return aggregate_each(rows, {field: sql.double(field) for field in fields}, "field", statistics)
 
 
 def target_summary(rows: DataFrame, target: str, by: Sequence[str] = ()) -> DataFrame:
@@ -90,7 +90,7 @@ def medians(rows: DataFrame, fields: Sequence[str], rank_error: float = 0.0) ->
     With a ``rank_error``, the search stops at any value whose rank is within that share of the
     rows from the middle, which on very large tables halves the number of passes.
     """
-    values = sql.array(map(sql.finite, fields))
+    values = sql.array(map(sql.double, fields))
     search = RankSearch(rows, values, len(fields), quantile_ranks(0.5)).finish(rank_error)
     entries = [
         (field, search.sizes[Series(at)], search.quantile(Series(at), 0.5))

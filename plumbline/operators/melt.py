@@ -7,7 +7,7 @@ back only at the end, by :func:`label`.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +30,15 @@ def label(rows: DataFrame, position: str, names: Iterable[str]) -> DataFrame:
 
 def aggregate_each(
     rows: DataFrame,
-    values: dict[str, str],
+    values: Mapping[str, str],
     name: str,
     aggregates: Sequence[Column],
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply the same ``aggregates`` to each of several named SQL expressions of one type.
+    """Apply the same ``aggregates`` to each of several named SQL doubles.
 
-    The aggregates see the expression as ``value``, beside the ``keep`` columns, and must skip
-    nulls: one row of nulls is added, so that every ``name`` is reported even for an empty table.
+    The aggregates see ``value``, null unless finite, beside the ``keep`` columns. They must
+    skip nulls: a row of nulls is added, so that every ``name`` is reported even for an empty table.
     """
     packed = rows.selectExpr(*sql.quoted(keep), f"{sql.array(values.values())} AS _values")
     nulls = rows.sparkSession.range(1, numPartitions=1).selectExpr(
@@ -46,4 +46,5 @@ def aggregate_each(
     )
     stacked = f"posexplode_outer(_values) AS ({sql.quote(name)}, value)"
     long = packed.union(nulls).selectExpr(*sql.quoted(keep), stacked)
+    long = long.withColumn("value", F.expr(sql.finite("value")))
     return label(long.groupBy(sql.quote(name)).agg(*aggregates), name, values)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,38 +28,48 @@ def rank_bin(
     """
     # A double holds 32 bits exactly but not 64, so the key is searched in two halves.
     whole_key = f"CAST({sql.quote(key)} AS BIGINT)"
-    order = [
-        sql.double(value),
-        f"CAST(shiftright({whole_key}, 32) AS DOUBLE)",
-        f"CAST({whole_key} & {2**32 - 1} AS DOUBLE)",
-    ]
-    cuts_passed = [f"CAST({reached} AS INT)" for reached in _reaches(rows, order, starts)]
-    return F.expr(" + ".join(["0", *cuts_passed]))
-
-
-def _reaches(
-    rows: DataFrame, order: Sequence[str], ranks: Callable[[int], Sequence[int]]
-) -> list[str]:
-    """For each wanted rank, a SQL condition that holds for the rows at or after it."""
-    if not order:
+    halves = [f"shiftright({whole_key}, 32)", f"{whole_key} & {2**32 - 1}"]
+    order = [sql.double(value), *(f"CAST({half} AS DOUBLE)" for half in halves)]
+
+    def existing_starts(_: int, n_rows: int) -> list[int]:
+        return [rank for rank in starts(n_rows) if rank < n_rows]
+
+    search = RankSearch(rows, sql.array(order[:1]), 1, existing_starts).finish()
+    cuts = [_Cut(rank) for rank in existing_starts(0, search.sizes[Series()])]
+    for cut in cuts:
+        cut.extend(search.brackets[Series(), cut.rank])
+
+    for tie_breaker in order[1:]:
+        _break_ties(rows, order, tie_breaker, [cut for cut in cuts if cut.rank])
+    if any(cut.rank for cut in cuts):
         raise ValueError("Rows cannot be ranked: their key is not unique.")
-    head, *tie_breakers = order
-    search = RankSearch(rows, sql.array([head]), 1, lambda n: [r for r in ranks(n) if r < n])
-    search.finish()
-
-    conditions: dict[int, str] = {}
-    cut_ties: dict[Bracket, list[int]] = {}
-    for (_, rank), found in search.brackets.items():
-        if rank == found.below:
-            conditions[rank] = f"{head} >= {sql.number(found.low)}"
-        else:
-            cut_ties.setdefault(found, []).append(rank - found.below)
-
-    for found, offsets in cut_ties.items():
-        tied = f"{head} = {sql.number(found.low)}"
-        above = f"{head} > {sql.number(found.low)}"
-        among_ties = _reaches(rows.where(tied), tie_breakers, lambda _, wanted=offsets: wanted)
-        for offset, reached in zip(offsets, among_ties):
-            conditions[found.below + offset] = f"({above} OR ({tied} AND {reached}))"
-
-    return [conditions.get(rank, "false") for rank in ranks(search.sizes[Series()])]
+    return F.expr(" + ".join(["0", *(f"CAST({cut.reached(order)} AS INT)" for cut in cuts)]))
+
+
+@dataclass
+class _Cut:
+    """A bin's first row: its leading sort values, and its rank among the rows that share them."""
+
+    rank: int
+    leading: list[str] = field(default_factory=list)
+
+    def extend(self, found: Bracket) -> None:
+        self.leading.append(sql.number(found.low))
+        self.rank -= found.below
+
+    def tied(self, order: Sequence[str]) -> str:
+        return " AND ".join(f"{column} = {value}" for column, value in zip(order, self.leading))
+
+    def reached(self, order: Sequence[str]) -> str:
+        condition = "true"
+        for column, value in reversed(list(zip(order, self.leading))):
+            condition = f"({column} > {value} OR ({column} = {value} AND {condition}))"
+        return condition
+
+
+def _break_ties(rows: DataFrame, order: Sequence[str], column: str, cuts: Sequence[_Cut]) -> None:
+    """Find the next sort value of all cuts that fall inside a tie, in the same passes."""
+    among_ties = sql.array(f"IF({cut.tied(order)}, {column}, NULL)" for cut in cuts)
+    search = RankSearch(rows, among_ties, len(cuts), lambda at, _: [cuts[at].rank]).finish()
+    for at, cut in enumerate(cuts):
+        cut.extend(search.brackets[Series(at), cut.rank])

@@ -31,7 +31,11 @@ class Series(NamedTuple):
 
 
 class Bracket(NamedTuple):
-    """A cell that holds a wanted rank: ``size`` values from ``low`` to ``high``, after ``below``."""
+    """A cell that holds a wanted rank.
+
+    In all folds together it has ``size`` values, from ``low`` to ``high``. Of the series' own
+    values, ``below`` come before it.
+    """
 
     cell: float
     low: float
@@ -80,9 +84,9 @@ class RankSearch:
 
     Args:
         rows: The input, which must give the same rows each time it is read.
-        values: SQL for an array of finite doubles, one per searched column. Nulls are skipped.
+        values: SQL for an array of doubles, one per searched column. Only finite ones count.
         n_columns: The length of that array.
-        ranks: Given the number of values in a series, the wanted ranks, counted from 0.
+        ranks: Given a series' column and its number of values, the wanted ranks, counted from 0.
         fold: An integer column without nulls. Each of ``folds`` is left out in turn.
         folds: The folds to leave out. The series of all rows is always searched.
         weight: An integer column that says how many rows each row stands for.
@@ -97,7 +101,7 @@ class RankSearch:
         rows: DataFrame,
         values: str,
         n_columns: int,
-        ranks: Callable[[int], Iterable[int]],
+        ranks: Callable[[int, int], Iterable[int]],
         *,
         fold: str | None = None,
         folds: Sequence[int] = (),
@@ -115,7 +119,7 @@ class RankSearch:
             for held_out in (None, *folds):
                 series = Series(column, held_out)
                 size = self.sizes[series] = int(histogram.counts_without(held_out).sum())
-                for rank in ranks(size) if size else ():
+                for rank in ranks(column, size) if size else ():
                     self.brackets[series, rank] = histogram.narrow(_WHOLE_LINE, held_out, rank)
 
     def finish(self, rank_error: float = 0.0) -> RankSearch:
@@ -164,7 +168,7 @@ class RankSearch:
                 f"{self._weight} AS weight",
                 f"posexplode_outer({self._values}) AS (position, value)",
             )
-            .where(f"value IS NOT NULL AND {inside}")
+            .where(f"{sql.is_finite('value')} AND {inside}")
             .selectExpr("*", f"{cells.cell('value', self._depth)} AS cell")
             .groupBy("position", "fold", "cell")
             .agg(*map(F.expr, ("sum(weight) AS size", "min(value) AS low", "max(value) AS high")))
@@ -176,12 +180,12 @@ class RankSearch:
         ]
 
 
-def quantile_ranks(*probabilities: float) -> Callable[[int], set[int]]:
+def quantile_ranks(*probabilities: float) -> Callable[[int, int], set[int]]:
     """The ranks that :meth:`RankSearch.quantile` needs for these probabilities."""
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise ValueError("Probabilities must lie between 0 and 1.")
 
-    def ranks(size: int) -> set[int]:
+    def ranks(_: int, size: int) -> set[int]:
         positions = [probability * (size - 1) for probability in probabilities]
         return {*map(math.floor, positions), *map(math.ceil, positions)}
 
@@ -192,6 +196,6 @@ def exact_quantiles(
     rows: DataFrame, column: str, probabilities: Sequence[float]
 ) -> list[float | None]:
     """Exact, linearly interpolated quantiles of a column's finite values."""
-    values = sql.array([sql.finite(column)])
+    values = sql.array([sql.double(column)])
     search = RankSearch(rows, values, 1, quantile_ranks(*probabilities)).finish()
     return [search.quantile(Series(), probability) for probability in probabilities]

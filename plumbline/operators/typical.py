@@ -20,7 +20,7 @@ def typical_rows(
     Of equally common levels, the first in byte order is taken. Both lists need at least one field.
     """
     group = sql.quoted(by)
-    values = melt(rows, map(sql.finite, numeric), "_slot", "value", by)
+    values = melt(rows, map(sql.double, numeric), "_slot", "value", by)
     medians = grouped_quantiles(values, [*by, "_slot"], "value", {"_median": 0.5}).drop("n_rows")
     levels = melt(rows, map(sql.level, categorical), "_slot", "_level", by)
     counts = levels.groupBy(*group, "_slot", "_level").agg(F.count("*").alias("_count"))
@@ -36,7 +36,9 @@ def typical_rows(
     return both.groupBy(*group).agg(*map(F.expr, sql.named(columns)))
 
 
-def out_of_range(training: DataFrame, rows: DataFrame, fields: Sequence[str], key: str) -> DataFrame:
+def out_of_range(
+    training: DataFrame, rows: DataFrame, fields: Sequence[str], key: str
+) -> DataFrame:
     """The finite values in ``rows`` that lie beyond all values of their field in ``training``.
 
     Returns:

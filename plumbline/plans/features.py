@@ -71,7 +71,7 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the dummy that each listing's categories switch on, with levels learned from the sales."""
+    """Name the dummies that each listing switches on, with levels learned from the sales."""
     market = Market(spark, data_dir)
     categories = ModelSpec("categories", categorical=MODEL_CATEGORIES)
     encoder = preprocessing.learn_encoder(market.priced_sales(spread=False), categories)

@@ -77,7 +77,7 @@ def trimmed_refit(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def location_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit price with an effect for each neighborhood and vintage, and one for each month of sale."""
+    """Fit price with an effect per neighborhood and vintage, and one per month of sale."""
     place, month = ["neighborhood", "year_built"], ["yr_sold", "mo_sold"]
     sales = fill_category(Market(spark, data_dir).sales(), ["neighborhood"])
     fitted = fit_fixed_effects(
@@ -89,11 +89,12 @@ def location_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the full model's coefficients vary across the cross-validation fits."""
     market = Market(spark, data_dir)
-    return inference.coefficient_stability(market.priced_sales(), market.spec(), PRICE, sale_folds())
+    sales, spec = market.priced_sales(), market.spec()
+    return inference.coefficient_stability(sales, spec, PRICE, sale_folds())
 
 
 def coefficient_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the full model's standard errors, classical and robust to errors that grow with price."""
+    """Give the full model's standard errors, both classical and robust to uneven spread."""
     market = Market(spark, data_dir)
     return inference.coefficient_errors(market.priced_sales(), market.spec(), PRICE)
 

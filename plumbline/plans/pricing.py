@@ -53,7 +53,7 @@ def extrapolated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typical_house_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quote each neighborhood's typical house, which has its median numbers and commonest grades."""
+    """Quote each neighborhood's typical house, with its median numbers and commonest grades."""
     market = Market(spark, data_dir)
     by = ["neighborhood"]
     sales = fill_category(market.priced_sales(spread=False), by)

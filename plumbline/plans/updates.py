@@ -34,7 +34,9 @@ def sale_feed_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     return pick(stored, [SALE_KEY, *MAIN_FIELDS, *CLOSING_FIELDS, PRICE, "origin"])
 
 
-def refit_after_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refit_after_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Retrain the full model on the corrected sales, and show how its coefficients moved.
 
     The new model is saved in place of the old one, which stays behind it as the previous version.

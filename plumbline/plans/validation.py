@@ -91,7 +91,9 @@ def cv_given_folds(spark: SparkSession, data_dir: str, fold: str = "yr_sold") ->
     )
 
 
-def repeated_cv(spark: SparkSession, data_dir: str, seeds: Sequence[int] = REPEAT_SEEDS) -> DataFrame:
+def repeated_cv(
+    spark: SparkSession, data_dir: str, seeds: Sequence[int] = REPEAT_SEEDS
+) -> DataFrame:
     """Repeat the model selection under several shuffles, to see whether the choice holds."""
     market = Market(spark, data_dir)
     splits = [sale_folds(seed) for seed in seeds]

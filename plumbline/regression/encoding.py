@@ -110,7 +110,7 @@ class Encoder:
         if name not in self.medians:
             return "CAST(NULL AS DOUBLE)"
         term = next(term for term in self.spec.numeric if term.name == name)
-        return f"coalesce({term.expression}, {sql.number(self.medians[name])})"
+        return term.filled(sql.number(self.medians[name]))
 
     def _dummy_no(self, field: str) -> str:
         """The number of the row's dummy, or -1 if its level has none."""

@@ -73,7 +73,8 @@ class Design:
 
     def residual_weights(self) -> np.ndarray:
         """The vector w for which ``wide @ w`` is each row's target minus its prediction."""
-        return self.recipe @ np.concatenate([[-self.solution.intercept], -self.solution.slopes, [1]])
+        fit = self.solution
+        return self.recipe @ np.concatenate([[-fit.intercept], -fit.slopes, [1.0]])
 
     def model(self) -> LinearModel:
         """The fit in the features' own units."""
@@ -249,4 +250,5 @@ def _learn_from(packed: DataFrame, union: ModelSpec, target: str) -> TrainingSet
         partial(gram_matrices, packed, layout.expander(), layout.width, vocabulary.folds),
         medians.finish,
     )
-    return TrainingSet(packed, Summary(target, Preprocessing(vocabulary, medians), layout, products))
+    preprocessing = Preprocessing(vocabulary, medians)
+    return TrainingSet(packed, Summary(target, preprocessing, layout, products))

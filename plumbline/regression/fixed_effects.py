@@ -64,7 +64,8 @@ def fit_fixed_effects(
 
     # What both factors leave of the columns is an ordinary, small least-squares problem.
     left = cells.products_within_groups() - cells.sum_outer(solved, "sums", "effects")
-    slope_values = NormalEquations(left[:-1, :-1], np.diag(cells.products)[:-1]).solve(left[:-1, -1])
+    equations = NormalEquations(left[:-1, :-1], np.diag(cells.products)[:-1])
+    slope_values = equations.solve(left[:-1, -1])
 
     def less_slopes(values: Iterable[str]) -> str:
         weights = [*-slope_values, 1.0]
@@ -218,4 +219,5 @@ def _sum(rows: DataFrame, expressions: Iterable[str]) -> np.ndarray:
 
 def _ratios(above: np.ndarray, below: np.ndarray | float) -> str:
     """The ratios as a SQL array, with 0 for columns that have nothing left to explain."""
-    return sql.numbers(np.divide(above, below, out=np.zeros_like(above), where=np.greater(below, 0)))
+    ratios = np.divide(above, below, out=np.zeros_like(above), where=np.greater(below, 0))
+    return sql.numbers(ratios)

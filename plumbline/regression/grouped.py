@@ -40,7 +40,7 @@ def fit_by_group(
 
     # Slot 0 is the target and the other slots are the terms.
     slots = range(n_terms + 1)
-    expressions = [sql.double(target), *(term.expression for term in spec.numeric)]
+    expressions = [sql.double(target), *(term.filled() for term in spec.numeric)]
     values = rows.where(sql.is_finite(target)).selectExpr(
         *group, *(f"{expression} AS _{slot}" for slot, expression in enumerate(expressions))
     )

@@ -104,7 +104,7 @@ def influence(rows: DataFrame, spec: ModelSpec, target: str, key: str) -> DataFr
             ((_, block),) = expand(piece)
             features = block @ centred
             leverage = 1 / n_rows + (features @ inverse * features).sum(axis=1)
-            yield pa.record_batch({key: piece[key], "residual": block @ weights, "leverage": leverage})
+            yield pa.record_batch([piece[key], block @ weights, leverage], names=schema.names)
 
     packed = pack(rows.where(sql.is_finite(target)), layout.spec, keep=[key])
     schema = StructType([rows.schema[key]]).add("residual", "double").add("leverage", "double")
@@ -113,7 +113,8 @@ def influence(rows: DataFrame, spec: ModelSpec, target: str, key: str) -> DataFr
     scale = n_parameters * fit.squared_error / max(n_rows - n_parameters, 1)
     residual, leverage = F.col("residual"), F.col("leverage")
     is_decisive = leverage > 1 - _LEVERAGE_NOISE
-    distance = F.when(~is_decisive, F.try_divide(residual**2 * leverage, scale * (1 - leverage) ** 2))
+    pull = F.try_divide(residual**2 * leverage, scale * (1 - leverage) ** 2)
+    distance = F.when(~is_decisive, pull)
     is_influential = F.coalesce(distance > 4 / n_rows, is_decisive)
     measured = packed.mapInArrow(measure, schema)
     return measured.withColumns({"cooks_distance": distance, "is_influential": is_influential})

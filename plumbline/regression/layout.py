@@ -85,10 +85,11 @@ class Layout:
         }
 
         def block_of(values: np.ndarray, dummies: np.ndarray) -> np.ndarray:
-            gaps, rows = np.isnan(values), np.arange(len(values))
+            gaps, rows = ~np.isfinite(values), np.arange(len(values))
             block = np.zeros((len(values), width))
             block[:, 0] = 1.0
-            block[:, 1 : 1 + 2 * len(terms)] = np.hstack([np.where(gaps, 0, values - centres), gaps])
+            distances = np.where(gaps, 0.0, values - centres)
+            block[:, 1 : 1 + 2 * len(terms)] = np.hstack([distances, gaps])
             block[rows[:, None], dummies] = 1.0
             for field, source, distance in crossed:
                 block[rows, dummies[:, field] + distance] = block[:, source]
@@ -105,7 +106,7 @@ class Layout:
         return expand
 
     def recipe(self, features: Sequence[Feature], medians: Mapping[str, float]) -> np.ndarray:
-        """The matrix R for which ``wide @ R`` holds ``features``, with gaps at their ``medians``."""
+        """The matrix R for which ``wide @ R`` holds ``features``, filled with ``medians``."""
         recipe = np.zeros((self.width, len(features)))
         for slot, feature in enumerate(features):
             term, field, level = feature

@@ -77,7 +77,7 @@ class LinearModel:
         for term in self.spec.numeric:
             if field in term.factors:
                 power = term.factors.count(field)
-                parts.append(f"{weights[term.name]} * {power} * {term.over(field).expression}")
+                parts.append(f"{weights[term.name]} * {power} * {term.over(field).filled()}")
         return F.expr(" + ".join(parts))
 
     def named_coefficients(self) -> list[tuple[str, float]]:
@@ -131,7 +131,7 @@ def _prediction(models: Sequence[LinearModel], pick: Callable[[list[str]], str])
     parts = [weights[None]]
     for term in models[0].spec.numeric:
         median = pick([sql.number(model.encoder.medians.get(term.name, 0.0)) for model in models])
-        parts.append(f"{weights[term.name]} * coalesce({term.expression}, {median})")
+        parts.append(f"{weights[term.name]} * {term.filled(median)}")
     return " + ".join(parts)
 
 

@@ -1,9 +1,9 @@
 """The one shape in which all passes of a fit read its rows.
 
 A packed row has three columns, whatever the model: ``fold``, ``values`` (an array of the numeric
-terms, null at gaps) and ``levels`` (an array of the categorical ones). Spark caches arrays and
-hands them to Arrow about twice as fast as separate columns, and the passes reuse the same compiled
-code for every model.
+terms, null or not finite at gaps) and ``levels`` (an array of the categorical ones). Spark caches
+arrays and hands them to Arrow about twice as fast as separate columns, and the passes reuse the
+same compiled code for every model.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def pack(
     rows: DataFrame, spec: ModelSpec, folds: Column | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Pack the terms of ``spec`` beside the ``keep`` columns. By default, all folds are 0."""
-    values = sql.array(term.expression for term in spec.numeric)
+    values = sql.array(term.product for term in spec.numeric)
     levels = sql.array(map(sql.level, spec.categorical))
     return rows.select(
         *sql.quoted(keep),

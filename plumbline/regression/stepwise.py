@@ -46,7 +46,8 @@ def forward_selection(
 ) -> list[Step]:
     """Start from the baseline and add the best term of ``pool`` while that clearly helps."""
     with training_set(rows, [pool], target, folds) as training:
-        start, *trials = _try(training, {None: BASELINE, **_additions(BASELINE, pool.single_terms())})
+        singles = _additions(BASELINE, pool.single_terms())
+        start, *trials = _try(training, {None: BASELINE, **singles})
         path = [start]
         while (pick := _best(trials)) and clearly_worse(path[-1].mae, pick.mae, tolerance):
             path.append(pick)

@@ -61,7 +61,8 @@ def trimmed_fit(
         is_inlier = F.col("residual").between(low, high)
         n_outliers, mae = scored.agg(F.count_if(~is_inlier), F.avg(F.abs("residual"))).first()
         history.append((number, model.n_rows, low, high, n_outliers, mae))
-        outliers.append(scored.where(~is_inlier).selectExpr(sql.quote(key), f"{number} AS round_no"))
+        found = scored.where(~is_inlier)
+        outliers.append(found.selectExpr(sql.quote(key), f"{number} AS round_no"))
         if not n_outliers:
             break
         remaining = scored.where(is_inlier).drop("residual")

@@ -232,7 +232,7 @@ def infer_types(lines: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> D
     entries = []
     for ordinal, (name, present) in enumerate(zip(names, counts), start=1):
         n_missing = present.pop("missing", 0)
-        widest = next((kind for kind in ("string", "double", "bigint") if kind in present), "double")
+        widest = max(present, key=("bigint", "double", "string").index, default="double")
         entries.append((ordinal, name, widest, sum(present.values()), n_missing))
     schema = "ordinal int, header string, inferred_type string, n_present bigint, n_missing bigint"
     return local_frame(lines.sparkSession, entries, schema)
@@ -294,5 +294,5 @@ def _fits(value: str, kind: str) -> str:
         return "true"
     number, syntax = f"try_cast({value} AS {kind})", _INTEGER
     if kind == "double":
-        number, syntax = sql.null_unless_finite(number), _DECIMAL
+        number, syntax = sql.finite_or(number), _DECIMAL
     return f"({value} RLIKE {sql.text(syntax)} AND {number} IS NOT NULL)"

@@ -48,7 +48,9 @@ def model_from_json(document: str) -> LinearModel:
 
     encoder = model["encoder"]
     spec = encoder["spec"]
-    spec["numeric"] = [Term(**term | {"factors": tuple(term["factors"])}) for term in spec["numeric"]]
+    spec["numeric"] = [
+        Term(**term | {"factors": tuple(term["factors"])}) for term in spec["numeric"]
+    ]
     model["encoder"] = Encoder(ModelSpec(**spec), encoder["medians"], encoder["levels"])
     model["coefficients"] = tuple(model["coefficients"])
     return LinearModel(**model)

@@ -13,7 +13,7 @@ from plumbline.streaming.batches import CATCH_UP, Batch, Pace, read_appended, st
 def start_quotes(
     requests: DataFrame, model: LinearModel, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Append a quote for each ``request_id`` the first time it arrives, however late its copies are.
+    """Append a quote for each ``request_id`` when it first arrives; copies never count again.
 
     ``requests`` also has the ``payload`` and ``received_at``, the time of the first delivery.
     """

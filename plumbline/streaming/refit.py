@@ -45,7 +45,9 @@ def _refit(batch: Batch, spec: ModelSpec, target: str) -> None:
 
     with cached(batch.rows) as rows:
         vocabulary, medians = concurrently(
-            spark, lambda: Vocabulary(rows, union.categorical), lambda: _update_medians(batch, union)
+            spark,
+            lambda: Vocabulary(rows, union.categorical),
+            lambda: _update_medians(batch, union),
         )
         levels = {
             field: sorted({*known, *vocabulary.levels(field)})
@@ -76,7 +78,8 @@ def _load_sums(spark: SparkSession, batch: Batch, union: ModelSpec) -> tuple[Lay
 
 def _update_medians(batch: Batch, union: ModelSpec) -> dict[str, float]:
     """Add the batch to the stored value counts, and return the medians of all rows so far."""
-    values = batch.rows.selectExpr("posexplode_outer(values) AS (slot, value)", "1L AS n").dropna()
+    stacked = batch.rows.selectExpr("posexplode_outer(values) AS (slot, value)", "1L AS n")
+    values = stacked.where(sql.is_finite("value"))
     counts = batch.write("values", batch.accumulate("values", values, ["slot", "value"]))
 
     n_terms = len(union.numeric)

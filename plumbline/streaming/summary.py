@@ -55,7 +55,8 @@ def read_summary(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _changes(history: DataFrame, offered: DataFrame) -> DataFrame:
     """For each offered key, -1 for the version that counted so far and +1 for the current one."""
-    held = history.join(offered, "key", "left_semi").groupBy("key").agg(F.max("version").alias("held"))
+    touched = history.join(offered, "key", "left_semi")
+    held = touched.groupBy("key").agg(F.max("version").alias("held"))
     moves = "array(struct(held AS row, -1L AS n), struct(greatest(held, version) AS row, 1L AS n))"
     return (
         offered.join(held, "key", "left")

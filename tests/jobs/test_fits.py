@@ -90,10 +90,7 @@ def test_location_effects_equal_a_fit_with_every_dummy(spark, market_dir, sales)
 def test_coefficient_stability(spark, market_dir, sales, ladder):
     by_fold = brute_force.fold_fits(sales, ladder["M5"]).values()
     table = pd.DataFrame([fit.coefficients() for fit in by_fold])
-    expected = [
-        (name, own.count(), own.mean(), own.std() if own.count() > 1 else None, own.min(), own.max())
-        for name, own in table.items()
-    ]
+    expected = [(name, *brute_force.spread(own)) for name, own in table.items()]
     assert_rows(fits.coefficient_stability(spark, market_dir), expected, rel=1e-6)
 
 

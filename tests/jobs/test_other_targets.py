@@ -49,6 +49,7 @@ def test_order_revenue_study(spark, market_dir):
     }
     scores, best, selected = brute_force.leaderboard(facts, ladder, "revenue")
     expected = [
-        (name, rung, *scores[name], name == best, name == selected) for rung, name in enumerate(scores)
+        (name, rung, *scores[name], name == best, name == selected)
+        for rung, name in enumerate(scores)
     ]
     assert_rows(order_revenue_study(spark, market_dir), expected)

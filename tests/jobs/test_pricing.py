@@ -55,10 +55,11 @@ def test_typical_house_quotes(spark, market_dir, sales, final_fit, final_mae):
 def test_conform_records(spark, market_dir, tmp_path):
     result = pricing.conform_records(spark, market_dir, str(tmp_path))
     requests = brute_force.read(market_dir, "quote_requests").drop_duplicates("request_id")
+    records = map(brute_force.json_object, requests["payload"])
     fields = [(name, kind == "string") for name, kind in result.dtypes[2:]]
     expected = [
         (key, record is not None, *(brute_force.json_member(record, *field) for field in fields))
-        for key, record in zip(requests["request_id"], map(brute_force.json_object, requests["payload"]))
+        for key, record in zip(requests["request_id"], records)
     ]
     assert_rows(result, expected, rel=0, abs_tol=0)
     assert len(read_published(spark, str(tmp_path)).columns) == 2 + 79

@@ -25,7 +25,8 @@ def test_model_selection(spark, market_dir, ladder, board, tmp_path):
         )
         for rung, (name, spec) in enumerate({"M0": Spec(), **ladder}.items())
     ]
-    assert_rows(validation.model_selection(spark, market_dir, str(tmp_path)), expected, abs_tol=1e-4)
+    result = validation.model_selection(spark, market_dir, str(tmp_path))
+    assert_rows(result, expected, abs_tol=1e-4)
 
     shown = read_published(spark, str(tmp_path), "display")
     assert_rows(
@@ -48,7 +49,8 @@ def test_model_selection_on_given_tables(spark, given_dir):
 
 
 def test_baseline_lift(spark, market_dir, board):
-    constant, best, selected = (board.scores[name][0] for name in ("M0", board.best, board.selected))
+    names = ("M0", board.best, board.selected)
+    constant, best, selected = (board.scores[name][0] for name in names)
     gain = 100 * (constant - best) / constant
     expected = (constant, board.best, best, gain, True, 1.01 * best, board.selected, selected)
     assert_rows(validation.baseline_lift(spark, market_dir), [expected])
@@ -96,7 +98,8 @@ def test_repeated_cv(spark, market_dir, sales, ladder):
     for seed in range(42, 47):
         reshuffled = sales.assign(fold=brute_force.folds_of(sales["id"], seed))
         scores, best, selected = brute_force.leaderboard(reshuffled, ladder)
-        expected += [(seed, name, scores[name][0], name == best, name == selected) for name in scores]
+        for name, (mae, *_) in scores.items():
+            expected.append((seed, name, mae, name == best, name == selected))
     assert_rows(validation.repeated_cv(spark, market_dir), expected)
 
 

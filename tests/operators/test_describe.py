@@ -14,7 +14,7 @@ from tests.support.frames import assert_rows
 def test_skewness_is_bias_corrected_and_defined_for_degenerate_columns(spark):
     rows = local_frame(
         spark,
-        [(1, 1e9 + 1, 0.1, 1), (2, 1e9 + 2, 0.1, 2), (4, 1e9 + 4, 0.1, None), (10, 1e9 + 10, 0.1, None)],
+        [(x, 1e9 + x, 0.1, x if x <= 2 else None) for x in (1, 2, 4, 10)],
         "plain int, shifted double, constant double, two int",
     )
     assert_rows(

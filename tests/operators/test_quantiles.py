@@ -50,7 +50,7 @@ def test_every_column_and_held_out_fold_is_exact(spark, any_depth):
     values = np.column_stack(columns).tolist()
     rows = local_frame(spark, zip(folds.tolist(), values), "fold int, xs array<double>")
 
-    def ranks(size: int) -> set[int]:
+    def ranks(_: int, size: int) -> set[int]:
         return {0, size // 3, size // 2, size - 1}
 
     search = RankSearch(rows, "xs", len(columns), ranks, fold="fold", folds=[0, 1, 2]).finish()
@@ -90,7 +90,7 @@ def test_grouped_quantiles_need_no_broadcast(spark, monkeypatch):
 def test_any_doubles_come_out_sorted(spark, values):
     values = [*values, sys.float_info.max, -sys.float_info.max, 0.0, -0.0]
     rows = local_frame(spark, zip(values), "x double")
-    brackets = RankSearch(rows, "array(x)", 1, range).finish().brackets
+    brackets = RankSearch(rows, "array(x)", 1, lambda _, size: range(size)).finish().brackets
     assert [brackets[Series(), rank].low for rank in range(len(values))] == sorted(values)
 
 

@@ -39,7 +39,7 @@ def test_each_group_has_its_own_medians_and_dropped_terms(spark):
 
 @pytest.fixture(scope="module")
 def panel() -> pd.DataFrame:
-    """Two unconnected islands of places and months, a hot place, and a slope that places explain."""
+    """Two unconnected sets of places and months, a hot place, and a slope that places explain."""
     random = np.random.default_rng(5)
     place = np.where(random.random(240) < 1 / 3, 0, random.integers(0, 70, 240))
     month = random.integers(0, 6, 240) + 6 * (place % 2)

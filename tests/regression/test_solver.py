@@ -38,8 +38,10 @@ def test_it_agrees_with_the_pseudo_inverse(seed, n_rows, n_features, n_dependent
 def test_a_dependency_among_huge_features_leaves_small_ones_alone():
     random = np.random.default_rng(0)
     huge, dummy = random.normal(0, 1e10, 300), random.random(300) < 0.02
-    fit = solve(np.column_stack([huge, 3 * huge, dummy, np.full(300, 0.1)]), 1e-5 * huge + 4e4 * dummy)
+    x = np.column_stack([huge, 3 * huge, dummy, np.full(300, 0.1)])
+    fit = solve(x, 1e-5 * huge + 4e4 * dummy)
 
     assert fit.slopes == pytest.approx([1e-6, 3e-6, 4e4, 0], rel=1e-9)
     assert fit.equations.redundant.tolist() == [True, True, False, True]
-    assert fit.equations.inflation()[2] == pytest.approx(1 / (1 - np.corrcoef(huge, dummy)[0, 1] ** 2))
+    r = np.corrcoef(huge, dummy)[0, 1]
+    assert fit.equations.inflation()[2] == pytest.approx(1 / (1 - r**2))

@@ -13,7 +13,8 @@ def test_copies_are_recognised_in_merged_history(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "MERGE_EVERY", 2)
     columns, inbox, output = "key int, sent timestamp_ntz", tmp_path / "in", str(tmp_path / "out")
     for number in range(7):
-        rows = [{"key": key, "sent": datetime(2024, key + 1, 1, 23)} for key in (number, number // 2)]
+        new_and_copy = (number, number // 2)
+        rows = [{"key": key, "sent": datetime(2024, key + 1, 1, 23)} for key in new_and_copy]
         write_parquet(inbox / f"{number}.parquet", columns, rows)
 
     batches.start_batches(

@@ -85,10 +85,11 @@ def test_quotes_equal_the_batch_quotes(spark, market_dir, replay, tmp_path):
 
 
 def test_the_price_summary_forgets_replaced_versions(spark, market_dir, replay):
-    current = brute_force.priced(brute_force.current_versions(brute_force.read(market_dir, "sale_feed")))
+    feed = brute_force.read(market_dir, "sale_feed")
+    current = brute_force.priced(brute_force.current_versions(feed))
+    places = brute_force.levels_of(current["neighborhood"])
     expected = [
-        (place, len(own), own.mean(), own.std() if len(own) > 1 else None, own.min(), own.max())
-        for place, own in current["sale_price"].groupby(brute_force.levels_of(current["neighborhood"]))
+        (place, *brute_force.spread(own)) for place, own in current["sale_price"].groupby(places)
     ]
     assert_rows(read_summary(spark, replay("sale_feed", streams.follow_prices)), expected)
 
@@ -96,7 +97,8 @@ def test_the_price_summary_forgets_replaced_versions(spark, market_dir, replay):
 def test_the_error_monitor_scores_each_message_once(spark, market_dir, replay):
     sales = brute_force.priced(brute_force.read(market_dir, "home_sales"))
     fit = brute_force.Fit(sales, brute_force.ladder(market_dir)["M5"])
-    feed = brute_force.priced(brute_force.read(market_dir, "sale_feed").drop_duplicates("message_id"))
+    deliveries = brute_force.read(market_dir, "sale_feed")
+    feed = brute_force.priced(deliveries.drop_duplicates("message_id"))
 
     expected = []
     for month, own in feed.groupby(feed["recorded_at"].dt.strftime("%Y-%m")):
@@ -112,7 +114,8 @@ def test_the_last_refit_equals_one_fit_on_everything(spark, market_dir, replay):
     sales = brute_force.priced(brute_force.read(market_dir, "home_sales"))
     fit = brute_force.Fit(sales, brute_force.ladder(market_dir)["M5"])
 
-    model = load_model(spark, replay("home_sales", partial(streams.follow_sales, data_dir=market_dir)))
+    output = replay("home_sales", partial(streams.follow_sales, data_dir=market_dir))
+    model = load_model(spark, output)
     assert dict(model.named_coefficients()) == pytest.approx(fit.coefficients(), rel=1e-7)
     assert (model.n_rows, model.encoder.medians) == (len(sales), fit.medians)
 

@@ -84,6 +84,12 @@ def numbers_of(column: pd.Series) -> np.ndarray:
     return np.where(np.isfinite(values), values, np.nan)
 
 
+def spread(values: pd.Series) -> tuple:
+    """The count, mean, sample deviation, minimum and maximum of the present values."""
+    deviation = values.std() if values.count() > 1 else None
+    return values.count(), values.mean(), deviation, values.min(), values.max()
+
+
 def least_norm(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray, int]:
     """The intercept, least-norm slopes and rank. Columns are scaled only to find the rank."""
     varies = x.min(axis=0) < x.max(axis=0)
@@ -154,7 +160,8 @@ def errors(actual: Sequence[float], predicted: np.ndarray, n_features: int) -> E
 
 def fold_fits(rows: pd.DataFrame, spec: Spec, target: str = "sale_price") -> dict[int, Fit]:
     rows = rows[[*spec.numeric, *spec.categorical, target, "fold"]]
-    return {fold: Fit(rows[rows["fold"] != fold], spec, target) for fold in sorted(set(rows["fold"]))}
+    folds = sorted(set(rows["fold"]))
+    return {fold: Fit(rows[rows["fold"] != fold], spec, target) for fold in folds}
 
 
 def held_out(rows: pd.DataFrame, spec: Spec) -> np.ndarray:
@@ -189,7 +196,7 @@ def leaderboard(rows: pd.DataFrame, specs: dict[str, Spec], target: str = "sale_
                 rmse = errors(own[target], others[target].mean(), 0).rmse
                 found = found._replace(rmse=rmse, adj_r2=0.0)
             by_fold.append((found.mae, found.rmse, found.adj_r2))
-        scores[name] = tuple(None if None in all_ else float(np.mean(all_)) for all_ in zip(*by_fold))
+        scores[name] = tuple(None if None in each else np.mean(each) for each in zip(*by_fold))
 
     best = min(scores, key=lambda name: scores[name][0])
     near_best = [name for name in specs if scores[name][0] <= 1.01 * scores[best][0]]
@@ -224,9 +231,10 @@ def quotes(requests: pd.DataFrame, fit: Fit, margin: float) -> list[tuple]:
     houses = pd.DataFrame(
         [{name: json_member(record, name, name in texts) for name in fields} for record in records]
     )
+    prices = fit.predict(with_terms(houses))
     return [
         (key, "rejected", None, None, None)
         if record is None
         else (key, "quoted", price, price - margin, price + margin)
-        for key, record, price in zip(requests["request_id"], records, fit.predict(with_terms(houses)))
+        for key, record, price in zip(requests["request_id"], records, prices)
     ]

@@ -28,5 +28,6 @@ def write_export(path: Path, sales: list[dict], extra_lines: str = "") -> None:
     with path.open("w", encoding="utf-8", newline="") as file:
         writer = csv.writer(file, lineterminator="\n")
         writer.writerow(name.title() for name in COLUMNS)
-        writer.writerows(["NA" if cell is None else cell for cell in sale.values()] for sale in sales)
+        for sale in sales:
+            writer.writerow("NA" if cell is None else cell for cell in sale.values())
         file.write(extra_lines)

@@ -141,7 +141,8 @@ def _sale(random: np.random.Generator, key: int) -> dict:
         + 40000
     )
     sale["sale_price"] = float(round(value * random.lognormal(0, 0.06), -2))
-    return {name: None if random.random() < 0.02 else cell for name, cell in sale.items()} | {"id": key}
+    with_gaps = {name: None if random.random() < 0.02 else cell for name, cell in sale.items()}
+    return with_gaps | {"id": key}
 
 
 def _listings(random: np.random.Generator) -> list[dict]:
