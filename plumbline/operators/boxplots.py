@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
@@ -16,6 +16,7 @@ from plumbline.functions.statistics import FENCE_REACH, fences
 from plumbline.operators.levels import by_level
 from plumbline.operators.lookup import Lookup
 from plumbline.operators.melt import label
+from plumbline.operators.numbering import row_numbers
 from plumbline.operators.quantiles import QUARTILES, grouped_quantiles
 
 _GROUP = ["field", "level_name"]
@@ -29,9 +30,8 @@ def group_median(rows: DataFrame, fields: Sequence[str], target: str) -> DataFra
 
 def rank_levels(rows: DataFrame, fields: Sequence[str], target: str) -> DataFrame:
     """:func:`group_median` with each level's ``rank`` in its field, from 1 by rising median."""
-    cheapest_first = Window.partitionBy("field").orderBy("median", "level_name")
     medians = group_median(rows, fields, target)
-    return medians.withColumn("rank", F.row_number().over(cheapest_first))
+    return row_numbers(medians, ["field"], ["median", "level_name"], "rank")
 
 
 def box_stats(

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
-from plumbline.operators.lookup import without_keys
+from plumbline.operators.lookup import Lookup, without_keys
 from plumbline.operators.melt import label, melt
+from plumbline.operators.numbering import row_numbers
 
 
 def fill_category(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -56,6 +57,34 @@ def unknown_codes(rows: DataFrame, allowed: Mapping[str, Sequence[str]], key: st
     return label(offending, "field", allowed)
 
 
+def one_hot(
+    training: DataFrame, rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Encode ``rows`` sparsely with the levels of ``training``, of which there may be any number.
+
+    Every training level but a field's first in byte order has a dummy, numbered from 0.
+
+    Returns:
+        Per row and field: ``keep``, ``field``, ``level_name``, the ``dummy`` that is 1 with its
+        ``dummy_no``, and the field's ``n_dummies``. The dropped level and unseen ones have none.
+    """
+    known = row_numbers(by_level(training, fields).distinct(), ["field"], ["level_name"], "place")
+    dummies = Lookup(known.where("place > 1"), ["field", "level_name"])
+    widths = dict(dummies.table.groupBy("field").count().collect())
+    n_dummies = sql.array(str(widths.get(at, 0)) for at in range(len(fields)))
+
+    encoded = dummies.attach(by_level(rows, fields, keep), how="left")
+    sized = encoded.withColumn("n_dummies", F.expr(f"{n_dummies}[field]"))
+    return label(sized, "field", fields).selectExpr(
+        *sql.quoted(keep),
+        "field",
+        "level_name",
+        "IF(place IS NULL, NULL, concat(field, '_', level_name)) AS dummy",
+        "CAST(place - 2 AS INT) AS dummy_no",
+        "n_dummies",
+    )
+
+
 def unseen_levels(
     training: DataFrame, rows: DataFrame, fields: Sequence[str], key: str
 ) -> DataFrame:

@@ -32,8 +32,8 @@ class Lookup:
         self._keys = keys
         self._n_bytes: int | None = None
 
-    def attach(self, rows: DataFrame, salted: bool = True) -> DataFrame:
-        """Inner-join ``rows`` to the table. Null keys match each other.
+    def attach(self, rows: DataFrame, how: str = "inner", salted: bool = True) -> DataFrame:
+        """Join ``rows`` to the table, by an ``inner`` or ``left`` join. Null keys match each other.
 
         Pass ``salted=False`` for rows that were aggregated by the keys. They have no hot group,
         and their sums might differ in the last bit, and so hash differently, when recomputed.
@@ -52,7 +52,7 @@ class Lookup:
             matches.append("_salt = _lookup_salt")
 
         right = right.hint("broadcast" if is_small else "merge")
-        joined = rows.join(right, F.expr(" AND ".join(matches)))
+        joined = rows.join(right, F.expr(" AND ".join(matches)), how)
         return joined.drop("_salt", "_lookup_salt", *renamed.values())
 
     def _is_small(self) -> bool:

@@ -73,9 +73,8 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the dummies that each listing switches on, with levels learned from the sales."""
     market = Market(spark, data_dir)
-    categories = ModelSpec("categories", categorical=MODEL_CATEGORIES)
-    encoder = preprocessing.learn_encoder(market.priced_sales(spread=False), categories)
-    return encoder.one_hot(market.table("listings"), keep=[LISTING_KEY])
+    sales, listings = market.priced_sales(spread=False), market.table("listings")
+    return levels.one_hot(sales, listings, MODEL_CATEGORIES, keep=[LISTING_KEY])
 
 
 def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -68,7 +68,9 @@ def rank_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the levels of every categorical field by their exact median price."""
     market = Market(spark, data_dir)
     ranked = boxplots.rank_levels(market.priced_sales(), market.codebook().categorical, PRICE)
-    return ranked.withColumnsRenamed({"median": "median_price", "rank": "price_rank"})
+    return ranked.selectExpr(
+        "field", "level_name", "n_rows", "median AS median_price", "CAST(rank AS INT) AS price_rank"
+    )
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

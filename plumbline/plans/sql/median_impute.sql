@@ -34,7 +34,7 @@ listing_terms AS (
 ),
 medians AS (SELECT term, median(value) AS fill FROM training_terms GROUP BY term),
 filled AS (
-    SELECT listing_id, term, coalesce(value, fill) AS value
+    SELECT listing_id, term, CASE WHEN fill IS NOT NULL THEN coalesce(value, fill) END AS value
     FROM listing_terms LEFT JOIN medians USING (term)
 )
 SELECT *

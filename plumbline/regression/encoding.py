@@ -63,26 +63,6 @@ class Encoder:
         filled = {term.name: self._filled(term.name) for term in self.spec.numeric}
         return rows.selectExpr(*sql.quoted(keep), *sql.named(filled))
 
-    def one_hot(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """One row per input row and categorical field, naming the dummy that is 1, if any.
-
-        Returns:
-            ``keep``, ``field``, ``level_name``, ``dummy``, ``dummy_no`` from 0 and ``n_dummies``.
-        """
-        encoded = sql.array(
-            f"named_struct('field', {sql.text(field)}, 'level_name', {sql.level(field)}, "
-            f"'found_at', {self._dummy_no(field)}, 'n_dummies', {len(self.dummies(field))})"
-            for field in self.spec.categorical
-        )
-        return rows.selectExpr(*sql.quoted(keep), f"inline({encoded})").selectExpr(
-            *sql.quoted(keep),
-            "field",
-            "level_name",
-            "IF(found_at >= 0, concat(field, '_', level_name), NULL) AS dummy",
-            "IF(found_at >= 0, found_at, NULL) AS dummy_no",
-            "n_dummies",
-        )
-
     def design_matrix(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns and ``features``, an array with one double per encoded feature."""
         codes = {field: f"_dummy_{at}" for at, field in enumerate(self.spec.categorical)}

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from plumbline.functions import sql
 from plumbline.functions.statistics import CONSTANT_TOLERANCE
-from plumbline.functions.terms import plain
 from plumbline.operators.gram import gram_matrices
 from plumbline.regression.encoding import Encoder, Feature
 from plumbline.regression.layout import Layout
@@ -148,7 +147,8 @@ class Summary:
 
     def target_median(self, held_out: int | None = None) -> float:
         """The exact median of the target outside ``held_out``."""
-        return self._preprocessing.medians.of([plain(self.target)], held_out)[self.target]
+        alone = ModelSpec(self.target, numeric=[self.target])
+        return self._preprocessing.encoder(alone, held_out).medians[self.target]
 
     def training_target(self, held_out: int | None = None) -> TargetMoments:
         """The target in the rows outside ``held_out``."""

@@ -107,6 +107,8 @@ class Preprocessing:
 
     def encoder(self, spec: ModelSpec, held_out: int | None = None) -> Encoder:
         """What ``spec`` learns from the rows outside ``held_out``."""
+        if held_out not in self.vocabulary.fold_sizes:
+            held_out = None
         levels = {field: self.vocabulary.levels(field, held_out) for field in spec.categorical}
         return Encoder(spec, self.medians.of(spec.numeric, held_out), levels)
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from plumbline.functions import sql
 from plumbline.operators.columns import with_column_once
@@ -89,6 +89,11 @@ class CsvLayout:
             if column.dataType.simpleString() not in _SURELY_FITS:
                 raise ValueError(f"Field {column.name} must be one of {', '.join(_SURELY_FITS)}.")
 
+    def parsed_schema(self) -> StructType:
+        """The columns of :class:`ParsedLines`: the fields, and then what describes the line."""
+        about_line = [StructField(name, StringType()) for name in _LINE_COLUMNS]
+        return StructType([*self.schema, *about_line])
+
 
 @dataclass(frozen=True)
 class ParsedLines:

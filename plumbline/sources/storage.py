@@ -38,6 +38,8 @@ def write_text(spark: SparkSession, location: str, content: str) -> None:
 def read_text(spark: SparkSession, location: str) -> str:
     """The whole of a small UTF-8 file."""
     files, path = _locate(spark, location)
+    if not files.exists(path):
+        raise FileNotFoundError(location)
     stream = files.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -22,6 +22,6 @@ def start_ingest(
     return writer.start(f"{output_dir}/lines", format="parquet")
 
 
-def read_ingested(spark: SparkSession, output_dir: str) -> ParsedLines:
+def read_ingested(spark: SparkSession, layout: CsvLayout, output_dir: str) -> ParsedLines:
     """Everything that :func:`start_ingest` has committed."""
-    return ParsedLines(spark.read.parquet(f"{output_dir}/lines"))
+    return ParsedLines(spark.read.schema(layout.parsed_schema()).parquet(f"{output_dir}/lines"))

@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from plumbline.housing.schema import export_layout
 from plumbline.plans import pricing, streams
 from plumbline.regression.fitting import fit_model
 from plumbline.regression.spec import Cross, ModelSpec
@@ -159,7 +160,7 @@ def test_each_export_is_loaded_once_across_restarts(spark, tmp_path):
     write_export(inbox / "b.csv", sales[10:])
     follow().awaitTermination()
 
-    stored = read_ingested(spark, output)
+    stored = read_ingested(spark, export_layout(), output)
     assert_rows(stored.accepted(), [sale.values() for sale in sales + sales[10:20]])
     accounts = stored.accounts("sale_price").select("file_name", "n_accepted", "n_rejected")
     assert_rows(accounts, [("a.csv", 20, 1), ("b.csv", 20, 0)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from plumbline.cli import main
+from plumbline.housing.schema import export_layout
 from plumbline.plans.catalog import all_jobs
 from plumbline.sources.versions import read_published
 from plumbline.streaming.ingest import read_ingested
@@ -33,4 +34,4 @@ def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path):
     inbox.mkdir()
     (inbox / "a.csv").write_text("header\na made-up line that is too short\n")
     main(["follow_exports", "--csv-dir", str(inbox), "--output-dir", output, "--files-per-batch=1"])
-    assert read_ingested(spark, output).quarantine().count() == 1
+    assert read_ingested(spark, export_layout(), output).quarantine().count() == 1
