@@ -12,7 +12,8 @@ from plumbline.housing.schema import PRICE, SALE_KEY
 from plumbline.operators.correlation import pairwise_correlations
 from plumbline.operators.levels import fill_category
 from plumbline.regression import inference
-from plumbline.regression.fitting import NoTrainingRowsError, fit_complete_rows, summarize
+from plumbline.regression.design import NoTrainingRowsError
+from plumbline.regression.fitting import fit_complete_rows, summarize
 from plumbline.regression.fixed_effects import fit_fixed_effects
 from plumbline.regression.grouped import fit_by_group
 from plumbline.regression.spec import ModelSpec

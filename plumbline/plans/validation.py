@@ -1,4 +1,4 @@
-"""Jobs that split the sales into folds and judge models on sales that they have not seen."""
+"""Jobs that split the sales into folds and test models on sales that they have not seen."""
 
 from __future__ import annotations
 

@@ -54,7 +54,7 @@ class Encoder:
         """The design matrix's columns in order: numeric terms, dummies, then crosses."""
         return [
             Feature(term, field, level)
-            for term, field in self._blocks()
+            for term, field in self.blocks()
             for level in ([None] if field is None else self.dummies(field))
         ]
 
@@ -67,7 +67,7 @@ class Encoder:
         """The ``keep`` columns and ``features``, an array with one double per encoded feature."""
         codes = {field: f"_dummy_{at}" for at, field in enumerate(self.spec.categorical)}
         parts = [sql.numbers([])]
-        for term, field in self._blocks():
+        for term, field in self.blocks():
             value = "1D" if term is None else self._filled(term)
             if field is None:
                 parts.append(f"array({value})")
@@ -77,7 +77,7 @@ class Encoder:
         coded = rows.selectExpr("*", *(f"{self._dummy_no(f)} AS {codes[f]}" for f in codes))
         return coded.selectExpr(*sql.quoted(keep), f"concat({', '.join(parts)}) AS features")
 
-    def _blocks(self) -> list[tuple[str | None, str | None]]:
+    def blocks(self) -> list[tuple[str | None, str | None]]:
         """The (term, field) behind each run of features, without dropped terms."""
         spec = self.spec
         return [

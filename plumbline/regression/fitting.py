@@ -18,20 +18,16 @@ from pyspark.sql import functions as F
 from plumbline.functions import sql
 from plumbline.functions.statistics import CONSTANT_TOLERANCE
 from plumbline.operators.gram import gram_matrices
-from plumbline.regression.encoding import Encoder, Feature
+from plumbline.regression.design import Design
+from plumbline.regression.encoding import Feature
 from plumbline.regression.layout import Layout
 from plumbline.regression.model import LinearModel
 from plumbline.regression.packing import pack
 from plumbline.regression.preprocessing import Medians, Preprocessing, Vocabulary
-from plumbline.regression.solver import LeastSquares
 from plumbline.regression.spec import ModelSpec, combine
 from plumbline.runtime import cached, concurrently
 
 
-class NoTrainingRowsError(ValueError):
-    """A model was asked for, but no training row has a finite target."""
-
-
 @dataclass(frozen=True)
 class TargetMoments:
     """The target in some rows: their number, its mean, and its sum of squares about that mean."""
@@ -45,50 +41,6 @@ class TargetMoments:
         return 1 - squared_error / self.sum_of_squares if self.sum_of_squares else 0.0
 
 
-class Design:
-    """One model's features within a layout, and their least-squares fit.
-
-    Attributes:
-        recipe: Turns the layout's columns into ``[1, features, target]``, less ``offsets``.
-        offsets: The centres that were kept out of the sums, so that they cost no precision.
-        solution: The fit of the offset target on the offset features.
-    """
-
-    def __init__(self, layout: Layout, products: np.ndarray, encoder: Encoder, target: str) -> None:
-        if not products[0, 0]:
-            raise NoTrainingRowsError(f"No training row has a finite {target}.")
-        self._encoder, self._target = encoder, target
-
-        columns = [Feature(), *encoder.features(), Feature(target)]
-        self.recipe = layout.recipe(columns, encoder.medians)
-        self.offsets = self.recipe[0, 1:].copy()
-        self.recipe[0, 1:] = 0.0
-        self.solution = LeastSquares(self.restrict(products))
-
-    def restrict(self, products: np.ndarray) -> np.ndarray:
-        """Turn the layout's cross-products into those of ``[1, features, target]``."""
-        used = np.flatnonzero(self.recipe.any(axis=1))
-        return self.recipe[used].T @ products[np.ix_(used, used)] @ self.recipe[used]
-
-    def residual_weights(self) -> np.ndarray:
-        """The vector w for which ``wide @ w`` is each row's target minus its prediction."""
-        fit = self.solution
-        return self.recipe @ np.concatenate([[-fit.intercept], -fit.slopes, [1.0]])
-
-    def model(self) -> LinearModel:
-        """The fit in the features' own units."""
-        fit = self.solution
-        intercept = fit.intercept + self.offsets[-1] - self.offsets[:-1] @ fit.slopes
-        return LinearModel(
-            encoder=self._encoder,
-            target=self._target,
-            coefficients=tuple(fit.slopes.tolist()),
-            intercept=float(intercept),
-            n_rows=fit.n_rows,
-            rank=fit.equations.rank,
-        )
-
-
 class Summary:
     """What Spark has learned from a table: enough to fit models without reading it again."""
 
@@ -134,17 +86,6 @@ class Summary:
         """For each fold, ``spec`` fitted on all other folds."""
         return {fold: self.fit(spec, fold) for fold in self.testable_folds}
 
-    def n_features(self, spec: ModelSpec, held_out: int | None = None) -> int:
-        """How many encoded features ``spec`` has when it learns from the rows outside a fold."""
-        return len(self._preprocessing.encoder(spec, held_out).features())
-
-    def residual_weights(self, spec: ModelSpec, held_out: int | None = None) -> np.ndarray:
-        """The vector that turns the layout's columns into the residuals of :meth:`fit`."""
-        if not spec.is_baseline:
-            return self.design(spec, held_out).residual_weights()
-        one, target = self.layout.recipe([Feature(), Feature(self.target)], {}).T
-        return target - self.target_median(held_out) * one
-
     def target_median(self, held_out: int | None = None) -> float:
         """The exact median of the target outside ``held_out``."""
         alone = ModelSpec(self.target, numeric=[self.target])
@@ -166,7 +107,7 @@ class Summary:
         return self._training_products[held_out]
 
     def _target_moments(self, products: np.ndarray) -> TargetMoments:
-        centre, at = self.layout.centres[self.target], self.layout.position_of(self.target)
+        centre, at = self.layout.centres[self.target], self.layout.position_of(Feature(self.target))
         n_rows, total, squares = products[0, 0], products[0, at], products[at, at]
         about_mean = squares - total**2 / n_rows
         if about_mean <= CONSTANT_TOLERANCE * squares:
@@ -211,6 +152,7 @@ def training_sets(
 ) -> Iterator[list[TrainingSet]]:
     """One :func:`training_set` for each way of splitting into folds, all on one cached scan."""
     union = layout_spec(specs, target)
+    # The cached rows hold their fold under every split, and each view picks its own.
     all_folds = F.array(*(folds.cast("bigint") for folds in splits))
     with cached(pack(rows.where(sql.is_finite(target)), union, all_folds)) as packed:
         views = [packed.withColumn("fold", F.expr(f"fold[{at}]")) for at in range(len(splits))]

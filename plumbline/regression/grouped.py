@@ -101,8 +101,7 @@ def _solve(upper_triangle: Column, width: int) -> Column:
     def solve_one(sums: np.ndarray) -> np.ndarray:
         upper = np.zeros((width, width))
         upper[np.triu_indices(width)] = sums
-        fit = LeastSquares(upper + np.triu(upper, 1).T)
-        return np.concatenate([[fit.intercept], fit.slopes])
+        return LeastSquares(upper + np.triu(upper, 1).T).coefficients
 
     @F.pandas_udf("array<double>")
     def solve(groups: pd.Series) -> pd.Series:

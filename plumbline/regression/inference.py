@@ -14,9 +14,11 @@ from pyspark.sql.types import StructType
 
 from plumbline.functions import sql
 from plumbline.operators.gram import gram_matrices, slices
-from plumbline.regression.fitting import Design, TrainingSet, summarize, training_set
+from plumbline.regression.design import Design
+from plumbline.regression.fitting import TrainingSet, summarize, training_set
 from plumbline.regression.model import LinearModel
 from plumbline.regression.packing import pack
+from plumbline.regression.solver import LeastSquares
 from plumbline.regression.spec import ModelSpec
 from plumbline.runtime import local_frame
 
@@ -55,10 +57,15 @@ def collinearity(rows: DataFrame, spec: ModelSpec, target: str) -> DataFrame:
     dependency are flagged, and they do not disturb the figures of the other features.
     """
     design = summarize(rows, [spec], target).design(spec)
-    features = design.model().encoder.features()
+    working = design.products
+
+    # Inflation depends on which level is dropped, so it is measured on the model's own features.
+    restore = np.eye(len(working))
+    restore[1:-1, 1:-1] = np.linalg.inv(design.to_features[1:, 1:])
+    inflation = LeastSquares(restore.T @ working @ restore).equations.inflation()
     entries = [
         (feature.name, factor > MAX_INFLATION, None if factor > MAX_INFLATION else factor)
-        for feature, factor in zip(features, design.solution.equations.inflation().tolist())
+        for feature, factor in zip(design.encoder.features(), inflation.tolist())
     ]
     schema = "feature string, is_redundant boolean, inflation double"
     return local_frame(rows.sparkSession, entries, schema)
@@ -95,7 +102,8 @@ def influence(rows: DataFrame, spec: ModelSpec, target: str, key: str) -> DataFr
     """
     summary = summarize(rows, [spec], target)
     design, layout = summary.design(spec), summary.layout
-    fit, weights, expand = design.solution, design.residual_weights(), layout.expander()
+    expand, weights = layout.expander(), layout.residual_weights(design.model())
+    fit = design.solution
     n_rows, inverse = fit.n_rows, fit.equations.inverse()
     centred = design.recipe[:, 1:-1] - np.outer(design.recipe[:, 0], fit.feature_means)
 
@@ -129,9 +137,9 @@ def compare_coefficients(spark: SparkSession, old: LinearModel, new: LinearModel
 
 
 def _residual_weighted_products(training: TrainingSet, design: Design) -> np.ndarray:
-    """``Xᵀ diag(e²) X`` for the columns ``[1, features]`` and the residuals e."""
+    """``Xᵀ diag(e²) X`` for the design's working columns and the residuals e."""
     layout = training.summary.layout
-    expand, weights = layout.expander(), design.residual_weights()
+    expand, weights = layout.expander(), layout.residual_weights(design.model())
 
     def times_residual(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         for fold, block in expand(batch):
@@ -155,8 +163,6 @@ def _standard_errors(design: Design, weighted: np.ndarray) -> list[tuple[float,
     classical = bread * weighted[0, 0] / freedom
     robust = bread @ (centring.T @ weighted @ centring) @ bread * fit.n_rows / freedom
 
-    # The reported intercept belongs at the origin, not at the features' means.
-    to_origin = np.eye(width)
-    to_origin[0, 1:] = -(fit.feature_means + design.offsets[:-1])
-    variances = [np.diag(to_origin @ spread @ to_origin.T) for spread in (classical, robust)]
+    reported = design.to_features @ centring
+    variances = [np.diag(reported @ spread @ reported.T) for spread in (classical, robust)]
     return list(zip(*np.sqrt(np.maximum(variances, 0.0)).tolist()))

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 
 from plumbline.operators.gram import Expander, as_matrix
 from plumbline.regression.encoding import Feature
+from plumbline.regression.model import LinearModel
 from plumbline.regression.spec import ModelSpec
 
 _ONE, _DISTANCE, _GAP = "one", "distance", "gap"
@@ -56,9 +57,9 @@ class Layout:
         """The number of columns."""
         return len(self._index)
 
-    def position_of(self, term: str) -> int:
-        """The column that holds a numeric term's distance from its centre."""
-        return self._index[_DISTANCE, Feature(term)]
+    def position_of(self, feature: Feature) -> int:
+        """The column that holds a dummy, or a numeric term's distance from its centre."""
+        return self._index[_ONE if feature.term is None else _DISTANCE, feature]
 
     def expander(self) -> Expander:
         """A function for tasks that turns a batch of packed rows into one block per fold."""
@@ -120,6 +121,12 @@ class Layout:
                 recipe[self._index[_GAP, feature], slot] = medians.get(term, centre) - centre
         return recipe
 
+    def residual_weights(self, model: LinearModel) -> np.ndarray:
+        """The vector w for which ``wide @ w`` is each row's target less the model's prediction."""
+        columns = [Feature(), *model.encoder.features(), Feature(model.target)]
+        recipe = self.recipe(columns, model.encoder.medians)
+        return recipe[:, -1] - recipe[:, :-1] @ [model.intercept, *model.coefficients]
+
     def adopt(self, products: np.ndarray, source: Layout) -> np.ndarray:
         """Restate cross-products summed in ``source``, which has other centres and fewer levels."""
         change = np.zeros((source.width, self.width))

@@ -30,16 +30,16 @@ class NormalEquations:
     """
 
     def __init__(self, centred: np.ndarray, uncentred_squares: np.ndarray) -> None:
-        self._varies = np.diag(centred) > CONSTANT_TOLERANCE * uncentred_squares
-        self._scale = np.sqrt(np.where(self._varies, np.diag(centred), 1.0))
-        correlation = centred / np.outer(self._scale, self._scale)
+        varies = np.diag(centred) > CONSTANT_TOLERANCE * uncentred_squares
+        self._scale = np.sqrt(np.where(varies, np.diag(centred), 1.0))
+        correlation = centred * np.outer(varies / self._scale, varies / self._scale)
 
-        varying = np.flatnonzero(self._varies)
-        independent = _independent(correlation[np.ix_(varying, varying)])
-        self._basis, dependent = varying[independent], varying[~independent]
+        independent = varies.copy()
+        independent[varies] = _independent(correlation[np.ix_(varies, varies)])
+        self._basis, dependent = np.flatnonzero(independent), np.flatnonzero(~independent)
         self._core = correlation[np.ix_(self._basis, self._basis)]
 
-        # Each column is a combination of scaled features that is zero in every row.
+        # Each column is a combination of scaled features that is the same in every row.
         self._dependencies = np.zeros((len(centred), len(dependent)))
         if len(dependent):
             weights = np.linalg.solve(self._core, correlation[np.ix_(self._basis, dependent)])
@@ -54,18 +54,22 @@ class NormalEquations:
     @property
     def redundant(self) -> np.ndarray:
         """For each feature, whether it is constant or the others determine it."""
-        return ~self._varies | self._dependencies.any(axis=1)
+        return self._dependencies.any(axis=1)
 
-    def solve(self, with_target: np.ndarray) -> np.ndarray:
-        """The least-squares slopes of least norm, given the centred products with the target."""
+    def solve(self, with_target: np.ndarray, norm: np.ndarray | None = None) -> np.ndarray:
+        """The least-squares slopes, given the features' centred products with the target.
+
+        Of equally good slopes it takes those that are shortest, after multiplying by ``norm``.
+        """
         scaled = np.zeros(len(self._scale))
         scaled[self._basis] = np.linalg.solve(self._core, (with_target / self._scale)[self._basis])
         slopes = scaled / self._scale
         if self._dependencies.size:
             free = self._dependencies / self._scale[:, None]
             free /= np.linalg.norm(free, axis=0)
-            involved = free.any(axis=1)
-            slopes -= free @ np.linalg.lstsq(free[involved], slopes[involved], rcond=None)[0]
+            norm = np.eye(len(slopes)) if norm is None else norm
+            involved = norm[(norm @ free).any(axis=1)]
+            slopes -= free @ np.linalg.lstsq(involved @ free, involved @ slopes, rcond=None)[0]
         return slopes
 
     def inverse(self) -> np.ndarray:
@@ -80,18 +84,31 @@ class NormalEquations:
 
 
 class LeastSquares:
-    """A fit with an intercept, from the cross-products of the columns ``[1, features, target]``."""
+    """A fit with an intercept.
+
+    Args:
+        products: The cross-products of the columns ``[1, features, target]``.
+        norm: See :meth:`NormalEquations.solve`.
+        magnitudes: If features are sums of parts that may cancel, the parts' sums of squares.
+    """
 
-    def __init__(self, products: np.ndarray) -> None:
+    def __init__(
+        self,
+        products: np.ndarray,
+        norm: np.ndarray | None = None,
+        magnitudes: np.ndarray | None = None,
+    ) -> None:
+        magnitudes = np.diag(products)[1:-1] if magnitudes is None else magnitudes
         n_rows, sums = products[0, 0], products[0, 1:]
         means = sums / n_rows
         centred = products[1:, 1:] - np.outer(sums, means)
 
         self.n_rows = int(n_rows)
         self.feature_means = means[:-1]
-        self.equations = NormalEquations(centred[:-1, :-1], np.diag(products)[1:-1])
-        self.slopes = self.equations.solve(centred[:-1, -1])
+        self.equations = NormalEquations(centred[:-1, :-1], magnitudes)
+        self.slopes = self.equations.solve(centred[:-1, -1], norm)
         self.intercept = float(means[-1] - self.feature_means @ self.slopes)
+        self.coefficients = np.append(self.intercept, self.slopes)
         self.squared_error = max(float(centred[-1, -1] - self.slopes @ centred[:-1, -1]), 0.0)
 
 

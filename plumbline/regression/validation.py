@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plumbline.functions import sql
 from plumbline.operators.gram import slices
 from plumbline.regression.fitting import Summary, TrainingSet, summarize, training_set
-from plumbline.regression.model import prediction_by_fold
+from plumbline.regression.model import LinearModel, prediction_by_fold
 from plumbline.regression.spec import BASELINE, ModelSpec
 from plumbline.runtime import local_frame
 
@@ -68,21 +68,13 @@ class Score:
 def score_models(training: TrainingSet, specs: Sequence[ModelSpec]) -> list[Score]:
     """Cross-validate ``specs`` on the training set's folds, in one pass however many they are."""
     summary = training.summary
-    weights = {
-        fold: [summary.residual_weights(spec, fold) for spec in specs]
-        for fold in summary.testable_folds
-    }
-    errors = _error_sums(training, weights)
-    return [
-        Score(
-            spec,
-            tuple(
-                _fold_score(summary, spec, fold, *errors[position, fold])
-                for fold in summary.testable_folds
-            ),
-        )
-        for position, spec in enumerate(specs)
-    ]
+    fits = {fold: [summary.fit(spec, fold) for spec in specs] for fold in summary.testable_folds}
+    errors = _error_sums(training, fits)
+
+    def by_fold(at: int) -> tuple[FoldScore, ...]:
+        return tuple(_fold_score(summary, fits[fold][at], fold, *errors[at, fold]) for fold in fits)
+
+    return [Score(spec, by_fold(at)) for at, spec in enumerate(specs)]
 
 
 def cross_validate(
@@ -113,7 +105,7 @@ def score_table(spark: SparkSession, scores: Iterable[Score]) -> DataFrame:
 def baseline_by_fold(rows: DataFrame, target: str, folds: Column) -> DataFrame:
     """Per fold, the constants that the other folds suggest and the errors that they make.
 
-    The median is judged by MAE and the mean by RMSE, since each is the best constant for that
+    The median is scored by MAE and the mean by RMSE, since each is the best constant for that
     measure. A lone fold has nothing to learn from, so it reports only its size.
     """
     with training_set(rows, [], target, folds) as training:
@@ -168,32 +160,34 @@ def train_and_validate(
     """
     sides = {0: "train", 1: "validation"}
     with training_set(rows, [spec], target, is_held_out.cast("int")) as training:
-        summary = training.summary
-        weights = [summary.residual_weights(spec, held_out=1)]
-        errors = _error_sums(training, dict.fromkeys(summary.folds, weights))
+        model = training.summary.fit(spec, held_out=1)
+        errors = _error_sums(training, {side: [model] for side in sides})
 
     entries = []
     for (_, side), (absolute, squared) in errors.items():
-        own = summary.fold_target(side)
+        own, n_features = training.summary.fold_target(side), len(model.coefficients)
         mae, rmse = absolute / own.n_rows, math.sqrt(squared / own.n_rows)
-        n_features = summary.n_features(spec, held_out=1)
         entries.append((sides[side], own.n_rows, n_features, mae, rmse, own.r2(squared)))
     schema = "side string, n_rows bigint, n_features int, mae double, rmse double, r2 double"
     return local_frame(rows.sparkSession, entries, schema)
 
 
 def _error_sums(
-    training: TrainingSet, residual_weights: Mapping[int, Sequence[np.ndarray]]
+    training: TrainingSet, models_by_fold: Mapping[int, Sequence[LinearModel]]
 ) -> dict[tuple[int, int], tuple[float, float]]:
     """The sums of absolute and of squared errors, by model position and fold.
 
     Absolute errors cannot be read off cross-products, so this goes back to the rows. One matrix
     product per batch gives the residuals of all models, and only their sums leave the task.
     """
-    if not any(residual_weights.values()):
+    if not any(models_by_fold.values()):
         return {}
-    weights = {fold: np.column_stack(vectors) for fold, vectors in residual_weights.items()}
-    expand, width = training.summary.layout.expander(), training.summary.layout.width
+    layout = training.summary.layout
+    expand, width = layout.expander(), layout.width
+    weights = {
+        fold: np.column_stack([layout.residual_weights(model) for model in models])
+        for fold, models in models_by_fold.items()
+    }
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -215,12 +209,12 @@ def _error_sums(
 
 
 def _fold_score(
-    summary: Summary, spec: ModelSpec, fold: int, absolute: float, squared: float
+    summary: Summary, model: LinearModel, fold: int, absolute: float, squared: float
 ) -> FoldScore:
     held_out, train = summary.fold_target(fold), summary.training_target(fold)
-    n_rows, n_features = held_out.n_rows, summary.n_features(spec, fold)
+    n_rows, n_features = held_out.n_rows, len(model.coefficients)
 
-    if spec.is_baseline:
+    if model.spec.is_baseline:
         squared = held_out.sum_of_squares + n_rows * (held_out.mean - train.mean) ** 2
         r2 = adj_r2 = 0.0
     else:

@@ -17,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from plumbline.functions import sql
 from plumbline.operators.gram import gram_matrices
 from plumbline.operators.rank_search import RankSearch, Series, quantile_ranks
+from plumbline.regression.design import Design
 from plumbline.regression.encoding import Encoder
-from plumbline.regression.fitting import Design, layout_spec
+from plumbline.regression.fitting import layout_spec
 from plumbline.regression.layout import Layout
 from plumbline.regression.packing import pack
 from plumbline.regression.preprocessing import Vocabulary
