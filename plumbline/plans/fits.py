@@ -121,7 +121,7 @@ def marginal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two numeric terms of the full model, to spot those that repeat each other."""
     market = Market(spark, data_dir)
-    return pairwise_correlations(market.priced_sales(), market.spec().numeric)
+    return pairwise_correlations(market.priced_sales(spread=False), market.spec().numeric)
 
 
 def collinearity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,7 @@ from plumbline.operators.levels import fill_category
 from plumbline.operators.lookup import Lookup
 from plumbline.regression.selection import select_model
 from plumbline.regression.spec import ModelSpec
-from plumbline.runtime import materialize
-from plumbline.sources.tables import input_table
+from plumbline.sources.tables import input_table, materialized
 
 _NUMBERS = (
     "n_lines",
@@ -48,8 +47,8 @@ def order_revenue_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate a ladder of models of order revenue, and select one."""
     # Sums of doubles can differ in the last bit when recomputed, and exact medians read the rows
     # more than once. Storing them fixes that, and spares a lost executor the joins.
-    facts = materialize(_order_facts(spark, data_dir))
-    selection = select_model(facts, REVENUE_LADDER, "revenue", hash_fold("o_orderkey"))
+    with materialized(_order_facts(spark, data_dir)) as facts:
+        selection = select_model(facts, REVENUE_LADDER, "revenue", hash_fold("o_orderkey"))
     return selection.leaderboard.table(spark).select(
         "model", "rung", "cv_mae", "cv_rmse", "cv_adj_r2", "is_best", "is_selected"
     )

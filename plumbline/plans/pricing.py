@@ -13,10 +13,10 @@ from plumbline.operators.levels import fill_category
 from plumbline.operators.typical import out_of_range, typical_rows
 from plumbline.regression.model import LinearModel
 from plumbline.regression.quoting import quote
-from plumbline.runtime import cached, concurrently, fresh_folder
+from plumbline.runtime import concurrently, fresh_folder
 from plumbline.sources.json_records import conform_json
 from plumbline.sources.models import load_model, save_model
-from plumbline.sources.reports import write_report
+from plumbline.sources.tables import write_table
 from plumbline.sources.versions import new_version, publish_table
 
 
@@ -85,8 +85,8 @@ def quote_batch(
     model = load_model(spark, model_dir) if model_dir else train_final_model(market)
     answers = quote(market.table("quote_requests"), model, keep=["request_id"]).distinct()
 
-    output_dir = output_dir or fresh_folder(spark, "quotes")
-    with cached(answers), new_version(spark, output_dir) as folder:
-        rejected = answers.where("status = 'rejected'").select("request_id", "rejected_payload")
-        tables = {"quotes": answers.drop("rejected_payload"), "quarantine": rejected}
-        return write_report(spark, tables, folder)["quotes"]
+    with new_version(spark, output_dir or fresh_folder(spark, "quotes")) as folder:
+        quotes = write_table(answers, f"{folder}/quotes")
+        rejected = quotes.where("status = 'rejected'").select("request_id", "rejected_payload")
+        write_table(rejected, f"{folder}/quarantine")
+    return quotes.drop("rejected_payload")

@@ -29,7 +29,7 @@ def complete_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def pearson_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all numeric fields by the strength of their correlation with the price."""
     market = Market(spark, data_dir)
-    return correlation.rank_correlations(market.priced_sales(), market.codebook().numeric, PRICE)
+    return correlation.rank_correlations(market.sales(), market.codebook().numeric, PRICE)
 
 
 def simple_ols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def filter_level(
 def rank_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the levels of every categorical field by their exact median price."""
     market = Market(spark, data_dir)
-    ranked = boxplots.rank_levels(market.priced_sales(), market.codebook().categorical, PRICE)
+    ranked = boxplots.rank_levels(market.sales(), market.codebook().categorical, PRICE)
     return ranked.selectExpr(
         "field", "level_name", "n_rows", "median AS median_price", "CAST(rank AS INT) AS price_rank"
     )
@@ -88,7 +88,7 @@ def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate price quartiles to 0.5% in rank, and count outliers, for every category level."""
     market = Market(spark, data_dir)
     fields = market.codebook().categorical
-    boxes = boxplots.box_stats(market.sales(spread=True), fields, PRICE, rank_error=0.005)
+    boxes = boxplots.box_stats(market.sales(), fields, PRICE, rank_error=0.005)
     return boxes.selectExpr(
         "field", "level_name", "n_rows", "q1", "median AS q2", "q3", "n_outliers"
     )

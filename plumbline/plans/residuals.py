@@ -13,7 +13,8 @@ from plumbline.operators.levels import fill_category
 from plumbline.regression import diagnostics
 from plumbline.regression.fitting import summarize
 from plumbline.regression.validation import held_out_predictions
-from plumbline.runtime import fresh_folder, materialize
+from plumbline.runtime import checkpoint, fresh_folder
+from plumbline.sources.tables import materialized
 from plumbline.sources.versions import publish_table
 
 #: The margin, in thousands of dollars, around the predicted-against-actual plot.
@@ -46,8 +47,9 @@ def residual_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether errors widen with price, by deciles of the full model's prediction."""
     market = Market(spark, data_dir)
     scored = market.full_model().residuals(market.priced_sales(spread=False))
-    narrow = materialize(scored.select(SALE_KEY, "actual", "prediction"))
-    return diagnostics.residual_spread(narrow, SALE_KEY).withColumnRenamed("band", "decile")
+    with materialized(scored.select(SALE_KEY, "actual", "prediction")) as narrow:
+        deciles = checkpoint(diagnostics.residual_spread(narrow, SALE_KEY))
+    return deciles.withColumnRenamed("band", "decile")
 
 
 def range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

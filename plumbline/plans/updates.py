@@ -15,6 +15,7 @@ from plumbline.regression.fitting import fit_model
 from plumbline.regression.inference import compare_coefficients
 from plumbline.runtime import concurrently, fresh_folder
 from plumbline.sources.models import save_model
+from plumbline.sources.tables import materialized
 from plumbline.sources.versions import publish_table, published_versions, read_published
 
 
@@ -46,10 +47,10 @@ def refit_after_merge(
     needed = [SALE_KEY, *spec.fields, PRICE]
     sales = pick(market.sales(spread=True), needed)
     feed = pick(market.table("sale_feed"), [*needed, *VERSION_ORDER])
-    corrected = upsert(sales, feed, SALE_KEY, VERSION_ORDER)
-    old, new = concurrently(
-        spark, *(partial(fit_model, rows, spec, PRICE) for rows in (sales, corrected))
-    )
+    with materialized(pick(upsert(sales, feed, SALE_KEY, VERSION_ORDER), needed)) as corrected:
+        old, new = concurrently(
+            spark, *(partial(fit_model, rows, spec, PRICE) for rows in (sales, corrected))
+        )
 
     output_dir = output_dir or fresh_folder(spark, "full-model")
     if not published_versions(spark, output_dir):

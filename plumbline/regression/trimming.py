@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,7 +15,8 @@ from plumbline.operators.rank_search import exact_quantiles
 from plumbline.regression.fitting import fit_model
 from plumbline.regression.model import LinearModel
 from plumbline.regression.spec import ModelSpec
-from plumbline.runtime import local_frame, materialize
+from plumbline.runtime import checkpoint, local_frame
+from plumbline.sources.tables import materialized
 
 
 @dataclass(frozen=True)
@@ -53,23 +55,25 @@ def trimmed_fit(
     remaining = rows.where(sql.is_finite(target)).selectExpr(*columns)
     history, outliers = [], []
 
-    for number in range(1, max_fits + 1):
-        model = fit_model(remaining, spec, target)
-        scored = materialize(model.residuals(remaining).selectExpr(*columns, "residual"))
-        low, high = fences(*exact_quantiles(scored, "residual", [0.25, 0.75]), reach)
+    with ExitStack() as stored:
+        for number in range(1, max_fits + 1):
+            model = fit_model(remaining, spec, target)
+            scored = model.residuals(remaining).selectExpr(*columns, "residual")
+            scored = stored.enter_context(materialized(scored))
+            low, high = fences(*exact_quantiles(scored, "residual", [0.25, 0.75]), reach)
 
-        is_inlier = F.col("residual").between(low, high)
-        n_outliers, mae = scored.agg(F.count_if(~is_inlier), F.avg(F.abs("residual"))).first()
-        history.append((number, model.n_rows, low, high, n_outliers, mae))
-        found = scored.where(~is_inlier)
-        outliers.append(found.selectExpr(sql.quote(key), f"{number} AS round_no"))
-        if not n_outliers:
-            break
-        remaining = scored.where(is_inlier).drop("residual")
+            is_inlier = F.col("residual").between(low, high)
+            n_outliers, mae = scored.agg(F.count_if(~is_inlier), F.avg(F.abs("residual"))).first()
+            history.append((number, model.n_rows, low, high, n_outliers, mae))
+            found = scored.where(~is_inlier)
+            outliers.append(found.selectExpr(sql.quote(key), f"{number} AS round_no"))
+            if not n_outliers:
+                break
+            remaining = scored.where(is_inlier).drop("residual")
+        set_aside = checkpoint(reduce(DataFrame.union, outliers).hint("rebalance"))
 
     schema = (
         "round_no int, n_rows bigint, low_fence double, high_fence double, "
         "n_outliers bigint, mae double"
     )
-    set_aside = reduce(DataFrame.union, outliers)
     return TrimmedFit(model, local_frame(rows.sparkSession, history, schema), set_aside)

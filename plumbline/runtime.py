@@ -67,13 +67,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """:func:`checkpoint` for a large table. It is kept as Parquet, so readers can skip columns."""
-    folder = fresh_folder(frame.sparkSession, "intermediate")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep as much of ``frame`` in executor memory as fits, for the block.

@@ -1,14 +1,15 @@
-"""Small files and listings on whatever file system Spark itself uses for a path.
-
-Nothing here deletes or overwrites.
-"""
+"""Small files, listings and scratch folders, on whatever file system Spark uses for a path."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from plumbline.runtime import fresh_folder
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
@@ -47,6 +48,18 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, uniquely named folder that all executors share, and remove it after the block."""
+    folder = fresh_folder(spark, "scratch")
+    files, path = _locate(spark, folder)
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """Hadoop's file system and path for ``location``. PySpark has no public way to reach them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plumbline.runtime import prepare_for_wide_tables
-from plumbline.sources.storage import extent
+from plumbline.sources.storage import extent, scratch_folder
 
 # A compressed table of this size keeps one core busy for longer than a task takes to start.
 _BYTES_WORTH_A_TASK = 1 << 19
@@ -75,3 +76,14 @@ def read_table(
     """Read what :func:`write_table` wrote. CSV needs the ``schema`` to get its types back."""
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
     return reader.load(paths, schema=schema)
+
+
+@contextmanager
+def materialized(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a large intermediate table in the shared folder for the block.
+
+    Like a checkpoint it outlives any executor, but as Parquet it is compact and readers can skip
+    its columns.
+    """
+    with scratch_folder(table.sparkSession) as folder:
+        yield write_table(table, f"{folder}/table")

@@ -16,7 +16,7 @@ from plumbline.regression.model import LinearModel
 from plumbline.regression.spec import Cross, ModelSpec
 from plumbline.runtime import local_frame
 from plumbline.sources.models import load_model, model_from_json, save_model
-from plumbline.sources.tables import FORMATS, write_table
+from plumbline.sources.tables import FORMATS, materialized, write_table
 from plumbline.sources.versions import new_version, publish_table, read_published
 from tests.support.frames import assert_rows
 
@@ -52,6 +52,15 @@ def test_writing_never_overwrites(spark, tmp_path):
     assert (tmp_path / "precious").read_text() == "kept"
 
 
+def test_an_intermediate_table_lives_in_the_shared_folder_only_for_its_block(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with materialized(spark.range(3)) as stored:
+        assert_rows(stored, zip(range(3)))
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 def test_a_stopped_run_is_invisible_and_a_rerun_replaces_the_table(spark, tmp_path):
     root = str(tmp_path)
     with pytest.raises(FileNotFoundError):
