@@ -15,7 +15,7 @@ from plumbline.operators import boxplots, correlation, density, describe
 from plumbline.operators.columns import rescale
 from plumbline.regression.diagnostics import RESIDUAL_PLOTS
 from plumbline.regression.selection import Selection
-from plumbline.runtime import cached, checkpoint, concurrently, local_frame
+from plumbline.runtime import checkpoint, concurrently, local_frame
 from plumbline.sources.reports import write_report
 
 #: Each table of the report, and the number of the chart that it feeds.
@@ -109,39 +109,36 @@ def price_boxes(sales: DataFrame) -> DataFrame:
 def write_charts(
     sales: DataFrame, selection: Selection, folder: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Write every chart's table to ``<folder>/<table_name>``, all from one scan of ``sales``.
+    """Write every chart's table to ``<folder>/<table_name>``, for the selected model.
 
     Returns:
         ``table_name``, ``chart`` and ``n_rows``, counted from what was written.
     """
     spark, model = sales.sparkSession, selection.final_model()
-    needed = dict.fromkeys([PRICE, *CORE_FEATURES, *MODEL_CATEGORIES, *model.spec.fields])
-
-    with cached(sales.selectExpr(*sql.quoted(needed))) as rows:
-        plots = {TOP_PREDICTOR: (TOP_PREDICTOR, PRICE), **RESIDUAL_PLOTS}
-        boxes, distribution, grids, lines = concurrently(
-            spark,
-            lambda: price_boxes(rows),
-            lambda: price_histogram(rows),
-            lambda: checkpoint(density.scatter_density(model.residuals(rows), plots)),
-            lambda: checkpoint(_lines_in_thousands(rows)),
-        )
-        grid_of = {plot: grids.where(F.col("plot") == plot) for plot in plots}
-        board = selection.leaderboard.table(spark)
-        tables = {
-            "target_distribution": distribution,
-            "top_predictor": grid_of[TOP_PREDICTOR].withColumnRenamed("plot", "feature"),
-            "residuals": grid_of["residuals"],
-            "predicted_vs_actual": grid_of["predicted_vs_actual"],
-            "model_mae": board,
-            "model_r2": board,
-            "summary_statistics": key_variable_summary(rows),
-            "correlations": _points(lines.where(F.col("feature").isin(*TREND_FEATURES))),
-            "coefficients": model.top_coefficients(spark, CHARTED_COEFFICIENTS),
-            "numeric_panels": _equations(lines),
-            "category_panels": boxes,
-        }
-        stored = write_report(spark, tables, folder, file_format)
+    plots = {TOP_PREDICTOR: (TOP_PREDICTOR, PRICE), **RESIDUAL_PLOTS}
+    boxes, distribution, grids, lines = concurrently(
+        spark,
+        lambda: price_boxes(sales),
+        lambda: price_histogram(sales),
+        lambda: checkpoint(density.scatter_density(model.residuals(sales), plots)),
+        lambda: checkpoint(_lines_in_thousands(sales)),
+    )
+    grid_of = {plot: grids.where(F.col("plot") == plot) for plot in plots}
+    board = selection.leaderboard.table(spark)
+    tables = {
+        "target_distribution": distribution,
+        "top_predictor": grid_of[TOP_PREDICTOR].withColumnRenamed("plot", "feature"),
+        "residuals": grid_of["residuals"],
+        "predicted_vs_actual": grid_of["predicted_vs_actual"],
+        "model_mae": board,
+        "model_r2": board,
+        "summary_statistics": key_variable_summary(sales),
+        "correlations": _points(lines.where(F.col("feature").isin(*TREND_FEATURES))),
+        "coefficients": model.top_coefficients(spark, CHARTED_COEFFICIENTS),
+        "numeric_panels": _equations(lines),
+        "category_panels": boxes,
+    }
+    stored = write_report(spark, tables, folder, file_format)
 
     names = (table.selectExpr(f"{sql.text(name)} AS name") for name, table in stored.items())
     n_rows = dict(reduce(DataFrame.union, names).groupBy("name").count().collect())

@@ -22,10 +22,10 @@ from plumbline.regression.design import Design
 from plumbline.regression.encoding import Feature
 from plumbline.regression.layout import Layout
 from plumbline.regression.model import LinearModel
-from plumbline.regression.packing import pack
+from plumbline.regression.packing import pack, packed_row_bytes
 from plumbline.regression.preprocessing import Medians, Preprocessing, Vocabulary
 from plumbline.regression.spec import ModelSpec, combine
-from plumbline.runtime import cached, concurrently
+from plumbline.runtime import cached_if_it_fits, concurrently
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ def layout_spec(specs: Sequence[ModelSpec], target: str) -> ModelSpec:
 def training_set(
     rows: DataFrame, specs: Sequence[ModelSpec], target: str, folds: Column | None = None
 ) -> Iterator[TrainingSet]:
-    """Pack and cache the rows with a finite target, and summarize them.
+    """Pack the rows with a finite target, cache them if they fit, and summarize them.
 
     Args:
         rows: The raw table, which must give the same rows each time it is read.
@@ -150,11 +150,12 @@ def training_set(
 def training_sets(
     rows: DataFrame, specs: Sequence[ModelSpec], target: str, splits: Sequence[Column]
 ) -> Iterator[list[TrainingSet]]:
-    """One :func:`training_set` for each way of splitting into folds, all on one cached scan."""
+    """One :func:`training_set` for each way of splitting into folds, all sharing one cache."""
     union = layout_spec(specs, target)
-    # The cached rows hold their fold under every split, and each view picks its own.
+    # The packed rows hold their fold under every split, and each view picks its own.
     all_folds = F.array(*(folds.cast("bigint") for folds in splits))
-    with cached(pack(rows.where(sql.is_finite(target)), union, all_folds)) as packed:
+    packed = pack(rows.where(sql.is_finite(target)), union, all_folds)
+    with cached_if_it_fits(packed, packed_row_bytes(union)):
         views = [packed.withColumn("fold", F.expr(f"fold[{at}]")) for at in range(len(splits))]
         yield concurrently(
             rows.sparkSession, *(partial(_learn_from, view, union, target) for view in views)

@@ -14,9 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from plumbline.functions.terms import Term
 from plumbline.operators.rank_search import RankSearch, Series, quantile_ranks
 from plumbline.regression.encoding import Encoder
-from plumbline.regression.packing import pack
+from plumbline.regression.packing import pack, packed_row_bytes
 from plumbline.regression.spec import ModelSpec, combine
-from plumbline.runtime import TooLargeError, cached, collect_small, concurrently, local_frame
+from plumbline.runtime import (
+    TooLargeError,
+    cached_if_it_fits,
+    collect_small,
+    concurrently,
+    local_frame,
+)
 
 #: The most (field, level, fold) combinations that a model's vocabulary may hold.
 MAX_LEVEL_COUNTS = 500_000
@@ -147,7 +153,7 @@ def audit_folds(rows: DataFrame, spec: ModelSpec, folds: Column) -> DataFrame:
     A numeric term reports its ``fill_value`` and the held-out gaps. A categorical one reports its
     ``n_levels``, its ``dropped_level`` and the held-out rows whose level training never saw.
     """
-    with cached(pack(rows, spec, folds)) as packed:
+    with cached_if_it_fits(pack(rows, spec, folds), packed_row_bytes(spec)) as packed:
         vocabulary = Vocabulary(packed, spec.categorical)
         medians = Medians(packed, spec.numeric, vocabulary.folds).finish()
 

@@ -149,7 +149,7 @@ def repeat_selection(
     splits: Sequence[Column],
     tolerance: float = TOLERANCE,
 ) -> list[Selection]:
-    """:func:`select_model` under each of several splits into folds, from one scan of ``rows``."""
+    """:func:`select_model` under each of several splits into folds, side by side."""
     ladder = sorted(ladder, key=lambda spec: spec.rung)
 
     def select(training: TrainingSet) -> Selection:

@@ -20,10 +20,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _LARGEST_COMPILED_METHOD = 8000
 
-_MEMORY_ONLY_UNSERIALIZED = StorageLevel(
-    useDisk=False, useMemory=True, useOffHeap=False, deserialized=True
-)
-
 
 class TooLargeError(ValueError):
     """A result that has to fit in one process, such as a model's list of levels, does not."""
@@ -68,16 +64,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep as much of ``frame`` in executor memory as fits, for the block.
+def cached_if_it_fits(frame: DataFrame, row_bytes: int) -> Iterator[DataFrame]:
+    """Cache ``frame`` for the block, if it takes at most half of the executors' storage memory.
 
-    Partitions that do not fit, or are lost, are computed again. Spilling them instead would take
-    several times the space of the Parquet files that they can be read from.
+    A larger one is read from its source on every pass. That is little slower than spilling, which
+    would take several times the source's space on disk and can starve tasks of memory.
     """
-    if frame.storageLevel != StorageLevel.NONE:
+    is_cached = frame.storageLevel != StorageLevel.NONE
+    if is_cached or frame.count() * row_bytes > _storage_memory(frame.sparkSession) / 2:
         yield frame
         return
-    frame.persist(_MEMORY_ONLY_UNSERIALIZED)
+    frame.persist()
     try:
         yield frame
     finally:
@@ -107,3 +104,9 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _storage_memory(spark: SparkSession) -> int:
+    """The executors' bytes for caching. PySpark's own status tracker does not list executors."""
+    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)

@@ -24,7 +24,7 @@ from plumbline.regression.layout import Layout
 from plumbline.regression.packing import pack
 from plumbline.regression.preprocessing import Vocabulary
 from plumbline.regression.spec import ModelSpec
-from plumbline.runtime import cached, concurrently
+from plumbline.runtime import concurrently
 from plumbline.sources import storage
 from plumbline.sources.models import write_model
 from plumbline.streaming.batches import CATCH_UP, Batch, Pace, start_batches
@@ -44,18 +44,17 @@ def _refit(batch: Batch, spec: ModelSpec, target: str) -> None:
     spark, union = batch.rows.sparkSession, layout_spec([spec], target)
     old_layout, old_products = _load_sums(spark, batch, union)
 
-    with cached(batch.rows) as rows:
-        vocabulary, medians = concurrently(
-            spark,
-            lambda: Vocabulary(rows, union.categorical),
-            lambda: _update_medians(batch, union),
-        )
-        levels = {
-            field: sorted({*known, *vocabulary.levels(field)})
-            for field, known in old_layout.levels.items()
-        }
-        layout = Layout(union, medians, levels)
-        products = gram_matrices(rows, layout.expander(), layout.width)[0]
+    vocabulary, medians = concurrently(
+        spark,
+        lambda: Vocabulary(batch.rows, union.categorical),
+        lambda: _update_medians(batch, union),
+    )
+    levels = {
+        field: sorted({*known, *vocabulary.levels(field)})
+        for field, known in old_layout.levels.items()
+    }
+    layout = Layout(union, medians, levels)
+    products = gram_matrices(batch.rows, layout.expander(), layout.width)[0]
     products += layout.adopt(old_products, old_layout)
 
     sums = {"centres": layout.centres, "levels": levels, "products": products.tolist()}
