@@ -86,6 +86,11 @@ class Summary:
         """For each fold, ``spec`` fitted on all other folds."""
         return {fold: self.fit(spec, fold) for fold in self.testable_folds}
 
+    def squared_error(self, model: LinearModel, fold: int) -> float:
+        """A model's sum of squared errors in one fold; imprecise only for a near-perfect fit."""
+        weights = self.layout.residual_weights(model)
+        return float(weights @ self._products[fold] @ weights)
+
     def target_median(self, held_out: int | None = None) -> float:
         """The exact median of the target outside ``held_out``."""
         alone = ModelSpec(self.target, numeric=[self.target])

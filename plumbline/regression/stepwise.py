@@ -1,11 +1,14 @@
 """Find out which terms earn their place, by cross-validating models with and without them.
 
-The rows are summarized once. Each step then costs one more pass, whatever its number of trials.
+The rows are summarized once, and one more pass scores any number of trial models. A greedy search
+would need such a pass per step. But squared errors come free with the summary and usually favour
+the same term as absolute errors, so each pass also scores the steps that they foresee. A wrong
+guess costs only unused work: every pick is made on the measured MAE.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +16,17 @@ from pyspark.sql import Column, DataFrame
 from plumbline.regression.fitting import TrainingSet, training_set
 from plumbline.regression.selection import TOLERANCE, clearly_worse
 from plumbline.regression.spec import BASELINE, ModelSpec
-from plumbline.regression.validation import score_models
+from plumbline.regression.validation import cross_validate, score_fits
+
+#: How many steps of a greedy search one pass over the rows tries to cover.
+STEPS_PER_PASS = 3
 
 # Errors that differ by less than this, relatively, count as equal; the term's name then decides.
 _TIE = 1e-9
 
+# The models one step away from a given one, by the term that is added or removed.
+_Moves = Callable[[ModelSpec], Mapping[str, ModelSpec]]
+
 
 class Step(NamedTuple):
     """A model reached by adding or removing ``term``, which is ``None`` for the starting model."""
@@ -29,30 +38,32 @@ class Step(NamedTuple):
 
 def ablate_terms(rows: DataFrame, spec: ModelSpec, target: str, folds: Column) -> list[Step]:
     """``spec`` itself, and then ``spec`` without each of its declared terms in turn."""
-    with training_set(rows, [spec], target, folds) as training:
-        return _try(training, {None: spec, **_removals(spec)})
+    return _try_each(rows, {None: spec, **_removals(spec)}, target, folds)
 
 
 def screen_additions(
     rows: DataFrame, base: ModelSpec, extras: Sequence[ModelSpec], target: str, folds: Column
 ) -> list[Step]:
     """``base`` itself, and then ``base`` with each of ``extras`` added on its own."""
-    with training_set(rows, [base, *extras], target, folds) as training:
-        return _try(training, {None: base, **_additions(base, extras)})
+    return _try_each(rows, {None: base, **_additions(base, extras)}, target, folds)
 
 
 def forward_selection(
     rows: DataFrame, pool: ModelSpec, target: str, folds: Column, tolerance: float = TOLERANCE
 ) -> list[Step]:
     """Start from the baseline and add the best term of ``pool`` while that clearly helps."""
+    singles = pool.single_terms()
+
+    def moves(spec: ModelSpec) -> dict[str, ModelSpec]:
+        return _additions(spec, [each for each in singles if each.name not in spec.term_names])
+
     with training_set(rows, [pool], target, folds) as training:
-        singles = _additions(BASELINE, pool.single_terms())
-        start, *trials = _try(training, {None: BASELINE, **singles})
-        path = [start]
-        while (pick := _best(trials)) and clearly_worse(path[-1].mae, pick.mae, tolerance):
+        picks = _greedy_picks(training, BASELINE, moves)
+        path = [next(picks)]
+        for pick in picks:
+            if not clearly_worse(path[-1].mae, pick.mae, tolerance):
+                break
             path.append(pick)
-            pool = pool.without(pick.term)
-            trials = _try(training, _additions(pick.spec, pool.single_terms()))
     return path
 
 
@@ -61,13 +72,13 @@ def backward_elimination(
 ) -> list[Step]:
     """Remove the least useful term of ``spec`` while the error stays near the best seen so far."""
     with training_set(rows, [spec], target, folds) as training:
-        start, *trials = _try(training, {None: spec, **_removals(spec)})
-        path = [start]
-        while (pick := _best(trials)) and not pick.spec.is_baseline:
-            if clearly_worse(pick.mae, min(step.mae for step in path), tolerance):
+        picks = _greedy_picks(training, spec, _removals)
+        path = [next(picks)]
+        for pick in picks:
+            lowest = min(step.mae for step in path)
+            if pick.spec.is_baseline or clearly_worse(pick.mae, lowest, tolerance):
                 break
             path.append(pick)
-            trials = _try(training, _removals(pick.spec))
     return path
 
 
@@ -79,15 +90,42 @@ def _removals(spec: ModelSpec) -> dict[str, ModelSpec]:
     return {term: spec.without(term) for term in spec.term_names}
 
 
-def _try(training: TrainingSet, trials: Mapping[str | None, ModelSpec]) -> list[Step]:
-    scores = score_models(training, list(trials.values()))
+def _try_each(
+    rows: DataFrame, trials: Mapping[str | None, ModelSpec], target: str, folds: Column
+) -> list[Step]:
+    scores = cross_validate(rows, list(trials.values()), target, folds)
     return [Step(term, score.spec, score.mae) for term, score in zip(trials, scores)]
 
 
-def _best(trials: Sequence[Step]) -> Step | None:
-    measured = [trial for trial in trials if trial.mae is not None]
-    if not measured:
-        return None
-    lowest = min(trial.mae for trial in measured)
-    tied = [trial for trial in measured if not clearly_worse(trial.mae, lowest, _TIE)]
-    return min(tied, key=lambda trial: trial.term)
+def _greedy_picks(training: TrainingSet, start: ModelSpec, moves: _Moves) -> Iterator[Step]:
+    """Yield ``start``, and then the best move from each model in turn until none is left."""
+    maes = _score_ahead(training, start, moves)
+    pick = Step(None, start, maes[start])
+    yield pick
+
+    while pick.mae is not None and (trials := moves(pick.spec)):
+        if not all(trial in maes for trial in trials.values()):
+            maes = _score_ahead(training, pick.spec, moves)
+        lowest = min(maes[trial] for trial in trials.values())
+        term = min(term for term in trials if not clearly_worse(maes[trials[term]], lowest, _TIE))
+        pick = Step(term, trials[term], maes[trials[term]])
+        yield pick
+
+
+def _score_ahead(
+    training: TrainingSet, spec: ModelSpec, moves: _Moves
+) -> dict[ModelSpec, float | None]:
+    """The MAE of ``spec``, of the models next to it, and of those along the likely path onward."""
+    summary = training.summary
+    fits = {spec: summary.fit_folds(spec)}
+
+    def squared_error(trial: ModelSpec) -> float:
+        return sum(summary.squared_error(model, fold) for fold, model in fits[trial].items())
+
+    trials = [spec]
+    for _ in range(STEPS_PER_PASS):
+        trials = list(moves(min(trials, key=squared_error)).values())
+        if not trials:
+            break
+        fits |= {trial: summary.fit_folds(trial) for trial in trials}
+    return {score.spec: score.mae for score in score_fits(training, list(fits.items()))}

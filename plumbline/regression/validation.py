@@ -67,14 +67,20 @@ class Score:
 
 def score_models(training: TrainingSet, specs: Sequence[ModelSpec]) -> list[Score]:
     """Cross-validate ``specs`` on the training set's folds, in one pass however many they are."""
-    summary = training.summary
-    fits = {fold: [summary.fit(spec, fold) for spec in specs] for fold in summary.testable_folds}
-    errors = _error_sums(training, fits)
+    return score_fits(training, [(spec, training.summary.fit_folds(spec)) for spec in specs])
 
-    def by_fold(at: int) -> tuple[FoldScore, ...]:
-        return tuple(_fold_score(summary, fits[fold][at], fold, *errors[at, fold]) for fold in fits)
 
-    return [Score(spec, by_fold(at)) for at, spec in enumerate(specs)]
+def score_fits(
+    training: TrainingSet, fits: Sequence[tuple[ModelSpec, Mapping[int, LinearModel]]]
+) -> list[Score]:
+    """:func:`score_models` for models that have already been fitted without each fold."""
+    summary, folds = training.summary, training.summary.testable_folds
+    errors = _error_sums(training, {fold: [models[fold] for _, models in fits] for fold in folds})
+    scores = []
+    for at, (spec, models) in enumerate(fits):
+        by_fold = (_fold_score(summary, models[fold], fold, *errors[at, fold]) for fold in folds)
+        scores.append(Score(spec, tuple(by_fold)))
+    return scores
 
 
 def cross_validate(
@@ -183,7 +189,7 @@ def _error_sums(
     if not any(models_by_fold.values()):
         return {}
     layout = training.summary.layout
-    expand, width = layout.expander(), layout.width
+    expand, width = layout.expander(), layout.width + max(map(len, models_by_fold.values()))
     weights = {
         fold: np.column_stack([layout.residual_weights(model) for model in models])
         for fold, models in models_by_fold.items()
