@@ -17,7 +17,11 @@ class NumberFormat:
     prefix: str = ""
 
     def __call__(self, value: Column) -> Column:
-        text = F.format_number(value, self.decimals)
+        # The JVM pads a huge double with zeros. In a bigint's range, a decimal keeps its digits.
+        is_huge = F.abs(value).between(2.0**53, 2.0**63)
+        exact = (value / 2).cast("bigint").cast("decimal(20, 0)") * 2
+        text = F.when(is_huge, F.format_number(exact, self.decimals))
+        text = text.otherwise(F.format_number(value, self.decimals))
         if not self.thousands:
             text = F.translate(text, ",", "")
         return F.concat(F.lit(self.prefix), text) if self.prefix else text

@@ -39,6 +39,8 @@ def grouped_quantiles(
         One row per group that has a finite value: the keys, ``n_rows`` and the quantiles.
     """
     group = sql.quoted(keys)
+
+    # The coalesce changes no value. It tells Spark that there are no nulls, for a cheaper join.
     values = (
         rows.where(sql.is_finite(column))
         .selectExpr(*group, f"coalesce({sql.double(column)}, 0D) AS _value")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions import sql
 from plumbline.operators.lookup import Lookup
+from plumbline.operators.melt import melt
 from plumbline.operators.quantiles import grouped_quantiles
 from plumbline.regression.model import INTERCEPT
 from plumbline.regression.solver import LeastSquares
@@ -36,65 +37,56 @@ def fit_by_group(
     """
     if spec.categorical:
         raise ValueError("Models by group take numeric terms only; group by categories instead.")
-    group, n_terms = sql.quoted(by), len(spec.numeric)
 
-    # Slot 0 is the target and the other slots are the terms.
-    slots = range(n_terms + 1)
+    # Slot 0 is the target and the other slots are the terms; slot i is in the column _i.
     expressions = [sql.double(target), *(term.filled() for term in spec.numeric)]
+    slots = range(len(expressions))
     values = rows.where(sql.is_finite(target)).selectExpr(
-        *group, *(f"{expression} AS _{slot}" for slot, expression in enumerate(expressions))
+        *sql.quoted(by), *(f"{expressions[slot]} AS _{slot}" for slot in slots)
     )
     medians = Lookup(_medians(values, by, slots).where(F.col("n_rows") >= min_rows), by)
 
     # Measured from its group's median, a filled gap is 0 and the sums stay accurate.
-    distances = [f"coalesce(_{slot} - _medians[{slot}], 0D) AS _{slot}" for slot in slots]
-    columns = ["1D", *(f"_{slot}" for slot in slots[1:]), "_0"]
+    y, *xs = (f"coalesce(_{slot} - _medians[{slot}], 0D)" for slot in slots)
+    columns = {f"_column_{at}": value for at, value in enumerate(["1D", *xs, y])}
     products = sql.array(f"sum({a} * {b})" for a, b in combinations_with_replacement(columns, 2))
     solved = (
         medians.attach(values)
-        .selectExpr(*group, *distances)
-        .groupBy(*group)
+        .selectExpr(*sql.quoted(by), *sql.named(columns))
+        .groupBy(*sql.quoted(by))
         .agg(_solve(F.expr(products), len(columns)).alias("_fit"))
     )
     fits = Lookup(medians.attach(solved, salted=False), by)
 
-    fitted = " + ".join(["_fit[0]", *(f"_fit[{slot}] * _{slot}" for slot in slots[1:])])
-    errors = (
-        fits.attach(values)
-        .selectExpr(*group, "_fit", *distances)
-        .groupBy(*group)
-        .agg(F.expr(f"avg(abs(_0 - ({fitted}))) AS mae"))
-    )
-
-    shifts = (f" - _fit[{slot}] * coalesce(_medians[{slot}], 0D)" for slot in slots[1:])
-    intercept = "_fit[0] + _medians[0]" + "".join(shifts)
-    names = sql.texts([INTERCEPT, *(term.name for term in spec.numeric)])
-    return (
-        fits.attach(errors, salted=False)
-        .selectExpr("*", f"posexplode({names}) AS (_slot, feature)")
-        .where("_medians[_slot] IS NOT NULL")
-        .selectExpr(
-            *group,
-            "feature",
-            f"IF(_slot = 0, {intercept}, _fit[_slot]) AS coefficient",
-            "n_rows",
-            "mae",
-        )
-    )
+    fitted = " + ".join(f"_fit[{at}] * {x}" for at, x in enumerate(["1D", *xs]))
+    mae = F.expr(f"avg(abs({y} - ({fitted}))) AS mae")
+    errors = fits.attach(values).groupBy(*sql.quoted(by)).agg(mae)
+    coefficients = _by_feature(fits.attach(errors, salted=False), spec)
+    return coefficients.select(*sql.quoted(by), "feature", "coefficient", "n_rows", "mae")
 
 
 def _medians(values: DataFrame, by: Sequence[str], slots: range) -> DataFrame:
     """Per group, ``n_rows`` and ``_medians``, an array with each slot's median or null."""
-    stacked = f"posexplode({sql.array(f'_{slot}' for slot in slots)}) AS (_slot, value)"
-    by_slot = grouped_quantiles(
-        values.selectExpr(*sql.quoted(by), stacked), [*by, "_slot"], "value", {"median": 0.5}
-    )
+    long = melt(values, (f"_{slot}" for slot in slots), "_slot", "value", keep=by)
+    by_slot = grouped_quantiles(long, [*by, "_slot"], "value", {"median": 0.5})
     in_order = sql.array(f"max(IF(_slot = {slot}, median, NULL))" for slot in slots)
     return by_slot.groupBy(*sql.quoted(by)).agg(
         F.max("n_rows").alias("n_rows"), F.expr(in_order).alias("_medians")
     )
 
 
+def _by_feature(fits: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Unfold each fit into features, moving its intercept from the medians to the origin."""
+    names = [INTERCEPT, *(term.name for term in spec.numeric)]
+    shifts = (f" - _fit[{slot}] * coalesce(_medians[{slot}], 0D)" for slot in range(1, len(names)))
+    intercept = "_fit[0] + _medians[0]" + "".join(shifts)
+    return (
+        fits.selectExpr("*", f"posexplode({sql.texts(names)}) AS (_slot, feature)")
+        .where("_medians[_slot] IS NOT NULL")
+        .withColumn("coefficient", F.expr(f"IF(_slot = 0, {intercept}, _fit[_slot])"))
+    )
+
+
 def _solve(upper_triangle: Column, width: int) -> Column:
     """The intercept and slopes, from the upper triangle of ``[1, terms, target]``'s products."""
 

@@ -40,7 +40,7 @@ def test_terms_neither_overflow_nor_hide_gaps(spark):
 
 
 def test_formats_agree_with_python(spark):
-    values = [2.5, 3.5, 2.675, 0.125, -0.3, 1971.0, -1234567.891]
+    values = [2.5, 3.5, 2.675, 0.125, -0.3, 1971.0, -1234567.891, 2.0**63, -(2.0**60) - 256]
     rows = local_frame(spark, [(x, x) for x in [*values, None]], "a double, b double")
     shown = columns.format_columns(rows, {"a": WHOLE_DOLLARS, "b": TWO_DECIMALS})
     assert_rows(shown, [(f"${x:,.0f}", f"{x:.2f}") for x in values] + [(None, None)])
