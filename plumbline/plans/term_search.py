@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.housing.candidates import SPARE_INTERACTIONS
 from plumbline.housing.market import Market, sale_folds
 from plumbline.housing.schema import PRICE
 from plumbline.regression import stepwise
+from plumbline.regression.screening import screen_terms
 from plumbline.regression.selection import clearly_worse
 from plumbline.regression.spec import ModelSpec
-from plumbline.regression.validation import cross_validate
 from plumbline.runtime import local_frame
 
 #: The fields known only at closing, each as the kind of term that it would be.
@@ -22,10 +20,10 @@ CLOSING_TERMS = ModelSpec("all", ["mo_sold", "yr_sold"], ["sale_type", "sale_con
 def single_predictor_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the fields known at listing by how well each predicts the price on its own."""
     market = Market(spark, data_dir)
-    singles = market.codebook().listing_fields().single_terms()
-    scores = cross_validate(market.priced_sales(), singles, PRICE, sale_folds())
-    scores.sort(key=lambda score: (math.inf if score.mae is None else score.mae, score.spec.name))
-    entries = [(score.spec.name, score.mae, rank) for rank, score in enumerate(scores, start=1)]
+    pool = market.codebook().listing_fields()
+    maes = screen_terms(market.priced_sales(), pool, PRICE, sale_folds())
+    ranked = sorted(maes, key=lambda field: (maes[field] or 0.0, field))
+    entries = [(field, maes[field], rank) for rank, field in enumerate(ranked, start=1)]
     return local_frame(spark, entries, "field string, cv_mae double, mae_rank int")
 
 

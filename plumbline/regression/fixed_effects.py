@@ -22,6 +22,8 @@ from plumbline.operators.gram import gram_matrices
 from plumbline.operators.lookup import Lookup
 from plumbline.regression.solver import NormalEquations
 from plumbline.runtime import checkpoint, local_frame
+from plumbline.sources.storage import scratch_folder
+from plumbline.sources.tables import write_table
 
 #: Up to this many levels, the smaller factor's effects are solved for directly.
 MAX_DENSE_LEVELS = 2_000
@@ -184,22 +186,26 @@ def _solve_iteratively(cells: _Cells) -> DataFrame:
     )
     small_enough, previous = TOLERANCE**2 * np.diag(cells.products), 0.0
 
-    for _ in range(MAX_ITERATIONS):
-        left = cells.total(state, "residual[#] * residual[#] / n")
-        left[left <= small_enough] = 0.0
-        if not left.any():
-            return state
-
-        turn = f"residual[#] / n + {_ratios(left, previous)}[#] * direction[#]"
-        state = state.withColumn("direction", cells.array(turn))
-        state = checkpoint(state.join(_response(cells, state), "_level"))
-
-        step = _ratios(left, cells.total(state, "direction[#] * response[#]"))
-        moved = {
-            "effects": cells.array(f"effects[#] + {step}[#] * direction[#]"),
-            "residual": cells.array(f"residual[#] - {step}[#] * response[#]"),
-        }
-        state, previous = state.withColumns(moved).drop("response"), left
+    # A checkpoint would keep the plan's size estimate, whose digits multiply with every join until
+    # planning stalls. A written table starts afresh.
+    with scratch_folder(state.sparkSession) as folder:
+        for iteration in range(MAX_ITERATIONS):
+            left = cells.total(state, "residual[#] * residual[#] / n")
+            left[left <= small_enough] = 0.0
+            if not left.any():
+                return checkpoint(state)
+
+            turn = f"residual[#] / n + {_ratios(left, previous)}[#] * direction[#]"
+            state = state.withColumn("direction", cells.array(turn))
+            state = state.join(_response(cells, state), "_level")
+            state = write_table(state, f"{folder}/{iteration}")
+
+            step = _ratios(left, cells.total(state, "direction[#] * response[#]"))
+            moved = {
+                "effects": cells.array(f"effects[#] + {step}[#] * direction[#]"),
+                "residual": cells.array(f"residual[#] - {step}[#] * response[#]"),
+            }
+            state, previous = state.withColumns(moved).drop("response"), left
 
     raise ArithmeticError(f"The effects did not converge in {MAX_ITERATIONS} iterations.")
 
