@@ -2,65 +2,114 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
-from plumbline.runtime import checkpoint
+from plumbline.runtime import checkpoint, local_frame
 
 #: The most bytes that a lookup table may hold and still be sent to every executor.
 MAX_BROADCAST_BYTES = 64 << 20
 
-#: Into how many parts each group is split when the lookup table is too large to broadcast.
-SALTS = 16
+#: Of a larger table, the most bytes that are sent to every executor for the sake of its hot keys.
+MAX_HOT_BYTES = 64 << 20
 
-_ROW_OVERHEAD_BYTES = 32
+#: Up to this many levels, and bytes of level text, are looked up without a join.
+MAX_LITERAL_LEVELS = 64
+MAX_LITERAL_BYTES = 16 << 10
+
+# A key is hot if it has more than this share of an average task's rows, and this many at least.
+_HOT_SHARE = 0.25
+_FEWEST_HOT_ROWS = 100
+
+_ROW_BYTES = "octet_length(to_json(struct(*))) + 32"
 
 
 class Lookup:
     """A table with a few rows per key, computed once and measured before it is joined.
 
-    A small one is broadcast, and the rows that it is attached to stay where they are. A large one
-    is joined on its keys plus a salt, which spreads a hot group over many tasks. The salt is a hash
-    of the row, not a random number, so a task that runs again sends its rows to the same places.
+    A small one is broadcast, and the rows that it is attached to stay where they are. With a large
+    one, the rows' keys are counted first. The few hot keys' entries are broadcast, so their rows
+    stay put too, however many and however alike they are. Only the other rows are shuffled.
+
+    Attributes:
+        table: The stored table.
+        probed: The values of the SQL aggregates ``probes``, which share the measuring pass.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], probes: Sequence[str] = ()) -> None:
         self.table = checkpoint(table)
         self._keys = keys
-        self._n_bytes: int | None = None
 
-    def attach(self, rows: DataFrame, how: str = "inner", salted: bool = True) -> DataFrame:
+        # Measuring the rows as JSON accounts for long texts and arrays.
+        size = f"coalesce(sum({_ROW_BYTES}), 0)"
+        self._n_bytes, *self.probed = self.table.selectExpr(size, *probes).first()
+
+    def attach(self, rows: DataFrame, how: str = "inner", skewed: bool = True) -> DataFrame:
         """Join ``rows`` to the table, by an ``inner`` or ``left`` join. Null keys match each other.
 
-        Pass ``salted=False`` for rows that were aggregated by the keys. They have no hot group,
-        and their sums might differ in the last bit, and so hash differently, when recomputed.
+        Pass ``skewed=False`` for rows that were aggregated by the keys, and so have no hot one.
         """
+        if self._n_bytes <= MAX_BROADCAST_BYTES:
+            return self._join(rows, self.table, how, "broadcast")
+
+        as_in_rows = (
+            f"try_cast({sql.quote(key)} AS {rows.schema[key].dataType.simpleString()})"
+            for key in self._keys
+        )
+        key_hash = f"xxhash64({', '.join(as_in_rows)})"
+        hot = self._hot_hashes(rows, key_hash) if skewed and not rows.isStreaming else []
+        if not hot:
+            return self._join(rows, self.table, how, "merge")
+
+        is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})")
+        in_place = self._join(rows.where(is_hot), self.table.where(is_hot), how, "broadcast")
+        return self._join(rows.where(~is_hot), self.table, how, "merge").union(in_place)
+
+    def _hot_hashes(self, rows: DataFrame, key_hash: str) -> list[int]:
+        """The hottest keys whose entries fit in a broadcast. There are at most four per task."""
+        counts = checkpoint(rows.groupBy(F.expr(key_hash).alias("key")).count())
+        n_rows = counts.agg(F.sum("count")).first()[0] or 0
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot = counts.where(F.col("count") > max(_HOT_SHARE * n_rows / n_tasks, _FEWEST_HOT_ROWS))
+
+        entries = self.table.selectExpr(f"{key_hash} AS key", f"{_ROW_BYTES} AS n_bytes")
+        sized = hot.join(entries, "key", "left").groupBy("count", "key").sum("n_bytes")
+        hottest_first = sorted(sized.collect(), reverse=True)
+        totals = accumulate(n_bytes or 0 for _, _, n_bytes in hottest_first)
+        return [row.key for row, total in zip(hottest_first, totals) if total <= MAX_HOT_BYTES]
+
+    def _join(self, rows: DataFrame, entries: DataFrame, how: str, hint: str) -> DataFrame:
         renamed = {key: f"_lookup_{position}" for position, key in enumerate(self._keys)}
         matches = [
             f"{sql.quote(key)} {'<=>' if rows.schema[key].nullable else '='} {other}"
             for key, other in renamed.items()
         ]
-        right = self.table.withColumnsRenamed(renamed)
-
-        is_small = self._is_small()
-        if salted and not is_small:
-            rows = rows.selectExpr("*", f"pmod(hash(*), {SALTS}) AS _salt")
-            right = right.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _lookup_salt")
-            matches.append("_salt = _lookup_salt")
-
-        right = right.hint("broadcast" if is_small else "merge")
-        joined = rows.join(right, F.expr(" AND ".join(matches)), how)
-        return joined.drop("_salt", "_lookup_salt", *renamed.values())
-
-    def _is_small(self) -> bool:
-        """Measure the rows as JSON, which accounts for long texts and arrays."""
-        if self._n_bytes is None:
-            row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"
-            (self._n_bytes,) = self.table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-        return self._n_bytes <= MAX_BROADCAST_BYTES
+        right = entries.withColumnsRenamed(renamed).hint(hint)
+        return rows.join(right, F.expr(" AND ".join(matches)), how).drop(*renamed.values())
+
+
+def attach_numbers(
+    rows: DataFrame, field: str, numbers: Mapping[str, Sequence[float]]
+) -> tuple[DataFrame, str]:
+    """Look up an array of doubles by the level of ``field``; null for a level that has none.
+
+    Spark searches a map literal from end to end, so only a short one beats a hash join.
+
+    Returns:
+        The rows, possibly with a helper column at the end, and SQL for the array on those rows.
+    """
+    level = sql.level(field)
+    if len(numbers) <= MAX_LITERAL_LEVELS and sum(map(len, numbers)) <= MAX_LITERAL_BYTES:
+        return rows, f"try_element_at({sql.numbers_by_text(numbers)}, {level})"
+
+    name = f"_numbers_{len(rows.columns)}"
+    table = local_frame(rows.sparkSession, numbers.items(), f"_level string, {name} array<double>")
+    joined = Lookup(table, ["_level"]).attach(rows.withColumn("_level", F.expr(level)), "left")
+    return joined.drop("_level"), name
 
 
 def without_keys(aggregated: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -57,9 +57,8 @@ def grouped_quantiles(
     )
     depth = 0
     while depth < cells.EXACT_DEPTH:
-        found = Lookup(brackets, [*keys, "_root"])
-        brackets = found.table
-        fullest = brackets.where(is_open).agg(F.max("_size")).first()[0]
+        found = Lookup(brackets, [*keys, "_root"], probes=[f"max(IF({is_open}, _size, NULL))"])
+        brackets, (fullest,) = found.table, found.probed
         if fullest is None:
             break
         depth = cells.next_depth(depth, fullest)

@@ -56,12 +56,12 @@ def fit_by_group(
         .groupBy(*sql.quoted(by))
         .agg(_solve(F.expr(products), len(columns)).alias("_fit"))
     )
-    fits = Lookup(medians.attach(solved, salted=False), by)
+    fits = Lookup(medians.attach(solved, skewed=False), by)
 
     fitted = " + ".join(f"_fit[{at}] * {x}" for at, x in enumerate(["1D", *xs]))
     mae = F.expr(f"avg(abs({y} - ({fitted}))) AS mae")
     errors = fits.attach(values).groupBy(*sql.quoted(by)).agg(mae)
-    coefficients = _by_feature(fits.attach(errors, salted=False), spec)
+    coefficients = _by_feature(fits.attach(errors, skewed=False), spec)
     return coefficients.select(*sql.quoted(by), "feature", "coefficient", "n_rows", "mae")
 
 
