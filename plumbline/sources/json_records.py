@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+import re
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from plumbline.functions import sql
 from plumbline.operators.columns import with_column_once
 
+# Spark's parser limits nesting and the lengths of numbers, keys and strings, the least to 1,000.
+_SHORTEST_OVERSIZED = 1000
+
+_STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[\[\]{}]')
+_REPARSED = "struct<numbers: map<string, double>, texts: map<string, string>>"
+
 
 def conform_json(
     rows: DataFrame, payload: str, fields: Iterable[StructField], keep: Sequence[str] = ()
@@ -31,17 +41,67 @@ def conform_json(
     is_whole = f"try_variant_get(_wrapped, '$[1]', 'bigint') = {seal}"
     record = "try_variant_get(_wrapped, '$[0]', 'map<string, variant>')"
 
-    parsed = with_column_once(rows, "_wrapped", wrapped)
+    fields = list(fields)
+    is_refused = F.expr(f"_wrapped IS NULL AND octet_length({text}) >= {_SHORTEST_OVERSIZED}")
+    reparsed = _reparse(F.when(is_refused, F.col(text)), {field.name for field in fields})
+
+    parsed = with_column_once(rows, "_wrapped", wrapped).withColumn("_reparsed", reparsed)
     return with_column_once(parsed, "_record", f"IF({is_whole}, {record}, NULL)").selectExpr(
         *sql.quoted(keep),
-        "_record IS NOT NULL AS is_valid",
+        "_record IS NOT NULL OR _reparsed.numbers IS NOT NULL AS is_valid",
         *sql.named({field.name: _member(field) for field in fields}),
     )
 
 
 def _member(field: StructField) -> str:
-    value = f"try_element_at(_record, {sql.text(field.name)})"
+    key = sql.text(field.name)
+    value = f"try_element_at(_record, {key})"
     json_type = f"schema_of_variant({value})"
     if isinstance(field.dataType, NumericType):
-        return f"IF({json_type} NOT IN ('STRING', 'BOOLEAN'), try_cast({value} AS DOUBLE), NULL)"
-    return f"IF({json_type} = 'STRING', CAST({value} AS STRING), NULL)"
+        is_number = f"{json_type} NOT IN ('STRING', 'BOOLEAN')"
+        return f"IF({is_number}, try_cast({value} AS DOUBLE), _reparsed.numbers[{key}])"
+    return f"IF({json_type} = 'STRING', CAST({value} AS STRING), _reparsed.texts[{key}])"
+
+
+def _reparse(refused: Column, keys: Collection[str]) -> Column:
+    """The numbers and texts under ``keys``, for the few payloads that are not null here."""
+
+    def members(payload: str | None) -> tuple:
+        record = None if payload is None else _top_level(payload)
+        if not isinstance(record, dict):
+            return None, None
+        found = [(key, record.get(key)) for key in keys]
+        texts = [(key, text.encode(errors="replace")) for key, text in found if type(text) is str]
+        return [(key, number) for key, number in found if type(number) is float], texts
+
+    @F.arrow_udf(_REPARSED)
+    def reparse(payloads: pa.Array) -> pa.Array:
+        maps = (pa.map_(pa.string(), kind) for kind in (pa.float64(), pa.string()))
+        rows = [members(payload) for payload in payloads.to_pylist()]
+        return pa.array(rows, pa.struct(zip(["numbers", "texts"], maps)))
+
+    return reparse(F.make_valid_utf8(refused))
+
+
+def _top_level(payload: str) -> object:
+    """Parse JSON of any depth, or give ``None``. Nested values are checked, and then emptied."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON.")
+
+    parse = json.JSONDecoder(parse_int=float, parse_constant=refuse).decode
+    unclosed, position = [[]], 0
+    try:
+        for token in _STRING_OR_BRACKET.finditer(payload):
+            if token[0] in "[{":
+                unclosed[-1].append(payload[position : token.start()])
+                unclosed.append([])
+                position = token.start()
+            elif token[0] in "]}" and len(unclosed) > 1:
+                value = "".join([*unclosed.pop(), payload[position : token.end()]])
+                parse(value)
+                unclosed[-1].append(value if len(unclosed) == 1 else "[]")
+                position = token.end()
+        return parse("".join([*unclosed[0], payload[position:]])) if len(unclosed) == 1 else None
+    except ValueError:
+        return None

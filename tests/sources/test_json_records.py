@@ -49,3 +49,20 @@ def test_only_one_whole_object_is_valid_and_types_are_not_coerced(spark):
     expected = [(payload, True, *fields) for payload, fields in VALID.items()]
     expected += [(payload, False, None, None) for payload in INVALID]
     assert_rows(records, expected, rel=0, abs_tol=0)
+
+
+def test_no_size_or_depth_makes_a_valid_object_invalid(spark):
+    deep = '[{"a": ' * 20_000 + '"]}"' + "}]" * 20_000
+    oversized = [f'"{"x" * 21_000_000}"', deep, "9" * 5000, f'{{"{"k" * 60_000}": 1}}']
+    valid = [f'{{"n": 2, "ignored": {value}, "t": "\\u00e9"}}' for value in oversized]
+    invalid = [
+        f'{{"n": 2, "ignored": {deep[:-1]}}}',
+        f'{{"ignored": {deep.replace("}]", "]}", 1)}, "n": NaN}}',
+        f'{{"ignored": {deep}}} trailing',
+        deep,
+        *(f"{payload}{' ' * 1000}" for payload in INVALID),
+    ]
+    rows = local_frame(spark, enumerate([*valid, *invalid]), "at int, payload string")
+    records = conform_json(rows, "payload", StructType.fromDDL("n int, t string"), keep=["at"])
+    expected = [(True, 2.0, "é")] * len(valid) + [(False, None, None)] * len(invalid)
+    assert_rows(records, [(at, *record) for at, record in enumerate(expected)])
