@@ -48,3 +48,24 @@ def aggregate_each(
     long = packed.union(nulls).selectExpr(*sql.quoted(keep), stacked)
     long = long.withColumn("value", F.expr(sql.finite("value")))
     return label(long.groupBy(sql.quote(name)).agg(*aggregates), name, values)
+
+
+def typed_cells(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per input row and column, for checking how a table was typed.
+
+    Returns:
+        ``row_id``, the ``key`` as text; the column's ``header`` and ``stored_type``; and the cell in
+        ``bigint_value``, ``double_value`` or ``string_value``, whichever has that type.
+    """
+
+    def cell(column: str) -> str:
+        kind = rows.schema[column].dataType.simpleString()
+        values = {
+            f"{each}_value": sql.quote(column) if each == kind else f"{each}(NULL)"
+            for each in ("bigint", "double", "string")
+        }
+        about = {"header": sql.text(column), "stored_type": sql.text(kind)}
+        return f"struct({', '.join(sql.named(about | values))})"
+
+    cells = f"inline({sql.array(map(cell, columns))})"
+    return rows.selectExpr(f"string({sql.quote(key)}) AS row_id", cells)

@@ -18,6 +18,12 @@ def load_exports(spark: SparkSession, csv_dir: str, output_dir: str | None = Non
         return scan_csv(spark, csv_dir, export_layout()).write(folder).accepted()
 
 
+def load_any_exports(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store exports that have no schema as a table, named by their header and with inferred types."""
+    with new_version(spark, output_dir or fresh_folder(spark, "inferred-exports")) as folder:
+        return scan_csv(spark, csv_dir).write(folder).accepted()
+
+
 def export_types(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Find the exports' column types, without letting missing markers turn numbers into text."""
     return infer_types(read_lines(spark, csv_dir))

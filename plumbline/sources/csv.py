@@ -3,17 +3,15 @@
 Spark's CSV reader knows one missing marker, forgives broken quoting and drops blank lines. So the
 files are read as text, which splits large ones across tasks, and taken apart with SQL functions.
 
-The dialect: a file's first line is its header; commas separate fields; double quotes may enclose
-a field and are doubled inside it; a record is one line. Nothing is trimmed.
+The dialect: all files start with the same header line; commas separate fields; double quotes may
+enclose a field and are doubled inside it; a record is one line. Nothing is trimmed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -57,6 +55,9 @@ _SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
+# Where no type is declared, ".5" and "5." are numbers too.
+_ANY_DECIMAL = r"\A[+-]?([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+
 # For each supported type, texts that are too short to overflow it.
 _SURELY_FITS = {
     "int": r"-?[0-9]{1,9}+",
@@ -75,12 +76,15 @@ class CsvLayout:
         required: Fields that may not be missing.
         markers: Texts that mean a missing value, whether quoted or not.
         codes: Per field, texts that are real values even if they are among the markers.
+        is_inferred: Whether the types were inferred from these very lines. Then no value rejects
+            its line, and a number too large for a double is infinite.
     """
 
     schema: StructType
     required: Sequence[str] = ()
     markers: Sequence[str] = MISSING_MARKERS
     codes: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    is_inferred: bool = False
 
     def __post_init__(self) -> None:
         for column in self.schema:
@@ -145,32 +149,25 @@ class ParsedLines:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in or below ``folder``; see :func:`label_lines`."""
-    return label_lines(spark.read.text(folder, recursiveFileLookup=True))
+    """``source_file``, ``line`` and ``is_header`` for all files in or below ``folder``.
 
+    A text scan has no line numbers. So the lines that equal the header are counted by file: one of
+    them is that file's header, and any others are data lines like the rest.
+    """
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    first = text.where("_metadata.file_block_start = 0").first()
+    lines = text.select(source_file(), F.col("value").alias("line"))
+    is_alike = F.col("line").eqNullSafe(first.value if first else None)
 
-def label_lines(text: DataFrame) -> DataFrame:
-    """Turn a batch or streaming text scan into ``source_file``, ``line`` and ``is_header``.
+    alike = lines.where(is_alike).groupBy("source_file", "line").count()
+    numbered = alike.selectExpr("source_file", "line", "explode(sequence(1, count)) AS number")
+    headers = numbered.selectExpr("source_file", "line", "number = 1 AS is_header")
+    return lines.where(~is_alike).withColumn("is_header", F.lit(False)).union(headers)
 
-    A text scan has no line numbers, but a task reads each split in order. So a header is the line
-    that opens a split which starts at a file's first byte.
-    """
 
-    @F.arrow_udf("boolean")
-    def opens_split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        previous = None
-        for batch in batches:
-            splits = batch.to_numpy()
-            yield pa.array(np.append(splits[0] != previous, splits[1:] != splits[:-1]))
-            previous = splits[-1]
-
-    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-    is_first = opens_split.asNondeterministic()(split)
-    return text.select(
-        F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file"),
-        F.col("value").alias("line"),
-        (is_first & (F.col("_metadata.file_block_start") == 0)).alias("is_header"),
-    )
+def source_file() -> Column:
+    """The path of the file that a scan's row comes from, without its URL escapes."""
+    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file")
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> ParsedLines:
@@ -220,16 +217,10 @@ def infer_types(lines: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> D
     records = split.where(f"NOT is_header AND line != '' AND array_size(_fields) = {len(names)}")
     kind = f"""CASE WHEN {sql.is_one_of("value", markers)} THEN 'missing'
                     WHEN {_fits("value", "bigint")} THEN 'bigint'
-                    WHEN value RLIKE {sql.text(_DECIMAL)} THEN 'double'
+                    WHEN value RLIKE {sql.text(_ANY_DECIMAL)} THEN 'double'
                     ELSE 'string' END"""
-    # Most values repeat, so they are counted first and each is matched against the patterns once.
-    tallies = (
-        records.selectExpr("posexplode(_fields) AS (position, value)")
-        .groupBy("position", "value")
-        .count()
-        .groupBy("position", F.expr(kind))
-        .sum("count")
-    )
+    cells = records.selectExpr("posexplode(_fields) AS (position, value)")
+    tallies = cells.groupBy("position", F.expr(kind)).count()
     counts: list[dict[str, int]] = [{} for _ in names]
     for position, found, count in tallies.collect():
         counts[position][found] = count
@@ -249,7 +240,7 @@ def scan_csv(spark: SparkSession, folder: str, layout: CsvLayout | None = None)
     if layout is None:
         columns = infer_types(lines).collect()
         declared = (f"{sql.quote(column.header)} {column.inferred_type}" for column in columns)
-        layout = CsvLayout(StructType.fromDDL(", ".join(declared)))
+        layout = CsvLayout(StructType.fromDDL(", ".join(declared)), is_inferred=True)
     return parse_lines(lines, layout)
 
 
@@ -283,7 +274,7 @@ def _problem(layout: CsvLayout) -> str:
     problems = [
         "IF(_texts IS NULL, 'broken quoting', NULL)",
         f"IF(array_size(_texts) = {len(kinds)}, NULL, 'wrong field count')",
-        f"IF({is_plain}, NULL, concat('bad number in ', {misfit}))",
+        f"IF({layout.is_inferred} OR {is_plain}, NULL, concat('bad number in ', {misfit}))",
         *(
             f"IF(get(_texts, {at}) IS NULL, {sql.text(f'missing {name}')}, NULL)"
             for at, name in enumerate(kinds)

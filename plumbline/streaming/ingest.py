@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumbline.sources.csv import CsvLayout, ParsedLines, label_lines, parse_lines
+from plumbline.sources.csv import CsvLayout, ParsedLines, parse_lines, source_file
 from plumbline.streaming.batches import CATCH_UP, Pace
 
 
@@ -17,7 +22,7 @@ def start_ingest(
     The job has no state. Both outputs are partitions of one file sink, whose log commits them
     together and exactly once.
     """
-    parsed = parse_lines(label_lines(pace.reader(spark).text(folder)), layout)
+    parsed = parse_lines(_label_lines(pace.reader(spark).text(folder)), layout)
     writer = pace.writer(parsed.lines, output_dir).partitionBy("outcome")
     return writer.start(f"{output_dir}/lines", format="parquet")
 
@@ -25,3 +30,23 @@ def start_ingest(
 def read_ingested(spark: SparkSession, layout: CsvLayout, output_dir: str) -> ParsedLines:
     """Everything that :func:`start_ingest` has committed."""
     return ParsedLines(spark.read.schema(layout.parsed_schema()).parquet(f"{output_dir}/lines"))
+
+
+def _label_lines(text: DataFrame) -> DataFrame:
+    """``source_file``, ``line`` and ``is_header``, without the state that counting lines would need.
+
+    A task reads each split in order, so a header is the line that opens a file's first split.
+    """
+
+    @F.arrow_udf("boolean")
+    def opens_split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            splits = batch.to_numpy()
+            yield pa.array(np.append(splits[0] != previous, splits[1:] != splits[:-1]))
+            previous = splits[-1]
+
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    is_first = opens_split.asNondeterministic()(split)
+    is_header = is_first & (F.col("_metadata.file_block_start") == 0)
+    return text.select(source_file(), F.col("value").alias("line"), is_header.alias("is_header"))
