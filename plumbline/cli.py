@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.plans.catalog import all_jobs
+from plumbline.runtime import SESSION_SETTINGS
 from plumbline.sources.tables import FORMATS
 from plumbline.streaming.batches import Pace
 
@@ -21,6 +22,12 @@ _OPTIONS = {
     "model_dir": {"help": "the folder in which a model has been saved"},
     "output_dir": {"help": "the folder in which to publish the results"},
     "file_format": {"help": "the format of the report tables", "choices": FORMATS},
+    "splits": {
+        "help": "a fold count and a seed; may be given several times",
+        "action": "append",
+        "nargs": 2,
+        "type": int,
+    },
 }
 
 
@@ -32,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
 
     builder = SparkSession.builder.appName(f"plumbline {job.__name__}")
-    result = job(builder.config("spark.ui.enabled", False).getOrCreate(), **options)
+    result = job(builder.config(map=SESSION_SETTINGS).getOrCreate(), **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     else:

@@ -38,6 +38,12 @@ def cell(value: str, depth: int) -> str:
     return f"(({roundings}) * {sql.number(_SCATTER)})"
 
 
+def nearby(value: str) -> str:
+    """A finite ``value`` rounded to the first level, and thus within one percent of it."""
+    rounded = _rounded(f"({value} * {sql.number(_HEADROOM)})", _SIGNIFICANT_BITS[0])
+    return f"({rounded} / {sql.number(_HEADROOM)})"
+
+
 def next_depth(depth: int, fullest_cell_rows: int) -> int:
     """The depth of the next histogram, given the row count of the fullest cell to be split."""
     return EXACT_DEPTH if fullest_cell_rows <= SMALL_CELL_ROWS else depth + 1

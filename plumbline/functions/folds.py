@@ -19,6 +19,10 @@ def hash_fold(key: str, n_folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED)
     """
     if n_folds < 1:
         raise ValueError("n_folds must be at least 1.")
+    return F.expr(f"CAST({digest_digits(key, seed, 0, 8)} % {n_folds:d} AS INT)")
+
+
+def digest_digits(key: str, seed: int, start: int, count: int) -> str:
+    """Up to 15 hex digits of MD5("<seed>:<key>"), from position ``start`` on, as a SQL integer."""
     digest = f"md5(concat({sql.text(f'{seed}:')}, {sql.level(key)}))"
-    leading_digits = f"CAST(conv(substr({digest}, 1, 8), 16, 10) AS BIGINT)"
-    return F.expr(f"CAST({leading_digits} % {n_folds:d} AS INT)")
+    return f"CAST(conv(substr({digest}, {start + 1:d}, {count:d}), 16, 10) AS BIGINT)"

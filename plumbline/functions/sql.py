@@ -59,10 +59,10 @@ def texts(values: Iterable[str]) -> str:
     return f"CAST({array(map(text, values))} AS ARRAY<STRING>)"
 
 
-def numbers_by_text(entries: Mapping[str, float]) -> str:
-    """A map literal from strings to doubles, possibly empty."""
-    pairs = ", ".join(f"{text(key)}, {number(value)}" for key, value in entries.items())
-    return f"CAST(map({pairs}) AS MAP<STRING, DOUBLE>)"
+def numbers_by_text(entries: Mapping[str, Iterable[float]]) -> str:
+    """A map literal from strings to arrays of doubles, possibly empty."""
+    pairs = ", ".join(f"{text(key)}, {array(map(number, own))}" for key, own in entries.items())
+    return f"CAST(map({pairs}) AS MAP<STRING, ARRAY<DOUBLE>>)"
 
 
 def is_one_of(expression: str, values: Iterable[str]) -> str:

@@ -53,9 +53,9 @@ TREND_FEATURES = ("gr_liv_area", "overall_qual", "year_built", "total_bsmt_sf")
 CHARTED_COEFFICIENTS = 20
 
 
-def price_profile(sales: DataFrame) -> DataFrame:
+def price_profile(sales: DataFrame, median: float | None = None) -> DataFrame:
     """One row: the table's shape, the price's distribution and the errors of constant guesses."""
-    return describe.target_summary(sales, PRICE).selectExpr(
+    return describe.target_summary(sales, PRICE, median=median).selectExpr(
         "n_rows",
         f"{len(sales.columns)} AS n_columns",
         "n_values AS n_priced",
@@ -66,9 +66,9 @@ def price_profile(sales: DataFrame) -> DataFrame:
     )
 
 
-def price_histogram(sales: DataFrame) -> DataFrame:
+def price_histogram(sales: DataFrame, median: float | None = None) -> DataFrame:
     """Sales per price bin, with the mean and the median, in thousands."""
-    counts = density.histogram(sales, PRICE, unit=THOUSAND)
+    counts = density.histogram(sales, PRICE, unit=THOUSAND, median=median)
     in_thousands = {name: f"{name}_k" for name in ("low", "high", "mean", "median")}
     return counts.withColumnsRenamed(in_thousands)
 
@@ -102,7 +102,11 @@ def price_trends(sales: DataFrame) -> DataFrame:
 
 def price_boxes(sales: DataFrame) -> DataFrame:
     """The box plot of price, in thousands, for each level of the model categories."""
-    boxes = boxplots.box_stats(sales, MODEL_CATEGORIES, PRICE)
+    return boxes_in_thousands(boxplots.box_stats(sales, MODEL_CATEGORIES, PRICE))
+
+
+def boxes_in_thousands(boxes: DataFrame) -> DataFrame:
+    """Box plots of price with their quartiles and whiskers in thousands."""
     return rescale(boxes, ["q1", "median", "q3", "whisker_low", "whisker_high"], THOUSAND, "_k")
 
 
@@ -119,7 +123,7 @@ def write_charts(
     boxes, distribution, grids, lines = concurrently(
         spark,
         lambda: price_boxes(sales),
-        lambda: price_histogram(sales),
+        lambda: price_histogram(sales, selection.summary.target_median()),
         lambda: checkpoint(density.scatter_density(model.residuals(sales), plots)),
         lambda: checkpoint(_lines_in_thousands(sales)),
     )

@@ -12,7 +12,7 @@ from plumbline.functions import sql
 from plumbline.functions.folds import DEFAULT_SEED, hash_fold
 from plumbline.housing.candidates import FULL_MODEL, term_named
 from plumbline.housing.schema import CLOSING_FIELDS, PRICE, SALE_KEY
-from plumbline.regression.fitting import fit_model
+from plumbline.regression.fitting import summarize
 from plumbline.regression.model import LinearModel
 from plumbline.regression.selection import Selection, select_model
 from plumbline.regression.spec import ModelSpec
@@ -115,8 +115,9 @@ class Market:
         raise ValueError(f"model_specs has no model {name}.")
 
     def full_model(self) -> LinearModel:
-        """The full model, fitted on all priced sales."""
-        return fit_model(self.priced_sales(), self.spec(), PRICE)
+        """The full model, fitted on all priced sales. Without any, it predicts null."""
+        spec = self.spec()
+        return summarize(self.priced_sales(), [spec], PRICE).try_fit(spec)
 
     def selection(self) -> Selection:
         """The ladder cross-validated on the shared folds."""

@@ -49,35 +49,37 @@ def box_stats(
     Returns:
         ``n_rows``, ``q1``, ``median``, ``q3``, ``whisker_low``, ``whisker_high``, ``n_outliers``.
     """
-    values = _values(rows, fields, target)
-    quartiles = grouped_quantiles(values, _GROUP, "value", QUARTILES, rank_error)
-    inlier = F.when(F.col("side").isNull(), F.col("value"))
-    boxes = (
-        _with_sides(values, quartiles, reach)
-        .groupBy(*_GROUP)
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(F.max(quartile).alias(quartile) for quartile in QUARTILES),
-            F.least(F.min(inlier), F.max("q1")).alias("whisker_low"),
-            F.greatest(F.max(inlier), F.max("q3")).alias("whisker_high"),
-            F.count("side").alias("n_outliers"),
-        )
-    )
-    return label(boxes, "field", fields)
+    return _boxes(_with_sides(_values(rows, fields, target), reach, rank_error), fields)
 
 
 def box_outliers(
     rows: DataFrame, fields: Sequence[str], target: str, key: str, reach: float = FENCE_REACH
 ) -> DataFrame:
     """The rows strictly beyond their level's fences, with the ``side``, ``low`` or ``high``."""
-    values = _values(rows, fields, target, [key])
-    quartiles = grouped_quantiles(values, _GROUP, "value", QUARTILES)
-    outliers = (
-        _with_sides(values, quartiles, reach)
-        .where("side IS NOT NULL")
-        .select("field", sql.quote(key), "level_name", F.col("value").alias(target), "side")
+    return box_plots(rows, fields, target, key, reach)[1]
+
+
+def box_plots(
+    rows: DataFrame, fields: Sequence[str], target: str, key: str, reach: float = FENCE_REACH
+) -> tuple[DataFrame, DataFrame]:
+    """Both :func:`box_stats` and :func:`box_outliers`, from one search for the quartiles."""
+    sided = _with_sides(_values(rows, fields, target, [key]), reach)
+    outliers = sided.where("side IS NOT NULL").select(
+        "field", sql.quote(key), "level_name", F.col("value").alias(target), "side"
     )
-    return label(outliers, "field", fields)
+    return _boxes(sided, fields), label(outliers, "field", fields)
+
+
+def _boxes(sided: DataFrame, fields: Sequence[str]) -> DataFrame:
+    inlier = F.when(F.col("side").isNull(), F.col("value"))
+    boxes = sided.groupBy(*_GROUP).agg(
+        F.count("*").alias("n_rows"),
+        *(F.max(quartile).alias(quartile) for quartile in QUARTILES),
+        F.least(F.min(inlier), F.max("q1")).alias("whisker_low"),
+        F.greatest(F.max(inlier), F.max("q3")).alias("whisker_high"),
+        F.count("side").alias("n_outliers"),
+    )
+    return label(boxes, "field", fields)
 
 
 def _values(
@@ -87,8 +89,9 @@ def _values(
     return levels.selectExpr(*sql.quoted(keep), *_GROUP, f"{sql.double(target)} AS value")
 
 
-def _with_sides(values: DataFrame, quartiles: DataFrame, reach: float) -> DataFrame:
+def _with_sides(values: DataFrame, reach: float, rank_error: float = 0.0) -> DataFrame:
     """Give each value its level's quartiles and, if it is an outlier, its ``side``."""
+    quartiles = grouped_quantiles(values, _GROUP, "value", QUARTILES, rank_error)
     low, high = fences(F.col("q1"), F.col("q3"), reach)
     side = F.when(F.col("value") < low, "low").when(F.col("value") > high, "high")
     return Lookup(quartiles, _GROUP).attach(values).withColumn("side", side)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plumbline.functions import sql
 from plumbline.functions.statistics import CONSTANT_TOLERANCE, varies
 from plumbline.functions.terms import Term
-from plumbline.operators.gram import as_matrix, gram_matrices
+from plumbline.operators.gram import as_matrix, gram_matrix
 from plumbline.operators.melt import aggregate_each, label, melt
 from plumbline.operators.rank_search import RankSearch, Series, quantile_ranks
 from plumbline.runtime import local_frame
@@ -88,13 +88,13 @@ def pairwise_correlations(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
     search = RankSearch(packed, "values", size, quantile_ranks(0.5))
     centres = np.array([search.quantile(Series(at), 0.5) or 0.0 for at in range(size)])
 
-    def expand(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    def expand(batch: pa.RecordBatch) -> np.ndarray:
         values = as_matrix(batch["values"])
         present = np.isfinite(values)
         distances = np.where(present, values - centres, 0.0)
-        yield 0, np.hstack([present, distances, distances**2])
+        return np.hstack([present, distances, distances**2])
 
-    blocks = gram_matrices(packed, expand, 3 * size)[0].reshape(3, size, 3, size)
+    blocks = gram_matrix(packed, expand, 3 * size).reshape(3, size, 3, size)
 
     # Entry [a, b] of each matrix is about term a, in the rows that also have term b.
     counts, sums, squares, products = (blocks[i, :, j] for i, j in [(0, 0), (1, 0), (2, 0), (1, 1)])

@@ -19,11 +19,16 @@ _CONSTANT_REACH = 0.5
 
 
 def histogram(
-    rows: DataFrame, column: str, bins: int = DEFAULT_BINS, unit: float = 1.0
+    rows: DataFrame,
+    column: str,
+    bins: int = DEFAULT_BINS,
+    unit: float = 1.0,
+    median: float | None = None,
 ) -> DataFrame:
     """Count a column's finite values in equal-width bins from its least to its greatest value.
 
-    Values are binned as they are; edges and markers are reported in multiples of ``unit``.
+    Values are binned as they are; edges and markers are reported in multiples of ``unit``. If the
+    ``median`` is already known, passing it saves the search.
 
     Returns:
         Every ``bin``, empty ones too, with ``low``, ``high``, ``n_rows`` and the column's ``mean``
@@ -35,7 +40,7 @@ def histogram(
     (low, high, mean), (median,) = concurrently(
         spark,
         values.selectExpr("min(value)", "max(value)", "avg(value)").first,
-        lambda: exact_quantiles(values, "value", [0.5]),
+        lambda: exact_quantiles(values, "value", [0.5]) if median is None else [median],
     )
     if low is None:
         return local_frame(spark, [], schema)

@@ -54,19 +54,23 @@ def column_summary(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return aggregate_each(rows, {field: sql.double(field) for field in fields}, "field", statistics)
 
 
-def target_summary(rows: DataFrame, target: str, by: Sequence[str] = ()) -> DataFrame:
+def target_summary(
+    rows: DataFrame, target: str, by: Sequence[str] = (), median: float | None = None
+) -> DataFrame:
     """The target's distribution and the errors of the best constant guesses, which are exact.
 
     ``baseline_mae`` is the error of always guessing the median, and ``baseline_rmse`` that of
     always guessing the mean. ``n_rows`` counts all rows; everything else uses the ``n_values``
     finite ones. Without ``by`` there is always one row; with it, one per group that has a value.
+    If the overall ``median`` is already known, passing it saves the search.
     """
     values = rows.selectExpr(*sql.quoted(by), f"{sql.finite(target)} AS _target")
     if by:
         medians = grouped_quantiles(values, by, "_target", {"_median": 0.5}).drop("n_rows")
         values = Lookup(medians, by).attach(values)
     else:
-        (median,) = exact_quantiles(values, "_target", [0.5])
+        if median is None:
+            (median,) = exact_quantiles(values, "_target", [0.5])
         values = values.withColumn("_median", F.lit(median).cast("double"))
 
     value = F.col("_target")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
-from plumbline.functions.folds import DEFAULT_FOLDS, DEFAULT_SEED, hash_fold
+from plumbline.functions.folds import DEFAULT_FOLDS, DEFAULT_SEED, digest_digits, hash_fold
 from plumbline.operators.rank_bins import rank_bin
 from plumbline.runtime import local_frame
 
@@ -23,16 +23,18 @@ def kfold_balanced(
 ) -> DataFrame:
     """Add a shuffled ``fold`` such that sizes differ by at most one, the first folds being larger.
 
-    Rows are ordered by a seeded hash of their unique integer ``key`` and cut at exact ranks, so
-    the deal depends only on the seed and the set of keys.
+    Rows are ordered by MD5("<seed>:<key>") of their unique integer ``key`` and cut at exact ranks,
+    so the deal depends only on the seed and the set of keys.
     """
 
     def starts(n_rows: int) -> list[int]:
         size, extra = divmod(n_rows, n_folds)
         return [fold * size + min(fold, extra) for fold in range(1, n_folds)]
 
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), sql.quote(key)))
-    return drawn.withColumn("fold", rank_bin(drawn, "_draw", key, starts)).drop("_draw")
+    # The digest is compared in thirds, which doubles hold exactly.
+    draws = {f"_draw_{start}": F.expr(digest_digits(key, seed, start, 11)) for start in (0, 11, 22)}
+    drawn = rows.withColumns(draws)
+    return drawn.withColumn("fold", rank_bin(drawn, list(draws), key, starts)).drop(*draws)
 
 
 def fold_split(rows: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:

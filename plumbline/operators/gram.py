@@ -1,4 +1,4 @@
-"""Sums of cross-products of many columns, the one statistic that least squares needs.
+"""Sums of cross-products of a few dozen dense columns.
 
 A hundred columns have five thousand products, far too many for SQL aggregates, so each task
 multiplies Arrow batches with NumPy. Spark then adds up the tasks' matrices cell by cell, which
@@ -8,24 +8,14 @@ spreads the merge over all reducers. What is collected depends on the width, not
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from plumbline.runtime import TooLargeError
-
-#: The most matrix cells, over all folds, that are summed and collected.
-MAX_CELLS = 100_000_000
 
 #: How many cells of a dense block a task holds at once.
 _BLOCK_CELLS = 1 << 21
 
-#: Turns an Arrow batch into dense blocks of rows, each labelled with its fold.
-Expander = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
-
 
 def as_matrix(arrays: pa.ListArray) -> np.ndarray:
     """A nonempty column of equally long arrays of doubles as a matrix, with NaN for null."""
@@ -40,38 +30,29 @@ def slices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
             yield batch.slice(start, step)
 
 
-def gram_matrices(
-    rows: DataFrame, expand: Expander, width: int, folds: Iterable[int] = (0,)
-) -> dict[int, np.ndarray]:
-    """``XᵀX`` for each fold, where ``expand`` turns ``rows`` into the ``width`` columns of X."""
-    folds = list(folds)
-    if len(folds) * width**2 > MAX_CELLS:
-        raise TooLargeError(
-            f"{width:,} columns in {len(folds):,} folds are too many for dense least squares. "
-            "Absorb fields with very many levels as fixed effects instead."
-        )
-
-    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for fold, block in chain.from_iterable(map(expand, slices(batches, width))):
-            totals[fold] = totals.get(fold, 0.0) + block.T @ block
-        for fold, matrix in totals.items():
-            filled = np.flatnonzero(np.triu(matrix))
-            yield pa.record_batch(
-                {"fold": np.full(len(filled), fold), "cell": filled, "total": matrix.flat[filled]}
-            )
-
-    summed = (
-        rows.mapInArrow(multiply, "fold long, cell long, total double")
-        .groupBy("fold", "cell")
-        .agg(F.sum("total").alias("total"))
-        .toArrow()
-    )
-    fold_of, cell, total = (column.to_numpy() for column in summed.columns)
-
-    matrices = {}
-    for fold in folds:
-        upper = np.zeros((width, width))
-        upper.flat[cell[fold_of == fold]] = total[fold_of == fold]
-        matrices[fold] = upper + np.triu(upper, 1).T
-    return matrices
+def gram_matrix(
+    rows: DataFrame, expand: Callable[[pa.RecordBatch], np.ndarray], width: int
+) -> np.ndarray:
+    """``XᵀX``, where ``expand`` turns a batch of ``rows`` into the ``width`` columns of X."""
+
+    def multiply(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(block.T @ block for block in map(expand, slices([batch], width)))
+
+    return sum_arrays(rows, multiply, (width, width))
+
+
+def sum_arrays(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of ``measure``, an array of the given shape, over all batches of ``rows``."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(measure, batches), np.zeros(shape)).ravel()
+        filled = np.flatnonzero(total)
+        yield pa.record_batch({"cell": filled, "total": total[filled]})
+
+    summed = rows.mapInArrow(add_up, "cell long, total double").groupBy("cell").sum("total")
+    cells, totals = (column.to_numpy() for column in summed.toArrow().columns)
+    result = np.zeros(shape)
+    result.flat[cells] = totals
+    return result

@@ -13,23 +13,23 @@ from plumbline.operators.rank_search import Bracket, RankSearch, Series
 
 
 def rank_bin(
-    rows: DataFrame, value: str, key: str, starts: Callable[[int], Sequence[int]]
+    rows: DataFrame, values: Sequence[str], key: str, starts: Callable[[int], Sequence[int]]
 ) -> Column:
-    """Each row's bin from 0, when ``rows`` are ordered by ``value`` and then by ``key``.
+    """Each row's bin from 0, when ``rows`` are ordered by ``values`` and then by ``key``.
 
     Only the rows at the cuts are looked up. The result compares a row with those few, so applying
     it needs no shuffle, and a value that a third of the rows share is no harder than any other.
 
     Args:
         rows: The input, which must give the same rows each time it is read.
-        value: A column of finite numbers.
+        values: Columns of finite numbers.
         key: A column of unique integers.
         starts: Given the row count, the rank from 0 at which each bin after the first starts.
     """
     # A double holds 32 bits exactly but not 64, so the key is searched in two halves.
     whole_key = f"CAST({sql.quote(key)} AS BIGINT)"
     halves = [f"shiftright({whole_key}, 32)", f"{whole_key} & {2**32 - 1}"]
-    order = [sql.double(value), *(f"CAST({half} AS DOUBLE)" for half in halves)]
+    order = [*map(sql.double, values), *(f"CAST({half} AS DOUBLE)" for half in halves)]
 
     def existing_starts(_: int, n_rows: int) -> list[int]:
         return [rank for rank in starts(n_rows) if rank < n_rows]

@@ -50,34 +50,41 @@ _WHOLE_LINE = Bracket(cell=math.nan, low=-math.inf, high=math.inf, below=0, size
 class _Histogram:
     """One column's row counts by cell and fold, with each cell's least and greatest value."""
 
-    def __init__(self, table: pa.Table) -> None:
-        self.cells, cell_at = np.unique(table["cell"].to_numpy(), return_inverse=True)
-        self.folds, fold_at = np.unique(table["fold"].to_numpy(), return_inverse=True)
-        self.counts = np.zeros((len(self.cells), len(self.folds)), dtype=np.int64)
-        self.counts[cell_at, fold_at] = table["size"].to_numpy()
+    def __init__(self, table: pa.Table, chronological: bool) -> None:
+        table = table.sort_by("fold")
+        self.cells, self._cell_at = np.unique(table["cell"].to_numpy(), return_inverse=True)
+        self.folds, self._sizes = table["fold"].to_numpy(), table["size"].to_numpy()
         self.lows = np.full(len(self.cells), math.inf)
         self.highs = np.full(len(self.cells), -math.inf)
-        np.minimum.at(self.lows, cell_at, table["low"].to_numpy())
-        np.maximum.at(self.highs, cell_at, table["high"].to_numpy())
+        np.minimum.at(self.lows, self._cell_at, table["low"].to_numpy())
+        np.maximum.at(self.highs, self._cell_at, table["high"].to_numpy())
+        self._chronological, self._totals = chronological, self._counts(slice(None))
 
     def counts_without(self, held_out: int | None) -> np.ndarray:
         """Rows per cell, leaving out one fold or none."""
-        return self.counts[:, self.folds != held_out].sum(axis=1)
+        if held_out is None:
+            return self._totals
+        first, end = (self.folds.searchsorted(held_out, side) for side in ("left", "right"))
+        return self._totals - self._counts(slice(first, None if self._chronological else end))
 
     def narrow(self, bracket: Bracket, held_out: int | None, rank: int) -> Bracket:
         """The cell within ``bracket`` that holds ``rank``."""
         inside = (self.lows >= bracket.low) & (self.highs <= bracket.high)
         counts = self.counts_without(held_out) * inside
-        ends = bracket.below + np.cumsum(counts)
-        at = np.searchsorted(ends, rank, side="right")
+        ends = bracket.below + counts.cumsum()
+        at = ends.searchsorted(rank, side="right")
         return Bracket(
             cell=float(self.cells[at]),
             low=float(self.lows[at]),
             high=float(self.highs[at]),
             below=int(ends[at] - counts[at]),
-            size=int(self.counts[at].sum()),
+            size=int(self._totals[at]),
         )
 
+    def _counts(self, entries: slice) -> np.ndarray:
+        counts = np.bincount(self._cell_at[entries], self._sizes[entries], len(self.cells))
+        return counts.astype(np.int64)
+
 
 class RankSearch:
     """Finds the values at chosen ranks. Creating it runs the first pass; :meth:`finish` the rest.
@@ -89,6 +96,7 @@ class RankSearch:
         ranks: Given a series' column and its number of values, the wanted ranks, counted from 0.
         fold: An integer column without nulls. Each of ``folds`` is left out in turn.
         folds: The folds to leave out. The series of all rows is always searched.
+        chronological: Whether leaving out a fold also leaves out all later ones.
         weight: An integer column that says how many rows each row stands for.
 
     Attributes:
@@ -105,9 +113,10 @@ class RankSearch:
         *,
         fold: str | None = None,
         folds: Sequence[int] = (),
+        chronological: bool = False,
         weight: str | None = None,
     ) -> None:
-        self._rows = rows
+        self._rows, self._chronological = rows, chronological
         self._values, self._n_columns = values, n_columns
         self._fold = "0L" if fold is None else sql.quote(fold)
         self._weight = "1L" if weight is None else sql.quote(weight)
@@ -159,7 +168,7 @@ class RankSearch:
         }
 
     def _histograms(self, inside: str = "true") -> list[_Histogram]:
-        """Count in one pass. The result's size is bounded by the cells, not by the rows."""
+        """Count in one pass. The result has one row per occupied cell and fold."""
         if not self._n_columns:
             return []
         table = (
@@ -175,7 +184,7 @@ class RankSearch:
             .toArrow()
         )
         return [
-            _Histogram(table.filter(pc.equal(table["position"], position)))
+            _Histogram(table.filter(pc.equal(table["position"], position)), self._chronological)
             for position in range(self._n_columns)
         ]
 

@@ -89,8 +89,7 @@ def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the position and name of every encoded feature of each model."""
     market = Market(spark, data_dir)
-    encoders = preprocessing.learn_encoders(market.priced_sales(spread=False), market.ladder())
-    return preprocessing.feature_catalog(spark, encoders)
+    return preprocessing.feature_catalog(market.priced_sales(spread=False), market.ladder())
 
 
 def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:

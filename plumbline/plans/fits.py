@@ -110,12 +110,9 @@ def influential_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def marginal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what one more quality point or square foot is worth for each sale, in the full model."""
     market = Market(spark, data_dir)
-    model = market.full_model()
-    return market.priced_sales(spread=False).select(
-        SALE_KEY,
-        model.marginal_effect("overall_qual").alias("quality_effect"),
-        model.marginal_effect("gr_liv_area").alias("area_effect"),
-    )
+    fields = {"quality_effect": "overall_qual", "area_effect": "gr_liv_area"}
+    effects = market.full_model().marginal_effects(market.priced_sales(spread=False), fields)
+    return effects.select(SALE_KEY, *fields)
 
 
 def term_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

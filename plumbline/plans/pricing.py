@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.housing.candidates import MAIN_FIELDS, MODEL_CATEGORIES, MODEL_NUMBERS
+from plumbline.housing.candidates import MAIN_FIELDS, MODEL_CATEGORIES, MODEL_NUMBERS, SAMPLE_HOUSE
 from plumbline.housing.market import Market
 from plumbline.housing.schema import CLOSING_FIELDS, LISTING_KEY, PRICE, SALE_KEY, sale_schema
 from plumbline.operators.columns import pick
 from plumbline.operators.levels import fill_category
 from plumbline.operators.typical import out_of_range, typical_rows
+from plumbline.regression.explaining import explain
 from plumbline.regression.model import LinearModel
 from plumbline.regression.quoting import quote
 from plumbline.runtime import concurrently, fresh_folder
@@ -45,6 +46,14 @@ def predict_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.full_model().predict(market.table("listings")).select(LISTING_KEY, "prediction")
 
 
+def price_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each listing's price against the sample house's, in dollars per input field."""
+    market = Market(spark, data_dir)
+    model = market.selection().final_model()
+    effects = explain(model, market.table("listings"), SAMPLE_HOUSE, keep=[LISTING_KEY])
+    return effects.withColumnRenamed("example_prediction", "sample_price")
+
+
 def extrapolated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn about listing numbers beyond those of all priced sales, where squared terms run away."""
     market = Market(spark, data_dir)

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.housing.candidates import DEFAULT_LADDER, SAMPLE_HOUSE
 from plumbline.housing.charts import price_profile, write_charts
 from plumbline.housing.market import Market, sale_folds
+from plumbline.housing.panels import describe_panels, panel_tables
 from plumbline.housing.schema import CLOSING_FIELDS, PRICE, export_layout, sale_schema
 from plumbline.operators.columns import conform
 from plumbline.regression.model import LinearModel
-from plumbline.regression.selection import Leaderboard, select_model
+from plumbline.regression.selection import Leaderboard, Selection, select_model
 from plumbline.regression.spec import ModelSpec
 from plumbline.runtime import concurrently, fresh_folder, local_frame
 from plumbline.sources.csv import scan_csv
@@ -55,7 +56,7 @@ def run_study(
         write_model(spark, model, folder)
         findings, _ = concurrently(
             spark,
-            partial(_write_findings, sales, board, model, folder, file_format),
+            partial(_write_findings, sales, selection, model, folder, file_format),
             partial(write_charts, sales, selection, f"{folder}/charts", file_format),
         )
     return findings
@@ -71,13 +72,23 @@ def chart_tables(
         return write_charts(market.sales(), selection, folder, file_format)
 
 
+def feature_panels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Store all that the correlation and per-feature charts draw, and describe each panel and box."""
+    market = Market(spark, data_dir)
+    tables = panel_tables(market.sales(), market.spec("M3"))
+    with new_version(spark, output_dir or fresh_folder(spark, "panels")) as folder:
+        return describe_panels(write_report(spark, tables, folder, file_format))
+
+
 def _write_findings(
-    sales: DataFrame, board: Leaderboard, model: LinearModel, folder: str, file_format: str
+    sales: DataFrame, selection: Selection, model: LinearModel, folder: str, file_format: str
 ) -> DataFrame:
-    spark = sales.sparkSession
+    spark, board = sales.sparkSession, selection.leaderboard
     sample_quote = _quote_sample_house(spark, model)
     tables = {
-        "profile": price_profile(sales),
+        "profile": price_profile(sales, selection.summary.target_median()),
         "leaderboard": board.table(spark),
         "coefficients": model.coefficient_table(spark),
         "sample_quote": sample_quote,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,9 @@ from plumbline.regression import validation
 from plumbline.regression.diagnostics import error_metrics
 from plumbline.regression.fitting import summarize, training_set
 from plumbline.regression.preprocessing import audit_folds
-from plumbline.regression.selection import repeat_selection
-from plumbline.runtime import fresh_folder
+from plumbline.regression.selection import repeat_selection, select_model
+from plumbline.regression.spec import BASELINE
+from plumbline.runtime import concurrently, fresh_folder, local_frame
 from plumbline.sources.reports import write_report
 from plumbline.sources.versions import new_version, publish_table
 
@@ -27,6 +28,12 @@ VALIDATION_FOLD = 0
 #: The shuffles under which :func:`repeated_cv` repeats the selection.
 REPEAT_SEEDS = (42, 43, 44, 45, 46)
 
+#: The fold counts and seeds under which :func:`equal_fold_selection` selects.
+EQUAL_SPLITS = ((5, 42), (10, 7))
+
+#: A month is backtested once this many sales have gone before it.
+MIN_BACKTEST_SALES = 200
+
 
 def model_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate the ladder and select the simplest model within 1% of the best.
@@ -39,6 +46,61 @@ def model_selection(spark: SparkSession, data_dir: str, output_dir: str | None =
         return write_report(spark, tables, folder)["leaderboard"]
 
 
+def equal_fold_selection(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    splits: Sequence[tuple[int, int]] = EQUAL_SPLITS,
+) -> DataFrame:
+    """Select a model on shuffled folds of equal size, once for each (fold count, seed).
+
+    It stores one leaderboard for all ``splits``. One with fewer sales than folds is left out.
+    """
+    if any(n_folds < 2 for n_folds, _ in splits):
+        raise ValueError("Cross-validation needs at least two folds.")
+    market = Market(spark, data_dir)
+    sales, ladder = market.priced_sales(), market.ladder()
+    n_sales = market.priced_sales(spread=False).count()
+
+    def leaderboard(n_folds: int, seed: int) -> DataFrame:
+        folded = folds.kfold_balanced(sales, SALE_KEY, n_folds, seed)
+        board = select_model(folded, ladder, PRICE, F.col("fold")).leaderboard.table(spark)
+        return board.where(F.lit(n_sales >= n_folds)).selectExpr(
+            f"{n_folds:d} AS n_folds",
+            f"{seed:d} AS seed",
+            "model",
+            "rung",
+            f"{n_sales // n_folds}L AS min_fold_rows",
+            f"{-(-n_sales // n_folds)}L AS max_fold_rows",
+            *("cv_mae", "cv_rmse", "cv_adj_r2", "is_best", "is_selected"),
+        )
+
+    boards = concurrently(spark, *(partial(leaderboard, *split) for split in splits))
+    output_dir = output_dir or fresh_folder(spark, "equal-fold-leaderboard")
+    return publish_table(reduce(DataFrame.union, boards).coalesce(1), output_dir)
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain every model each month on earlier sales only, and measure it on that month's sales."""
+    market = Market(spark, data_dir)
+    dated = market.priced_sales().where("yr_sold IS NOT NULL AND mo_sold BETWEEN 1 AND 12")
+    months = F.expr("12L * yr_sold + mo_sold - 1")
+    specs = [BASELINE, *market.ladder()]
+    scores = validation.backtest(dated, specs, PRICE, months, MIN_BACKTEST_SALES)
+
+    entries = []
+    for score in scores:
+        for own, baseline in zip(score.folds, scores[0].folds):
+            year, month = divmod(own.fold, 12)
+            errors = (own.mae, own.rmse, own.mae < baseline.mae)
+            entries.append((year, month + 1, score.spec.name, own.n_train, own.n_rows, *errors))
+    schema = (
+        "yr_sold int, mo_sold int, model string, n_train bigint, n_rows bigint, "
+        "mae double, rmse double, beats_baseline boolean"
+    )
+    return local_frame(spark, entries, schema)
+
+
 def baseline_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check in one row that the best model beats the constant guess, as a gate before release."""
     return Market(spark, data_dir).selection().leaderboard.verdict(spark)
@@ -117,10 +179,10 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def grouped_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the held-out errors of the model with categories, neighborhood by neighborhood."""
     market = Market(spark, data_dir)
-    spec = market.spec("M3")
-    model = summarize(market.priced_sales(), [spec], PRICE, sale_folds()).fit(spec, VALIDATION_FOLD)
+    spec, is_held_out = market.spec("M3"), sale_folds() == VALIDATION_FOLD
+    model = summarize(market.priced_sales().where(~is_held_out), [spec], PRICE).try_fit(spec)
 
-    held_out = market.priced_sales(spread=False).where(sale_folds() == VALIDATION_FOLD)
+    held_out = market.priced_sales(spread=False).where(is_held_out)
     scored = fill_category(model.residuals(held_out), ["neighborhood"])
     return error_metrics(scored, len(model.coefficients), by=["neighborhood"])
 

@@ -1,88 +1,264 @@
-"""Fit one model from the cross-products of a layout."""
+"""Fit one model from the exact cross-products of a layout.
+
+A fit runs in doubles, and is kept if every numeric term proves clearly independent. Otherwise it is
+repeated in decimals. That tells true collinearity from a field and its square that merely share one
+absurd value, and gives accurate coefficients in both cases.
+"""
 
 from __future__ import annotations
 
+from decimal import Context, localcontext
+from functools import cached_property, lru_cache
+from typing import NamedTuple
+
 import numpy as np
 
-from plumbline.regression.encoding import Encoder, Feature
+from plumbline.operators.exact_products import Products
+from plumbline.operators.sparse import Sparse, decimals
+from plumbline.regression.elimination import (
+    LevelEquations,
+    Orthogonalization,
+    orthogonalize,
+    shortest,
+)
+from plumbline.regression.encoding import Encoder
 from plumbline.regression.layout import Layout
 from plumbline.regression.model import LinearModel
-from plumbline.regression.solver import LeastSquares
+
+PRECISE = Context(prec=60)
+
+#: A term is collinear if the others leave less than this share of its sum of squares. Rounding its
+#: values to doubles leaves nearly as much.
+COLLINEAR = 1e-30
+
+# Doubles give about nine digits while each term keeps this share of its variance, and this share
+# of its uncentred sum of squares.
+_SAFE_VARIANCE = 1e-6
+_SAFE_SQUARES = 1e9 * float(np.finfo(np.longdouble).eps)
+
+# Each refinement of the levels' effects gains about a dozen digits.
+_REFINEMENTS = 3
+
+# In a dependency, a weight is noise if it is below the first, or the second times what is left.
+_EXACT_NOISE, _ROUNDED_NOISE = 1e-22, 1e4
+
+# A sum is taken as 0 if it is less than this share of its parts.
+_CANCELLED = 1e-11
+
+#: A run of features: a numeric term, the dummies of a field, or their cross.
+_Run = tuple[str | None, str | None]
 
 
 class NoTrainingRowsError(ValueError):
     """A model was asked for, but no training row has a finite target."""
 
 
-class Design:
-    """One model's least-squares problem, in working columns that keep it accurate at any size.
+class Inverse(NamedTuple):
+    """The inverse of a design's cross-products, as ``diag(diagonal) + factor @ factor.T``."""
+
+    diagonal: np.ndarray
+    factor: np.ndarray
+
+
+class Moments:
+    """The cross-products of some training rows in *working columns*, which all their fits share.
+
+    A working column has the place of a head or a value in the layout. Values are filled and centred
+    within their groups, and every column is scaled by a power of two to a length of about 1.
+
+    Attributes:
+        recipe: Turns the layout's columns into the working ones.
+        counts: For each column, the number of rows in its group.
+        spreads: For each filled column, its sum of squares about its mean over all rows.
+        with_terms: The products of all working columns with those of the group of all rows.
+    """
+
+    def __init__(self, layout: Layout, sums: Products, medians: dict[str, float]) -> None:
+        self.layout, self._sums = layout, sums
+        raw, every = sums.rounded(), np.arange(layout.width)
+        totals = raw.where(raw.columns == layout.heads[raw.rows]).row_sums()
+        squares, self.counts = raw.diagonal(), totals[layout.heads].astype(np.int64)
+
+        values, fills = np.flatnonzero((every - layout.heads) % 2), np.zeros_like(totals)
+        for field, terms in layout.terms.items():
+            for term in terms:
+                fills[layout.columns(term, field)] = medians.get(term, 0.0)
+        squares[values] += fills[values] ** 2 * totals[values + 1]
+        totals[values] += fills[values] * totals[values + 1]
+        self.spreads = squares - totals**2 / max(self.n_rows, 1)
+        means = totals / np.maximum(self.counts, 1)
+        scales = np.ldexp(1.0, -np.frexp(np.sqrt(squares))[1].clip(-1000, 1000))
+        self.recipe = Sparse.of(
+            raw.shape,
+            (values + 1, values, (fills * scales)[values].astype(float)),
+            (layout.heads[values], values, -(means * scales)[values].astype(float)),
+            *((own, own, scales[own]) for own in (np.unique(layout.heads), values)),
+        )
+
+        products = self.recipe.T @ raw @ self.recipe
+        products = products.with_values(products.values.astype(float))
+        n_shared = 1 + 2 * len(layout.terms[None])
+        self.with_terms = products.take(columns=every[:n_shared]).dense()
+        is_level = (every == 0) | (every >= n_shared)
+        self._of_levels = products.where(is_level[products.rows] & is_level[products.columns])
+        self.levels = lru_cache(maxsize=4)(self._levels)
+
+    @property
+    def n_rows(self) -> int:
+        """The number of training rows."""
+        return int(self.counts[0])
+
+    def occupied(self, run: _Run) -> np.ndarray:
+        """A run's columns for the levels that have training rows."""
+        columns = self.layout.columns(*run)
+        return columns[self.counts[columns] > 0]
+
+    def precise_products(self, columns: np.ndarray, sums: Products | None = None) -> Sparse:
+        """The products of some working columns in decimals, from these or other ``sums``."""
+        recipe = self.recipe.take(columns=columns)
+        recipe = recipe.with_values(decimals(recipe.values))
+        return recipe.T @ (self._precise if sums is None else sums.precise()) @ recipe
 
-    The working columns span the same space as the model's features, with two changes. Numeric
-    terms are measured from their centres. And each category leaves out its commonest level rather
-    than its first: if the first has one row in a billion, the other dummies add up so nearly to
-    the intercept that doubles cannot tell them apart.
+    @cached_property
+    def _precise(self) -> Sparse:
+        return self._sums.precise()
+
+    def _levels(self, runs: tuple[_Run, ...]) -> tuple[np.ndarray, LevelEquations]:
+        """The constant and the runs' working columns, with their equations.
+
+        Each run leaves out its commonest level rather than its first: if the first has one row in
+        a billion, the other dummies add up so nearly to the constant that doubles cannot tell.
+        """
+        kept = (np.delete(own, self.counts[own].argmax()) for own in map(self.occupied, runs))
+        columns = np.concatenate([[0], *kept])
+        return columns, LevelEquations(self._of_levels.take(columns, columns))
+
+
+class Design:
+    """One model's least-squares problem, solved in working columns that span its features.
 
     Attributes:
-        recipe: Turns the layout's columns into ``[1, working columns, target]``.
-        products: The cross-products of those.
-        solution: The fit in the working columns.
-        to_features: Turns its intercept and slopes into those of the model's own features.
+        columns: The working columns: first the constant and the levels', then the numeric terms'.
+        squared_error: The sum of squared residuals in the training rows.
     """
 
-    def __init__(self, layout: Layout, products: np.ndarray, encoder: Encoder, target: str) -> None:
-        if not products[0, 0]:
+    def __init__(self, moments: Moments, encoder: Encoder, target: str) -> None:
+        if not moments.n_rows:
             raise NoTrainingRowsError(f"No training row has a finite {target}.")
-        self.encoder, self._target = encoder, target
+        self.moments, self.encoder, self._target = moments, encoder, target
 
-        columns, swaps = _leave_out_commonest_levels(layout, products[0], encoder)
-        self.recipe = layout.recipe([*columns, Feature(target)], encoder.medians)
-        uncentre = np.eye(len(columns))
-        uncentre[0, 1:] = -self.recipe[0, 1:-1]
-        self.to_features = swaps @ uncentre
-        self._target_centre = self.recipe[0, -1]
-        self.recipe[0, 1:] = 0.0
+        self._runs = encoder.blocks()
+        levels, self._equations = moments.levels(tuple(run for run in self._runs if run[1]))
+        names = [*(term for term, field in self._runs if field is None), target]
+        dense = np.concatenate([moments.layout.columns(name) for name in names])
+        self._with_target = np.concatenate([levels, dense])
+        self.columns = self._with_target[:-1]
 
-        self.products = self.restrict(products)
-        magnitudes = np.diag(products) @ self.recipe[:, 1:-1] ** 2
-        self.solution = LeastSquares(self.products, self.to_features[1:, 1:], magnitudes)
+        effects, self._terms = self._solve_in_doubles(levels, dense)
+        with localcontext(PRECISE):
+            if effects is None:
+                effects, self._terms = self._solve_in_decimals(len(levels))
+            of_terms = self._terms.combinations
+            self._combinations = np.vstack([-effects @ of_terms, of_terms]).astype(float)
 
-    def restrict(self, products: np.ndarray) -> np.ndarray:
-        """Turn cross-products of the layout into those of ``[1, working columns, target]``."""
-        used = np.flatnonzero(self.recipe.any(axis=1))
-        return self.recipe[used].T @ products[np.ix_(used, used)] @ self.recipe[used]
+        # The target's remainder is the residual, so its other weights are the negated fit.
+        residual = np.zeros(moments.layout.width)
+        residual[self._with_target] = self._combinations[:, -1]
+        weights = moments.recipe @ residual
+        self._fit = -weights / weights[dense[-1]]
+        self.squared_error = float(self._terms.squares[-1] / weights[dense[-1]] ** 2)
+
+    @property
+    def rank(self) -> int:
+        """The number of linearly independent features."""
+        return len(self.columns) - 1 - self.dependencies.shape[1]
 
     def model(self) -> LinearModel:
-        """The fit in the model's own features."""
-        intercept, *slopes = (self.to_features @ self.solution.coefficients).tolist()
+        """The fit in the model's own features, with the slopes of least norm."""
+        coefficients = self._rebase @ self._fit
+        if self.dependencies.shape[1]:
+            free = self.free_directions()
+            slopes = np.arange(1, len(coefficients))
+            coefficients += free @ shortest(coefficients[1:], free.take(slopes))
+        intercept, *slopes = (coefficients + 0.0).tolist()
         return LinearModel(
-            encoder=self.encoder,
-            target=self._target,
-            coefficients=tuple(slopes),
-            intercept=intercept + float(self._target_centre),
-            n_rows=self.solution.n_rows,
-            rank=self.solution.equations.rank,
+            self.encoder, self._target, tuple(slopes), intercept, self.moments.n_rows, self.rank
         )
 
+    @cached_property
+    def to_features(self) -> Sparse:
+        """Turns weights of the working columns into the intercept and the features' slopes."""
+        return self._rebase @ self.moments.recipe.take(columns=self.columns)
 
-def _leave_out_commonest_levels(
-    layout: Layout, totals: np.ndarray, encoder: Encoder
-) -> tuple[list[Feature], np.ndarray]:
-    """Swap each commonest level's dummy for the first level's, which is 1 less all the others.
+    @cached_property
+    def dependencies(self) -> Sparse:
+        """A basis of the combinations of working columns that are 0 in every training row."""
+        of_levels = self._equations.dependencies()
+        collinear = np.flatnonzero(~self._terms.is_pivot[:-1])
+        weights = self._combinations[:-1, collinear]
+        noise = np.maximum(_EXACT_NOISE, _ROUNDED_NOISE * np.sqrt(self._terms.squares[collinear]))
+        rows, columns = np.nonzero(np.abs(weights) > noise)
+        return Sparse.of(
+            (len(self.columns), of_levels.shape[1] + len(collinear)),
+            (of_levels.rows, of_levels.columns, of_levels.values),
+            (rows, of_levels.shape[1] + columns, weights[rows, columns]),
+        )
 
-    Returns:
-        The columns ``[1, features]`` after the swap, and each as a combination of those before.
-    """
-    columns = [Feature(), *encoder.features()]
-    swaps = np.eye(len(columns))
-    for term, field in encoder.blocks():
-        if field is None:
-            continue
-        first, *others = encoder.levels[field]
-        dummies = [layout.position_of(Feature(None, field, level)) for level in (first, *others)]
-        if commonest := int(np.argmax(totals[dummies])):
-            start = columns.index(Feature(term, field, others[0]))
-            swapped = start + commonest - 1
-            columns[swapped] = Feature(term, field, first)
-            swaps[start : start + len(others), swapped] = -1.0
-            swaps[columns.index(Feature(term)), swapped] = 1.0
-    return columns, swaps
+    def free_directions(self) -> Sparse:
+        """The ways in which the intercept and slopes can change without changing the fit."""
+        free = self.to_features @ self.dependencies
+        parts = self.to_features.with_values(np.abs(self.to_features.values))
+        sizes = parts @ self.dependencies.with_values(np.abs(self.dependencies.values))
+        return free.where(np.abs(free.values) > _CANCELLED * sizes.values)
+
+    def feature_spreads(self) -> np.ndarray:
+        """0 for the intercept, and then each feature's sum of squares about its mean."""
+        own = [self.moments.occupied(run)[run[1] is not None :] for run in self._runs]
+        return self.moments.spreads[np.concatenate([[0], *own])].astype(float)
+
+    def inverse(self) -> Inverse:
+        """The inverse of the working columns' cross-products, without the dependent columns."""
+        diagonal, of_levels = self._equations.inverse()
+        pivots, n_terms = self._terms.is_pivot, len(self.columns) - len(diagonal)
+        of_terms = self._combinations[:-1, pivots] / np.sqrt(self._terms.squares[pivots])
+        factor = np.hstack([np.pad(of_levels, ((0, n_terms), (0, 0))), of_terms])
+        return Inverse(np.pad(diagonal, (0, n_terms)), factor)
+
+    @cached_property
+    def _rebase(self) -> Sparse:
+        """Turns weights of the layout into coefficients, measuring each level from the first."""
+        parts, slots, size = [(0, 0, 1.0)], {None: 0}, 1
+        for term, field in self._runs:
+            columns = self.moments.occupied((term, field))
+            if field is None:
+                slots[term] = size
+            else:
+                first, columns = columns[0], columns[1:]
+                parts += [(slots[term], first, 1.0), (size + np.arange(len(columns)), first, -1.0)]
+            parts.append((size + np.arange(len(columns)), columns, 1.0))
+            size += len(columns)
+        return Sparse.of((size, self.moments.layout.width), *parts)
+
+    def _solve_in_doubles(
+        self, levels: np.ndarray, dense: np.ndarray
+    ) -> tuple[np.ndarray | None, Orthogonalization]:
+        """The levels' effects on the dense columns, or ``None`` if too few digits were left."""
+        links, products = (self.moments.with_terms[own][:, dense] for own in (levels, dense))
+        effects = self._equations.solve(links)
+        left = products - links.T @ effects
+        floors = _SAFE_VARIANCE * products.diagonal() + _SAFE_SQUARES
+        terms = orthogonalize(left, floors)
+        is_accurate = terms.is_pivot[:-1].all() and left[-1, -1] > floors[-1]
+        return effects if is_accurate else None, terms
+
+    def _solve_in_decimals(self, n_levels: int) -> tuple[np.ndarray, Orthogonalization]:
+        """The same, with the effects refined against residuals that are computed in decimals."""
+        products = self.moments.precise_products(self._with_target)
+        levels, dense = np.arange(n_levels), np.arange(n_levels, products.shape[0])
+        of_levels, links = products.take(levels, levels), products.take(levels, dense).dense()
+
+        effects = decimals(self._equations.solve(links.astype(float)))
+        for _ in range(_REFINEMENTS):
+            effects += decimals(self._equations.solve((links - of_levels @ effects).astype(float)))
+        left = products.take(dense, dense).dense() - links.T @ effects
+        return effects, orthogonalize(left, np.full(len(dense), COLLINEAR))

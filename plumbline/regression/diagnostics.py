@@ -42,7 +42,7 @@ def residual_spread(scored: DataFrame, key: str, bands: int = 10) -> DataFrame:
         return [(n_rows * band + bands - 1) // bands for band in range(1, bands)]
 
     actual, prediction = F.col("actual"), F.col("prediction")
-    band = rank_bin(scored, "prediction", key, starts) + 1
+    band = rank_bin(scored, ["prediction"], key, starts) + 1
     return scored.groupBy(band.alias("band")).agg(
         F.count("*").alias("n_rows"),
         F.avg(prediction).alias("mean_prediction"),

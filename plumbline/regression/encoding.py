@@ -1,4 +1,4 @@
-"""Learned preprocessing, applied to any table as a projection: no join and no shuffle."""
+"""Learned preprocessing, which can be applied to any table."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from plumbline.functions import sql
+from plumbline.operators.lookup import attach_numbers
 from plumbline.regression.spec import ModelSpec
 
 
@@ -66,6 +67,11 @@ class Encoder:
     def design_matrix(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns and ``features``, an array with one double per encoded feature."""
         codes = {field: f"_dummy_{at}" for at, field in enumerate(self.spec.categorical)}
+        for field, code in codes.items():
+            numbers = {level: [number] for number, level in enumerate(self.dummies(field))}
+            rows, found = attach_numbers(rows, field, numbers)
+            rows = rows.selectExpr("*", f"CAST(coalesce(get({found}, 0), -1) AS INT) AS {code}")
+
         parts = [sql.numbers([])]
         for term, field in self.blocks():
             value = "1D" if term is None else self._filled(term)
@@ -73,9 +79,7 @@ class Encoder:
                 parts.append(f"array({value})")
             else:
                 parts.append(_zeros_except(codes[field], value, len(self.dummies(field))))
-
-        coded = rows.selectExpr("*", *(f"{self._dummy_no(f)} AS {codes[f]}" for f in codes))
-        return coded.selectExpr(*sql.quoted(keep), f"concat({', '.join(parts)}) AS features")
+        return rows.selectExpr(*sql.quoted(keep), f"concat({', '.join(parts)}) AS features")
 
     def blocks(self) -> list[tuple[str | None, str | None]]:
         """The (term, field) behind each run of features, without dropped terms."""
@@ -92,11 +96,6 @@ class Encoder:
         term = next(term for term in self.spec.numeric if term.name == name)
         return term.filled(sql.number(self.medians[name]))
 
-    def _dummy_no(self, field: str) -> str:
-        """The number of the row's dummy, or -1 if its level has none."""
-        found = f"array_position({sql.texts(self.dummies(field))}, {sql.level(field)})"
-        return f"CAST({found} - 1 AS INT)"
-
 
 def nonzero_cells(matrix: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A design matrix in sparse form: ``keep``, ``slot`` from 0 and ``cell_value``."""

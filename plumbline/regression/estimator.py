@@ -27,7 +27,7 @@ class RegressionModel(Model, HasPredictionCol, DefaultParamsReadable, DefaultPar
         return model_from_json(self.getOrDefault(self.document))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getPredictionCol(), self.linear_model.prediction())
+        return self.linear_model.predict(dataset, self.getPredictionCol())
 
 
 class Regression(Estimator, HasLabelCol, HasPredictionCol):

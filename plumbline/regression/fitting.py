@@ -9,23 +9,24 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
+from decimal import localcontext
+from functools import cache, lru_cache, partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
-from plumbline.functions.statistics import CONSTANT_TOLERANCE
-from plumbline.operators.gram import gram_matrices
-from plumbline.regression.design import Design
-from plumbline.regression.encoding import Feature
+from plumbline.operators.exact_products import Products, sum_products
+from plumbline.regression.design import COLLINEAR, PRECISE, Design, Moments, NoTrainingRowsError
 from plumbline.regression.layout import Layout
 from plumbline.regression.model import LinearModel
-from plumbline.regression.packing import pack, packed_row_bytes
+from plumbline.regression.packing import pack
 from plumbline.regression.preprocessing import Medians, Preprocessing, Vocabulary
 from plumbline.regression.spec import ModelSpec, combine
-from plumbline.runtime import cached_if_it_fits, concurrently
+from plumbline.runtime import cached, concurrently
+
+# For so many training sets at a time, the sums stay prepared for fitting.
+_PREPARED_FOLDS = 12
 
 
 @dataclass(frozen=True)
@@ -42,20 +43,27 @@ class TargetMoments:
 
 
 class Summary:
-    """What Spark has learned from a table: enough to fit models without reading it again."""
+    """What Spark has learned from a table: enough to fit models without reading it again.
+
+    With ``chronological`` folds, holding one out also holds out all later ones.
+    """
 
     def __init__(
         self,
         target: str,
         preprocessing: Preprocessing,
         layout: Layout,
-        products: dict[int, np.ndarray],
+        products: dict[int, Products],
+        chronological: bool = False,
     ) -> None:
         self.target = target
         self.layout = layout
         self._preprocessing = preprocessing
-        self._products = products
-        self._training_products: dict[int | None, np.ndarray] = {}
+        self._products, self._chronological = products, chronological
+        self._total = Products.total(layout.width, products.values())
+        self._without = lru_cache(_PREPARED_FOLDS)(self._without)
+        self._moments = lru_cache(_PREPARED_FOLDS)(self._moments)
+        self.training_target, self.fold_target = map(cache, (self.training_target, self.fold_target))
 
     @property
     def folds(self) -> list[int]:
@@ -65,12 +73,13 @@ class Summary:
     @property
     def testable_folds(self) -> list[int]:
         """The folds that can be held out and still leave something to train on."""
-        return self.folds if len(self.folds) > 1 else []
+        return self.folds[1:] if self._chronological or len(self.folds) < 2 else self.folds
 
     def design(self, spec: ModelSpec, held_out: int | None = None) -> Design:
         """Encode and solve ``spec`` on the rows outside ``held_out``."""
+        held_out = held_out if held_out in self._products else None
         encoder = self._preprocessing.encoder(spec, held_out)
-        return Design(self.layout, self._without(held_out), encoder, self.target)
+        return Design(self._moments(held_out), encoder, self.target)
 
     def fit(self, spec: ModelSpec, held_out: int | None = None) -> LinearModel:
         """Fit ``spec``, preprocessing included, on the rows outside ``held_out``.
@@ -82,19 +91,21 @@ class Summary:
             return replace(model, intercept=self.target_median(held_out))
         return model
 
+    def try_fit(self, spec: ModelSpec, held_out: int | None = None) -> LinearModel:
+        """:meth:`fit`, or without training rows a model that predicts null."""
+        try:
+            return self.fit(spec, held_out)
+        except NoTrainingRowsError:
+            return LinearModel.untrained(spec, self.target)
+
     def fit_folds(self, spec: ModelSpec) -> dict[int, LinearModel]:
         """For each fold, ``spec`` fitted on all other folds."""
         return {fold: self.fit(spec, fold) for fold in self.testable_folds}
 
-    def squared_error(self, model: LinearModel, fold: int) -> float:
-        """A model's sum of squared errors in one fold; imprecise only for a near-perfect fit."""
-        weights = self.layout.residual_weights(model)
-        return float(weights @ self._products[fold] @ weights)
-
-    def target_median(self, held_out: int | None = None) -> float:
-        """The exact median of the target outside ``held_out``."""
+    def target_median(self, held_out: int | None = None) -> float | None:
+        """The exact median of the target outside ``held_out``; ``None`` without such rows."""
         alone = ModelSpec(self.target, numeric=[self.target])
-        return self._preprocessing.encoder(alone, held_out).medians[self.target]
+        return self._preprocessing.encoder(alone, held_out).medians.get(self.target)
 
     def training_target(self, held_out: int | None = None) -> TargetMoments:
         """The target in the rows outside ``held_out``."""
@@ -104,20 +115,25 @@ class Summary:
         """The target in the rows of ``fold``."""
         return self._target_moments(self._products[fold])
 
-    def _without(self, held_out: int | None) -> np.ndarray:
-        # Subtracting the fold from the total would let its outliers swamp the other folds' sums.
-        if held_out not in self._training_products:
-            others = (matrix for fold, matrix in self._products.items() if fold != held_out)
-            self._training_products[held_out] = sum(others, np.zeros((self.layout.width,) * 2))
-        return self._training_products[held_out]
+    def _without(self, held_out: int | None) -> Products:
+        if held_out not in self._products:
+            return self._total
+        if self._chronological:
+            earlier = (sums for fold, sums in self._products.items() if fold < held_out)
+            return Products.total(self.layout.width, earlier)
+        return self._total.less(self._products[held_out])
+
+    def _moments(self, held_out: int | None) -> Moments:
+        medians = self._preprocessing.medians.of(self.layout.spec.numeric, held_out)
+        return Moments(self.layout, self._without(held_out), medians)
 
-    def _target_moments(self, products: np.ndarray) -> TargetMoments:
-        centre, at = self.layout.centres[self.target], self.layout.position_of(Feature(self.target))
-        n_rows, total, squares = products[0, 0], products[0, at], products[at, at]
-        about_mean = squares - total**2 / n_rows
-        if about_mean <= CONSTANT_TOLERANCE * squares:
-            about_mean = 0.0
-        return TargetMoments(int(n_rows), float(centre + total / n_rows), float(about_mean))
+    def _target_moments(self, products: Products) -> TargetMoments:
+        (at,) = self.layout.columns(self.target)
+        with localcontext(PRECISE):
+            n_rows, total, squares = (products.entry(*pair) for pair in [(0, 0), (0, at), (at, at)])
+            about_mean = squares - total**2 / n_rows
+            varies = squares and about_mean / squares > COLLINEAR
+            return TargetMoments(int(n_rows), float(total / n_rows), float(about_mean * varies))
 
 
 @dataclass(frozen=True)
@@ -137,34 +153,43 @@ def layout_spec(specs: Sequence[ModelSpec], target: str) -> ModelSpec:
 
 @contextmanager
 def training_set(
-    rows: DataFrame, specs: Sequence[ModelSpec], target: str, folds: Column | None = None
+    rows: DataFrame,
+    specs: Sequence[ModelSpec],
+    target: str,
+    folds: Column | None = None,
+    chronological: bool = False,
 ) -> Iterator[TrainingSet]:
-    """Pack the rows with a finite target, cache them if they fit, and summarize them.
+    """Pack the rows with a finite target, cache them, and summarize them.
 
     Args:
         rows: The raw table, which must give the same rows each time it is read.
         specs: Models that between them declare every term to be fitted later.
         target: The column to predict.
         folds: An integer fold for each row, if any fold is to be held out.
+        chronological: Whether a fold's model may learn from earlier folds only.
     """
-    with training_sets(rows, specs, target, [F.lit(0) if folds is None else folds]) as (training,):
+    splits = [F.lit(0) if folds is None else folds]
+    with training_sets(rows, specs, target, splits, chronological) as (training,):
         yield training
 
 
 @contextmanager
 def training_sets(
-    rows: DataFrame, specs: Sequence[ModelSpec], target: str, splits: Sequence[Column]
+    rows: DataFrame,
+    specs: Sequence[ModelSpec],
+    target: str,
+    splits: Sequence[Column],
+    chronological: bool = False,
 ) -> Iterator[list[TrainingSet]]:
     """One :func:`training_set` for each way of splitting into folds, all sharing one cache."""
     union = layout_spec(specs, target)
     # The packed rows hold their fold under every split, and each view picks its own.
     all_folds = F.array(*(folds.cast("bigint") for folds in splits))
     packed = pack(rows.where(sql.is_finite(target)), union, all_folds)
-    with cached_if_it_fits(packed, packed_row_bytes(union)):
+    with cached(packed):
         views = [packed.withColumn("fold", F.expr(f"fold[{at}]")) for at in range(len(splits))]
-        yield concurrently(
-            rows.sparkSession, *(partial(_learn_from, view, union, target) for view in views)
-        )
+        learners = (partial(_learn_from, view, union, target, chronological) for view in views)
+        yield concurrently(rows.sparkSession, *learners)
 
 
 def summarize(
@@ -186,17 +211,15 @@ def fit_complete_rows(rows: DataFrame, fields: Sequence[str], target: str) -> Li
     return fit_model(complete, ModelSpec("complete rows", numeric=fields), target)
 
 
-def _learn_from(packed: DataFrame, union: ModelSpec, target: str) -> TrainingSet:
-    vocabulary = Vocabulary(packed, union.categorical)
-    levels = {field: vocabulary.levels(field) for field in union.categorical}
-    medians = Medians(packed, union.numeric, vocabulary.folds)
-
-    # The sums need only rough centres, so they run while the medians are made exact.
-    layout = Layout(union, medians.of(union.numeric), levels)
-    products, _ = concurrently(
+def _learn_from(
+    packed: DataFrame, union: ModelSpec, target: str, chronological: bool
+) -> TrainingSet:
+    vocabulary = Vocabulary(packed, union.categorical, chronological)
+    layout = Layout(union, {field: vocabulary.levels(field) for field in union.categorical})
+    products, medians = concurrently(
         packed.sparkSession,
-        partial(gram_matrices, packed, layout.expander(), layout.width, vocabulary.folds),
-        medians.finish,
+        partial(sum_products, packed, layout.expander(), layout.width),
+        partial(Medians, packed, union.numeric, vocabulary.folds, chronological),
     )
     preprocessing = Preprocessing(vocabulary, medians)
-    return TrainingSet(packed, Summary(target, preprocessing, layout, products))
+    return TrainingSet(packed, Summary(target, preprocessing, layout, products, chronological))

@@ -3,35 +3,34 @@
 The rows are reduced once to cells, one per pair of levels that occurs. The factor with more levels,
 whose levels are called groups here, is absorbed: by the Frisch-Waugh-Lovell theorem, taking its
 means out of every column leaves the other coefficients as they are. The other factor's effects on
-each column then solve one linear system. It is solved directly while that factor is small, and by
-conjugate gradients over DataFrames beyond that, so neither factor's size is limited.
+each column then solve one linear system, by conjugate gradients. The cells are partitioned by group
+once; each step is one pass over them, in which only a vector with an entry per level travels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
-from plumbline.operators.gram import gram_matrices
+from plumbline.operators.gram import as_matrix, sum_arrays
 from plumbline.operators.lookup import Lookup
+from plumbline.operators.numbering import row_numbers
+from plumbline.operators.sparse import Sparse
 from plumbline.regression.solver import NormalEquations
-from plumbline.runtime import checkpoint, local_frame
-from plumbline.sources.storage import scratch_folder
-from plumbline.sources.tables import write_table
-
-#: Up to this many levels, the smaller factor's effects are solved for directly.
-MAX_DENSE_LEVELS = 2_000
+from plumbline.runtime import checkpoint, concurrently, local_frame
 
 #: Conjugate gradients stop when what is left to explain is this small, relative to each column.
 TOLERANCE = 1e-11
 
-MAX_ITERATIONS = 1_000
+_CELLS_PER_TASK = 1 << 20
 
 
 def fit_fixed_effects(
@@ -52,17 +51,15 @@ def fit_fixed_effects(
     columns = [*slopes, target]
     usable = rows.where(" AND ".join(map(sql.is_finite, columns)))
     factors = [f"struct({', '.join(sql.quoted(factor))})" for factor in (first, second)]
-    *means, n_first, n_second = usable.selectExpr(
-        *(f"coalesce(avg({sql.double(name)}), 0D)" for name in columns),
-        *(f"approx_count_distinct(xxhash64({factor}), 0.2)" for factor in factors),
-    ).first()
+    averages = usable.selectExpr(*(f"coalesce(avg({sql.double(name)}), 0D)" for name in columns))
+    counters = (usable.selectExpr(factor).distinct().count for factor in factors)
+    means, n_first, n_second = concurrently(rows.sparkSession, averages.first, *counters)
     group, level = factors if n_first >= n_second else reversed(factors)
 
     labelled = usable.selectExpr("*", f"{group} AS _group", f"{level} AS _level")
     centred = [f"({sql.double(name)} - {sql.number(mean)})" for name, mean in zip(columns, means)]
     cells = _Cells(labelled, centred)
-    is_small = cells.levels.count() <= MAX_DENSE_LEVELS
-    solved = _solve_directly(cells) if is_small else _solve_iteratively(cells)
+    solved = _solve_levels(cells)
 
     # What both factors leave of the columns is an ordinary, small least-squares problem.
     left = cells.products_within_groups() - cells.sum_outer(solved, "sums", "effects")
@@ -115,7 +112,9 @@ class _Cells:
         means = self.array("sum(sums[#]) / sum(n)").alias("means")
         by_group = self.table.groupBy("_group").agg(F.sum("n").alias("group_n"), means)
         self.groups = Lookup(by_group, ["_group"])
-        self.levels = checkpoint(self.within_groups(self.table, self.groups))
+        centred = self.array("sum(sums[#] - n * means[#])").alias("sums")
+        by_level = self.groups.attach(self.table).groupBy("_level")
+        self.levels = checkpoint(by_level.agg(F.sum("n").alias("n"), centred))
 
     def each(self, template: str) -> list[str]:
         """``template`` once per column, with the column's position in place of ``#``."""
@@ -138,92 +137,71 @@ class _Cells:
         """The cross-products of the columns less their group means."""
         return self.products - self.sum_outer(self.groups.table, "group_n * means", "means")
 
-    def within_groups(self, cells: DataFrame, groups: Lookup) -> DataFrame:
-        """Total the ``sums`` of ``cells`` by level, after taking out the groups' ``means``."""
-        centred = self.array("sum(sums[#] - n * means[#])").alias("sums")
-        return groups.attach(cells).groupBy("_level").agg(F.sum("n").alias("n"), centred)
-
     def _sum_square(self, rows: DataFrame, entries: Iterable[str]) -> np.ndarray:
         return _sum(rows, entries).reshape(self._width, self._width)
 
 
-def _solve_directly(cells: _Cells) -> DataFrame:
-    """Add ``effects`` to the few levels, from the cross-products of their dummies."""
-    numbered = cells.levels.withColumn("dummy", F.row_number().over(Window.orderBy("_level")) - 1)
-    levels = sorted(numbered.select("dummy", "n", "sums").collect())
-    if not levels:
+def _solve_levels(cells: _Cells) -> DataFrame:
+    """Add to each level its ``effects`` on the columns, net of the group means."""
+    numbered = checkpoint(row_numbers(cells.levels, [], ["_level"], "number"))
+    levels = numbered.select("number", "n", "sums").toArrow().sort_by("number")
+    if not levels.num_rows:
         return cells.levels.withColumn("effects", F.col("sums"))
-    width, sizes = len(levels), np.array([level.n for level in levels], dtype=float)
-
-    def expand(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        dummy, count = (field.to_numpy() for field in batch["counts"].flatten().flatten())
-        group = np.repeat(np.arange(batch.num_rows), batch["counts"].value_lengths().to_numpy())
-        block = np.zeros((batch.num_rows, width))
-        block[group, dummy] = count
-        yield 0, block / np.sqrt(block.sum(axis=1, keepdims=True))
 
     # A group has at most one cell per level, so its list is short however many rows it has.
-    groups = (
-        cells.table.join(F.broadcast(numbered.select("_level", "dummy")), "_level")
+    groups = checkpoint(
+        Lookup(numbered.select("_level", "number"), ["_level"])
+        .attach(cells.table)
         .groupBy("_group")
-        .agg(F.collect_list(F.struct("dummy", "n")).alias("counts"))
-    )
-    between_groups = gram_matrices(groups.select("counts"), expand, width)[0]
-    inverse = NormalEquations(np.diag(sizes) - between_groups, sizes).inverse()
-    effects = inverse @ np.array([level.sums for level in levels])
-
-    schema = "dummy int, effects array<double>"
-    return numbered.join(local_frame(groups.sparkSession, enumerate(effects), schema), "dummy")
-
-
-def _solve_iteratively(cells: _Cells) -> DataFrame:
-    """Add ``effects`` to any number of levels, by preconditioned conjugate gradients."""
-    state = cells.levels.select(
-        "*",
-        cells.array("0D").alias("effects"),
-        F.col("sums").alias("residual"),
-        cells.array("0D").alias("direction"),
-    )
-    small_enough, previous = TOLERANCE**2 * np.diag(cells.products), 0.0
-
-    # A checkpoint would keep the plan's size estimate, whose digits multiply with every join until
-    # planning stalls. A written table starts afresh.
-    with scratch_folder(state.sparkSession) as folder:
-        for iteration in range(MAX_ITERATIONS):
-            left = cells.total(state, "residual[#] * residual[#] / n")
-            left[left <= small_enough] = 0.0
-            if not left.any():
-                return checkpoint(state)
-
-            turn = f"residual[#] / n + {_ratios(left, previous)}[#] * direction[#]"
-            state = state.withColumn("direction", cells.array(turn))
-            state = state.join(_response(cells, state), "_level")
-            state = write_table(state, f"{folder}/{iteration}")
-
-            step = _ratios(left, cells.total(state, "direction[#] * response[#]"))
-            moved = {
-                "effects": cells.array(f"effects[#] + {step}[#] * direction[#]"),
-                "residual": cells.array(f"residual[#] - {step}[#] * response[#]"),
-            }
-            state, previous = state.withColumns(moved).drop("response"), left
-
-    raise ArithmeticError(f"The effects did not converge in {MAX_ITERATIONS} iterations.")
-
-
-def _response(cells: _Cells, state: DataFrame) -> DataFrame:
-    """What effects of the size ``direction`` add to each level's sums, net of group means."""
-    directions = Lookup(state.select("_level", "direction"), ["_level"])
-    added = directions.attach(cells.table).withColumn("sums", cells.array("n * direction[#]"))
-    means = added.groupBy("_group").agg(cells.array("sum(sums[#]) / sum(n)").alias("means"))
-    net = cells.within_groups(added, Lookup(means, ["_group"]))
-    return net.selectExpr("_level", "sums AS response")
+        .agg(F.collect_list(F.struct("number", "n")).alias("counts"))
+        .select("counts")
+    ).coalesce(math.ceil(cells.table.count() / _CELLS_PER_TASK))
+
+    def respond(effects: np.ndarray) -> np.ndarray:
+        return sum_arrays(groups, partial(_response, effects=effects), effects.shape)
+
+    sums, sizes = as_matrix(levels["sums"].combine_chunks()), levels["n"].to_numpy()[:, None]
+    effects = _conjugate_gradients(respond, sums, sizes, TOLERANCE**2 * np.diag(cells.products))
+    schema = "number long, effects array<double>"
+    return numbered.join(local_frame(groups.sparkSession, enumerate(effects, 1), schema), "number")
+
+
+def _response(groups: pa.RecordBatch, effects: np.ndarray) -> np.ndarray:
+    """What ``effects`` add to each level's sums in these groups, net of the groups' means."""
+    lists = groups["counts"]
+    numbers, counts = (field.to_numpy() for field in lists.flatten().flatten())
+    group = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    cells = Sparse(group, numbers - 1, counts.astype(float), (len(lists), len(effects)))
+    means = cells @ effects / cells.row_sums()[:, None]
+    return cells.T.row_sums()[:, None] * effects - cells.T @ means
+
+
+def _conjugate_gradients(
+    respond: Callable[[np.ndarray], np.ndarray],
+    sums: np.ndarray,
+    sizes: np.ndarray,
+    small_enough: np.ndarray,
+) -> np.ndarray:
+    """Solve ``respond(effects) = sums`` for all columns at once, preconditioned by ``sizes``."""
+    effects, direction, residual, previous = np.zeros(sums.shape), 0.0, sums.copy(), 0.0
+    while True:
+        left = (residual**2 / sizes).sum(axis=0)
+        left = np.where(left > small_enough, left, 0.0)
+        if not left.any():
+            return effects
+        direction = residual / sizes + _ratios(left, previous) * direction
+        response = respond(direction)
+        step, previous = _ratios(left, (direction * response).sum(axis=0)), left
+        effects += step * direction
+
+        # Where no step is possible, only rounding is left.
+        residual = (residual - step * response) * (step > 0)
 
 
 def _sum(rows: DataFrame, expressions: Iterable[str]) -> np.ndarray:
     return np.array(rows.selectExpr(*(f"coalesce(sum({e}), 0D)" for e in expressions)).first())
 
 
-def _ratios(above: np.ndarray, below: np.ndarray | float) -> str:
-    """The ratios as a SQL array, with 0 for columns that have nothing left to explain."""
-    ratios = np.divide(above, below, out=np.zeros_like(above), where=np.greater(below, 0))
-    return sql.numbers(ratios)
+def _ratios(above: np.ndarray, below: np.ndarray | float) -> np.ndarray:
+    """The ratios, with 0 for columns that have nothing left to explain."""
+    return np.divide(above, below, out=np.zeros_like(above), where=np.greater(below, 0))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from decimal import localcontext
 from statistics import fmean, stdev
 
 import numpy as np
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.functions import sql
-from plumbline.operators.gram import gram_matrices, slices
-from plumbline.regression.design import Design
+from plumbline.operators.exact_products import Block, Products, sum_products
+from plumbline.operators.gram import slices
+from plumbline.operators.sparse import Sparse, decimals
+from plumbline.regression.design import PRECISE, Design
 from plumbline.regression.fitting import TrainingSet, summarize, training_set
 from plumbline.regression.model import LinearModel
 from plumbline.regression.packing import pack
-from plumbline.regression.solver import LeastSquares
 from plumbline.regression.spec import ModelSpec
 from plumbline.runtime import local_frame
 
@@ -57,15 +59,11 @@ def collinearity(rows: DataFrame, spec: ModelSpec, target: str) -> DataFrame:
     dependency are flagged, and they do not disturb the figures of the other features.
     """
     design = summarize(rows, [spec], target).design(spec)
-    working = design.products
-
-    # Inflation depends on which level is dropped, so it is measured on the model's own features.
-    restore = np.eye(len(working))
-    restore[1:-1, 1:-1] = np.linalg.inv(design.to_features[1:, 1:])
-    inflation = LeastSquares(restore.T @ working @ restore).equations.inflation()
+    inflation = _unit_variances(design) * design.feature_spreads()
+    inflation[design.free_directions().rows] = np.inf
     entries = [
         (feature.name, factor > MAX_INFLATION, None if factor > MAX_INFLATION else factor)
-        for feature, factor in zip(design.encoder.features(), inflation.tolist())
+        for feature, factor in zip(design.encoder.features(), inflation[1:].tolist())
     ]
     schema = "feature string, is_redundant boolean, inflation double"
     return local_frame(rows.sparkSession, entries, schema)
@@ -101,22 +99,24 @@ def influence(rows: DataFrame, spec: ModelSpec, target: str, key: str) -> DataFr
         is influential too.
     """
     summary = summarize(rows, [spec], target)
+    if not summary.folds:
+        measures = (f"0D AS {name}" for name in ("residual", "leverage", "cooks_distance"))
+        return rows.selectExpr(sql.quote(key), *measures, "false AS is_influential").limit(0)
+
     design, layout = summary.design(spec), summary.layout
-    expand, weights = layout.expander(), layout.residual_weights(design.model())
-    fit = design.solution
-    n_rows, inverse = fit.n_rows, fit.equations.inverse()
-    centred = design.recipe[:, 1:-1] - np.outer(design.recipe[:, 0], fit.feature_means)
+    expand, whitened = layout.expander(), _whitening(design)
+    residuals = layout.multiplier(layout.residual_weights([design.model()]))
+    coordinates, width = layout.multiplier(whitened), whitened.shape[1]
     schema = StructType([rows.schema[key]]).add("residual", "double").add("leverage", "double")
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, len(weights)):
-            ((_, block),) = expand(piece)
-            features = block @ centred
-            leverage = 1 / n_rows + (features @ inverse * features).sum(axis=1)
-            yield pa.record_batch([piece[key], block @ weights, leverage], names=schema.names)
-
-    n_parameters = fit.equations.rank + 1
-    scale = n_parameters * fit.squared_error / max(n_rows - n_parameters, 1)
+        for piece in slices(batches, width):
+            _, blocks = expand(piece)
+            leverage = np.square(coordinates(blocks)).sum(axis=1)
+            yield pa.record_batch([piece[key], residuals(blocks)[:, 0], leverage], schema.names)
+
+    n_rows, n_parameters = design.moments.n_rows, design.rank + 1
+    scale = n_parameters * design.squared_error / max(n_rows - n_parameters, 1)
     residual, leverage = F.col("residual"), F.col("leverage")
     is_decisive = leverage > 1 - _LEVERAGE_NOISE
     pull = F.try_divide(residual**2 * leverage, scale * (1 - leverage) ** 2)
@@ -136,33 +136,64 @@ def compare_coefficients(spark: SparkSession, old: LinearModel, new: LinearModel
     return local_frame(spark, entries, schema)
 
 
-def _residual_weighted_products(training: TrainingSet, design: Design) -> np.ndarray:
-    """``Xᵀ diag(e²) X`` for the design's working columns and the residuals e."""
-    layout = training.summary.layout
-    expand, weights = layout.expander(), layout.residual_weights(design.model())
-
-    def times_residual(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for fold, block in expand(batch):
-            yield fold, block * (block @ weights)[:, None]
-
-    products = gram_matrices(training.rows, times_residual, layout.width)[0]
-    return design.restrict(products)[:-1, :-1]
+def _whitening(design: Design) -> Sparse:
+    """Weights that turn a row of the layout into a vector whose squared length is its leverage.
 
+    A row has at most one absorbed column of each run, so those of a run share one coordinate.
+    """
+    (diagonal, factor), layout = design.inverse(), design.moments.layout
+    runs, run_of = design.encoder.blocks(), np.zeros(layout.width, np.int64)
+    for number, run in enumerate(runs, start=1):
+        run_of[layout.columns(*run)] = number
+    dense, (absorbed,) = Sparse.from_dense(factor), diagonal.nonzero()
+    whitening = Sparse.of(
+        (len(factor), factor.shape[1] + len(runs) + 1),
+        (dense.rows, dense.columns, dense.values),
+        (absorbed, factor.shape[1] + run_of[design.columns[absorbed]], np.sqrt(diagonal[absorbed])),
+    )
+    return design.moments.recipe.take(columns=design.columns) @ whitening
 
-def _standard_errors(design: Design, weighted: np.ndarray) -> list[tuple[float, float]]:
-    fit = design.solution
-    width = len(fit.slopes) + 1
 
-    # With centred features, XᵀX is block-diagonal and its inverse is known accurately.
-    centring = np.eye(width)
-    centring[0, 1:] = -fit.feature_means
-    bread = np.zeros((width, width))
-    bread[0, 0], bread[1:, 1:] = 1 / fit.n_rows, fit.equations.inverse()
+def _unit_variances(design: Design) -> np.ndarray:
+    """The variances of the intercept and the slopes, if the residuals had variance 1."""
+    (diagonal, factor), reported = design.inverse(), design.to_features
+    of_absorbed = reported.with_values(reported.values**2) @ diagonal
+    return of_absorbed + np.square(reported @ factor).sum(axis=1)
 
-    freedom = fit.n_rows - width
-    classical = bread * weighted[0, 0] / freedom
-    robust = bread @ (centring.T @ weighted @ centring) @ bread * fit.n_rows / freedom
 
-    reported = design.to_features @ centring
-    variances = [np.diag(reported @ spread @ reported.T) for spread in (classical, robust)]
-    return list(zip(*np.sqrt(np.maximum(variances, 0.0)).tolist()))
+def _residual_weighted_products(training: TrainingSet, design: Design) -> Products:
+    """``Xᵀ diag(e²) X`` for the layout X and the design's residuals e."""
+    layout = training.summary.layout
+    expand = layout.expander()
+    residuals = layout.multiplier(layout.residual_weights([design.model()]))
+
+    def times_residual(batch: pa.RecordBatch) -> tuple[np.ndarray, list[Block]]:
+        folds, blocks = expand(batch)
+        weights = residuals(blocks)
+        return folds, [Block(block.starts, block.values * weights) for block in blocks]
+
+    by_fold = sum_products(training.rows, times_residual, layout.width)
+    return Products.total(layout.width, by_fold.values())
+
+
+def _standard_errors(design: Design, weighted: Products) -> list[tuple[float, float]]:
+    """A coefficient's row of the inverse is a sparse part plus a narrow one times the factor."""
+    (diagonal, factor), reported = design.inverse(), design.to_features
+    sparse = reported.with_values(reported.values * diagonal[reported.columns])
+    sparse, narrow = sparse.where(sparse.values != 0), reported @ factor
+
+    # Like the fit, this cancels too many digits for doubles if one row holds an absurd value.
+    with localcontext(PRECISE):
+        meat = design.moments.precise_products(design.columns, weighted)
+        half = meat @ decimals(factor)
+        middle = (decimals(factor).T @ half).astype(float)
+    robust = (narrow * (narrow @ middle + 2 * (sparse @ half.astype(float)))).sum(axis=1)
+
+    absorbed = np.flatnonzero(diagonal)
+    meat, sparse = meat.take(absorbed, absorbed), sparse.take(columns=absorbed)
+    robust += sparse.row_products(sparse @ meat.with_values(meat.values.astype(float)))
+
+    n_rows = design.moments.n_rows
+    freedom = n_rows - len(design.columns)
+    variances = [_unit_variances(design) * design.squared_error, robust * n_rows]
+    return list(zip(*np.sqrt(np.maximum(variances, 0.0) / freedom).tolist()))

@@ -1,140 +1,135 @@
-"""One wide matrix of which every model's features, in every fold, are linear combinations.
+"""One wide, sparse matrix of which every model's features, in every fold, are linear combinations.
 
 Imputation and encoding differ from fold to fold, but only linearly. The layout has a dummy for
-every level, and two columns for every numeric term: its distance from a fixed centre (0 at a gap)
-and a 0/1 gap flag. Filling gaps with any median is then::
+every level, and two columns for every numeric term: its value (0 at a gap) and a 0/1 gap flag.
+Filling gaps with any median is then::
 
-    filled = distance + (median - centre) * gap + centre
+    filled = value + median * gap
 
-So the layout's cross-products, summed once per fold, serve all models and all folds. The centres
-lie near the medians, which keeps those sums accurate.
+So the layout's cross-products, summed once per fold, serve all models and all folds.
+
+The columns come in groups: one for all rows, and one for the rows of each level. A group starts
+with its 0/1 *head*, which for all rows is the constant 1. Then follow the value and the gap flag of
+each of its terms: all terms for the first group, and for a level those crossed with its field.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plumbline.operators.gram import Expander, as_matrix
-from plumbline.regression.encoding import Feature
+from plumbline.operators.exact_products import Block, Expander, Products
+from plumbline.operators.gram import as_matrix
+from plumbline.operators.sparse import Sparse
 from plumbline.regression.model import LinearModel
 from plumbline.regression.spec import ModelSpec
 
-_ONE, _DISTANCE, _GAP = "one", "distance", "gap"
-
 
 class Layout:
-    """The columns of the wide matrix. Column 0 is the constant 1.
+    """The columns of the wide matrix. Throughout, the field ``None`` stands for all rows.
 
     Args:
         spec: Every term that any model will use, and the target as one more numeric term.
-        centres: A typical value of each numeric term; 0 is taken where there is none.
-        levels: All levels of each categorical field in the rows to be expanded.
+        levels: All levels of each categorical field in the rows to be expanded, sorted.
+
+    Attributes:
+        terms: The numeric terms in each field's groups.
+        heads: For each column, the head of its group.
     """
 
-    def __init__(
-        self, spec: ModelSpec, centres: Mapping[str, float], levels: Mapping[str, Sequence[str]]
-    ) -> None:
+    def __init__(self, spec: ModelSpec, levels: Mapping[str, Sequence[str]]) -> None:
         self.spec = spec
-        self.centres = {term.name: centres.get(term.name, 0.0) for term in spec.numeric}
         self.levels = {field: list(levels[field]) for field in spec.categorical}
+        self.terms = {None: [term.name for term in spec.numeric]}
+        for field in spec.categorical:
+            self.terms[field] = [cross.term for cross in spec.crosses if cross.field == field]
+
+        self.width, self._heads, heads = 0, {}, []
+        for field, terms in self.terms.items():
+            n_groups, size = 1 if field is None else len(self.levels[field]), 1 + 2 * len(terms)
+            self._heads[field] = self.width + size * np.arange(n_groups)
+            heads.append(self._heads[field].repeat(size))
+            self.width += size * n_groups
+        self.heads = np.concatenate(heads)
+        self._numbers = {
+            field: {level: number for number, level in enumerate(own)}
+            for field, own in self.levels.items()
+        }
 
-        columns = [(_ONE, Feature())]
-        columns += [(part, Feature(term)) for part in (_DISTANCE, _GAP) for term in self.centres]
-        for field, field_levels in self.levels.items():
-            columns += [(_ONE, Feature(None, field, level)) for level in field_levels]
-        for field, term in spec.crosses:
-            for part in (_DISTANCE, _GAP):
-                columns += [(part, Feature(term, field, level)) for level in self.levels[field]]
-        self._index = {column: position for position, column in enumerate(columns)}
-
-    @property
-    def width(self) -> int:
-        """The number of columns."""
-        return len(self._index)
-
-    def position_of(self, feature: Feature) -> int:
-        """The column that holds a dummy, or a numeric term's distance from its centre."""
-        return self._index[_ONE if feature.term is None else _DISTANCE, feature]
+    def columns(self, term: str | None = None, field: str | None = None) -> np.ndarray:
+        """In each group of ``field``, the value of ``term`` or else the head."""
+        return self._heads[field] + (0 if term is None else 1 + 2 * self.terms[field].index(term))
 
     def expander(self) -> Expander:
-        """A function for tasks that turns a batch of packed rows into one block per fold."""
-        width, terms = self.width, list(self.centres)
-        centres = np.array(list(self.centres.values()))
-
-        # All fields' levels are looked up at once; column_of[field, word] is the dummy's column.
-        words = {word: at for at, word in enumerate(dict.fromkeys(chain(*self.levels.values())))}
-        known_words, fields = pa.array(list(words), pa.string()), np.arange(len(self.levels))
-        column_of = np.zeros((len(fields), len(words)), dtype=np.intp)
-        for at, (field, levels) in enumerate(self.levels.items()):
-            for level in levels:
-                column_of[at, words[level]] = self._index[_ONE, Feature(None, field, level)]
-
-        # Each crossed column copies a term's column, and lies a fixed distance after its dummy.
-        crossed = {
-            (
-                self.spec.categorical.index(field),
-                self._index[part, Feature(term)],
-                position - self._index[_ONE, Feature(None, field, level)],
-            )
-            for (part, (term, field, level)), position in self._index.items()
-            if term is not None and field is not None
-        }
-
-        def block_of(values: np.ndarray, dummies: np.ndarray) -> np.ndarray:
-            gaps, rows = ~np.isfinite(values), np.arange(len(values))
-            block = np.zeros((len(values), width))
-            block[:, 0] = 1.0
-            distances = np.where(gaps, 0.0, values - centres)
-            block[:, 1 : 1 + 2 * len(terms)] = np.hstack([distances, gaps])
-            block[rows[:, None], dummies] = 1.0
-            for field, source, distance in crossed:
-                block[rows, dummies[:, field] + distance] = block[:, source]
-            return block
-
-        def expand(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            folds, values = batch["fold"].to_numpy(), as_matrix(batch["values"])
-            found = pc.index_in(batch["levels"].flatten(), value_set=known_words).to_numpy()
-            dummies = column_of[fields, found.reshape(batch.num_rows, len(fields))]
-            for fold in np.unique(folds):
-                own = np.flatnonzero(folds == fold)
-                yield int(fold), block_of(values[own], dummies[own])
+        """A function for tasks that turns a batch of packed rows into one block per field."""
+        vocabularies = [pa.array(own, pa.large_string()) for own in self.levels.values()]
+        heads = [self._heads[field] for field in self.levels]
+        copied = [
+            [0, *(self.columns(term)[0] + part for term in self.terms[field] for part in (0, 1))]
+            for field in self.levels
+        ]
+
+        def expand(batch: pa.RecordBatch) -> tuple[np.ndarray, list[Block]]:
+            values = as_matrix(batch["values"])
+            gaps = ~np.isfinite(values)
+            shared = np.ones((len(values), 1 + 2 * values.shape[1]))
+            shared[:, 1::2], shared[:, 2::2] = np.where(gaps, 0.0, values), gaps
+
+            blocks = [Block(np.zeros(len(values), np.int64), shared)]
+            for at, vocabulary in enumerate(vocabularies):
+                numbers = pc.index_in(pc.list_element(batch["levels"], at), vocabulary).to_numpy()
+                blocks.append(Block(heads[at][numbers], shared[:, copied[at]]))
+            return batch["fold"].to_numpy(), blocks
 
         return expand
 
-    def recipe(self, features: Sequence[Feature], medians: Mapping[str, float]) -> np.ndarray:
-        """The matrix R for which ``wide @ R`` holds ``features``, filled with ``medians``."""
-        recipe = np.zeros((self.width, len(features)))
-        for slot, feature in enumerate(features):
-            term, field, level = feature
-            one = self._index[_ONE, (None, field, level)]
-            if term is None:
-                recipe[one, slot] = 1.0
-            else:
-                centre = self.centres[term]
-                recipe[one, slot] = centre
-                recipe[self._index[_DISTANCE, feature], slot] = 1.0
-                recipe[self._index[_GAP, feature], slot] = medians.get(term, centre) - centre
-        return recipe
-
-    def residual_weights(self, model: LinearModel) -> np.ndarray:
-        """The vector w for which ``wide @ w`` is each row's target less the model's prediction."""
-        columns = [Feature(), *model.encoder.features(), Feature(model.target)]
-        recipe = self.recipe(columns, model.encoder.medians)
-        return recipe[:, -1] - recipe[:, :-1] @ [model.intercept, *model.coefficients]
-
-    def adopt(self, products: np.ndarray, source: Layout) -> np.ndarray:
-        """Restate cross-products summed in ``source``, which has other centres and fewer levels."""
-        change = np.zeros((source.width, self.width))
-        for (part, feature), position in source._index.items():
-            own = self._index[part, feature]
-            change[position, own] = 1.0
-            if part == _DISTANCE:
-                moved = source.centres[feature.term] - self.centres[feature.term]
-                change[source._index[_ONE, feature._replace(term=None)], own] = moved
-                change[source._index[_GAP, feature], own] = -moved
-        return change.T @ products @ change
+    def multiplier(self, weights: Sparse) -> Callable[[Sequence[Block]], np.ndarray]:
+        """A function for tasks that multiplies expanded rows by ``weights``.
+
+        For each field it carries only those columns of the weights that use the field.
+        """
+        tables = []
+        for field, heads in self._heads.items():
+            size = 1 + 2 * len(self.terms[field])
+            own = weights.take((heads[:, None] + np.arange(size)).ravel())
+            used = np.arange(weights.shape[1]) if field is None else np.unique(own.columns)
+            table = own.take(columns=used).dense().reshape(len(heads), size, len(used))
+            tables.append((heads, used, np.ascontiguousarray(table.transpose(1, 2, 0))))
+
+        def multiply(blocks: Sequence[Block]) -> np.ndarray:
+            product = tables[0][2][:, :, 0].T @ blocks[0].values.T
+            for block, (heads, used, table) in zip(blocks[1:], tables[1:]):
+                if len(used):
+                    numbers = heads.searchsorted(block.starts)
+                    for by_level, values in zip(table, block.values.T):
+                        product[used] += by_level.take(numbers, axis=1) * values
+            return product.T
+
+        return multiply
+
+    def residual_weights(self, models: Sequence[LinearModel]) -> Sparse:
+        """For each model, the column w for which ``wide @ w`` is the target less the prediction."""
+        parts = []
+        for at, model in enumerate(models):
+            weights = np.zeros(self.width)
+            weights[0], weights[self.columns(model.target)] = -model.intercept, 1.0
+            for (term, field), effects in model.effects().items():
+                numbers = [0] if field is None else [self._numbers[field][one] for one in effects]
+                columns = self.columns(term, field)[numbers]
+                weights[columns] = np.negative(list(effects.values()))
+                if term is not None:
+                    weights[columns + 1] = weights[columns] * model.encoder.medians[term]
+            (used,) = weights.nonzero()
+            parts.append((used, at, weights[used]))
+        return Sparse.of((self.width, len(models)), *parts)
+
+    def adopt(self, products: Products, source: Layout) -> Products:
+        """Restate cross-products summed in ``source``, which has the same terms but fewer levels."""
+        moves = np.zeros(source.width, np.int64)
+        for field, levels in source.levels.items():
+            numbers = [self._numbers[field][level] for level in levels]
+            moves[source._heads[field]] = self._heads[field][numbers] - source._heads[field]
+        return products.moved(np.arange(source.width) + moves[source.heads], self.width)

@@ -1,14 +1,19 @@
-"""A fitted model, which scores rows with one Spark SQL expression."""
+"""A fitted model, which scores rows with Spark SQL alone.
+
+A field with few levels becomes part of one expression. The effects of a field with many are joined
+from a table, whose size is measured first.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
+from plumbline.operators.lookup import attach_numbers
 from plumbline.regression.encoding import Encoder
 from plumbline.regression.spec import ModelSpec
 from plumbline.runtime import local_frame
@@ -38,18 +43,27 @@ class LinearModel:
     rank: int
     cv_mae: float | None = None
 
+    @classmethod
+    def untrained(cls, spec: ModelSpec, target: str) -> LinearModel:
+        """What is left of ``spec`` without a training row: no feature, and null predictions."""
+        return cls(Encoder(spec, {}, dict.fromkeys(spec.categorical, ())), target, (), 0.0, 0, 0)
+
     @property
     def spec(self) -> ModelSpec:
         """The declared terms."""
         return self.encoder.spec
 
-    def prediction(self) -> Column:
-        """The prediction for a raw row, whatever gaps or unseen levels it has."""
-        return F.expr(_prediction([self], pick=lambda literals: literals[0]))
+    def effects(self) -> dict[tuple[str | None, str | None], dict[str | None, float]]:
+        """The coefficients of each (term, field) by level, which is ``None`` without a field."""
+        coefficients = iter(self.coefficients)
+        return {
+            (term, field): dict(zip(self.encoder.dummies(field) if field else [None], coefficients))
+            for term, field in self.encoder.blocks()
+        }
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``."""
-        return rows.withColumn("prediction", self.prediction())
+    def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the prediction for each raw row, whatever gaps or unseen levels it has."""
+        return _predict(rows, [self], "0" if self.n_rows else "int(NULL)", name)
 
     def predict_range(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` with ``low`` and ``high``, one cross-validated MAE to either side.
@@ -67,18 +81,21 @@ class LinearModel:
         scored = self.predict(rows.withColumn("actual", F.expr(sql.finite(self.target))))
         return scored.withColumn("residual", F.col("actual") - F.col("prediction"))
 
-    def marginal_effect(self, field: str) -> Column:
-        """What one more unit of a numeric field adds to a row's prediction, through all its terms.
+    def marginal_effects(self, rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+        """Add, under each name, what one more unit of its numeric field adds through all terms.
 
         It uses the row's own values, and is null if one that it needs is missing.
         """
-        weights = _weights([self], pick=lambda literals: literals[0])
-        parts = ["0D"]
-        for term in self.spec.numeric:
-            if field in term.factors:
-                power = term.factors.count(field)
-                parts.append(f"{weights[term.name]} * {power} * {term.over(field).filled()}")
-        return F.expr(" + ".join(parts))
+        extended, weights = _weights(rows, [self], "0", self.spec.crosses)
+        effects = {}
+        for name, field in fields.items():
+            parts = [
+                f"{weights[term.name]} * {term.factors.count(field)} * {term.over(field).filled()}"
+                for term in self.spec.numeric
+                if field in term.factors
+            ]
+            effects[name] = F.expr(" + ".join(["0D", *parts]))
+        return extended.withColumns(effects).drop(*extended.columns[len(rows.columns) :])
 
     def named_coefficients(self) -> list[tuple[str, float]]:
         """The intercept and then every encoded feature, by name."""
@@ -111,50 +128,54 @@ class LinearModel:
         return local_frame(spark, entries, schema)
 
 
-def prediction_by_fold(models: Mapping[int, LinearModel], fold: str) -> Column:
+def predict_by_fold(
+    rows: DataFrame, models: Mapping[int, LinearModel], fold: str, name: str = "prediction"
+) -> DataFrame:
     """Score each row with the model for its fold; null where there is none.
 
     The models share one specification, so they share one expression too, in which only the
     constants are looked up by fold.
     """
     if not models:
-        return F.lit(None).cast("double")
+        return rows.withColumn(name, F.lit(None).cast("double"))
     slot = f"CASE {sql.quote(fold)} "
     slot += "".join(f"WHEN {label:d} THEN {at} " for at, label in enumerate(models)) + "END"
-    fits = list(models.values())
-    return F.expr(_prediction(fits, pick=lambda literals: f"get({sql.array(literals)}, {slot})"))
+    return _predict(rows, list(models.values()), slot, name)
 
 
-def _prediction(models: Sequence[LinearModel], pick: Callable[[list[str]], str]) -> str:
-    """The prediction as SQL. ``pick`` chooses among the models' versions of each constant."""
-    weights = _weights(models, pick)
+def _predict(rows: DataFrame, models: Sequence[LinearModel], slot: str, name: str) -> DataFrame:
+    """Add the prediction of the model whose position the SQL expression ``slot`` gives."""
+    spec = models[0].spec
+    by_level = [*((field, None) for field in spec.categorical), *spec.crosses]
+    extended, weights = _weights(rows, models, slot, by_level)
     parts = [weights[None]]
-    for term in models[0].spec.numeric:
-        median = pick([sql.number(model.encoder.medians.get(term.name, 0.0)) for model in models])
-        parts.append(f"{weights[term.name]} * {term.filled(median)}")
-    return " + ".join(parts)
+    for term in spec.numeric:
+        medians = sql.numbers(model.encoder.medians.get(term.name, 0.0) for model in models)
+        parts.append(f"{weights[term.name]} * {term.filled(f'get({medians}, {slot})')}")
+    scored = extended.withColumn(name, F.expr(" + ".join(parts)))
+    return scored.drop(*extended.columns[len(rows.columns) :])
 
 
 def _weights(
-    models: Sequence[LinearModel], pick: Callable[[list[str]], str]
-) -> dict[str | None, str]:
+    rows: DataFrame,
+    models: Sequence[LinearModel],
+    slot: str,
+    by_level: Sequence[tuple[str, str | None]],
+) -> tuple[DataFrame, dict[str | None, str]]:
     """A row's slope for each numeric term and, under ``None``, its intercept, as SQL.
 
-    Each is a constant plus whatever the row's levels add to it.
+    Each is a constant plus whatever the row's levels add to it, for each (field, term) of
+    ``by_level``. The SQL is valid on the rows that are returned with it.
     """
-    tables = []
-    for model in models:
-        table = {(None, None): {None: model.intercept}}
-        for (term, field, level), value in zip(model.encoder.features(), model.coefficients):
-            table.setdefault((term, field), {})[level] = value
-        tables.append(table)
-
-    spec = models[0].spec
-    parts = {
-        term: [pick([sql.number(table.get((term, None), {}).get(None, 0.0)) for table in tables])]
-        for term in (None, *(term.name for term in spec.numeric))
-    }
-    for field, term in [*((field, None) for field in spec.categorical), *spec.crosses]:
-        by_level = pick([sql.numbers_by_text(table.get((term, field), {})) for table in tables])
-        parts[term].append(f"coalesce(try_element_at({by_level}, {sql.level(field)}), 0D)")
-    return {term: f"({' + '.join(summands)})" for term, summands in parts.items()}
+    tables = [model.effects() | {(None, None): {None: model.intercept}} for model in models]
+    parts = {}
+    for term in (None, *(term.name for term in models[0].spec.numeric)):
+        constants = sql.numbers(table.get((term, None), {}).get(None, 0.0) for table in tables)
+        parts[term] = [f"get({constants}, {slot})"]
+    for field, term in by_level:
+        effects = [table.get((term, field), {}) for table in tables]
+        levels = dict.fromkeys(level for own in effects for level in own)
+        numbers = {level: [own.get(level, 0.0) for own in effects] for level in levels}
+        rows, found = attach_numbers(rows, field, numbers)
+        parts[term].append(f"coalesce(get({found}, {slot}), 0D)")
+    return rows, {term: f"({' + '.join(summands)})" for term, summands in parts.items()}

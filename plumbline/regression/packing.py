@@ -29,8 +29,3 @@ def pack(
         F.expr(f"CAST({values} AS ARRAY<DOUBLE>) AS values"),
         F.expr(f"CAST({levels} AS ARRAY<STRING>) AS levels"),
     )
-
-
-def packed_row_bytes(spec: ModelSpec) -> int:
-    """About how much memory one packed row takes, if its levels are short."""
-    return 72 + 8 * len(spec.numeric) + 20 * len(spec.categorical)

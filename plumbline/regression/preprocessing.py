@@ -1,65 +1,52 @@
 """Learn medians and levels for all rows and for every fold's training rows, in shared passes.
 
-Throughout, ``held_out`` names the fold to leave out, and ``None`` leaves out nothing.
+Throughout, ``held_out`` names the fold to leave out, and ``None`` leaves out nothing. If the folds
+are ``chronological``, all later ones are left out with it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from plumbline.functions import sql
 from plumbline.functions.terms import Term
+from plumbline.operators.levels import by_level
+from plumbline.operators.melt import label
+from plumbline.operators.numbering import row_numbers
 from plumbline.operators.rank_search import RankSearch, Series, quantile_ranks
 from plumbline.regression.encoding import Encoder
-from plumbline.regression.packing import pack, packed_row_bytes
+from plumbline.regression.packing import pack
 from plumbline.regression.spec import ModelSpec, combine
-from plumbline.runtime import (
-    TooLargeError,
-    cached_if_it_fits,
-    collect_small,
-    concurrently,
-    local_frame,
-)
+from plumbline.runtime import cached, checkpoint, concurrently, local_frame
 
-#: The most (field, level, fold) combinations that a model's vocabulary may hold.
-MAX_LEVEL_COUNTS = 500_000
 
-#: The most folds that a ready-made fold column may have.
-MAX_FOLDS = 2_000
+class Vocabulary:
+    """The folds and levels of packed rows, found in one pass.
 
+    It holds each level once, as a model must. The first and the last fold in which a level occurs
+    are enough to tell which training sets have it.
+    """
 
-class Vocabulary:
-    """How many packed rows each fold has, in all and at each level. It takes one pass."""
+    def __init__(
+        self, packed: DataFrame, fields: Sequence[str], chronological: bool = False
+    ) -> None:
+        spans = _level_spans(packed).toArrow().sort_by("level")
+        of_folds = spans.filter(pc.field("position") == len(fields))
+        if of_folds["first"].null_count:
+            raise ValueError("Every row needs a fold, but some folds are null.")
+        self.fold_sizes = dict(zip(of_folds["first"].to_pylist(), of_folds["n"].to_pylist()))
 
-    def __init__(self, packed: DataFrame, fields: Sequence[str]) -> None:
-        counts = (
-            packed.selectExpr("fold", "posexplode_outer(levels) AS (position, level)")
-            .groupBy("fold", "position", "level")
-            .count()
-        )
-        self.fold_sizes: Counter[int] = Counter()
-        self._counts: dict[tuple[str, int], Counter[str]] = {}
-        self._totals: dict[str, Counter[str]] = {field: Counter() for field in fields}
-
-        for fold, position, level, count in collect_small(counts, MAX_LEVEL_COUNTS, "levels"):
-            if fold is None:
-                raise ValueError("Every row needs a fold, but some folds are null.")
-            if position in (0, None):
-                self.fold_sizes[fold] += count
-            if position is not None:
-                self._counts.setdefault((fields[position], fold), Counter())[level] = count
-                self._totals[fields[position]][level] += count
-
-        if len(self.fold_sizes) > MAX_FOLDS:
-            raise TooLargeError(f"There are more than {MAX_FOLDS:,} folds.")
-        self._levels = {
-            (field, held_out): sorted(totals - self._counts.get((field, held_out), Counter()))
-            for field, totals in self._totals.items()
-            for held_out in (None, *self.fold_sizes)
-        }
+        self._chronological, self._spans = chronological, {}
+        for position, field in enumerate(fields):
+            own = spans.filter(pc.field("position") == position)
+            self._spans[field] = [own[name].to_numpy() for name in ("level", "first", "last")]
 
     @property
     def folds(self) -> list[int]:
@@ -67,28 +54,28 @@ class Vocabulary:
         return sorted(self.fold_sizes)
 
     def levels(self, field: str, held_out: int | None = None) -> list[str]:
-        """A field's training levels. Code point order is the same as UTF-8 byte order."""
-        return self._levels[field, held_out]
-
-    def n_unseen(self, field: str, fold: int) -> int:
-        """How many rows of ``fold`` have a level that no other fold has."""
-        counts = self._counts[field, fold]
-        return sum(count for level, count in counts.items() if count == self._totals[field][level])
+        """A field's training levels, in UTF-8 byte order."""
+        levels, first, last = self._spans[field]
+        if held_out is None:
+            return levels.tolist()
+        later = np.zeros(len(levels), bool) if self._chronological else last > held_out
+        return levels[(first < held_out) | later].tolist()
 
 
 class Medians:
-    """The training medians of packed terms: estimates at first, exact after :meth:`finish`."""
-
-    def __init__(self, packed: DataFrame, terms: Sequence[Term], folds: Sequence[int] = ()) -> None:
+    """The exact training medians of packed terms."""
+
+    def __init__(
+        self,
+        packed: DataFrame,
+        terms: Sequence[Term],
+        folds: Sequence[int] = (),
+        chronological: bool = False,
+    ) -> None:
         self._column_of = {term.name: column for column, term in enumerate(terms)}
-        self._search = RankSearch(
-            packed, "values", len(terms), quantile_ranks(0.5), fold="fold", folds=folds
-        )
-
-    def finish(self) -> Medians:
-        """Run the remaining passes."""
+        splits = {"fold": "fold", "folds": folds, "chronological": chronological}
+        self._search = RankSearch(packed, "values", len(terms), quantile_ranks(0.5), **splits)
         self._search.finish()
-        return self
 
     def of(self, terms: Iterable[Term], held_out: int | None = None) -> dict[str, float]:
         """The median of each of ``terms`` that has a value in the training rows."""
@@ -119,55 +106,101 @@ class Preprocessing:
         return Encoder(spec, self.medians.of(spec.numeric, held_out), levels)
 
 
-def learn_encoders(rows: DataFrame, specs: Sequence[ModelSpec]) -> list[Encoder]:
-    """Learn each model's exact medians and levels from all of ``rows``."""
-    union = combine("all", specs)
-    packed = pack(rows, union)
+def learn_encoder(rows: DataFrame, spec: ModelSpec) -> Encoder:
+    """Learn one model's exact medians and levels from all of ``rows``."""
+    packed = pack(rows, spec)
     vocabulary, medians = concurrently(
         rows.sparkSession,
-        lambda: Vocabulary(packed, union.categorical),
-        lambda: Medians(packed, union.numeric).finish(),
+        lambda: Vocabulary(packed, spec.categorical),
+        lambda: Medians(packed, spec.numeric),
     )
-    return [Preprocessing(vocabulary, medians).encoder(spec) for spec in specs]
+    return Preprocessing(vocabulary, medians).encoder(spec)
 
 
-def learn_encoder(rows: DataFrame, spec: ModelSpec) -> Encoder:
-    """Learn one model's exact medians and levels from all of ``rows``."""
-    return learn_encoders(rows, [spec])[0]
+def feature_catalog(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
+    """The ``slot``, name, term and level of every feature that each model learns from ``rows``.
 
+    The levels are numbered on Spark, so there may be any number of them.
+    """
+    spark, union = rows.sparkSession, combine("all", specs)
+    present = sql.array(f"count({term.filled()})" for term in union.numeric)
+    n_values = dict(zip(union.term_names, rows.groupBy().agg(F.expr(present)).first()[0]))
+    if union.categorical:
+        known = by_level(rows, union.categorical).distinct()
+        numbered = row_numbers(known, ["field"], ["level_name"], "place").where("place > 1")
+        dummies = checkpoint(label(numbered, "field", union.categorical))
+        widths = dict(dummies.groupBy("field").count().collect())
+
+    entries, of_levels = [], []
+    for spec in specs:
+        filled, slot = {name: 0.0 for name, n in n_values.items() if n}, 0
+        for term, field in Encoder(spec, filled, {}).blocks():
+            if field is None:
+                entries.append((spec.name, slot, term, term, None))
+            else:
+                of_levels.append((spec.name, slot, field, term))
+            slot += 1 if field is None else widths.get(field, 0)
 
-def feature_catalog(spark: SparkSession, encoders: Iterable[Encoder]) -> DataFrame:
-    """The position, name, term and level of every encoded feature of each model."""
-    entries = [
-        (encoder.spec.name, slot, feature.name, feature.term or feature.field, feature.level)
-        for encoder in encoders
-        for slot, feature in enumerate(encoder.features())
-    ]
     schema = "model string, slot int, feature string, term string, level_name string"
-    return local_frame(spark, entries, schema)
+    parts = [local_frame(spark, entries, schema)]
+    if of_levels:
+        runs = local_frame(spark, of_levels, "model string, slot int, field string, term string")
+        # The broadcast has one row per declared term.
+        parts.append(
+            dummies.join(F.broadcast(runs), "field").selectExpr(
+                "model",
+                "CAST(slot + place - 2 AS INT)",
+                "concat_ws('_x_', concat(field, '_', level_name), term)",
+                "coalesce(term, field)",
+                "level_name",
+            )
+        )
+    return reduce(DataFrame.union, parts)
 
 
 def audit_folds(rows: DataFrame, spec: ModelSpec, folds: Column) -> DataFrame:
     """What each fold's training rows teach each term, and how many held-out rows that affects.
 
     A numeric term reports its ``fill_value`` and the held-out gaps. A categorical one reports its
-    ``n_levels``, its ``dropped_level`` and the held-out rows whose level training never saw.
+    ``n_levels``, its ``dropped_level`` and the held-out rows whose level training never saw. Levels
+    are tallied on Spark, by the one fold that has them if there is just one.
     """
-    with cached_if_it_fits(pack(rows, spec, folds), packed_row_bytes(spec)) as packed:
-        vocabulary = Vocabulary(packed, spec.categorical)
-        medians = Medians(packed, spec.numeric, vocabulary.folds).finish()
+    with cached(pack(rows, spec, folds)) as packed:
+        tallies = (
+            _level_spans(packed)
+            .groupBy("position", F.expr("IF(first = last, first, NULL) AS only_in"))
+            .agg(*map(F.expr, ["count(*) AS n_levels", "sum(n) AS n", "min(level) AS least"]))
+            .collect()
+        )
+        fold_sizes = {one.only_in: one.n for one in tallies if one.position == len(spec.categorical)}
+        medians = Medians(packed, spec.numeric, list(fold_sizes))
 
     entries = []
-    for fold in vocabulary.folds:
-        encoder = Preprocessing(vocabulary, medians).encoder(spec, fold)
+    for fold, size in fold_sizes.items():
+        fills = medians.of(spec.numeric, fold)
         for term in spec.numeric:
-            n_gaps = vocabulary.fold_sizes[fold] - medians.n_values(term, fold)
-            entries.append((fold, term.name, encoder.medians.get(term.name), None, None, n_gaps))
-        for field, levels in encoder.levels.items():
-            n_unseen = vocabulary.n_unseen(field, fold)
-            entries.append((fold, field, None, len(levels), min(levels, default=None), n_unseen))
+            n_gaps = size - medians.n_values(term, fold)
+            entries.append((fold, term.name, fills.get(term.name), None, None, n_gaps))
+        for position, field in enumerate(spec.categorical):
+            own = [tally for tally in tallies if tally.position == position]
+            seen = [tally for tally in own if tally.only_in != fold]
+            n_levels = sum(tally.n_levels for tally in seen)
+            dropped = min((tally.least for tally in seen), default=None)
+            n_unseen = sum(tally.n for tally in own if tally.only_in == fold)
+            entries.append((fold, field, None, n_levels, dropped, n_unseen))
     schema = (
         "fold int, term string, fill_value double, n_levels int, dropped_level string, "
         "n_affected bigint"
     )
     return local_frame(rows.sparkSession, entries, schema)
+
+
+def _level_spans(packed: DataFrame) -> DataFrame:
+    """Each level's row count and first and last fold. The fold itself is one more field."""
+    return (
+        packed.selectExpr(
+            "fold", "posexplode(array_append(levels, string(fold))) AS (position, level)"
+        )
+        .groupBy("position", "level")
+        .agg(*map(F.expr, ["count(*) AS n", "min(fold) AS first", "max(fold) AS last"]))
+    )

@@ -13,7 +13,7 @@ from plumbline.operators.lookup import Lookup
 from plumbline.operators.melt import label
 from plumbline.regression.spec import ModelSpec
 from plumbline.regression.validation import cross_validate
-from plumbline.runtime import TooLargeError, checkpoint
+from plumbline.runtime import checkpoint, concurrently
 
 
 def screen_terms(
@@ -21,19 +21,15 @@ def screen_terms(
 ) -> dict[str, float | None]:
     """The cross-validated MAE of a one-term model for each term of ``pool``.
 
-    All terms share the same passes if their levels fit in one layout. Otherwise the categories are
-    scored by joins, with the same result.
+    The numeric terms share the passes of one cross-validation, and the categories one join.
     """
-
-    def by_least_squares(terms: ModelSpec) -> dict[str, float | None]:
-        scores = cross_validate(rows, terms.single_terms(), target, folds)
-        return {score.spec.name: score.mae for score in scores}
-
-    try:
-        return by_least_squares(pool)
-    except TooLargeError:
-        numeric = by_least_squares(ModelSpec(pool.name, pool.numeric))
-        return numeric | _by_level_means(rows, pool.categorical, target, folds)
+    numeric = ModelSpec(pool.name, pool.numeric).single_terms()
+    scores, by_category = concurrently(
+        rows.sparkSession,
+        lambda: cross_validate(rows, numeric, target, folds),
+        lambda: _by_level_means(rows, pool.categorical, target, folds) if pool.categorical else {},
+    )
+    return {score.spec.name: score.mae for score in scores} | by_category
 
 
 def _by_level_means(

@@ -123,9 +123,9 @@ class Selection:
     summary: Summary
 
     def final_model(self) -> LinearModel:
-        """The selected model fitted on all rows, carrying its cross-validated MAE."""
+        """The selected model fitted on all rows, if any, carrying its cross-validated MAE."""
         selected = self.leaderboard.selected
-        return replace(self.summary.fit(selected.spec), cv_mae=selected.mae)
+        return replace(self.summary.try_fit(selected.spec), cv_mae=selected.mae)
 
 
 def select_model(

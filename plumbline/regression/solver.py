@@ -1,4 +1,4 @@
-"""The last, small step of a fit: solving the normal equations that Spark has summed.
+"""Small, dense normal equations, as Spark sums them for each group or for a few slopes.
 
 Raw squares of years and areas differ by many orders of magnitude, so the equations are scaled to
 correlations first. Collinear features get the slopes of least norm in their own units.
@@ -16,8 +16,8 @@ RANK_TOLERANCE = 1e-11
 # Above this, no pivot can be rounding noise, and the slower search for the rank is skipped.
 _CLEARLY_INDEPENDENT = 1e-7
 
-# Smaller weights in a dependency between scaled features are rounding noise.
-_DEPENDENCY_NOISE = 1e-8
+#: Smaller weights in a dependency between scaled features are rounding noise.
+DEPENDENCY_NOISE = 1e-8
 
 
 class NormalEquations:
@@ -35,7 +35,7 @@ class NormalEquations:
         correlation = centred * np.outer(varies / self._scale, varies / self._scale)
 
         independent = varies.copy()
-        independent[varies] = _independent(correlation[np.ix_(varies, varies)])
+        independent[varies] = independent_columns(correlation[np.ix_(varies, varies)])
         self._basis, dependent = np.flatnonzero(independent), np.flatnonzero(~independent)
         self._core = correlation[np.ix_(self._basis, self._basis)]
 
@@ -43,7 +43,7 @@ class NormalEquations:
         self._dependencies = np.zeros((len(centred), len(dependent)))
         if len(dependent):
             weights = np.linalg.solve(self._core, correlation[np.ix_(self._basis, dependent)])
-            self._dependencies[self._basis] = np.where(abs(weights) > _DEPENDENCY_NOISE, weights, 0)
+            self._dependencies[self._basis] = np.where(abs(weights) > DEPENDENCY_NOISE, weights, 0)
             self._dependencies[dependent, np.arange(len(dependent))] = -1.0
 
     @property
@@ -51,81 +51,47 @@ class NormalEquations:
         """The number of linearly independent features."""
         return len(self._basis)
 
-    @property
-    def redundant(self) -> np.ndarray:
-        """For each feature, whether it is constant or the others determine it."""
-        return self._dependencies.any(axis=1)
-
-    def solve(self, with_target: np.ndarray, norm: np.ndarray | None = None) -> np.ndarray:
-        """The least-squares slopes, given the features' centred products with the target.
-
-        Of equally good slopes it takes those that are shortest, after multiplying by ``norm``.
-        """
+    def solve(self, with_target: np.ndarray) -> np.ndarray:
+        """The shortest least-squares slopes, given the centred products with the target."""
         scaled = np.zeros(len(self._scale))
         scaled[self._basis] = np.linalg.solve(self._core, (with_target / self._scale)[self._basis])
         slopes = scaled / self._scale
         if self._dependencies.size:
-            free = self._dependencies / self._scale[:, None]
+            involved = self._dependencies.any(axis=1)
+            free = (self._dependencies / self._scale[:, None])[involved]
             free /= np.linalg.norm(free, axis=0)
-            norm = np.eye(len(slopes)) if norm is None else norm
-            involved = norm[(norm @ free).any(axis=1)]
-            slopes -= free @ np.linalg.lstsq(involved @ free, involved @ slopes, rcond=None)[0]
+            slopes[involved] -= free @ np.linalg.lstsq(free, slopes[involved], rcond=None)[0]
         return slopes
 
-    def inverse(self) -> np.ndarray:
-        """The inverse of the centred cross-products, with zeros for dependent features."""
-        inverse = np.zeros((len(self._scale),) * 2)
-        inverse[np.ix_(self._basis, self._basis)] = np.linalg.inv(self._core)
-        return inverse / np.outer(self._scale, self._scale)
-
-    def inflation(self) -> np.ndarray:
-        """Each feature's variance inflation, 1 / (1 - R²) on the others; infinite if redundant."""
-        return np.where(self.redundant, np.inf, np.diag(self.inverse()) * self._scale**2)
-
 
 class LeastSquares:
-    """A fit with an intercept.
-
-    Args:
-        products: The cross-products of the columns ``[1, features, target]``.
-        norm: See :meth:`NormalEquations.solve`.
-        magnitudes: If features are sums of parts that may cancel, the parts' sums of squares.
-    """
+    """A fit with an intercept, from the cross-products of the columns ``[1, features, target]``."""
 
-    def __init__(
-        self,
-        products: np.ndarray,
-        norm: np.ndarray | None = None,
-        magnitudes: np.ndarray | None = None,
-    ) -> None:
-        magnitudes = np.diag(products)[1:-1] if magnitudes is None else magnitudes
+    def __init__(self, products: np.ndarray) -> None:
         n_rows, sums = products[0, 0], products[0, 1:]
         means = sums / n_rows
         centred = products[1:, 1:] - np.outer(sums, means)
 
-        self.n_rows = int(n_rows)
-        self.feature_means = means[:-1]
-        self.equations = NormalEquations(centred[:-1, :-1], magnitudes)
-        self.slopes = self.equations.solve(centred[:-1, -1], norm)
-        self.intercept = float(means[-1] - self.feature_means @ self.slopes)
+        self.equations = NormalEquations(centred[:-1, :-1], np.diag(products)[1:-1])
+        self.slopes = self.equations.solve(centred[:-1, -1])
+        self.intercept = float(means[-1] - means[:-1] @ self.slopes)
         self.coefficients = np.append(self.intercept, self.slopes)
-        self.squared_error = max(float(centred[-1, -1] - self.slopes @ centred[:-1, -1]), 0.0)
 
 
-def _independent(correlation: np.ndarray) -> np.ndarray:
-    """Mark a largest set of linearly independent features, by Cholesky with pivoting."""
-    size = len(correlation)
-    if _is_clearly_independent(correlation):
+def independent_columns(products: np.ndarray) -> np.ndarray:
+    """Mark a largest independent set of columns no longer than 1, by Cholesky with pivoting."""
+    size = len(products)
+    if _is_clearly_independent(products):
         return np.ones(size, dtype=bool)
 
     chosen = np.zeros(size, dtype=bool)
-    unexplained = np.ones(size)
+    unexplained = products.diagonal().copy()
     factor = np.zeros((size, size))
     for step in range(size):
         pivot = np.argmax(np.where(chosen, -np.inf, unexplained))
         if unexplained[pivot] <= RANK_TOLERANCE:
             break
-        remainder = correlation[pivot] - factor[:step, pivot] @ factor[:step]
+        remainder = products[pivot] - factor[:step, pivot] @ factor[:step]
         factor[step] = remainder / np.sqrt(unexplained[pivot])
         unexplained -= factor[step] ** 2
         chosen[pivot] = True

@@ -1,13 +1,14 @@
 """Find out which terms earn their place, by cross-validating models with and without them.
 
 The rows are summarized once, and one more pass scores any number of trial models. A greedy search
-would need such a pass per step. But squared errors come free with the summary and usually favour
-the same term as absolute errors, so each pass also scores the steps that they foresee. A wrong
+would need such a pass per step. But squared training errors come free with a fit and usually favour
+the same term as held-out errors, so each pass also scores the steps that they foresee. A wrong
 guess costs only unused work: every pick is made on the measured MAE.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -119,13 +120,19 @@ def _score_ahead(
     summary = training.summary
     fits = {spec: summary.fit_folds(spec)}
 
-    def squared_error(trial: ModelSpec) -> float:
-        return sum(summary.squared_error(model, fold) for fold, model in fits[trial].items())
+    def fit_and_foresee(trial: ModelSpec) -> float:
+        """Generalised cross-validation (Golub, Heath and Wahba, 1979)."""
+        if trial.is_baseline:
+            fits[trial] = summary.fit_folds(trial)
+            return math.inf
+        designs = {fold: summary.design(trial, fold) for fold in summary.testable_folds}
+        fits[trial] = {fold: design.model() for fold, design in designs.items()}
+        return sum(
+            design.squared_error / (design.moments.n_rows - design.rank) ** 2
+            for design in designs.values()
+        )
 
-    trials = [spec]
     for _ in range(STEPS_PER_PASS):
-        trials = list(moves(min(trials, key=squared_error)).values())
-        if not trials:
-            break
-        fits |= {trial: summary.fit_folds(trial) for trial in trials}
+        if trials := moves(spec).values():
+            spec = min(trials, key=fit_and_foresee)
     return {score.spec: score.mae for score in score_fits(training, list(fits.items()))}

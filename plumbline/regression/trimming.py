@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from plumbline.operators.rank_search import exact_quantiles
 from plumbline.regression.fitting import fit_model
 from plumbline.regression.model import LinearModel
 from plumbline.regression.spec import ModelSpec
-from plumbline.runtime import checkpoint, local_frame
+from plumbline.runtime import checkpoint, concurrently, local_frame
 from plumbline.sources.tables import materialized
 
 
@@ -46,8 +46,8 @@ def trimmed_fit(
     """Fit, drop for good the rows whose residuals are box-plot outliers, and fit again.
 
     Every fit learns its medians and levels anew. It stops once a fit has no outliers, or after
-    ``max_fits``. Each fit's residuals are stored, so the plan does not grow with the fits
-    and a lost executor does not send the job back to the first one.
+    ``max_fits``. Each fit's residuals are stored in place of those before, so the plan does not
+    grow with the fits and a lost executor does not send the job back to the first one.
     """
     if max_fits < 1:
         raise ValueError("max_fits must be at least 1.")
@@ -59,19 +59,23 @@ def trimmed_fit(
         for number in range(1, max_fits + 1):
             model = fit_model(remaining, spec, target)
             scored = model.residuals(remaining).selectExpr(*columns, "residual")
-            scored = stored.enter_context(materialized(scored))
+            with stored.pop_all():
+                scored = stored.enter_context(materialized(scored))
             low, high = fences(*exact_quantiles(scored, "residual", [0.25, 0.75]), reach)
 
             is_inlier = F.col("residual").between(low, high)
-            n_outliers, mae = scored.agg(F.count_if(~is_inlier), F.avg(F.abs("residual"))).first()
+            found = scored.where(~is_inlier).selectExpr(sql.quote(key), f"{number} AS round_no")
+            totals = scored.agg(F.count_if(~is_inlier), F.avg(F.abs("residual")))
+            found, (n_outliers, mae) = concurrently(
+                rows.sparkSession, partial(checkpoint, found), totals.first
+            )
             history.append((number, model.n_rows, low, high, n_outliers, mae))
-            found = scored.where(~is_inlier)
-            outliers.append(found.selectExpr(sql.quote(key), f"{number} AS round_no"))
+            outliers.append(found)
             if not n_outliers:
                 break
             remaining = scored.where(is_inlier).drop("residual")
-        set_aside = checkpoint(reduce(DataFrame.union, outliers).hint("rebalance"))
 
+    set_aside = reduce(DataFrame.union, outliers).hint("rebalance")
     schema = (
         "round_no int, n_rows bigint, low_fence double, high_fence double, "
         "n_outliers bigint, mae double"

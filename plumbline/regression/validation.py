@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass
-from itertools import chain
 from statistics import fmean
 
 import numpy as np
@@ -14,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
-from plumbline.operators.gram import slices
+from plumbline.operators.exact_products import Block
+from plumbline.operators.gram import slices, sum_arrays
 from plumbline.regression.fitting import Summary, TrainingSet, summarize, training_set
-from plumbline.regression.model import LinearModel, prediction_by_fold
+from plumbline.regression.model import LinearModel, predict_by_fold
 from plumbline.regression.spec import BASELINE, ModelSpec
 from plumbline.runtime import local_frame
 
@@ -65,16 +65,22 @@ class Score:
         return _mean([fold.adj_r2 for fold in self.folds])
 
 
-def score_models(training: TrainingSet, specs: Sequence[ModelSpec]) -> list[Score]:
-    """Cross-validate ``specs`` on the training set's folds, in one pass however many they are."""
-    return score_fits(training, [(spec, training.summary.fit_folds(spec)) for spec in specs])
+def score_models(
+    training: TrainingSet, specs: Sequence[ModelSpec], folds: Sequence[int] | None = None
+) -> list[Score]:
+    """Cross-validate ``specs`` on some or all folds, in one pass however many they are."""
+    fits = [(spec, {}) for spec in specs]
+    for fold in training.summary.testable_folds if folds is None else folds:
+        for spec, models in fits:
+            models[fold] = training.summary.fit(spec, fold)
+    return score_fits(training, fits)
 
 
 def score_fits(
     training: TrainingSet, fits: Sequence[tuple[ModelSpec, Mapping[int, LinearModel]]]
 ) -> list[Score]:
     """:func:`score_models` for models that have already been fitted without each fold."""
-    summary, folds = training.summary, training.summary.testable_folds
+    summary, folds = training.summary, list(fits[0][1]) if fits else []
     errors = _error_sums(training, {fold: [models[fold] for _, models in fits] for fold in folds})
     scores = []
     for at, (spec, models) in enumerate(fits):
@@ -91,6 +97,20 @@ def cross_validate(
         return score_models(training, specs)
 
 
+def backtest(
+    rows: DataFrame, specs: Sequence[ModelSpec], target: str, periods: Column, min_train: int = 1
+) -> list[Score]:
+    """Score ``specs`` in each integer period, after learning everything from earlier periods only.
+
+    Periods with fewer than ``min_train`` earlier rows only serve for training. However many periods
+    there are, this takes the passes of a single cross-validation.
+    """
+    with training_set(rows, specs, target, periods, chronological=True) as training:
+        summary = training.summary
+        sizes = {fold: summary.training_target(fold).n_rows for fold in summary.testable_folds}
+        return score_models(training, specs, [fold for fold in sizes if sizes[fold] >= min_train])
+
+
 def fold_table(spark: SparkSession, scores: Iterable[Score]) -> DataFrame:
     """One row per model and fold, with the fields of :class:`FoldScore`."""
     entries = [(score.spec.name, *astuple(fold)) for score in scores for fold in score.folds]
@@ -144,9 +164,9 @@ def held_out_predictions(
     folded = rows.where(sql.is_finite(summary.target)).withColumns(
         {"fold": folds, "actual": F.expr(sql.double(summary.target))}
     )
-    return folded.withColumns(
-        {name: prediction_by_fold(summary.fit_folds(spec), "fold") for name, spec in specs.items()}
-    )
+    for name, spec in specs.items():
+        folded = predict_by_fold(folded, summary.fit_folds(spec), "fold", name)
+    return folded
 
 
 def cross_predict(rows: DataFrame, spec: ModelSpec, target: str, folds: Column) -> DataFrame:
@@ -161,19 +181,24 @@ def train_and_validate(
     """Fit ``spec`` once, and measure it on both sides of the split to show how much it overfits.
 
     Returns:
-        Per nonempty ``side``, ``train`` or ``validation``: ``n_rows``, ``n_features``, ``mae``,
-        ``rmse`` and ``r2``.
+        Per ``side``, ``train`` or ``validation``: ``n_rows``, ``n_features``, ``mae``, ``rmse`` and
+        ``r2``. The errors are null on a side without rows, and on both without training rows.
     """
     sides = {0: "train", 1: "validation"}
     with training_set(rows, [spec], target, is_held_out.cast("int")) as training:
-        model = training.summary.fit(spec, held_out=1)
-        errors = _error_sums(training, {side: [model] for side in sides})
-
-    entries = []
-    for (_, side), (absolute, squared) in errors.items():
-        own, n_features = training.summary.fold_target(side), len(model.coefficients)
-        mae, rmse = absolute / own.n_rows, math.sqrt(squared / own.n_rows)
-        entries.append((sides[side], own.n_rows, n_features, mae, rmse, own.r2(squared)))
+        summary = training.summary
+        models = [summary.fit(spec, held_out=1)] if 0 in summary.folds else []
+        errors = _error_sums(training, dict.fromkeys(summary.folds, models))
+
+    entries, n_features = [], sum(len(model.coefficients) for model in models)
+    for side, name in sides.items():
+        n_rows = summary.fold_target(side).n_rows if side in summary.folds else 0
+        measures = (None, None, None)
+        if (0, side) in errors:
+            absolute, squared = errors[0, side]
+            r2 = summary.fold_target(side).r2(squared)
+            measures = (absolute / n_rows, math.sqrt(squared / n_rows), r2)
+        entries.append((name, n_rows, n_features, *measures))
     schema = "side string, n_rows bigint, n_features int, mae double, rmse double, r2 double"
     return local_frame(rows.sparkSession, entries, schema)
 
@@ -188,30 +213,28 @@ def _error_sums(
     """
     if not any(models_by_fold.values()):
         return {}
-    layout = training.summary.layout
-    expand, width = layout.expander(), layout.width + max(map(len, models_by_fold.values()))
-    weights = {
-        fold: np.column_stack([layout.residual_weights(model) for model in models])
-        for fold, models in models_by_fold.items()
+    layout, folds = training.summary.layout, list(models_by_fold)
+    expand, shape = layout.expander(), (len(folds), len(models_by_fold[folds[0]]), 2)
+    residuals_in = {
+        fold: (at, layout.multiplier(layout.residual_weights(models)))
+        for at, (fold, models) in enumerate(models_by_fold.items())
     }
 
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for fold, block in chain.from_iterable(map(expand, slices(batches, width))):
-            errors = np.abs(block @ weights[fold])
-            sums = np.stack([errors.sum(axis=0), np.square(errors).sum(axis=0)])
-            totals[fold] = totals.get(fold, 0.0) + sums
-        for fold, (absolute, squared) in totals.items():
-            models = np.arange(len(absolute))
-            columns = [models, np.full_like(models, fold), absolute, squared]
-            yield pa.record_batch(columns, names=["model", "fold", "absolute", "squared"])
-
-    summed = (
-        training.rows.mapInArrow(measure, "model long, fold long, absolute double, squared double")
-        .groupBy("model", "fold")
-        .sum("absolute", "squared")
-    )
-    return {(model, fold): tuple(sums) for model, fold, *sums in summed.collect()}
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        sums = np.zeros(shape)
+        for fold_of, blocks in map(expand, slices([batch], shape[1])):
+            for fold in residuals_in.keys() & np.unique(fold_of).tolist():
+                own, (at, residuals) = np.flatnonzero(fold_of == fold), residuals_in[fold]
+                errors = np.abs(residuals([Block(*(part[own] for part in one)) for one in blocks]))
+                sums[at] += np.column_stack([errors.sum(axis=0), np.square(errors).sum(axis=0)])
+        return sums
+
+    totals = sum_arrays(training.rows, measure, shape).tolist()
+    return {
+        (model, fold): tuple(sums)
+        for fold, by_model in zip(folds, totals)
+        for model, sums in enumerate(by_model)
+    }
 
 
 def _fold_score(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -17,12 +17,18 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+#: For a session that a command starts. Spark then deletes each checkpoint once nothing refers to it.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 _METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _LARGEST_COMPILED_METHOD = 8000
 
 
 class TooLargeError(ValueError):
-    """A result that has to fit in one process, such as a model's list of levels, does not."""
+    """A result that has to fit in one process, such as a table of settings, does not."""
 
 
 def prepare_for_wide_tables(spark: SparkSession) -> None:
@@ -31,8 +37,14 @@ def prepare_for_wide_tables(spark: SparkSession) -> None:
     A stage over several dozen columns exceeds the size that HotSpot compiles, and then runs at
     less than half speed. The setting changes no result.
     """
-    if spark.conf.get(_METHOD_SIZE_SETTING, None) is None:
-        spark.conf.set(_METHOD_SIZE_SETTING, _LARGEST_COMPILED_METHOD)
+    set_defaults(spark, {_METHOD_SIZE_SETTING: _LARGEST_COMPILED_METHOD})
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
+    """Apply those of ``settings`` that the session leaves unset."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,17 +76,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached_if_it_fits(frame: DataFrame, row_bytes: int) -> Iterator[DataFrame]:
-    """Cache ``frame`` for the block, if it takes at most half of the executors' storage memory.
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep as much of ``frame`` in memory for the block as fits there.
 
-    A larger one is read from its source on every pass. That is little slower than spilling, which
-    would take several times the source's space on disk and can starve tasks of memory.
+    The other partitions are read from their source on every pass. That is little slower than
+    spilling them, which would take several times the source's space on disk.
     """
-    is_cached = frame.storageLevel != StorageLevel.NONE
-    if is_cached or frame.count() * row_bytes > _storage_memory(frame.sparkSession) / 2:
+    if frame.storageLevel != StorageLevel.NONE:
         yield frame
         return
-    frame.persist()
+    frame.persist(StorageLevel.MEMORY_ONLY)
     try:
         yield frame
     finally:
@@ -104,9 +115,3 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def _storage_memory(spark: SparkSession) -> int:
-    """The executors' bytes for caching. PySpark's own status tracker does not list executors."""
-    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
-    return sum(executor.totalOnHeapStorageMemory() for executor in executors)

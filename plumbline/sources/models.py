@@ -8,6 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from plumbline.functions.terms import Term
+from plumbline.regression.design import NoTrainingRowsError
 from plumbline.regression.encoding import Encoder
 from plumbline.regression.model import LinearModel
 from plumbline.regression.spec import ModelSpec
@@ -32,6 +33,8 @@ def load_model(spark: SparkSession, root: str) -> LinearModel:
 
 def write_model(spark: SparkSession, model: LinearModel, folder: str) -> None:
     """Add ``model`` to a version that is being written, where :func:`load_model` will find it."""
+    if not model.n_rows:
+        raise NoTrainingRowsError("A model without training rows must not replace a saved one.")
     storage.write_text(spark, f"{folder}/{_FILE_NAME}", model_to_json(model))
 
 

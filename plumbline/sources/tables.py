@@ -9,13 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plumbline.runtime import prepare_for_wide_tables
-from plumbline.sources.storage import extent, scratch_folder
-
-# A compressed table of this size keeps one core busy for longer than a task takes to start.
-_BYTES_WORTH_A_TASK = 1 << 19
-
-# Spark cannot split a Parquet row group, and row groups of this size are common.
-_ROW_GROUP_BYTES = 32 << 20
+from plumbline.sources.storage import scratch_folder
 
 _CSV_DIALECT = {
     "header": True,
@@ -42,17 +36,14 @@ def input_table(
 ) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder.
 
-    ``spread_by`` names a unique key. A small table in too few files to occupy the cores is dealt
+    ``spread_by`` names a unique key. A table of a few splits, too few to occupy the cores, is dealt
     out by it, which pays off before heavy work on each row. No other table is shuffled for this.
     """
     prepare_for_wide_tables(spark)
-    path = f"{data_dir}/{name}.parquet"
-    table = read_table(spark, path, schema=schema)
-    if spread_by is not None:
-        (n_files, size), cores = extent(spark, path), spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        if tasks > 2 * n_files and size < cores * _ROW_GROUP_BYTES:
-            table = table.repartition(tasks, spread_by)
+    table = read_table(spark, f"{data_dir}/{name}.parquet", schema=schema)
+    cores = spark.sparkContext.defaultParallelism
+    if spread_by is not None and 1 < table.select().rdd.getNumPartitions() < cores:
+        return table.repartition(cores, spread_by)
     return table
 
 

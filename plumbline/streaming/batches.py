@@ -1,9 +1,10 @@
 """Run a stream so that each micro-batch takes effect exactly once.
 
-Feeds here have no limit on lateness, so no watermark could ever expire their state. It is kept in
-Parquet beside the results rather than in the state store. Micro-batch n publishes everything it
-writes as version n of the output folder: a batch that Spark replays finds its version and is
-skipped, and one that stopped midway was never visible.
+Micro-batch n publishes everything it writes as version n of the output folder: a batch that Spark
+replays finds its version and is skipped, and one that stopped midway was never visible.
+
+Feeds here have no limit on lateness, so no watermark can expire what is known about a key. Unless
+the session names a state store, that is kept in RocksDB, which checkpoints only a batch's changes.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from plumbline.functions import sql
-from plumbline.operators.lookup import without_keys
+from plumbline.runtime import set_defaults
 from plumbline.sources.tables import read_table, write_table
 from plumbline.sources.versions import new_version, published_versions
 
-#: So many batches' appended tables are merged into one, and as many merged tables likewise.
-MERGE_EVERY = 16
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -67,84 +72,50 @@ class Batch:
         """Store this batch's table ``name`` and return it as stored."""
         return write_table(table, f"{self.folder}/{name}")
 
-    def append(self, name: str, table: DataFrame) -> DataFrame:
-        """:meth:`write` a table whose :meth:`history` later batches will read.
-
-        Now and then a batch also writes a merged copy of the latest ones, so that the history
-        spans a logarithmic number of folders however long the stream runs.
-        """
-        stored = self.write(name, table)
-        n_batches = len(self.earlier) + 1
-        if (span := _merged_span(n_batches)) > 1:
-            recent = _read(_appended_paths(self.earlier, name, start=n_batches - span), stored)
-            self.write(f"{name}_last_{span}", recent.union(stored))
-        return stored
+    def previous(self, name: str, like: DataFrame) -> DataFrame:
+        """The last batch's table ``name``, with the columns of ``like``; at first, no rows."""
+        return _read(self.earlier[-1:], name, like)
 
     def history(self, name: str, like: DataFrame) -> DataFrame:
-        """What all earlier batches have appended as ``name``, with the columns of ``like``."""
-        return _read(_appended_paths(self.earlier, name), like)
+        """The tables ``name`` of all earlier batches together. Reading them grows ever dearer."""
+        return _read(self.earlier, name, like)
 
     def accumulate(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The last batch's table ``name``, with the amounts in ``changes`` added by ``keys``."""
         amounts = [column for column in changes.columns if column not in keys]
-        previous = _read([f"{folder}/{name}" for folder in self.earlier[-1:]], changes)
-        together = previous.union(changes)
+        together = self.previous(name, changes).union(changes)
         return together.groupBy(*sql.quoted(keys)).agg(
             *(F.sum(sql.quote(amount)).alias(amount) for amount in amounts)
         )
 
-    def append_unseen(self, name: str, deliveries: DataFrame, key: str, sent_at: str) -> DataFrame:
-        """Store and return, once each, the deliveries whose ``key`` no batch has stored yet.
-
-        Deliveries with the same key are exact copies, ``sent_at`` included. So the history is read
-        only for the days that this batch spans, and Parquet statistics skip the rest.
-        """
-        time = sql.quote(sent_at)
-        span = self.rows.selectExpr(f"to_date(min({time}))", f"to_date(max({time})) + 1")
-        seen = self.history(name, deliveries).where(F.col(time).between(*span.first()))
-        return self.append(name, without_keys(deliveries.distinct(), seen, [key]))
-
 
 def start_batches(
     stream: DataFrame, output_dir: str, process: Callable[[Batch], None], pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Start calling ``process`` for each micro-batch that ``output_dir`` does not have yet."""
+    set_defaults(stream.sparkSession, _STATE_SETTINGS)
     done = published_versions(stream.sparkSession, output_dir)
 
     def run_once(rows: DataFrame, number: int) -> None:
-        if number not in done:
-            with new_version(rows.sparkSession, output_dir, number) as folder:
-                process(Batch(rows, folder, list(done.values())))
-            done[number] = folder
+        if number in done:
+            # The state store commits a batch only once its rows have been read.
+            rows.write.format("noop").mode("append").save()
+            return
+        with new_version(rows.sparkSession, output_dir, number) as folder:
+            process(Batch(rows, folder, list(done.values())))
+        done[number] = folder
 
     return pace.writer(stream, output_dir).foreachBatch(run_once).start()
 
 
 def read_appended(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The table ``name`` as all finished batches have appended it."""
-    folders = list(published_versions(spark, output_dir).values())
+    """The tables ``name`` of all finished batches together."""
+    folders = published_versions(spark, output_dir).values()
     if not folders:
         raise FileNotFoundError(f"Nothing has been published in {output_dir}.")
-    return read_table(spark, _appended_paths(folders, name))
-
-
-def _merged_span(n_batches: int) -> int:
-    """How many batches the last of ``n_batches`` merges: a power of :data:`MERGE_EVERY`."""
-    span = 1
-    while n_batches % (span * MERGE_EVERY) == 0:
-        span *= MERGE_EVERY
-    return span
-
-
-def _appended_paths(folders: Sequence[str], name: str, start: int = 0) -> list[str]:
-    """The fewest tables that hold what the batches from ``start`` on have appended."""
-    paths, end = [], len(folders)
-    while end > start:
-        span = _merged_span(end)
-        paths.append(f"{folders[end - 1]}/{name}" + (f"_last_{span}" if span > 1 else ""))
-        end -= span
-    return paths
+    return read_table(spark, [f"{folder}/{name}" for folder in folders])
 
 
-def _read(paths: list[str], like: DataFrame) -> DataFrame:
+def _read(folders: Sequence[str], name: str, like: DataFrame) -> DataFrame:
+    paths = [f"{folder}/{name}" for folder in folders]
     return read_table(like.sparkSession, paths, schema=like.schema) if paths else like.limit(0)

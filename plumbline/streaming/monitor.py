@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.functions import sql
+from plumbline.operators.columns import pick
 from plumbline.regression.model import LinearModel
 from plumbline.sources.versions import read_published
 from plumbline.streaming.batches import CATCH_UP, Batch, Pace, start_batches
@@ -27,7 +28,7 @@ def start_monitor(
     """
 
     def process(batch: Batch) -> None:
-        errors = batch.append_unseen("scored", batch.rows, key, sent_at=time).selectExpr(
+        errors = model.residuals(batch.rows).selectExpr(
             f"date_format({sql.quote(time)}, 'yyyy-MM') AS month",
             "1L AS n_messages",
             "abs(residual) AS absolute_error",
@@ -36,9 +37,9 @@ def start_monitor(
         )
         batch.write("months", batch.accumulate("months", errors, ["month"]))
 
-    scored = model.residuals(messages.where(sql.is_finite(model.target)))
-    needed = scored.selectExpr(*sql.quoted([key, time]), "actual", "residual")
-    return start_batches(needed, output_dir, process, pace)
+    needed = pick(messages, [key, time, model.target, *model.spec.fields])
+    first_deliveries = needed.where(sql.is_finite(model.target)).dropDuplicates([key])
+    return start_batches(first_deliveries, output_dir, process, pace)
 
 
 def read_monitor(spark: SparkSession, output_dir: str) -> DataFrame:

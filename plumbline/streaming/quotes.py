@@ -13,17 +13,13 @@ from plumbline.streaming.batches import CATCH_UP, Batch, Pace, read_appended, st
 def start_quotes(
     requests: DataFrame, model: LinearModel, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Append a quote for each ``request_id`` when it first arrives; copies never count again.
-
-    ``requests`` also has the ``payload`` and ``received_at``, the time of the first delivery.
-    """
+    """Quote each ``request_id``'s ``payload`` when it first arrives; copies never count again."""
 
     def process(batch: Batch) -> None:
-        quotes = quote(batch.rows, model, keep=["request_id", "received_at"])
-        batch.append_unseen("quotes", quotes, key="request_id", sent_at="received_at")
+        batch.write("quotes", quote(batch.rows, model, keep=["request_id"]))
 
-    needed = requests.select("request_id", "received_at", "payload")
-    return start_batches(needed, output_dir, process, pace)
+    first_deliveries = requests.select("request_id", "payload").dropDuplicates(["request_id"])
+    return start_batches(first_deliveries, output_dir, process, pace)
 
 
 def read_quotes(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Keep a model fitted on every row so far, without keeping or rereading the rows.
 
-The state is the layout's cross-products, which simply add up, and a count of each term's distinct
-values, which gives exact medians. Gaps are carried as flags and every level has a column, so early
-gaps take the latest medians, and a level that comes late gets its dummy or becomes the dropped one.
-Each saved model therefore equals a single fit on all rows up to its batch.
+The state is the layout's cross-products, which simply add up, and the values near each term's
+median. Gaps are carried as flags and every level has a column, so early gaps take the latest exact
+medians, and a level that comes late gets its dummy or becomes the dropped one. Each saved model
+therefore equals a single fit on all rows up to its batch.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.functions import sql
-from plumbline.operators.gram import gram_matrices
-from plumbline.operators.rank_search import RankSearch, Series, quantile_ranks
-from plumbline.regression.design import Design
+from plumbline.operators.exact_products import Products, sum_products
+from plumbline.regression.design import Design, Moments
 from plumbline.regression.encoding import Encoder
 from plumbline.regression.fitting import layout_spec
 from plumbline.regression.layout import Layout
@@ -28,8 +27,9 @@ from plumbline.runtime import concurrently
 from plumbline.sources import storage
 from plumbline.sources.models import write_model
 from plumbline.streaming.batches import CATCH_UP, Batch, Pace, start_batches
+from plumbline.streaming.medians import OPEN_BAND, Bounds, update_medians
 
-_SUMS_FILE = "cross_products.json"
+_STATE_FILE = "state.json"
 
 
 def start_refit(
@@ -42,51 +42,43 @@ def start_refit(
 
 def _refit(batch: Batch, spec: ModelSpec, target: str) -> None:
     spark, union = batch.rows.sparkSession, layout_spec([spec], target)
-    old_layout, old_products = _load_sums(spark, batch, union)
+    old_layout, old_products, bounds = _load_state(spark, batch, union)
 
-    vocabulary, medians = concurrently(
-        spark,
-        lambda: Vocabulary(batch.rows, union.categorical),
-        lambda: _update_medians(batch, union),
-    )
+    vocabulary = Vocabulary(batch.rows, union.categorical)
     levels = {
         field: sorted({*known, *vocabulary.levels(field)})
         for field, known in old_layout.levels.items()
     }
-    layout = Layout(union, medians, levels)
-    products = gram_matrices(batch.rows, layout.expander(), layout.width)[0]
-    products += layout.adopt(old_products, old_layout)
+    layout = Layout(union, levels)
+    added, (middles, bounds) = concurrently(
+        spark,
+        lambda: sum_products(batch.rows, layout.expander(), layout.width).values(),
+        lambda: update_medians(batch, sum(vocabulary.fold_sizes.values()), bounds),
+    )
+    products = Products.total(layout.width, [layout.adopt(old_products, old_layout), *added])
 
-    sums = {"centres": layout.centres, "levels": levels, "products": products.tolist()}
-    storage.write_text(spark, f"{batch.folder}/{_SUMS_FILE}", json.dumps(sums))
-    if target in medians:
-        fills = {name: median for name, median in medians.items() if name != target}
-        design = Design(layout, products, Encoder(spec, fills, levels), target)
+    state = {
+        "bounds": dict(zip(layout.terms[None], bounds)),
+        "levels": levels,
+        "products": np.column_stack([products.cells, products.halves]).tolist(),
+    }
+    storage.write_text(spark, f"{batch.folder}/{_STATE_FILE}", json.dumps(state))
+    medians = {term: found for term, found in zip(layout.terms[None], middles) if found is not None}
+    if medians.pop(target, None) is not None:
+        design = Design(Moments(layout, products, medians), Encoder(spec, medians, levels), target)
         write_model(spark, design.model(), batch.folder)
 
 
-def _load_sums(spark: SparkSession, batch: Batch, union: ModelSpec) -> tuple[Layout, np.ndarray]:
+def _load_state(
+    spark: SparkSession, batch: Batch, union: ModelSpec
+) -> tuple[Layout, Products, Bounds]:
     if not batch.earlier:
-        layout = Layout(union, {}, dict.fromkeys(union.categorical, ()))
-        return layout, np.zeros((layout.width, layout.width))
+        layout = Layout(union, dict.fromkeys(union.categorical, ()))
+        return layout, Products.total(layout.width), [OPEN_BAND] * len(union.numeric)
 
-    sums = json.loads(storage.read_text(spark, f"{batch.earlier[-1]}/{_SUMS_FILE}"))
-    if (*sums["centres"], *sums["levels"]) != union.term_names:
+    state = json.loads(storage.read_text(spark, f"{batch.earlier[-1]}/{_STATE_FILE}"))
+    if (*state["bounds"], *state["levels"]) != union.term_names:
         raise ValueError("This output folder holds the state of a model with other terms.")
-    return Layout(union, sums["centres"], sums["levels"]), np.array(sums["products"])
-
-
-def _update_medians(batch: Batch, union: ModelSpec) -> dict[str, float]:
-    """Add the batch to the stored value counts, and return the medians of all rows so far."""
-    stacked = batch.rows.selectExpr("posexplode_outer(values) AS (slot, value)", "1L AS n")
-    values = stacked.where(sql.is_finite("value"))
-    counts = batch.write("values", batch.accumulate("values", values, ["slot", "value"]))
-
-    n_terms = len(union.numeric)
-    in_own_slot = sql.array(f"IF(slot = {slot}, value, NULL)" for slot in range(n_terms))
-    search = RankSearch(counts, in_own_slot, n_terms, quantile_ranks(0.5), weight="n").finish()
-    return {
-        term.name: search.quantile(Series(slot), 0.5)
-        for slot, term in enumerate(union.numeric)
-        if search.sizes[Series(slot)]
-    }
+    layout, sums = Layout(union, state["levels"]), np.array(state["products"], np.int64)
+    cells, halves = np.split(sums.reshape(-1, 3), [1], axis=1)
+    return layout, Products(layout.width, cells.ravel(), halves), list(state["bounds"].values())

@@ -1,22 +1,42 @@
 """Keep statistics by group current while new versions of rows replace old ones.
 
-A correction can take away a group's minimum, which running aggregates cannot undo. So the job
-counts rows by group and value; a correction moves one count, and the summary is worked out from
-those counts. Each batch appends its own versions and looks up only the keys that it touches.
+Spark's state store holds each row's current version, and turns every batch into *changes*: -1 for
+a value that no longer counts, and +1 for one that now does. The work of a batch follows its size:
+
+* Counts, means and deviations come from sums by magnitude, to which the changes are added. An
+  absurd value has a sum of its own, so taking it back leaves no rounding in the others.
+* A correction can take away a group's minimum, so its lowest and highest few values are held in
+  reserve. Earlier changes are read again only when a whole reserve has been used up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import math
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
-from plumbline.functions import sql
+from plumbline.functions import cells, sql
+from plumbline.runtime import concurrently
 from plumbline.sources.versions import read_published
 from plumbline.streaming.batches import CATCH_UP, Batch, Pace, start_batches
 
+#: How many distinct values are held in reserve at either end of each group.
+RESERVE = 32
+
+# Neighbouring keys share one entry of the state store, which saves most calls into Python.
+_KEYS_PER_PAGE = 256
+
+_CHANGES = "level_name string, value double, n long"
+_END = ["level_name", "sign"]
+
 
 def start_summary(
     messages: DataFrame,
@@ -28,24 +48,22 @@ def start_summary(
     value: str,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Summarize ``value`` by the levels of ``by``, over the current version of each ``key``.
+    """Summarize ``value`` by the levels of ``by``, over the current version of each integer ``key``.
 
-    The current version is the message with the greatest ``order`` columns, whenever it arrives.
-    It counts only if its value is finite.
+    The current version is the message with the greatest ``order`` columns, which are integers or
+    timestamps, whenever it arrives. It counts only if its value is finite.
     """
-
-    def process(batch: Batch) -> None:
-        newest = batch.rows.groupBy("key").agg(F.max("version").alias("version"))
-        offered = batch.append("versions", newest)
-        changes = _changes(batch.history("versions", offered), offered)
-        counts = batch.accumulate("counts", changes, ["level_name", "value"]).where("n > 0")
-        batch.write("summary", _summarize(batch.write("counts", counts)))
-
-    fields = [*sql.quoted(order), f"{sql.level(by)} AS level_name", f"{sql.finite(value)} AS value"]
     versions = messages.selectExpr(
-        f"{sql.quote(key)} AS key", f"struct({', '.join(fields)}) AS version"
+        f"{sql.quote(key)} DIV {_KEYS_PER_PAGE} AS page",
+        f"string({sql.quote(key)}) AS key",
+        f"{sql.level(by)} AS level_name",
+        f"{sql.finite(value)} AS value",
+        *(f"{_as_integer(messages.schema[name])} AS order_{at}" for at, name in enumerate(order)),
     )
-    return start_batches(versions, output_dir, process, pace)
+    changes = versions.groupBy("page").applyInPandasWithState(
+        _replace_versions, _CHANGES, "versions string", "append", GroupStateTimeout.NoTimeout
+    )
+    return start_batches(changes, output_dir, _apply_changes, pace)
 
 
 def read_summary(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -53,44 +71,110 @@ def read_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_published(spark, output_dir, "summary")
 
 
-def _changes(history: DataFrame, offered: DataFrame) -> DataFrame:
-    """For each offered key, -1 for the version that counted so far and +1 for the current one."""
-    touched = history.join(offered, "key", "left_semi")
-    held = touched.groupBy("key").agg(F.max("version").alias("held"))
-    moves = "array(struct(held AS row, -1L AS n), struct(greatest(held, version) AS row, 1L AS n))"
-    return (
-        offered.join(held, "key", "left")
-        .selectExpr(f"inline({moves})")
-        .selectExpr("row.level_name", "row.value", "n")
-        .where("value IS NOT NULL")
+def _as_integer(column: StructField) -> str:
+    """An integer that sorts like the column, with null first."""
+    name = sql.quote(column.name)
+    if isinstance(column.dataType, TimestampNTZType):
+        name = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {name})"
+    elif isinstance(column.dataType, TimestampType):
+        name = f"unix_micros({name})"
+    return f"coalesce(CAST({name} AS BIGINT), {-(2**63)}L)"
+
+
+def _replace_versions(
+    page: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    current = json.loads(state.get[0]) if state.exists else {}
+    changes: Counter[tuple[str, float]] = Counter()
+    for chunk in chunks:
+        for _, key, level, value, *rank in zip(*(chunk[name].tolist() for name in chunk)):
+            held = current.get(str(key))
+            if held is None or rank > held[2]:
+                if held is not None:
+                    changes[held[0], held[1]] -= 1
+                changes[level, value] += 1
+                current[str(key)] = [level, value, rank]
+    state.update((json.dumps(current),))
+    if rows := [(*pair, n) for pair, n in changes.items() if n and not math.isnan(pair[1])]:
+        yield pd.DataFrame(rows, columns=["level_name", "value", "n"])
+
+
+def _apply_changes(batch: Batch) -> None:
+    changes = batch.write("changes", batch.rows)
+    sums, reserves = concurrently(
+        changes.sparkSession,
+        lambda: _update_sums(batch, changes),
+        lambda: _update_reserves(batch, changes),
     )
+    batch.write("summary", _summarize(sums, reserves))
 
 
-def _summarize(counts: DataFrame) -> DataFrame:
-    """Statistics of values that each stand for ``n`` rows.
+def _update_sums(batch: Batch, changes: DataFrame) -> DataFrame:
+    """Per group and rounded value, the sums of the distances from it and of their squares."""
+    added = changes.withColumn("centre", F.expr(cells.nearby("value"))).selectExpr(
+        "level_name",
+        "centre",
+        "n",
+        "n * (value - centre) AS distance",
+        "n * (value - centre) * (value - centre) AS squares",
+    )
+    return batch.write("sums", batch.accumulate("sums", added, added.columns[:2]).where("n > 0"))
 
-    Spark has no weighted variance, and sums of squares would cancel. So values of equal weight are
-    aggregated together, and those few parts, at most the root of twice the rows, are then pooled.
-    """
-    parts = counts.groupBy("level_name", "n").agg(
-        F.sum("n").alias("size"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
+
+def _update_reserves(batch: Batch, changes: DataFrame) -> DataFrame:
+    offered = _from_both_ends(changes)
+    reserves = _outermost(batch.previous("reserves", offered).union(offered))
+    if not reserves.groupBy(*_END).agg(F.max("n").alias("n")).where("n = 0").isEmpty():
+        reserves = _outermost(_from_both_ends(batch.history("changes", changes).union(changes)))
+    return batch.write("reserves", reserves)
+
+
+def _from_both_ends(changes: DataFrame) -> DataFrame:
+    """Each change twice. With ``sign`` -1, the lowest ``signed`` values are the highest ones."""
+    signed = changes.selectExpr("*", "explode(array(1, -1)) AS sign")
+    return signed.selectExpr(*_END, "sign * value AS signed", "n", "false AS is_limit")
+
+
+def _outermost(counts: DataFrame) -> DataFrame:
+    """The lowest values of each end, up to its limit. Counts beyond a limit are incomplete."""
+    outward = Window.partitionBy(*_END).orderBy("signed")
+    limit = F.min(F.when(F.col("is_limit"), F.col("signed"))).over(Window.partitionBy(*_END))
+    return (
+        counts.groupBy(*_END, "signed")
+        .agg(F.sum("n").alias("n"), F.bool_or("is_limit").alias("is_limit"))
+        .where("n > 0 OR is_limit")
+        .withColumn("place", F.row_number().over(outward))
+        .where(F.col("place") <= RESERVE)
+        .withColumn("is_complete", F.coalesce(F.col("signed") <= limit, F.lit(True)))
+        .where("is_complete")
+        .selectExpr(*_END, "signed", "n", f"is_limit OR place = {RESERVE} AS is_limit")
     )
+
+
+def _summarize(sums: DataFrame, reserves: DataFrame) -> DataFrame:
+    """Pool each group's few sums, and take its extremes from the reserves."""
     level = Window.partitionBy("level_name")
-    overall = F.sum(F.expr("size * mean")).over(level) / F.sum("size").over(level)
-    squares = "sum(size * (variance + (mean - overall) * (mean - overall)))"
-    deviation = f"sqrt(try_divide(IF(min(low) < max(high), {squares}, 0D), sum(size) - 1))"
-    return (
-        parts.withColumn("overall", overall)
+    overall = F.sum(F.expr("n * centre + distance")).over(level) / F.sum("n").over(level)
+    within, apart = "squares - distance * distance / n", "(centre - mean + distance / n)"
+    moments = (
+        sums.withColumn("mean", overall)
         .groupBy("level_name")
         .agg(
-            F.sum("size").alias("n_values"),
-            F.max("overall").alias("mean_value"),
-            F.expr(deviation).alias("std_value"),
-            F.min("low").alias("min_value"),
-            F.max("high").alias("max_value"),
+            F.sum("n").alias("n_values"),
+            F.max("mean").alias("mean_value"),
+            F.expr(f"sum(greatest({within}, 0D) + n * {apart} * {apart}) AS squares"),
         )
     )
+    extremes = (
+        reserves.where("n > 0")
+        .groupBy("level_name")
+        .agg(*(F.expr(f"{end}(sign * signed) + 0D AS {end}_value") for end in ("min", "max")))
+    )
+    return moments.join(extremes, "level_name").selectExpr(
+        "level_name",
+        "n_values",
+        "mean_value",
+        "sqrt(try_divide(IF(min_value < max_value, squares, 0D), n_values - 1)) AS std_value",
+        "min_value",
+        "max_value",
+    )

@@ -22,6 +22,12 @@ settings.register_profile(
 settings.load_profile("repeatable")
 
 
+def given_data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = local_session(str(tmp_path_factory.mktemp("shared")))
@@ -32,12 +38,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def given_dir() -> str:
     """The smallest of the given data sets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def market_dir(tmp_path_factory) -> str:
     """A small market full of odd rows, or the given data set that ``TEST_MARKET`` names."""
     if name := os.environ.get("TEST_MARKET"):
-        return os.path.join(os.environ["TEST_DATA_DIR"], name)
+        return given_data_set(name)
     return write_market(tmp_path_factory.mktemp("market"))

@@ -45,7 +45,7 @@ def test_cuts_inside_a_tie_go_by_key_even_beyond_double_precision(spark):
     ordered = [(0.5, 9), *((1.0, key) for key in keys), (2.0, -9)]
     rows = local_frame(spark, reversed(ordered), "x double, id bigint")
 
-    binned = rows.withColumn("bin", rank_bin(rows, "x", "id", lambda n: [1, 3, 7, 8, 8, n]))
+    binned = rows.withColumn("bin", rank_bin(rows, ["x"], "id", lambda n: [1, 3, 7, 8, 8, n]))
     bins = [0, 1, 1, 2, 2, 2, 2, 3, 5, 5]
     assert_rows(binned, [(*row, number) for row, number in zip(ordered, bins)])
 
@@ -53,7 +53,7 @@ def test_cuts_inside_a_tie_go_by_key_even_beyond_double_precision(spark):
 def test_a_cut_between_identical_rows_is_refused(spark):
     rows = local_frame(spark, [(1.0, 1), (1.0, 1)], "x double, id bigint")
     with pytest.raises(ValueError, match="not unique"):
-        rank_bin(rows, "x", "id", lambda n: [1])
+        rank_bin(rows, ["x"], "id", lambda n: [1])
 
 
 def test_each_side_of_a_stored_split_reads_only_its_own_files(spark, tmp_path):

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from plumbline.regression.design import Design
+from plumbline.operators.exact_products import _HALF_BITS, Products, _chunk_products
+from plumbline.regression.design import Design, Moments
 from plumbline.regression.encoding import Encoder
 from plumbline.regression.fitting import layout_spec
 from plumbline.regression.layout import Layout
@@ -17,24 +18,27 @@ from plumbline.regression.spec import Cross, ModelSpec
 from tests.support.brute_force import Fit, Spec
 
 
-def cross_products(layout: Layout, rows: list[tuple]) -> np.ndarray:
-    """The layout's cross-products over rows of (x, zone, y)."""
-    packed = [{"fold": 0, "values": [x, y], "levels": [zone]} for x, zone, y in rows]
-    ((_, block),) = layout.expander()(pa.RecordBatch.from_pylist(packed))
-    return block.T @ block
+def design_of(encoder: Encoder, *repeated_rows: tuple[int, list[tuple]]) -> Design:
+    """Fit on lists of (x, zone, y), each of which is repeated the given number of times."""
+    layout, parts = Layout(layout_spec([encoder.spec], "y"), encoder.levels), []
+    for times, rows in repeated_rows:
+        packed = [{"fold": 0, "values": [x, y], "levels": [zone]} for x, zone, y in rows]
+        expanded = layout.expander()(pa.RecordBatch.from_pylist(packed))
+        for _, cells, totals in _chunk_products(*expanded, layout.width):
+            halves = np.column_stack(np.divmod(totals, 1 << _HALF_BITS))
+            parts.append(Products(layout.width, cells, times * halves))
+    moments = Moments(layout, Products.total(layout.width, parts), encoder.medians)
+    return Design(moments, encoder, "y")
 
 
 def test_a_dropped_level_with_one_row_in_a_trillion():
     spec, effects = ModelSpec("m", ["x"], ["zone"]), {"(rare)": 0, "a": 31_000.5, "b": -7_000.25}
-    levels = {"zone": list(effects)}
-    layout = Layout(layout_spec([spec], "y"), {"x": 1500.0, "y": 2e5}, levels)
     areas = np.random.default_rng(0).uniform(500, 3000, 1001)
     zones = ["(rare)"] + ["a"] * 800 + ["b"] * 200
     rare, *usual = ((x, zone, 5e4 + 90 * x + effects[zone]) for x, zone in zip(areas, zones))
 
-    # Multiplying the sums is the same as repeating the rows.
-    products = 1e9 * cross_products(layout, usual) + cross_products(layout, [rare])
-    model = Design(layout, products, Encoder(spec, {"x": 1500.0}, levels), "y").model()
+    encoder = Encoder(spec, {"x": 1500.0}, {"zone": list(effects)})
+    model = design_of(encoder, (10**9, usual), (1, [rare])).model()
     assert model.rank == 3
     assert [model.intercept, *model.coefficients] == pytest.approx([5e4, 90, 31_000.5, -7_000.25])
 
@@ -53,9 +57,7 @@ def test_sparse_crosses_get_the_least_norm_in_the_models_own_features(rows):
     expected = Fit(table, Spec(["x"], ["zone"], [("zone", "x")]), "y")
 
     spec = ModelSpec("m", ["x"], ["zone"], [Cross("zone", "x")])
-    layout = Layout(layout_spec([spec], "y"), {"x": 1.1, "y": 0.3}, expected.levels)
-    encoder = Encoder(spec, expected.medians, expected.levels)
-    model = Design(layout, cross_products(layout, rows), encoder, "y").model()
+    model = design_of(Encoder(spec, expected.medians, expected.levels), (1, rows)).model()
     assert dict(model.named_coefficients()) == pytest.approx(expected.coefficients(), abs=1e-8)
 
 
@@ -63,7 +65,5 @@ def test_sparse_crosses_get_the_least_norm_in_the_models_own_features(rows):
 def test_a_cross_that_cancels_to_zero_gets_no_slope(n_zeros):
     rows = [(x, "a", 2.0 * x) for x in range(20)] + [(0.0, "b", y) for y in range(n_zeros)]
     spec, levels = ModelSpec("m", ["x"], ["zone"], [Cross("zone", "x")]), {"zone": ["a", "b"]}
-    layout = Layout(layout_spec([spec], "y"), {"x": 1.1}, levels)
-
-    design = Design(layout, cross_products(layout, rows), Encoder(spec, {"x": 1.1}, levels), "y")
+    design = design_of(Encoder(spec, {"x": 1.1}, levels), (1, rows))
     assert design.model().coefficients == pytest.approx([2, (n_zeros - 1) / 2, 0], abs=1e-9)

@@ -1,16 +1,16 @@
-"""Screening gives the same errors whether or not a field's levels fit in a matrix."""
+"""Screening by level means gives the errors of least squares on dummies."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.regression import preprocessing
 from plumbline.regression.screening import screen_terms
 from plumbline.regression.spec import ModelSpec
+from plumbline.regression.validation import cross_validate
 
 
-def test_fields_with_too_many_levels_are_scored_by_their_means(spark, monkeypatch):
+def test_a_field_with_a_level_for_every_other_row_is_scored_by_its_means(spark):
     rows = spark.range(120).selectExpr(
         "id",
         "concat('note ', id DIV 2) AS free_text",
@@ -18,7 +18,6 @@ def test_fields_with_too_many_levels_are_scored_by_their_means(spark, monkeypatc
         "id * id + pmod(hash(id), 50) AS y",
     )
     pool, folds = ModelSpec("pool", ["id"], ["free_text", "zone"]), F.expr("pmod(hash(id), 3)")
-    by_matrix = screen_terms(rows, pool, "y", folds)
-
-    monkeypatch.setattr(preprocessing, "MAX_LEVEL_COUNTS", 10)
-    assert screen_terms(rows, pool, "y", folds) == pytest.approx(by_matrix, rel=1e-9)
+    scores = cross_validate(rows, pool.single_terms(), "y", folds)
+    by_dummies = {score.spec.name: score.mae for score in scores}
+    assert screen_terms(rows, pool, "y", folds) == pytest.approx(by_dummies, rel=1e-9)

@@ -42,6 +42,4 @@ def test_a_dependency_among_huge_features_leaves_small_ones_alone():
     fit = solve(x, 1e-5 * huge + 4e4 * dummy)
 
     assert fit.slopes == pytest.approx([1e-6, 3e-6, 4e4, 0], rel=1e-9)
-    assert fit.equations.redundant.tolist() == [True, True, False, True]
-    r = np.corrcoef(huge, dummy)[0, 1]
-    assert fit.equations.inflation()[2] == pytest.approx(1 / (1 - r**2))
+    assert fit.equations.rank == 2

@@ -1,29 +1,89 @@
-"""A long stream's history is merged without losing or doubling a row."""
+"""A batch's work does not grow with the stream, and rare turns of the data are still met exactly."""
 
 from __future__ import annotations
 
-from datetime import datetime
+import os
+from pathlib import Path
 
-from plumbline.streaming import batches
+import numpy as np
+import pandas as pd
+import pyarrow.dataset as ds
+import pytest
+
+from plumbline.regression.spec import ModelSpec
+from plumbline.sources.models import model_from_json
+from plumbline.sources.versions import published_versions
+from plumbline.streaming import summary
+from plumbline.streaming.batches import Batch, Pace
+from plumbline.streaming.refit import start_refit
+from tests.support import brute_force
 from tests.support.frames import assert_rows
 from tests.support.made_up_market import write_parquet
 
 
-def test_copies_are_recognised_in_merged_history(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "MERGE_EVERY", 2)
-    columns, inbox, output = "key int, sent timestamp_ntz", tmp_path / "in", str(tmp_path / "out")
-    for number in range(7):
-        new_and_copy = (number, number // 2)
-        rows = [{"key": key, "sent": datetime(2024, key + 1, 1, 23)} for key in new_and_copy]
-        write_parquet(inbox / f"{number}.parquet", columns, rows)
-
-    batches.start_batches(
-        batches.Pace(files_per_batch=1).reader(spark).schema(columns).parquet(str(inbox)),
-        output,
-        lambda batch: batch.append_unseen("seen", batch.rows, "key", "sent"),
-    ).awaitTermination()
-
-    seen = batches.read_appended(spark, output, "seen")
-    assert_rows(seen.select("key"), zip(range(7)))
-    tables = {path.split("/")[-2] for path in seen.inputFiles()}
-    assert tables == {"seen_last_4", "seen_last_2", "seen"}
+@pytest.fixture
+def history_reads(monkeypatch) -> list[int]:
+    """The numbers of the batches that have read all earlier ones."""
+    reads, read = [], Batch.history
+
+    def counted(batch: Batch, *arguments):
+        reads.append(len(batch.earlier))
+        return read(batch, *arguments)
+
+    monkeypatch.setattr(Batch, "history", counted)
+    return reads
+
+
+@pytest.fixture
+def stream_of(spark, tmp_path):
+    def deliver(columns: str, batches: list[list[dict]]):
+        for number, rows in enumerate(batches):
+            write_parquet(path := tmp_path / "inbox" / f"{number}.parquet", columns, rows)
+            os.utime(path, (number, number))
+        return Pace(files_per_batch=1).reader(spark).schema(columns).parquet(f"{tmp_path}/inbox")
+
+    return deliver
+
+
+def test_medians_need_the_history_only_after_a_long_drift(spark, stream_of, history_reads, tmp_path):
+    random = np.random.default_rng(0)
+    sizes_and_centres = [(40, 0)] * 7 + [(400, 100), (40, 100)]
+    xs = [random.normal(centre, 1, size) for size, centre in sizes_and_centres]
+    stream = stream_of("x double, y double", [[{"x": x, "y": 1.0} for x in own] for own in xs])
+    start_refit(stream, ModelSpec("m", ["x"]), "y", f"{tmp_path}/out").awaitTermination()
+
+    folders = list(published_versions(spark, f"{tmp_path}/out").values())
+    for number, folder in enumerate(folders):
+        model = model_from_json(Path(folder, "model.json").read_text())
+        assert model.encoder.medians["x"] == np.median(np.concatenate(xs[: number + 1]))
+    assert history_reads == [7]
+    assert {ds.dataset(f"{folder}/band").count_rows() for folder in folders[4:7]} == {164}
+
+
+def test_extremes_need_the_history_only_once_a_reserve_is_used_up(
+    spark, stream_of, history_reads, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(summary, "RESERVE", 4)
+    corrections = [
+        {key: 100.0 + key for key in range(600)} | {600: 1e18},
+        {0: 400.5, 600: 400.25},
+        {1: None, 2: None, 700: 250.0},
+        {3: 500.0, 4: 500.0},
+        {701: 1.0},
+    ]
+    batches = [
+        [{"key": key, "version": version, "place": "a", "price": own[key]} for key in own]
+        for version, own in enumerate(corrections)
+    ]
+    stream = stream_of("key bigint, version int, place string, price double", batches)
+    settings = {"key": "key", "order": ["version"], "by": "place", "value": "price"}
+    summary.start_summary(stream, f"{tmp_path}/out", **settings).awaitTermination()
+
+    current = {}
+    for own, folder in zip(corrections, published_versions(spark, f"{tmp_path}/out").values()):
+        current |= own
+        expected = [("a", *brute_force.spread(pd.Series(current)))]
+        assert_rows(spark.read.parquet(f"{folder}/summary"), expected, rel=1e-12)
+        assert ds.dataset(f"{folder}/reserves").count_rows() <= 8
+        assert ds.dataset(f"{folder}/changes").count_rows() <= 2 * len(own)
+    assert history_reads == [3]

@@ -47,17 +47,17 @@ def test_a_users_method_size_limit_is_left_alone(spark):
 
 def test_only_the_block_that_cached_a_frame_releases_it(spark):
     frame = spark.range(17)
-    with pytest.raises(InterruptedError), runtime.cached_if_it_fits(frame, 8):
-        with runtime.cached_if_it_fits(frame, 8):
+    with pytest.raises(InterruptedError), runtime.cached(frame):
+        with runtime.cached(frame):
             pass
         assert frame.storageLevel.useMemory
         raise InterruptedError
     assert frame.storageLevel == StorageLevel.NONE
 
 
-def test_a_frame_that_would_not_fit_is_not_cached(spark):
-    with runtime.cached_if_it_fits(spark.range(1000), row_bytes=10**9) as frame:
-        assert frame.storageLevel == StorageLevel.NONE
+def test_a_cache_never_spills_to_disk(spark):
+    with runtime.cached(spark.range(1000)) as frame:
+        assert not frame.storageLevel.useDisk
 
 
 def test_parallel_actions_keep_their_order_and_the_callers_properties(spark):
