@@ -13,6 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm.text import or_empty
+from plumbline.runtime import set_defaults
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
@@ -31,8 +32,7 @@ def bound_batches(spark: SparkSession) -> None:
     Spark's default of 10,000 rows suits narrow tables. That many documents, and the arrays derived
     from them, take hundreds of megabytes in every Python worker.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    set_defaults(spark, {_BATCH_SETTING: BATCH_BYTES})
 
 
 def valid_text(text: Column | str) -> Column:

@@ -48,15 +48,16 @@ class Recipe:
 class Mix:
     """A planned mix. Applying it is a lookup by source."""
 
+    #: Per input row: ``doc_id``, ``source``, ``size`` and the ``key`` that it drew.
+    keys: DataFrame
     _keyed_docs: DataFrame
-    _keys: DataFrame
     _cuts: Lookup
 
     def allotments(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, its source's ``source_size`` and ``target``,
         ``taken`` (its size times its copies), ``source`` and ``copies``."""
         taken = (F.col("copies") * F.col("size")).alias("taken")
-        allotted = self._with_copies(self._keys)
+        allotted = self._with_copies(self.keys)
         return allotted.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
     def documents(self) -> DataFrame:
@@ -84,7 +85,7 @@ def plan_mix(
     keyed_docs = _with_keys(docs, size, quality, recipe.seed)
     keys = checkpoint(keyed_docs.drop("document"))
     sources = Lookup(_budgets(keys, recipe), ["source"])
-    return Mix(keyed_docs, keys, Lookup(_cuts(keys, sources), ["source"]))
+    return Mix(keys, keyed_docs, Lookup(_cuts(keys, sources), ["source"]))
 
 
 def prose_quality(text: Column, text_words: Column) -> Column:
