@@ -18,7 +18,7 @@ from plumbline.llm.exact_dedup import drop_exact_duplicates
 from plumbline.llm.mixing import plan_mix
 from plumbline.llm.quality_classifier import document_statistics
 from plumbline.llm.simhash import drop_near_duplicates
-from plumbline.runtime import fresh_folder
+from plumbline.runtime import SESSION_SETTINGS, fresh_folder
 from plumbline.sources.storage import scratch_folder
 from plumbline.sources.tables import input_table, write_table
 
@@ -88,7 +88,7 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="a new folder for the tokens")
     arguments = parser.parse_args()
-    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    builder = SparkSession.builder.appName("corpus pipeline").config(map=SESSION_SETTINGS)
     run(builder.getOrCreate(), arguments.data_dir, arguments.output_dir)
 
 
