@@ -23,8 +23,9 @@ from plumbline.llm.kernels import map_column, valid_text
 #: The standard deviation of the smoothing, in lines.
 SMOOTHING = 1.0
 
-# Text under a top-level heading counts this many times when regions compete.
+# A container's text counts this many times if it has one of so many lines from a top heading on.
 _TITLE_BONUS = 4
+_TITLE_REACH = 3
 
 # A marked article without the title must hold this share of the page's prose to be believed.
 _CREDIBLE_SHARE = 0.1
@@ -125,7 +126,7 @@ def _main_region(
     held: Counter[Block] = Counter()
     for place in dense:
         held[containers[place]] += content[place]
-    titled = {containers[place] for place in titles}
+    titled = {block for place in titles for block in containers[place : place + _TITLE_REACH]}
     core = max(held, key=lambda block: held[block] * (_TITLE_BONUS if block in titled else 1))
     if core.article or core.tag == "main":
         return _lines_of([core], len(lines))
@@ -133,19 +134,20 @@ def _main_region(
     # An article may be cut into sibling sections that are all marked up alike.
     sections = {core}
     if core.css_class or core.tag == "section":
-        sections |= {block for block in held if _kind(block) == _kind(core)}
+        siblings = (block for block in held if block.parent is core.parent)
+        sections |= {block for block in siblings if _kind(block) == _kind(core)}
     region = _lines_of(sections, len(lines))
 
     # Beyond its dense lines, the region has only paragraphs and lines built like the dense ones.
     kinds = {_kind(lines[place].block) for place in dense if region[place]}
-    own = [
-        place
-        for place in np.flatnonzero(region)
-        if containers[place] in sections
-        and (lines[place].block.tag in TEXT_BLOCKS or _kind(lines[place].block) in kinds)
-        or content[place]
-        and containers[place].tag == "section"
-    ]
+
+    def belongs(place: int) -> bool:
+        block, container = lines[place].block, containers[place]
+        if container in sections:
+            return block.tag in TEXT_BLOCKS or _kind(block) in kinds
+        return container.tag == "section" and container in held
+
+    own = list(filter(belongs, np.flatnonzero(region)))
     region[: own[0]] = region[own[-1] + 1 :] = False
 
     # The title may stand above the container, but not beyond a menu.
@@ -180,7 +182,7 @@ def _navigation(lines: list[Line], is_link: np.ndarray, is_dense: np.ndarray) ->
 
 
 def _kind(block: Block) -> tuple:
-    return block.parent, block.tag, block.css_class
+    return block.depth, block.tag, block.css_class
 
 
 def _lines_of(blocks: Iterable[Block], n_lines: int) -> np.ndarray:

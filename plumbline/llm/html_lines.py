@@ -40,12 +40,13 @@ _ENDS = {
 # Elements, and words in a class, id or role, by which pages name what surrounds their article.
 _FURNITURE_TAGS = frozenset("header footer nav aside menu form dialog search".split())
 _FURNITURE_NAMES = frozenset(
-    "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar "
-    "header masthead topbar banner footer foot contentinfo copyright "
-    "sidebar aside complementary widget related recommended share sharing social "
-    "notice alert cookie cookies consent gdpr popup modal dialog newsletter subscribe signup "
-    "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo "
-    "comment comments commentlist reply replies respond disqus".split()
+    "nav navbar topnav sidenav navigation menu menubar breadcrumb breadcrumbs pagination pager "
+    "header masthead topbar toolbar banner footer foot contentinfo copyright disclaimer "
+    "side sidebar aside complementary widget related recommended teaser share sharing social "
+    "notice alert cookie cookies consent gdpr popup modal overlay dialog "
+    "newsletter subscribe signup login "
+    "ad ads adbox adslot advert adverts advertisement advertising sponsor sponsored promo "
+    "comment comments commentlist reply replies respond".split()
 )
 _ARTICLE_NAMES = frozenset("article post entry story".split())
 
@@ -65,6 +66,7 @@ class Block:
     parent: Block | None
     first: int
     end: int = 0
+    depth: int = 0
     #: Whether its own markup calls it a menu, an advert, a comment or the like.
     is_furniture: bool = False
     #: The element around it, or itself, that is marked as an article.
@@ -96,7 +98,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self.blocks = [Block("", "", None, 0)]
 
-        # Per open element: its tag, the block it is or lies in, and if its text is unseen or linked.
+        # Per open element: its tag, its nearest block, and whether its text is unseen or linked.
         self._open = [("", self.blocks[0], False, False)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -160,6 +162,7 @@ class _LineReader(HTMLParser):
         role = attributes.get("role")
         is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
         block.article = parent.article or (block if is_article else None)
+        block.depth = parent.depth + 1
         block.in_main = parent.in_main or "main" in (tag, role)
 
         # A heading's id repeats its words, and the classes of the body describe the whole layout.

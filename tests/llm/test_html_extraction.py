@@ -46,9 +46,14 @@ LAYOUTS = {
     "no hints at all": f"""<div>{LINKS}</div><div>{NOISE}</div><div>{ARTICLE}</div>
         <div><h3>More</h3>{LINKS}</div><div>{COMMENTS}</div><div><p>{NOISE}</p>{LINKS}</div>""",
     "layout table": f"""<table><tr><td>{LINKS}<td>{ARTICLE}<td>{NOISE}<tr><td>{NOISE}</table>""",
-    "divs as paragraphs": f"""{LINKS}<div><h1>{TITLE}</h1>{wrapped('div class="x1"')}</div>{LINKS}""",
+    "divs as paragraphs": f"""{LINKS}<div><h1>{TITLE}</h1>
+        {wrapped('div class="x1"')}</div>{LINKS}""",
     "line breaks": f"""{LINKS}<div><h1>{TITLE}</h1>{"<br><br>".join(PARAGRAPHS)}</div>{NOISE}""",
     "title apart": f"""{LINKS}<div><h1>{TITLE}</h1></div><div>{wrapped("p")}</div><p>{NOISE}""",
+    "title apart, and longer comments": f"""<h1>{TITLE}</h1><div>{wrapped("p")}</div>{LINKS}
+        <div>{wrapped("p", [NOISE] * 40)}</div>""",
+    "a row per paragraph": f"""{LINKS}<div><h1>{TITLE}</h1>
+        <table>{"".join(f"<tr><td>{text}" for text in PARAGRAPHS)}</table></div>{LINKS}""",
     "sections": f"""{LINKS}<div><h1>{TITLE}</h1><section>{wrapped("p", PARAGRAPHS[:3])}</section>
         <div class="ad">{NOISE}</div><section>{wrapped("p", PARAGRAPHS[3:])}</section></div>""",
     "interruptions": f"""<article><h1>{TITLE}</h1>{wrapped("p", PARAGRAPHS[:3])}
@@ -91,7 +96,7 @@ def test_the_threshold_separates_two_clusters():
 
 
 _TAGS = "p div a span li td h1 article main nav form script title svg br section pre".split()
-_SOUP = [*(f"<{t}>" for t in _TAGS), *(f"</{t}>" for t in _TAGS), "<a href=x>", "<p hidden>", "<p/>"]
+_SOUP = [*(f"<{end}{t}>" for t in _TAGS for end in ("", "/")), "<a href=x>", "<p hidden>", "<p/>"]
 
 
 @settings(max_examples=1000)
