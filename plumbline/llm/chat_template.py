@@ -1,7 +1,7 @@
 """A chat template with a deterministic parser, so that every rendering can be checked.
 
-The grammar is ``(turn_start role "\\n" text turn_end "\\n")*``, and neither role nor text may hold a
-control string. Content that does gets a backslash after the control string's first character, as in
+The grammar is ``(turn_start role "\\n" text turn_end "\\n")*``, and neither role nor text may hold
+a control string. Content that does gets a backslash after that string's first character, as in
 ``<\\|im_end|>``. Content that already looks escaped gets one more, and the parser takes one away,
 so escaping is reversible and all other text stays as it was.
 """

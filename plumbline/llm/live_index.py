@@ -78,7 +78,8 @@ class LiveIndex:
             .applyInArrow(_probe, "digest binary")
         )
         stored = self.contents.join(hits, "digest", "left_semi").groupBy("digest")
-        lookup = Lookup(stored.agg(F.collect_list(without_blanks("text")).alias("live")), ["digest"])
+        live = F.collect_list(without_blanks("text")).alias("live")
+        lookup = Lookup(stored.agg(live), ["digest"])
         is_live = F.array_contains("live", without_blanks("document.text"))
         marked = F.col("document").withField("is_live", F.coalesce(is_live, F.lit(False)))
         return lookup.attach(keyed, "left").select(marked.alias("document")).select("document.*")

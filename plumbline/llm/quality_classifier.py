@@ -1,4 +1,4 @@
-"""A quality classifier: kernel ridge regression on document statistics, calibrated to a probability.
+"""Score quality by kernel ridge regression on document statistics, calibrated to a probability.
 
 Random Fourier features (Rahimi and Recht, 2007) approximate a Gaussian kernel, so that the fit is
 linear and its normal equations can be summed over partitions. The sums are kept per fold. That

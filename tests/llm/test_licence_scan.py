@@ -31,7 +31,7 @@ MIT, BSD, APACHE = map(known_text, ["MIT", "BSD-3-Clause", "Apache-2.0.header"])
 CASES = {
     "titled": (f"MIT License\r\n\r\nCopyright (c) 2031 Jo Doe\r\n\r\n{MIT}", ["MIT"], True),
     "shouted": (as_comment(MIT.upper().replace('"', "“"), " * ", 31), ["MIT"], True),
-    "respelled": (MIT.replace("sublicense", "sub-\nlicence").replace(" and ", " & "), ["MIT"], True),
+    "respelt": (MIT.replace("sublicense", "sub-\nlicence").replace(" and ", " & "), ["MIT"], True),
     "reserved": (
         f"# © Doe Ltd\n# All rights reserved.\n{as_comment(BSD, '# ', 20)}".replace(
             "holder nor", "owner nor"

@@ -99,7 +99,8 @@ def test_zones_stay_small_in_a_corpus_of_thirty_billion():
 
 def test_tiles_whose_population_counts_differ_too_much_are_skipped(spark):
     distinct = local_frame(spark, [(2**ones - 1,) for ones in range(20)], "fingerprint long")
-    counts = tile_pairs(distinct, 3, Tiling()).selectExpr("bit_count(left[0])", "bit_count(right[0])")
+    pairs = tile_pairs(distinct, 3, Tiling())
+    counts = pairs.selectExpr("bit_count(left[0])", "bit_count(right[0])")
     assert_rows(counts, [(a, b) for a in range(20) for b in range(a, min(a + 4, 20))])
 
 
