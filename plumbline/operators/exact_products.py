@@ -152,7 +152,7 @@ def sum_products(rows: DataFrame, expand: Expander, width: int) -> dict[int, Pro
 class _Digits:
     """A block whose values are the sums of ``digits`` times 2 ** (19 * ``places``).
 
-    Digit column j belongs to the block's column ``offsets[j]``. Row i lies at ``starts[groups[i]]``.
+    Digit column j belongs to column ``offsets[j]``, and row i lies at ``starts[groups[i]]``.
     """
 
     def __init__(self, block: Block) -> None:

@@ -80,7 +80,7 @@ class Lookup:
         sized = hot.join(entries, "key", "left").groupBy("count", "key").sum("n_bytes")
         hottest_first = sorted(sized.collect(), reverse=True)
         totals = accumulate(n_bytes or 0 for _, _, n_bytes in hottest_first)
-        return [row.key for row, total in zip(hottest_first, totals) if total <= MAX_HOT_BYTES]
+        return [row.key for row, total in zip(hottest_first, totals) if total < MAX_HOT_BYTES]
 
     def _join(self, rows: DataFrame, entries: DataFrame, how: str, hint: str) -> DataFrame:
         renamed = {key: f"_lookup_{position}" for position, key in enumerate(self._keys)}

@@ -54,7 +54,7 @@ def typed_cells(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per input row and column, for checking how a table was typed.
 
     Returns:
-        ``row_id``, the ``key`` as text; the column's ``header`` and ``stored_type``; and the cell in
+        ``row_id``, the ``key`` as text; the column's ``header`` and ``stored_type``; the cell in
         ``bigint_value``, ``double_value`` or ``string_value``, whichever has that type.
     """
 

@@ -7,7 +7,7 @@ of these precisions.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from decimal import Decimal
 
 import numpy as np
@@ -22,7 +22,7 @@ def decimals(numbers: np.ndarray) -> np.ndarray:
     return np.frompyfunc(Decimal, 1, 1)(numbers)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Sparse:
     """A matrix as a list of entries. Entries at the same place add up."""
 
@@ -54,7 +54,7 @@ class Sparse:
 
     def with_values(self, values: np.ndarray) -> Sparse:
         """The same places with other values."""
-        return replace(self, values=values)
+        return Sparse(self.rows, self.columns, values, self.shape)
 
     def where(self, is_kept: np.ndarray) -> Sparse:
         """Only some of the entries."""
@@ -66,10 +66,11 @@ class Sparse:
             return self.take(rows).T.take(columns).T
         if rows is None:
             return self
-        places = np.full(self.shape[0], -1)
-        places[rows] = np.arange(len(rows))
-        kept = self.where(np.flatnonzero(places[self.rows] >= 0))
-        return Sparse(places[kept.rows], kept.columns, kept.values, (len(rows), self.shape[1]))
+        numbers = np.zeros(self.shape[0], np.int64)
+        numbers[rows] = np.arange(1, len(rows) + 1)
+        renumbered = numbers.take(self.rows)
+        (kept,), shape = renumbered.nonzero(), (len(rows), self.shape[1])
+        return Sparse(renumbered[kept] - 1, self.columns[kept], self.values[kept], shape)
 
     def diagonal(self) -> np.ndarray:
         """The diagonal as a vector."""
@@ -97,7 +98,8 @@ class Sparse:
         """The whole matrix, a bounded number of rows at a time."""
         height, step = self.shape[0], _BLOCK_CELLS // max(self.shape[1], 1) + 1
         for first in range(0, height, step):
-            yield self.take(np.arange(first, min(first + step, height))).dense()
+            rows = np.arange(first, min(first + step, height)) if step < height else None
+            yield self.take(rows).dense()
 
     def __matmul__(self, other: Sparse | np.ndarray) -> Sparse | np.ndarray:
         if isinstance(other, Sparse):

@@ -19,7 +19,7 @@ def load_exports(spark: SparkSession, csv_dir: str, output_dir: str | None = Non
 
 
 def load_any_exports(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store exports that have no schema as a table, named by their header and with inferred types."""
+    """Store exports that have no schema, with their header's names and inferred types."""
     with new_version(spark, output_dir or fresh_folder(spark, "inferred-exports")) as folder:
         return scan_csv(spark, csv_dir).write(folder).accepted()
 

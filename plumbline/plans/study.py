@@ -75,7 +75,7 @@ def chart_tables(
 def feature_panels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Store all that the correlation and per-feature charts draw, and describe each panel and box."""
+    """Store all that the correlation and per-feature charts draw; describe each panel and box."""
     market = Market(spark, data_dir)
     tables = panel_tables(market.sales(), market.spec("M3"))
     with new_version(spark, output_dir or fresh_folder(spark, "panels")) as folder:

@@ -81,7 +81,7 @@ def equal_fold_selection(
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain every model each month on earlier sales only, and measure it on that month's sales."""
+    """Retrain every model each month on earlier sales only, and test it on that month's sales."""
     market = Market(spark, data_dir)
     dated = market.priced_sales().where("yr_sold IS NOT NULL AND mo_sold BETWEEN 1 AND 12")
     months = F.expr("12L * yr_sold + mo_sold - 1")

@@ -8,7 +8,7 @@ absurd value, and gives accurate coefficients in both cases.
 from __future__ import annotations
 
 from decimal import Context, localcontext
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -101,7 +101,7 @@ class Moments:
         self.with_terms = products.take(columns=every[:n_shared]).dense()
         is_level = (every == 0) | (every >= n_shared)
         self._of_levels = products.where(is_level[products.rows] & is_level[products.columns])
-        self.levels = lru_cache(maxsize=4)(self._levels)
+        self.levels, self.occupied = lru_cache(maxsize=4)(self._levels), cache(self.occupied)
 
     @property
     def n_rows(self) -> int:
@@ -131,7 +131,14 @@ class Moments:
         """
         kept = (np.delete(own, self.counts[own].argmax()) for own in map(self.occupied, runs))
         columns = np.concatenate([[0], *kept])
-        return columns, LevelEquations(self._of_levels.take(columns, columns))
+
+        # The entries are sorted by row, so those of other fields are skipped without a look.
+        spans = {(0, 1), *((own[0], own[-1] + 1) for own in map(self.occupied, runs))}
+        is_near = np.zeros(len(self._of_levels.rows), bool)
+        for first, end in self._of_levels.rows.searchsorted(list(spans)).tolist():
+            is_near[first:end] = True
+        near = self._of_levels.where(np.flatnonzero(is_near))
+        return columns, LevelEquations(near.take(columns=columns).take(columns))
 
 
 class Design:
@@ -171,12 +178,12 @@ class Design:
     @property
     def rank(self) -> int:
         """The number of linearly independent features."""
-        return len(self.columns) - 1 - self.dependencies.shape[1]
+        return self._equations.rank + int(self._terms.is_pivot.sum()) - 1
 
     def model(self) -> LinearModel:
         """The fit in the model's own features, with the slopes of least norm."""
         coefficients = self._rebase @ self._fit
-        if self.dependencies.shape[1]:
+        if self.rank < len(self.columns) - 1:
             free = self.free_directions()
             slopes = np.arange(1, len(coefficients))
             coefficients += free @ shortest(coefficients[1:], free.take(slopes))

@@ -43,9 +43,9 @@ class LevelEquations:
 
         basis = independent_columns(left)
         self._basis, self._dependent = core[basis], core[~basis]
-        self._links = links.take(columns=np.flatnonzero(basis))
+        self._links = links if basis.all() else links.take(columns=np.flatnonzero(basis))
         self._core = left[np.ix_(basis, basis)]
-        self._with_dependent = products.take(columns=self._dependent)
+        self._products, self.rank = products, len(self._absorbed) + len(self._basis)
 
     def solve(self, sums: np.ndarray) -> np.ndarray:
         """Effects that explain other columns best, given the ``sums`` of products with those."""
@@ -56,7 +56,7 @@ class LevelEquations:
     def dependencies(self) -> Sparse:
         """A basis of the combinations of the columns that are 0 in every row."""
         n_dependent, n_constant = len(self._dependent), len(self._constant)
-        weights = self._with_dependent.dense()
+        weights = self._products.take(columns=self._dependent).dense()
         if n_dependent:
             weights = self.solve(weights)
             weights[self._dependent, np.arange(n_dependent)] = -1.0

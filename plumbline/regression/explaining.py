@@ -40,4 +40,5 @@ def explain(
     each = whole.drop(*example).withColumn("field", F.explode(F.lit(list(example))))
     swapped = predicted(predicted(each, "_with", "field = {}"), "_without", "field != {}")
     effect = "((_with - example_prediction) + (prediction - _without)) / 2 AS effect"
-    return swapped.selectExpr(*sql.quoted(keep), "field", effect, "prediction", "example_prediction")
+    predictions = ("prediction", "example_prediction")
+    return swapped.selectExpr(*sql.quoted(keep), "field", effect, *predictions)

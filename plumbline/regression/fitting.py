@@ -63,7 +63,8 @@ class Summary:
         self._total = Products.total(layout.width, products.values())
         self._without = lru_cache(_PREPARED_FOLDS)(self._without)
         self._moments = lru_cache(_PREPARED_FOLDS)(self._moments)
-        self.training_target, self.fold_target = map(cache, (self.training_target, self.fold_target))
+        self.training_target = cache(self.training_target)
+        self.fold_target = cache(self.fold_target)
 
     @property
     def folds(self) -> list[int]:

@@ -127,7 +127,7 @@ class Layout:
         return Sparse.of((self.width, len(models)), *parts)
 
     def adopt(self, products: Products, source: Layout) -> Products:
-        """Restate cross-products summed in ``source``, which has the same terms but fewer levels."""
+        """Restate cross-products summed in ``source``, which differs only by lacking levels."""
         moves = np.zeros(source.width, np.int64)
         for field, levels in source.levels.items():
             numbers = [self._numbers[field][level] for level in levels]

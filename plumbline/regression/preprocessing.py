@@ -172,7 +172,8 @@ def audit_folds(rows: DataFrame, spec: ModelSpec, folds: Column) -> DataFrame:
             .agg(*map(F.expr, ["count(*) AS n_levels", "sum(n) AS n", "min(level) AS least"]))
             .collect()
         )
-        fold_sizes = {one.only_in: one.n for one in tallies if one.position == len(spec.categorical)}
+        of_folds = [tally for tally in tallies if tally.position == len(spec.categorical)]
+        fold_sizes = {tally.only_in: tally.n for tally in of_folds}
         medians = Medians(packed, spec.numeric, list(fold_sizes))
 
     entries = []

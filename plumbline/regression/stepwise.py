@@ -101,21 +101,22 @@ def _try_each(
 def _greedy_picks(training: TrainingSet, start: ModelSpec, moves: _Moves) -> Iterator[Step]:
     """Yield ``start``, and then the best move from each model in turn until none is left."""
     maes = _score_ahead(training, start, moves)
-    pick = Step(None, start, maes[start])
+    pick = Step(None, start, maes[_terms_of(start)])
     yield pick
 
     while pick.mae is not None and (trials := moves(pick.spec)):
-        if not all(trial in maes for trial in trials.values()):
-            maes = _score_ahead(training, pick.spec, moves)
-        lowest = min(maes[trial] for trial in trials.values())
-        term = min(term for term in trials if not clearly_worse(maes[trials[term]], lowest, _TIE))
-        pick = Step(term, trials[term], maes[trials[term]])
+        if not all(_terms_of(trial) in maes for trial in trials.values()):
+            maes |= _score_ahead(training, pick.spec, moves)
+        errors = {term: maes[_terms_of(trial)] for term, trial in trials.items()}
+        lowest = min(errors.values())
+        term = min(term for term in trials if not clearly_worse(errors[term], lowest, _TIE))
+        pick = Step(term, trials[term], errors[term])
         yield pick
 
 
 def _score_ahead(
     training: TrainingSet, spec: ModelSpec, moves: _Moves
-) -> dict[ModelSpec, float | None]:
+) -> dict[frozenset, float | None]:
     """The MAE of ``spec``, of the models next to it, and of those along the likely path onward."""
     summary = training.summary
     fits = {spec: summary.fit_folds(spec)}
@@ -135,4 +136,9 @@ def _score_ahead(
     for _ in range(STEPS_PER_PASS):
         if trials := moves(spec).values():
             spec = min(trials, key=fit_and_foresee)
-    return {score.spec: score.mae for score in score_fits(training, list(fits.items()))}
+    return {_terms_of(score.spec): score.mae for score in score_fits(training, list(fits.items()))}
+
+
+def _terms_of(spec: ModelSpec) -> frozenset:
+    """What decides a model's error. Steps that were foreseen in another order still count."""
+    return frozenset([*spec.term_names, *spec.crosses])

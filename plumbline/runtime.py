@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-#: For a session that a command starts. Spark then deletes each checkpoint once nothing refers to it.
+#: For a session that a command starts. Spark then deletes checkpoints that nothing refers to.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

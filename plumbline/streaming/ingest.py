@@ -33,7 +33,7 @@ def read_ingested(spark: SparkSession, layout: CsvLayout, output_dir: str) -> Pa
 
 
 def _label_lines(text: DataFrame) -> DataFrame:
-    """``source_file``, ``line`` and ``is_header``, without the state that counting lines would need.
+    """``source_file``, ``line`` and ``is_header``, without the state that counting would need.
 
     A task reads each split in order, so a header is the line that opens a file's first split.
     """

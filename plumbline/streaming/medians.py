@@ -58,7 +58,7 @@ def _holds_median(search: RankSearch, slot: int, low: float, high: float) -> boo
 
 
 def _narrowed(search: RankSearch, slot: int, reach: float, low: float, high: float) -> list[float]:
-    """Bounds lie just beyond the values at the band's edges, so that those keep their own counts."""
+    """Bounds lie just beyond the values at the band's edges, which thus keep their own counts."""
     middle = search.sizes[Series(slot)] // 2
     if first := search.brackets.get((Series(slot), middle - reach)):
         low = max(low, math.nextafter(first.low, -math.inf))
@@ -69,7 +69,8 @@ def _narrowed(search: RankSearch, slot: int, reach: float, low: float, high: flo
 
 def _clamped(counts: DataFrame, bounds: Bounds) -> DataFrame:
     lows, highs = map(sql.numbers, zip(*bounds))
-    return counts.withColumn("value", F.expr(f"least(greatest(value, {lows}[slot]), {highs}[slot])"))
+    clamped = f"least(greatest(value, {lows}[slot]), {highs}[slot])"
+    return counts.withColumn("value", F.expr(clamped))
 
 
 def _counted(counts: DataFrame) -> DataFrame:

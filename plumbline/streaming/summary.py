@@ -48,10 +48,10 @@ def start_summary(
     value: str,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Summarize ``value`` by the levels of ``by``, over the current version of each integer ``key``.
+    """Summarize ``value`` by the levels of ``by``, over the current version of each ``key``.
 
-    The current version is the message with the greatest ``order`` columns, which are integers or
-    timestamps, whenever it arrives. It counts only if its value is finite.
+    The current version is the message with the greatest ``order`` columns, whenever it arrives. It
+    counts only if its value is finite. Keys are integers, and the order integers or timestamps.
     """
     versions = messages.selectExpr(
         f"{sql.quote(key)} DIV {_KEYS_PER_PAGE} AS page",

@@ -76,7 +76,8 @@ def numeric_panel(sales: pd.DataFrame, chart: int, field: str) -> tuple:
     pairs = sales.dropna(subset=field)
     x, y = pairs[field].to_numpy(float), pairs["sale_price"].to_numpy(float)
     (slope, intercept), r = np.polyfit(x, y / 1000, 1), np.corrcoef(x, y)[0, 1]
-    label = f"y = {slope:.1f}x {'-' if intercept < 0 else '+'} {abs(intercept):.0f}\nR2 = {r * r:.3f}"
+    sign = "-" if intercept < 0 else "+"
+    label = f"y = {slope:.1f}x {sign} {abs(intercept):.0f}\nR2 = {r * r:.3f}"
     if chart == 8:
         label = f"r = {r:.2f}  |  slope = {slope:.2f}"
     bins = [np.minimum(50 * (axis - axis.min()) // np.ptp(axis), 49) for axis in (x, y)]

@@ -86,7 +86,8 @@ def test_codebook_check(spark, small_dir):
 def test_feature_catalog(spark, small_dir):
     catalog = features.feature_catalog(spark, small_dir).where("model = 'M3'")
     dummies = "neighborhood_Missing neighborhood_marrowfen kitchen_qual_NA kitchen_qual_Std".split()
-    assert_rows(catalog.select("slot", "feature"), enumerate(["overall_qual", "lot_area", *dummies]))
+    expected = enumerate(["overall_qual", "lot_area", *dummies])
+    assert_rows(catalog.select("slot", "feature"), expected)
 
 
 def test_fill_category(spark, small_dir):

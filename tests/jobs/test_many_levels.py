@@ -19,7 +19,7 @@ from tests.support.made_up_market import made_up_sales, write_market
 
 
 class WithinFit:
-    """A fit in which the means of one wide field are taken out of all other, independent columns."""
+    """A fit that takes the means of one wide field out of all other, independent columns."""
 
     def __init__(self, rows: pd.DataFrame, spec: Spec, wide: str) -> None:
         self._wide, self._narrow = wide, Fit(rows, spec.without(wide))
@@ -91,8 +91,8 @@ def test_a_search_picks_a_candidate_with_thousands_of_levels(spark):
     rows = pd.DataFrame({"street": street.astype(str), "area": area, "sale_price": price})
     rows = rows.assign(fold=rows.index % 5, noise=random.normal(size=20_000))
 
-    pool = ModelSpec("pool", ["area", "noise"], ["street"])
-    path = stepwise.forward_selection(spark.createDataFrame(rows), pool, "sale_price", F.col("fold"))
+    table, pool = spark.createDataFrame(rows), ModelSpec("pool", ["area", "noise"], ["street"])
+    path = stepwise.forward_selection(table, pool, "sale_price", F.col("fold"))
     assert [step.term for step in path] == [None, "street", "area"]
     assert path[-1].mae == pytest.approx(within_cv_mae(rows, Spec(["area"]), "street"), rel=1e-9)
 

@@ -23,8 +23,8 @@ def test_a_fold_taken_from_the_total_leaves_the_exact_sums_of_the_others(spark):
     folds, levels = np.arange(60) % 3 - 1, random.integers(0, 4, 60)
 
     def expand(batch: pa.RecordBatch) -> tuple[np.ndarray, list[Block]]:
-        level = batch["level"].to_numpy()
-        blocks = [Block(0 * level, as_matrix(batch["xs"])), Block(3 + level, np.ones((len(level), 1)))]
+        level, ones = batch["level"].to_numpy(), np.ones((len(batch), 1))
+        blocks = [Block(0 * level, as_matrix(batch["xs"])), Block(3 + level, ones)]
         return batch["fold"].to_numpy(), blocks
 
     rows = local_frame(spark, zip(folds, levels, values), "fold long, level long, xs array<double>")
@@ -40,7 +40,8 @@ def test_a_fold_taken_from_the_total_leaves_the_exact_sums_of_the_others(spark):
 @given(st.integers(0, 10**6), st.integers(0, 5), st.integers(0, 5), st.integers(0, 5))
 def test_sparse_algebra_equals_dense_algebra(seed, height, inner, width):
     random = np.random.default_rng(seed)
-    a, b = random.integers(-1, 2, (height, inner)) * 1.5, random.integers(-1, 2, (inner, width)) * 2.0
+    a = random.integers(-1, 2, (height, inner)) * 1.5
+    b = random.integers(-1, 2, (inner, width)) * 2.0
     rows, columns = random.permutation(height)[:3], random.permutation(inner)[:3]
 
     sparse = Sparse.from_dense(a)

@@ -75,13 +75,15 @@ def test_grouped_quantiles_are_exact(spark, any_depth):
     assert_rows(found, expected, rel=3e-16, abs_tol=0)
 
 
-def test_grouped_quantiles_need_no_broadcast(spark, monkeypatch):
+@pytest.mark.parametrize("hot_bytes", [0, lookup.MAX_HOT_BYTES])
+def test_grouped_quantiles_need_no_broadcast(spark, monkeypatch, hot_bytes):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "MAX_HOT_BYTES", hot_bytes)
     rows = spark.range(3000).selectExpr("IF(id % 3 = 0, -1, id % 50) AS g", "1e6 + id AS x")
     expected = rows.toPandas().groupby("g")["x"].agg(["size", "median"]).itertuples()
 
     found = grouped_quantiles(rows, ["g"], "x", {"median": 0.5})
-    assert "Broadcast" not in plan_of(found)
+    assert ("Broadcast" in plan_of(found)) == (hot_bytes > 0)
     assert_rows(found, expected, rel=0, abs_tol=0)
 
 

@@ -53,12 +53,14 @@ def panel() -> pd.DataFrame:
     return table.assign(absorbed=0.1 * place, expected=fitted)
 
 
-@pytest.mark.parametrize("size", ["small", "too large to broadcast", "too large to solve directly"])
+@pytest.mark.parametrize("size", ["small", "too large to broadcast", "several tasks"])
 def test_fixed_effects_equal_a_fit_with_every_dummy(spark, panel, monkeypatch, size):
     if size == "too large to broadcast":
         monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
-    if size == "too large to solve directly":
-        monkeypatch.setattr(fixed_effects, "MAX_DENSE_LEVELS", 0)
+    if size == "several tasks":
+        monkeypatch.setattr(fixed_effects, "_CELLS_PER_TASK", 50)
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.createDataFrame(panel)
     fitted = fit_fixed_effects(rows, "y", ["x", "absorbed"], ["month"], ["place"])
     assert_rows(fitted.select("id", "fitted"), zip(panel["id"], panel["expected"]), rel=1e-12)

@@ -1,4 +1,4 @@
-"""A batch's work does not grow with the stream, and rare turns of the data are still met exactly."""
+"""A batch's work does not grow with the stream, yet rare turns of the data are met exactly."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def stream_of(spark, tmp_path):
     return deliver
 
 
-def test_medians_need_the_history_only_after_a_long_drift(spark, stream_of, history_reads, tmp_path):
+def test_medians_need_the_history_only_after_a_drift(spark, stream_of, history_reads, tmp_path):
     random = np.random.default_rng(0)
     sizes_and_centres = [(40, 0)] * 7 + [(400, 100), (40, 100)]
     xs = [random.normal(centre, 1, size) for size, centre in sizes_and_centres]
