@@ -69,6 +69,7 @@ class Moments:
     Attributes:
         recipe: Turns the layout's columns into the working ones.
         counts: For each column, the number of rows in its group.
+        is_zero: For each filled column, whether it is 0 in every row.
         spreads: For each filled column, its sum of squares about its mean over all rows.
         with_terms: The products of all working columns with those of the group of all rows.
     """
@@ -85,6 +86,7 @@ class Moments:
                 fills[layout.columns(term, field)] = medians.get(term, 0.0)
         squares[values] += fills[values] ** 2 * totals[values + 1]
         totals[values] += fills[values] * totals[values + 1]
+        self.is_zero = squares == 0
         self.spreads = squares - totals**2 / max(self.n_rows, 1)
         means = totals / np.maximum(self.counts, 1)
         scales = np.ldexp(1.0, -np.frexp(np.sqrt(squares))[1].clip(-1000, 1000))
@@ -255,7 +257,8 @@ class Design:
         left = products - links.T @ effects
         floors = _SAFE_VARIANCE * products.diagonal() + _SAFE_SQUARES
         terms = orthogonalize(left, floors)
-        is_accurate = terms.is_pivot[:-1].all() and left[-1, -1] > floors[-1]
+        is_settled = terms.is_pivot | self.moments.is_zero[dense]
+        is_accurate = is_settled[:-1].all() and left[-1, -1] > floors[-1]
         return effects if is_accurate else None, terms
 
     def _solve_in_decimals(self, n_levels: int) -> tuple[np.ndarray, Orthogonalization]:
