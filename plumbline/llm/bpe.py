@@ -60,24 +60,38 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text. A null or empty text has none."""
-        shared, pattern = self._shared, self._pattern
-
-        def encode(texts: pa.Array) -> pa.Array:
-            encoder = _built_once(shared.value, BacktrackingEncoder, pattern)
-            encoded = [encoder.encode(text) for text in texts.to_pylist()]
-            offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, np.concatenate([offsets[:0], *encoded]))
-
-        return map_column(encode, valid_text(text), "array<int>")
+        return map_column(self._encode_batch, valid_text(text), "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; null if the list is null or has an unknown id."""
-        shared = self._shared
+        return map_column(self._decode_batch, ids.cast("array<int>"), "binary")
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``token_ids`` and the bytes ``decoded`` from them, in one visit to Python."""
+
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = self._encode_batch(texts)
+            decoded = self._decode_batch(ids)
+            return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
 
-        def decode(lists: pa.Array) -> pa.Array:
-            return _built_once(shared.value, _Decoder).decode(lists)
+        result_type = "struct<token_ids: array<int>, decoded: binary>"
+        return map_column(round_trip, valid_text(text), result_type)
 
-        return map_column(decode, ids.cast("array<int>"), "binary")
+    def _encode_batch(self, texts: pa.Array) -> pa.Array:
+        encoder = self._built_once(BacktrackingEncoder, self._pattern)
+        encoded = [encoder.encode(text) for text in texts.to_pylist()]
+        offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate([offsets[:0], *encoded]))
+
+    def _decode_batch(self, lists: pa.Array) -> pa.Array:
+        return self._built_once(_Decoder).decode(lists)
+
+    def _built_once(self, kind: type, *arguments: Any) -> Any:
+        """Keep what a worker builds beside its copy of the broadcast, for its next task to find."""
+        shared = self._shared.value
+        if kind.__name__ not in shared:
+            shared[kind.__name__] = kind(shared["ranks"], *arguments)
+        return shared[kind.__name__]
 
 
 def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -178,10 +192,3 @@ class _Memo(dict):
         if len(key) <= _LONGEST_MEMOISED_KEY:
             self[key] = value
         return value
-
-
-def _built_once(shared: dict[str, Any], kind: type, *arguments: Any) -> Any:
-    """Keep what a worker builds beside its copy of the broadcast, where its next task finds it."""
-    if kind.__name__ not in shared:
-        shared[kind.__name__] = kind(shared["ranks"], *arguments)
-    return shared[kind.__name__]

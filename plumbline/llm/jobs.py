@@ -14,7 +14,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm.bpe import Tokenizer, tokenize
+from plumbline.llm.bpe import Tokenizer
 from plumbline.llm.chat import format_conversations
 from plumbline.llm.exact_dedup import find_exact_duplicates
 from plumbline.llm.html_extraction import extract_main_text
@@ -75,13 +75,12 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded bytes."""
-    tokenizer = load_tokenizer(spark, tokenizer_dir)
-    ids = F.col("token_ids")
-    return tokenize(_texts(spark, data_dir), tokenizer).select(
+    trip = load_tokenizer(spark, tokenizer_dir).round_trip("text")
+    return _texts(spark, data_dir).select(
         "doc_id",
-        "n_tokens",
-        F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        F.size(trip["token_ids"]).cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", trip["token_ids"].cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(trip["decoded"], 256).alias("decoded_sha256"),
     )
 
 

@@ -56,7 +56,7 @@ def test_giant_pieces_and_full_memos_change_nothing(ranks, merging_encoder, monk
 def test_odd_rows_encode_and_decode_to_their_own_bytes(odd_docs, tokenizer, merging_encoder):
     encoded = tokenize(odd_docs, tokenizer)
     decoded = encoded.withColumn("sha256", F.sha2(tokenizer.decode(F.col("token_ids")), 256))
-    assert plan_of(decoded).count("encode(") == 1
+    assert plan_of(decoded).count("encode_batch(") == 1
 
     expected = []
     for key, text, *_ in ODD_DOCUMENTS:
@@ -89,4 +89,6 @@ def test_the_job_reports_the_digests_of_ids_and_text(spark, given_dir, corpus, m
         for key, text in zip(corpus["doc_id"], corpus["text"])
         for ids in [merging_encoder.encode_ordinary(text)]
     ]
-    assert_rows(jobs.byte_bpe(spark, given_dir), expected)
+    reported = jobs.byte_bpe(spark, given_dir)
+    assert plan_of(reported).count("round_trip(") == 1
+    assert_rows(reported, expected)
