@@ -29,7 +29,7 @@ from plumbline.llm.text import or_empty, without_blanks
 BUCKET_BYTES = 4 << 20
 
 _ENTRY_BYTES = 400
-_BUCKETS_PER_TASK = 4
+_BUCKETS_PER_TASK = 64
 
 _VERDICTS = pa.schema(
     {
@@ -70,7 +70,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def count_buckets(docs: DataFrame) -> int:
-    """Enough buckets for each to fit in memory, and for all tasks to get several."""
+    """Enough buckets for each to fit in memory, and for hashing to deal them out evenly."""
     (n_bytes,) = docs.agg(F.sum(F.octet_length(or_empty("text")) + _ENTRY_BYTES)).first()
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(math.ceil((n_bytes or 0) / BUCKET_BYTES), _BUCKETS_PER_TASK * n_tasks)
