@@ -17,7 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plumbline.llm.html_lines import HEADINGS, TEXT_BLOCKS, Block, Line, read_page
+from plumbline.llm.html_lines import (
+    COMMENTS_CAPTION,
+    FURNITURE_CAPTION,
+    HEADINGS,
+    TEXT_BLOCKS,
+    Block,
+    Line,
+    read_page,
+)
 from plumbline.llm.kernels import map_column, valid_text
 
 #: The standard deviation of the smoothing, in lines.
@@ -30,7 +38,12 @@ _TITLE_REACH = 3
 # A marked article without the title must hold this share of the page's prose to be believed.
 _CREDIBLE_SHARE = 0.1
 
+# In lines: a run of links that is a menu, and a captioned box that is an advert.
 _SHORTEST_MENU = 3
+_LONGEST_ADVERT = 3
+
+_PAGE_TAGS = ("", "html", "body")
+_CAPTION_TAGS = HEADINGS | {"p", "div"}
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
@@ -55,8 +68,11 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     n_chars, n_linked, n_tags, is_title = np.array(
         [(len(line.text), line.link_chars, line.n_tags, line.block.tag == "h1") for line in lines]
     ).T
-    eligible = _eligible_lines(lines, blocks, n_chars - n_linked, is_title)
-    prose = (n_chars - n_linked) * eligible
+    boxes, unlinked = _boxes(lines, blocks), n_chars - n_linked
+    eligible = ~_marked_furniture(lines, blocks, unlinked, is_title)
+    eligible &= ~_captioned_furniture(lines, boxes, eligible, is_title)
+    eligible = _within_marked_article(lines, eligible, unlinked, is_title)
+    prose = unlinked * eligible
     if not prose.any():
         return ""
 
@@ -66,7 +82,8 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
 
     is_link = 2 * n_linked > n_chars
     titles = np.flatnonzero(is_title & eligible)
-    region = _main_region(lines, blocks, prose * is_dense, titles, is_link)
+    containers = [line.block.article or box for line, box in zip(lines, boxes)]
+    region = _main_region(lines, containers, prose * is_dense, titles, is_link)
     chosen = region & eligible & ~_navigation(lines, is_link, is_dense)
     return "\n".join(line.text for line, is_chosen in zip(lines, chosen) if is_chosen)
 
@@ -92,36 +109,88 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(n_low * n_high * gap**2)]
 
 
-def _eligible_lines(
+def _marked_furniture(
     lines: list[Line], blocks: list[Block], prose: np.ndarray, is_title: np.ndarray
 ) -> np.ndarray:
-    """The lines outside furniture and, if the page credibly marks its article, inside that."""
-    is_marked = np.array([bool(line.block.article or line.block.in_main) for line in lines])
+    """The lines of elements whose tag or name says that they are not the article."""
     totals = np.zeros((len(lines) + 1, 3), np.int64)
-    np.cumsum(np.array([prose, is_title, is_title & is_marked]).T, axis=0, out=totals[1:])
+    np.cumsum(np.array([prose, is_title, is_title & _is_marked(lines)]).T, axis=0, out=totals[1:])
 
     def wraps_the_article(block: Block) -> bool:
-        """Such as a form around the whole page, or a class like ``has-sidebar``."""
+        """Such as a form around the whole page, or a class like ``sidebar-left``."""
         own_prose, n_titles, n_marked_titles = totals[block.end] - totals[block.first]
         return n_marked_titles > 0 or 2 * own_prose > totals[-1, 0] and n_titles > 0
 
-    furniture = (block for block in blocks if block.is_furniture and not wraps_the_article(block))
-    eligible = ~_lines_of(furniture, len(lines))
-    marked = eligible & is_marked
-    has_the_title = is_title[marked].any() or not is_title[eligible].any()
-    is_credible = has_the_title or prose[marked].sum() >= _CREDIBLE_SHARE * prose[eligible].sum()
+    def heads_the_article(block: Block) -> bool:
+        """A header with the page's only title, from which paragraphs go straight on."""
+        if not block.is_header or block.end == len(lines) or block.parent.tag in _PAGE_TAGS:
+            return False
+        following = lines[block.end].block
+        has_the_title = totals[block.end, 1] - totals[block.first, 1] == totals[-1, 1] == 1
+        return has_the_title and following.tag == "p" and following.parent is block.parent
+
+    named = (block for block in blocks if block.is_furniture)
+    furniture = (one for one in named if not (wraps_the_article(one) or heads_the_article(one)))
+    return _lines_of(furniture, len(lines))
+
+
+def _captioned_furniture(
+    lines: list[Line], boxes: list[Block], eligible: np.ndarray, is_title: np.ndarray
+) -> np.ndarray:
+    """Captions such as "Advertisement" with the boxes that they open, and comments after the text.
+
+    A heading is no caption if ordinary ones like it follow: it is then one of the article's own.
+    """
+    places = np.flatnonzero(eligible & ~is_title)
+    captions = {place for place in places if _is_caption(lines[place])}
+    if not captions:
+        return np.zeros(len(lines), bool)
+
+    ordinary = [(place, lines[place].block) for place in places if place not in captions]
+    last_of_kind = {_kind(block): place for place, block in ordinary}
+    text_start = {boxes[place]: place for place, block in reversed(ordinary) if block.tag == "p"}
+    titles_so_far = np.cumsum(is_title & eligible)
+
+    def end_of(place: int) -> int:
+        line, box = lines[place], boxes[place]
+        if line.block.tag not in HEADINGS:
+            takes_the_rest = place == box.first and box.end - place <= _LONGEST_ADVERT
+        elif last_of_kind.get(_kind(line.block), -1) > place:
+            return place
+        else:
+            follows_text = text_start.get(box, place) < place
+            starts_comments = follows_text and COMMENTS_CAPTION.fullmatch(line.text)
+            takes_the_rest = place == box.first or starts_comments
+        is_above_title = titles_so_far[box.end - 1] > titles_so_far[place]
+        return box.end if takes_the_rest and not is_above_title else place + 1
+
+    return _covered(((place, end_of(place)) for place in captions), len(lines))
+
+
+def _within_marked_article(
+    lines: list[Line], eligible: np.ndarray, prose: np.ndarray, is_title: np.ndarray
+) -> np.ndarray:
+    """Narrow the ``eligible`` lines to what the page marks as its article, if that is credible."""
+    marked = eligible & _is_marked(lines)
+    is_credible = is_title[marked].any() or not is_title[eligible].any()
+    if not is_credible:
+        # Several articles without any heading are comments.
+        own = [lines[place].block for place in np.flatnonzero(marked)]
+        is_single = len({block.article for block in own}) == 1
+        is_headed = any(block.tag in HEADINGS for block in own)
+        is_long = prose[marked].sum() >= _CREDIBLE_SHARE * prose[eligible].sum()
+        is_credible = is_long and (is_single or is_headed)
     return marked if prose[marked].any() and is_credible else eligible
 
 
 def _main_region(
     lines: list[Line],
-    blocks: list[Block],
+    containers: list[Block],
     content: np.ndarray,
     titles: np.ndarray,
     is_link: np.ndarray,
 ) -> np.ndarray:
     """The lines of the container with the most ``content``, and of what belongs with it."""
-    containers = _containers(lines, blocks)
     dense = np.flatnonzero(content)
     held: Counter[Block] = Counter()
     for place in dense:
@@ -136,6 +205,9 @@ def _main_region(
     if core.css_class or core.tag == "section":
         siblings = (block for block in held if block.parent is core.parent)
         sections |= {block for block in siblings if _kind(block) == _kind(core)}
+    if core.parent and core.parent.tag not in _PAGE_TAGS:
+        if any(containers[place] is core.parent for place in titles):
+            sections |= _plain_siblings(core, held, lines, containers, is_link)
     region = _lines_of(sections, len(lines))
 
     # Beyond its dense lines, the region has only paragraphs and lines built like the dense ones.
@@ -150,21 +222,45 @@ def _main_region(
     own = list(filter(belongs, np.flatnonzero(region)))
     region[: own[0]] = region[own[-1] + 1 :] = False
 
-    # The title may stand above the container, but not beyond a menu.
-    above = titles[titles < own[0]]
-    if len(above) and not region[titles].any():
-        lead = slice(above[-1], own[0])
+    # The title may stand above the container, but not beyond a menu. A linked title above a
+    # container with a heading of its own is the site's name.
+    first = own[0]
+    above, is_headed = titles[titles < first], lines[first].block.tag in HEADINGS
+    if region[titles].any():
+        return region
+    if len(above) and not (is_headed and is_link[above[-1]]):
+        lead = slice(above[-1], first)
         region[lead] = is_link[lead].sum() < _SHORTEST_MENU
+    if first and not is_headed and containers[first - 1] is core.parent:
+        region[first - 1] |= lines[first - 1].block.tag in HEADINGS
     return region
 
 
-def _containers(lines: list[Line], blocks: list[Block]) -> list[Block]:
-    """For each line its article, or else the nearest layout element that has other lines too."""
-    container = {blocks[0]: blocks[0]}
+def _plain_siblings(
+    core: Block,
+    candidates: Iterable[Block],
+    lines: list[Line],
+    containers: list[Block],
+    is_link: np.ndarray,
+) -> set[Block]:
+    """The containers beside ``core`` that hold paragraphs only, and no links, boxes or bylines."""
+
+    def is_plain(block: Block) -> bool:
+        return all(
+            lines[place].block.tag == "p" and containers[place] is block and not is_link[place]
+            for place in range(block.first, block.end)
+        )
+
+    return {block for block in candidates if block.parent is core.parent and is_plain(block)}
+
+
+def _boxes(lines: list[Line], blocks: list[Block]) -> list[Block]:
+    """For each line, the nearest layout element that has other lines too."""
+    box = {blocks[0]: blocks[0]}
     for block in blocks[1:]:
         is_layout = block.tag not in TEXT_BLOCKS and block.end - block.first > 1
-        container[block] = block.article or (block if is_layout else container[block.parent])
-    return [container[line.block] for line in lines]
+        box[block] = block if is_layout else box[block.parent]
+    return [box[line.block] for line in lines]
 
 
 def _navigation(lines: list[Line], is_link: np.ndarray, is_dense: np.ndarray) -> np.ndarray:
@@ -185,9 +281,21 @@ def _kind(block: Block) -> tuple:
     return block.depth, block.tag, block.css_class
 
 
+def _is_caption(line: Line) -> bool:
+    return line.block.tag in _CAPTION_TAGS and bool(FURNITURE_CAPTION.fullmatch(line.text))
+
+
+def _is_marked(lines: list[Line]) -> np.ndarray:
+    return np.array([bool(line.block.article or line.block.in_main) for line in lines])
+
+
 def _lines_of(blocks: Iterable[Block], n_lines: int) -> np.ndarray:
+    return _covered(((block.first, block.end) for block in blocks), n_lines)
+
+
+def _covered(spans: Iterable[tuple[int, int]], n_lines: int) -> np.ndarray:
     depth = np.zeros(n_lines + 1, np.int64)
-    for block in blocks:
-        depth[block.first] += 1
-        depth[block.end] -= 1
+    for first, end in spans:
+        depth[first] += 1
+        depth[end] -= 1
     return depth.cumsum()[:-1] > 0

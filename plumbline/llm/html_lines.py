@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import filterfalse
 
 # HTML's elements, by what they mean for the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -43,13 +44,32 @@ _FURNITURE_NAMES = frozenset(
     "nav navbar topnav sidenav navigation menu menubar breadcrumb breadcrumbs pagination pager "
     "header masthead topbar toolbar banner footer foot contentinfo copyright disclaimer "
     "side sidebar aside complementary widget related recommended teaser share sharing social "
-    "notice alert cookie cookies consent gdpr popup modal overlay dialog "
+    "notice alert cookie cookies consent gdpr popup modal overlay dialog alertdialog "
     "newsletter subscribe signup login "
-    "ad ads adbox adslot advert adverts advertisement advertising sponsor sponsored promo "
-    "comment comments commentlist reply replies respond".split()
+    "ad ads adbox adsbygoogle adslot advert adverts advertisement advertising "
+    "sponsor sponsored promo "
+    "comment comments commentlist disqus reply replies respond responses".split()
 )
 _ARTICLE_NAMES = frozenset("article post entry story".split())
 
+#: The captions under which pages show reader comments.
+COMMENTS_CAPTION = re.compile(
+    r"(?:\d+ )?(?:(?:readers?'? |user )?comments|kommentare|commentaires|comentarios)"
+    r"(?: ?\(\d+\))?:?|\d+ (?:comment|responses?|reply|replies)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+
+#: Those, and the captions of adverts and of links to elsewhere.
+FURNITURE_CAPTION = re.compile(
+    rf"{COMMENTS_CAPTION.pattern}|advertisements?|sponsored(?: content| links)?|anzeige|publicité"
+    r"|publicidad|related (?:articles|posts|stories):?|share this(?: article| post)?:?",
+    re.IGNORECASE,
+)
+
+# Classes that tell of an element's state, neighbours or topic, and not what it is.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?:has|with|without|no|category|tag)[-_].*|comments[-_](?:open|closed|enabled)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -69,6 +89,8 @@ class Block:
     depth: int = 0
     #: Whether its own markup calls it a menu, an advert, a comment or the like.
     is_furniture: bool = False
+    #: Whether it is furniture only for being a header, which an article may have too.
+    is_header: bool = False
     #: The element around it, or itself, that is marked as an article.
     article: Block | None = None
     in_main: bool = False
@@ -170,10 +192,13 @@ class _LineReader(HTMLParser):
         signs = names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
         if parent.article or parent.in_main or names & _ARTICLE_NAMES:
             signs.discard("header")
+        if FURNITURE_CAPTION.fullmatch(label := attributes.get("aria-label", "")):
+            signs.add(label)
 
         # By the HTML standard, an article inside an article is a comment on it or a teaser.
         is_nested = tag == "article" and parent.article is not None
         block.is_furniture = bool(signs) or is_nested
+        block.is_header = signs == {"header"}
         self.blocks.append(block)
         return block
 
@@ -201,7 +226,8 @@ def _names(attributes: dict[str, str]) -> set[str]:
     """The words of an element's class, id and role."""
     if not attributes:
         return set()
-    named = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    classes = filterfalse(_DESCRIPTIVE_CLASS.fullmatch, attributes.get("class", "").split())
+    named = " ".join([*classes, attributes.get("id", ""), attributes.get("role", "")])
     return {word.lower() for word in _NAME_WORD.findall(named)}
 
 

@@ -34,6 +34,7 @@ def wrapped(tag: str, texts: list[str] = PARAGRAPHS) -> str:
 
 
 ARTICLE = f"<h1>{TITLE}</h1>{wrapped('p')}"
+START, REST = wrapped("p", PARAGRAPHS[:3]), wrapped("p", PARAGRAPHS[3:])
 COMMENTS = "".join(f'<div><a href="/u">ann</a><p>{prose(n, 60)}</p></div>' for n in range(30))
 
 LAYOUTS = {
@@ -65,6 +66,24 @@ LAYOUTS = {
     "form around everything": f"<form>{LINKS}<div>{ARTICLE}</div><button>Send</button></form>",
     "flat body": f"<title>Tab</title>{LINKS}{ARTICLE}{LINKS}<div>© 2031</div>",
     "unclosed and cut off": f"{LINKS}<article><h1>{TITLE}</h2><P><b>{'<p><i>'.join(PARAGRAPHS)}",
+    "captioned comments": f"<main>{ARTICLE}<section><h2>Comments (30)</h2>{COMMENTS}</section>",
+    "flat comments": f"{LINKS}<div>{ARTICLE}<h3>2 Responses</h3>{wrapped('p', [NOISE] * 2)}</div>",
+    "comments as articles": f"<div>{ARTICLE}</div><div>{wrapped('article', [NOISE] * 9)}</div>",
+    "captioned adverts": f"""<article><h1>{TITLE}</h1><p>Advertisement</p>{START}
+        <div><span>Sponsored</span><p>{NOISE}</p></div><ins class="adsbygoogle">{NOISE}</ins>
+        <div aria-label="Advertisement">{NOISE}</div>{REST}</article>""",
+    "captions amid the text": f"""<article><h1>{TITLE}</h1><h5>3 comments</h5>{START}
+        <div><h3>Related articles</h3><p>{NOISE}</div><h4>Advertisement</h4>{REST}</article>""",
+    "classes that only describe": f"""<div class="page has-sidebar">
+        <div class="post tag-ads comments-open"><h2>{TITLE}</h2>{wrapped("p")}</div>
+        <div class="sidebar">{NOISE}</div></div><div class="comments">{COMMENTS}</div>""",
+    "title in a header": f"""<header>{LINKS}</header>
+        <div><div class="page-header"><h1>{TITLE}</h1></div>{wrapped("p")}</div>""",
+    "lesser title apart": f"{LINKS}<div><h2>{TITLE}</h2><div>{wrapped('p')}</div></div>{LINKS}",
+    "site name as top heading": f"""<div><h1><a href="/">Site</a></h1></div>
+        <div><h2>{TITLE}</h2>{wrapped("p")}</div>""",
+    "unlike parts under one title": f"""<div><h1>{TITLE}</h1><div class="intro">{START}</div>
+        <div class="ad">{NOISE}</div><div>{REST}</div><div><p>{NOISE}</p>{LINKS}</div></div>""",
 }
 
 
@@ -73,6 +92,13 @@ def test_every_layout_gives_just_the_article(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_an_article_about_comments_keeps_its_section_and_list():
+    page = f"""<article><h1>Comments</h1><ul><li>Comments<li>Strings</ul>
+        <h2>Comments</h2><p>{NOISE}</p><h2>Strings</h2><p>{NOISE}</p></article>"""
+    expected = ["Comments", "Comments", "Strings", "Comments", NOISE, "Strings", NOISE]
+    assert main_text(page).split("\n") == expected
+
+
 def test_references_white_space_and_inline_markup():
     page = """<p> A &amp;amp; B&nbsp;&#233;&#x1F600;\n\t&lt;p&gt; un<b>bro</b>ken,
         see <a href="/x">this</a><span class="ad">no</span> page. </p>"""
@@ -97,10 +123,11 @@ def test_the_threshold_separates_two_clusters():
 
 _TAGS = "p div a span li td h1 article main nav form script title svg br section pre".split()
 _SOUP = [*(f"<{end}{t}>" for t in _TAGS for end in ("", "/")), "<a href=x>", "<p hidden>", "<p/>"]
+_STRAYS = ["<", "&", "<!--", "<![x", "<?", "<header>", "<h2>Comments</h2>", "Advertisement"]
 
 
 @settings(max_examples=1000)
-@given(st.lists(st.sampled_from([*_SOUP, *["word ", NOISE] * 8, "<", "&", "<!--", "<![x", "<?"])))
+@given(st.lists(st.sampled_from([*_SOUP, *["word ", NOISE] * 8, *_STRAYS])))
 def test_no_tag_soup_raises_or_gives_untidy_lines(pieces):
     text = main_text("".join(pieces))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())
