@@ -10,6 +10,7 @@ time linear in the length of a piece, where plain merging is quadratic.
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Callable, Hashable
 from itertools import pairwise
@@ -31,6 +32,20 @@ from plumbline.sources.storage import extent, read_text
 #: The split pattern of the byte-level vocabularies. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16. For tiktoken they are neither.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CLASS = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CHARACTERS)
+
+# Looking behind spares common characters the walk through all those ranges.
+_NEWER = re.compile(rf"[^\x00-\u0557](?<=[{_NEWER_CLASS}])")
+
 #: The largest rank file that is sent to the executors; it would hold millions of tokens.
 MAX_VOCABULARY_BYTES = 64 << 20
 
@@ -104,7 +119,7 @@ class BacktrackingEncoder:
     """Encodes single texts. Bytes are held as Latin-1 strings, which the automaton can search."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._tokens = {rank: token for token, rank in self._ranks.items()} | {_NO_TOKEN: ""}
         self._automaton = ahocorasick.Automaton()
@@ -117,8 +132,14 @@ class BacktrackingEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of all pieces of ``text``."""
-        pieces = self._split(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self.split(text))), np.int32)
+
+    def split(self, text: str) -> list[str]:
+        """The matches of the split pattern, with its classes as in Unicode 16."""
+        masked, n_newer = _NEWER.subn("\N{REPLACEMENT CHARACTER}", text)
+        if not n_newer:
+            return self._pattern.findall(text, concurrent=False)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")

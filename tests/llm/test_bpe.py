@@ -29,7 +29,7 @@ def tokenizer(spark) -> Tokenizer:
 
 @settings(max_examples=500)
 @given(
-    st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+    st.text(st.characters(exclude_categories=["Cs"]))
     | st.text(" \n\t\r\x1c\x85\xa0'stdlre01=-.é", max_size=60)
 )
 def test_any_text_gets_the_same_ids_as_by_merging(encoder, merging_encoder, text):
@@ -47,6 +47,20 @@ def test_it_holds_even_if_ranks_are_arbitrary_and_tokens_unreachable(tokens, tex
     assert BacktrackingEncoder(ranks, ".+").encode(text).tolist() == merging.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_in_the_same_class_as_for_tiktoken(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {token: rank for rank, token in enumerate(SINGLE_BYTES)}
+    merging = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    matched = "".join(BacktrackingEncoder(ranks, pattern).split(everything))
+    assert not set(matched) ^ set(merging.decode(merging.encode_ordinary(everything)))
+
+
+def test_a_letter_newer_than_tiktoken_splits_as_a_symbol(encoder, merging_encoder):
+    text = "it\U000323b0's \u088f're 1\U00011de0'd"
+    assert encoder.encode(text).tolist() == merging_encoder.encode_ordinary(text)
+
+
 def test_giant_pieces_and_full_memos_change_nothing(ranks, merging_encoder, monkeypatch):
     monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 50)
     text = "a" * 20_001 + " " * 5001 + "=" * 1001 + prose(0, 2000).replace(" ", "") + prose(1, 500)
