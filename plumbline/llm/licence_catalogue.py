@@ -43,7 +43,11 @@ _CREATIVE_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Endings of file names in ``licences/``: a source header, and a licence as published, title and all.
 _HEADER = ".header"
+_FULL = ".full"
+
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
@@ -61,13 +65,20 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _full_texts() -> Iterator[tuple[str, str]]:
-    """Licences with and without a title; source headers whole and by their first paragraph."""
+    """Each file's text, and the forms in which projects copy it.
+
+    Short licences gain a title, long ones lose their appendix, and headers their later paragraphs.
+    """
     for file in resources.files(__package__).joinpath("licences").iterdir():
         name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
-        licence = name.removesuffix(_HEADER)
+        licence = name.removesuffix(_HEADER).removesuffix(_FULL)
         yield licence, text
         if name.endswith(_HEADER):
             yield licence, text.partition("\n\n")[0]
+        elif name.endswith(_FULL):
+            terms, ending, _ = text.partition(_END_OF_TERMS)
+            if ending:
+                yield from ((licence, terms), (licence, terms + ending))
         else:
             for title in (f"{name} License", f"The {name} License", f"The {name} License ({name})"):
                 yield licence, f"{title}\n{text}"

@@ -19,7 +19,7 @@ from plumbline.operators.lookup import Lookup
 
 #: Words that mean the same in a licence: patterns over lower-case words, and what they become.
 EQUIVALENT_SPELLINGS = {
-    "licenc(e|es|ed|ing)": "licens$1",
+    "licenc(e|es|ed|ing|ees?|ors?|able)": "licens$1",
     "sub ?licen[cs]e": "sublicense",
     "non (commercial|infringement)": "non$1",
     "acknowledgement": "acknowledgment",

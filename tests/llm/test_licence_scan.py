@@ -26,6 +26,7 @@ def as_comment(text: str, marker: str, width: int) -> str:
 
 
 MIT, BSD, APACHE = map(known_text, ["MIT", "BSD-3-Clause", "Apache-2.0.header"])
+FULL_APACHE, FULL_GPL = map(known_text, ["Apache-2.0.full", "GPL-3.0.full"])
 
 #: Each text, the licences in it, and whether it is nothing but a licence.
 CASES = {
@@ -41,6 +42,18 @@ CASES = {
     ),
     "secure link": (APACHE.replace("http:", "https:"), ["Apache-2.0"], True),
     "source header": (f"{textwrap.indent(APACHE, '// ')}\nint main() {{}}", ["Apache-2.0"], False),
+    "long, quoting a header": (FULL_GPL.replace("License", "Licence"), ["GPL-3.0"], True),
+    "appendix filled in": (
+        FULL_APACHE.replace("[yyyy] [name of copyright owner]", "2031 Jo Doe"),
+        ["Apache-2.0"],
+        True,
+    ),
+    "appendix left out": (FULL_APACHE.partition("APPENDIX: How")[0], ["Apache-2.0"], True),
+    "long, one word changed": (
+        FULL_APACHE.partition("APPENDIX: How")[0].replace("irrevocable", "revocable", 1),
+        [],
+        False,
+    ),
     "two notices": (
         f"{prose(0, 30)}\n// SPDX-License-Identifier: MIT\nDistributed under the GNU GPL v3.",
         ["GPL-3.0", "MIT"],
