@@ -43,7 +43,7 @@ _CREATIVE_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-# Endings of file names in ``licences/``: a source header, and a licence as published, title and all.
+# Endings of file names in ``licences/``: a source header, and a licence with its own title.
 _HEADER = ".header"
 _FULL = ".full"
 
