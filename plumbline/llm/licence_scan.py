@@ -3,19 +3,24 @@
 A canonical text ignores what does not change a licence's meaning: case, punctuation, comment
 markers, line wrapping, copyright lines and equivalent spellings. Each document is digested as a
 whole, which finds licence files. Its paragraphs and lines are digested too, which finds a notice
-within a longer text. A match always covers an entire known text, so a licence with a changed word
-is not reported, and neither is a sentence that merely mentions one.
+within a longer text. So is every run of lines that opens like a known text, is exactly as long, and
+ends with a paragraph, which finds a full licence in a README or a source file. A match always
+covers an entire known text, so a licence with a changed word is not reported, and neither is a
+sentence that merely mentions one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions import sql
 from plumbline.llm.text import computed_once, let, or_empty
 from plumbline.operators.lookup import Lookup
+from plumbline.runtime import checkpoint, collect_small
 
 #: Words that mean the same in a licence: patterns over lower-case words, and what they become.
 EQUIVALENT_SPELLINGS = {
@@ -43,6 +48,14 @@ _COPYRIGHT_LINE = (
 )
 _RESERVATION = "allrightsreserved"
 
+#: The most pairs of opening and length that a catalogue may have. The SPDX list has under 1,000.
+MAX_OPENINGS = 100_000
+
+# In canonical characters. A shorter text is found only as a whole line, paragraph or document.
+_OPENING_CHARS = 64
+
+_RUN = "struct<n_rows: int, n_bytes: int>"
+
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per distinct ``doc_id``, with the ``catalogue``'s licences found in its text.
@@ -53,10 +66,12 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     nothing. Rows that share an id, or have none, pool their findings.
     """
     known = catalogue.select("licence", _squeezed(canonical_lines("text")).alias("canonical"))
-    digests = known.where("canonical != ''").select("licence", _digest("canonical")).distinct()
+    known = checkpoint(known).where("canonical != ''")
+    digests = known.select("licence", _digest("canonical")).distinct()
 
     lines = docs.select("doc_id", computed_once(canonical_lines("text")).alias("lines"))
-    passages = lines.select("doc_id", F.posexplode(_passages(F.col("lines"))).alias("at", "text"))
+    candidates = _passages(F.col("lines"), _lengths_by_opening(known))
+    passages = lines.select("doc_id", F.posexplode(candidates).alias("at", "text"))
     keyed = passages.select("doc_id", "at", _digest(_squeezed(F.col("text"))))
     matched = Lookup(digests, ["digest"]).attach(keyed, "left")
 
@@ -101,10 +116,65 @@ def _across_lines(variant: str) -> str:
     return variant.replace(" ", r"(?: ?\n ?| )")
 
 
-def _passages(lines: Column) -> Column:
-    """The whole text, and then each paragraph and line that differs from it."""
+def _lengths_by_opening(known: DataFrame) -> dict[str, list[int]]:
+    """The first characters of the known texts, and the sizes in bytes of those that open so."""
+    shapes = known.where(F.length("canonical") >= _OPENING_CHARS).select(
+        F.substring("canonical", 1, _OPENING_CHARS), F.octet_length("canonical")
+    )
+    lengths: dict[str, list[int]] = {}
+    for opening, n_bytes in collect_small(shapes.distinct(), MAX_OPENINGS, "known licence texts"):
+        lengths.setdefault(opening, []).append(n_bytes)
+    return lengths
+
+
+def _passages(lines: Column, lengths: Mapping[str, Sequence[int]]) -> Column:
+    """The whole text, then each paragraph, line and likely run of lines that differs from it."""
     paragraphs = F.split(lines, r"\n[ \n]*\n")
-    return F.array_distinct(F.concat(F.array(lines), paragraphs, F.split(lines, "\n")))
+    passages = [F.array(lines), paragraphs, F.split(lines, "\n")]
+    if lengths:
+        dense = F.replace(F.replace(lines, F.lit(" ")), F.lit(_RESERVATION))
+        rows = F.split(F.regexp_replace(dense, r"\n\n\n+", "\n\n"), "\n")
+        passages.append(let(rows, lambda bound: _likely_runs(bound, lengths)))
+    return F.array_distinct(F.concat(*passages))
+
+
+def _likely_runs(rows: Column, lengths: Mapping[str, Sequence[int]]) -> Column:
+    """The runs of ``rows`` that have the opening and the size of a known text.
+
+    Rows are lines without blanks. No two empty ones are neighbours, so n characters lie within
+    2n rows, and the work for a row does not grow with the document.
+    """
+    sizes_by_opening = F.expr(sql.numbers_by_text(lengths)).cast("map<string, array<int>>")
+
+    def runs_from(opening: Column, first: Column) -> Column:
+        sizes = F.try_element_at(sizes_by_opening, opening)
+        runs = F.transform(sizes, lambda n_bytes: _run_of_size(rows, first, n_bytes))
+        return F.when(opening.isin(*lengths), runs)
+
+    def all_runs(heads: Column) -> Column:
+        def opening_at(_: Column, first: Column) -> Column:
+            following = F.concat_ws("", F.slice(heads, first + 1, 2 * _OPENING_CHARS))
+            return F.substring(following, 1, _OPENING_CHARS)
+
+        runs = F.transform(F.transform(heads, opening_at), runs_from)
+        return F.array_compact(F.flatten(F.array_compact(runs)))
+
+    return let(F.transform(rows, lambda row: F.substring(row, 1, _OPENING_CHARS)), all_runs)
+
+
+def _run_of_size(rows: Column, first: Column, n_bytes: Column) -> Column:
+    """The rows from ``first`` on, joined, if a paragraph ends after just ``n_bytes``; else null."""
+
+    def extended(run: Column, row: Column) -> Column:
+        longer = F.struct(run["n_rows"] + 1, run["n_bytes"] + F.octet_length(row)).cast(_RUN)
+        return F.when(run["n_bytes"] < n_bytes, longer).otherwise(run)
+
+    def joined(run: Column) -> Column:
+        fits = (run["n_bytes"] == n_bytes) & (or_empty(F.get(rows, first + run["n_rows"])) == "")
+        return F.when(fits, F.concat_ws("", F.slice(rows, first + 1, run["n_rows"])))
+
+    no_rows = F.struct(F.lit(0), F.lit(0)).cast(_RUN)
+    return F.aggregate(F.slice(rows, first + 1, 2 * n_bytes), no_rows, extended, joined)
 
 
 def _squeezed(passage: Column) -> Column:

@@ -59,6 +59,26 @@ CASES = {
         ["GPL-3.0", "MIT"],
         False,
     ),
+    "inside a README": (
+        f"# Tool\n\n{prose(1, 80)}\n## Terms\n{MIT}\n## Thanks\n{prose(2, 20)}",
+        ["MIT"],
+        False,
+    ),
+    "above source code": (
+        f"/*\n{textwrap.indent(BSD, ' * ')} */\nint main() {{}}",
+        ["BSD-3-Clause"],
+        False,
+    ),
+    "a word to a paragraph": ("\n\n\n\n".join(["Intro", *MIT.split(), "Outro"]), ["MIT"], False),
+    "bundled": (
+        f"{LONG_TEXT}\n{FULL_GPL}\n-----\n{MIT}\n-----\n{BSD}",
+        ["BSD-3-Clause", "GPL-3.0", "MIT"],
+        False,
+    ),
+    "bundled a thousand times": (f"A part\n{MIT}\n" * 1000, ["MIT"], False),
+    "inside, one letter changed": (f"Intro\n\n{MIT.replace('sell', 'tell')}\nOutro", [], False),
+    "inside, clause added": (f"Intro\n\n{MIT}Not for profit.\n\nOutro", [], False),
+    "inside, cut short": (f"Intro\n\n{MIT[:600]}", [], False),
     "at the very end": (f"{LONG_TEXT}\nLicenced under CC BY-SA 4.0", ["CC-BY-SA-4.0"], False),
     "footer": ("Hello.\nCopyright 2031 Doe. All Rights Reserved.", [ALL_RIGHTS_RESERVED], False),
     "one word changed": (MIT.replace("free of charge", "for a charge"), [], False),
