@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,12 @@ _CREDIBLE_SHARE = 0.1
 _SHORTEST_MENU = 3
 _LONGEST_ADVERT = 3
 
+# An element with this share of the lines spans the page.
+_PAGE_SHARE = 0.8
+
+# In characters: the line that names a comment's author and date.
+_LONGEST_BYLINE = 60
+
 _PAGE_TAGS = ("", "html", "body")
 _CAPTION_TAGS = HEADINGS | {"p", "div"}
 
@@ -71,6 +78,7 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     boxes, unlinked = _boxes(lines, blocks), n_chars - n_linked
     eligible = ~_marked_furniture(lines, blocks, unlinked, is_title)
     eligible &= ~_captioned_furniture(lines, boxes, eligible, is_title)
+    eligible &= ~_unnamed_comments(lines, blocks, eligible)
     eligible = _within_marked_article(lines, eligible, unlinked, is_title)
     prose = unlinked * eligible
     if not prose.any():
@@ -80,7 +88,7 @@ def main_text(html: str, smoothing: float = SMOOTHING) -> str:
     density = gaussian_smooth(np.log1p(prose / np.maximum(n_tags, 1)), smoothing) * eligible
     is_dense = density >= min(two_means_threshold(density), density[prose > 0].max())
 
-    is_link = 2 * n_linked > n_chars
+    is_link = np.fromiter(map(_is_link, lines), bool)
     titles = np.flatnonzero(is_title & eligible)
     containers = [line.block.article or box for line, box in zip(lines, boxes)]
     region = _main_region(lines, containers, prose * is_dense, titles, is_link)
@@ -119,7 +127,18 @@ def _marked_furniture(
     def wraps_the_article(block: Block) -> bool:
         """Such as a form around the whole page, or a class like ``sidebar-left``."""
         own_prose, n_titles, n_marked_titles = totals[block.end] - totals[block.first]
-        return n_marked_titles > 0 or 2 * own_prose > totals[-1, 0] and n_titles > 0
+        has_most = 2 * own_prose > totals[-1, 0]
+        return n_marked_titles > 0 or has_most and (n_titles > 0 or is_page_form(block))
+
+    def is_page_form(block: Block) -> bool:
+        """A form that spans the page and holds an article, or a menu and several paragraphs."""
+        if block.tag != "form" or block.end - block.first < _PAGE_SHARE * len(lines):
+            return False
+        own = lines[block.first : block.end]
+        n_links = sum(map(_is_link, own))
+        n_paragraphs = sum(line.block.tag == "p" and not _is_link(line) for line in own)
+        has_article = any(line.block.article is not block.article for line in own)
+        return has_article or n_links >= _SHORTEST_MENU and n_paragraphs > 1
 
     def heads_the_article(block: Block) -> bool:
         """A header with the page's only title, from which paragraphs go straight on."""
@@ -167,6 +186,34 @@ def _captioned_furniture(
     return _covered(((place, end_of(place)) for place in captions), len(lines))
 
 
+def _unnamed_comments(lines: list[Line], blocks: list[Block], eligible: np.ndarray) -> np.ndarray:
+    """Threads that follow the text: like boxes, each with a linked byline and then a message.
+
+    A thread closes the element that holds it. List items and boxes that open with a heading are
+    left alone, since articles use those for their own entries.
+    """
+    paragraphs = (place for place in np.flatnonzero(eligible) if lines[place].block.tag == "p")
+    text_start = next(paragraphs, len(lines))
+    siblings: dict[tuple, list[Block]] = {}
+    for block in blocks:
+        if block.tag == "div" and block.end - block.first > 1 and not block.article:
+            siblings.setdefault((block.parent, block.css_class), []).append(block)
+
+    def is_comment(block: Block) -> bool:
+        byline, message = lines[block.first], lines[block.first + 1]
+        is_signed = byline.link_chars > 0 and len(byline.text) <= _LONGEST_BYLINE
+        return is_signed and byline.block.tag not in TEXT_BLOCKS and not _is_link(message)
+
+    threads = (
+        (boxes[0].first, boxes[-1].end)
+        for (parent, _), boxes in siblings.items()
+        if len(boxes) > 1 and text_start < boxes[0].first and all(map(is_comment, boxes))
+        if all(one.end == following.first for one, following in pairwise(boxes))
+        if not eligible[boxes[-1].end : parent.end].any()
+    )
+    return _covered(threads, len(lines))
+
+
 def _within_marked_article(
     lines: list[Line], eligible: np.ndarray, prose: np.ndarray, is_title: np.ndarray
 ) -> np.ndarray:
@@ -281,6 +328,10 @@ def _kind(block: Block) -> tuple:
     return block.depth, block.tag, block.css_class
 
 
+def _is_link(line: Line) -> bool:
+    return 2 * line.link_chars > len(line.text)
+
+
 def _is_caption(line: Line) -> bool:
     return line.block.tag in _CAPTION_TAGS and bool(FURNITURE_CAPTION.fullmatch(line.text))
 

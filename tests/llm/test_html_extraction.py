@@ -64,6 +64,11 @@ LAYOUTS = {
     "teasers": f"""<article><h2><a href="/a">Other</a></h2><p>{prose(5, 20)}</p></article>
         <div>{ARTICLE}</div>{LINKS}""",
     "form around everything": f"<form>{LINKS}<div>{ARTICLE}</div><button>Send</button></form>",
+    "form around a lesser title": f"""<form>{LINKS}<div><h2>{TITLE}</h2>{wrapped("p")}</div>
+        <footer>{NOISE}</footer></form>""",
+    "form around an article": f"<form><article><h2>{TITLE}</h2>{wrapped('p')}</article></form>",
+    "unnamed comments in main": f'<main>{ARTICLE}<div class="x7">{COMMENTS}</div></main>',
+    "unnamed comments beside the text": f"<div>{ARTICLE}{COMMENTS}<form>{NOISE}</form></div>",
     "flat body": f"<title>Tab</title>{LINKS}{ARTICLE}{LINKS}<div>© 2031</div>",
     "unclosed and cut off": f"{LINKS}<article><h1>{TITLE}</h2><P><b>{'<p><i>'.join(PARAGRAPHS)}",
     "captioned comments": f"<main>{ARTICLE}<section><h2>Comments (30)</h2>{COMMENTS}</section>",
@@ -99,6 +104,22 @@ def test_an_article_about_comments_keeps_its_section_and_list():
     assert main_text(page).split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    "entry",
+    [
+        '<div><h3><a href="/x">A tool</a></h3><p>{}</p></div>',
+        '<div><p><a href="/x">A</a> tool</p><p>{}</p></div>',
+    ],
+)
+def test_an_article_that_ends_in_linked_entries_keeps_them(entry):
+    page = f"<main>{ARTICLE}{entry.format(NOISE) * 3}</main>"
+    assert main_text(page).split("\n") == BLOCKS + ["A tool", NOISE] * 3
+
+
+def test_a_page_that_is_only_a_form_has_no_article():
+    assert main_text(f"<form><h2>Sign up</h2>{wrapped('p', [NOISE] * 2)}<input></form>") == ""
+
+
 def test_references_white_space_and_inline_markup():
     page = """<p> A &amp;amp; B&nbsp;&#233;&#x1F600;\n\t&lt;p&gt; un<b>bro</b>ken,
         see <a href="/x">this</a><span class="ad">no</span> page. </p>"""
