@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,8 @@ SESSION_SETTINGS = {
 _METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
 _LARGEST_COMPILED_METHOD = 8000
 
+_TEMPORARY_SETTINGS_LOCK = threading.RLock()
+
 
 class TooLargeError(ValueError):
     """A result that has to fit in one process, such as a table of settings, does not."""
@@ -47,6 +50,22 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> None
             spark.conf.set(name, value)
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """:func:`set_defaults` for the block only.
+
+    Blocks in different threads take turns, so that none loses its settings when another ends.
+    """
+    with _TEMPORARY_SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            set_defaults(spark, settings)
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from plumbline.runtime import prepare_for_wide_tables
+from plumbline.runtime import prepare_for_wide_tables, temporary_defaults
 from plumbline.sources.storage import scratch_folder
 
 _CSV_DIALECT = {
@@ -26,6 +26,9 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "null
 
 FORMATS = tuple(_WRITE_OPTIONS)
 
+# By default a task has one file open at a time, and so first sorts all its rows by partition.
+_FILE_PER_PARTITION = {"spark.sql.maxConcurrentOutputFileWriters": 16}
+
 
 def input_table(
     spark: SparkSession,
@@ -50,11 +53,19 @@ def input_table(
 def write_table(
     table: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write ``table`` to ``path``, which must be new, and return it as read from there."""
+    """Write ``table`` to ``path``, which must be new, and return it as read from there.
+
+    With ``partition_by``, each row goes straight to its partition's file. Only a task that meets
+    too many partitions to keep a file open for each holds back its remaining rows to sort them.
+    """
     if file_format not in FORMATS:
         raise ValueError(f"The format must be one of {', '.join(FORMATS)}, not {file_format}.")
     writer = table.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-    writer.partitionBy(*partition_by).save(path)
+    if partition_by:
+        with temporary_defaults(table.sparkSession, _FILE_PER_PARTITION):
+            writer.partitionBy(*partition_by).save(path)
+    else:
+        writer.save(path)
     return read_table(table.sparkSession, path, file_format, table.schema)
 
 

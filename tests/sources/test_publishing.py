@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import subprocess
 import sys
+import time
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -44,6 +46,30 @@ def test_a_table_reads_back_with_the_same_values(spark, tmp_path, file_format):
     assert_rows(write_table(table, str(tmp_path / "t"), file_format), rows, rel=0, abs_tol=0)
 
 
+def test_partitions_are_written_while_their_rows_still_arrive(spark, tmp_path):
+    def end_with_the_number_of_files(batches):
+        for batch in batches:
+            yield batch
+        deadline = time.monotonic() + 20
+        while (n_files := len([*tmp_path.rglob("*.parquet")])) < 5 and time.monotonic() < deadline:
+            time.sleep(0.05)
+        yield pa.record_batch({"id": [n_files], "fold": [5]}, batch.schema)
+
+    rows = spark.range(0, 50_000, 1, 1).selectExpr("id", "id % 5 AS fold")
+    watched = rows.mapInArrow(end_with_the_number_of_files, "id long, fold long")
+    stored = write_table(watched, str(tmp_path / "t"), partition_by=["fold"])
+    assert_rows(stored.where("fold = 5"), [(5, 5)])
+    assert_rows(stored.where("fold < 5"), [(key, key % 5) for key in range(50_000)])
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_more_partitions_than_open_files_lose_no_row(spark, tmp_path, file_format):
+    rows = spark.range(0, 200, 1, 1).selectExpr("id", "nullif(id % 25, 0) AS part")
+    stored = write_table(rows, str(tmp_path / "t"), file_format, partition_by=["part"])
+    assert_rows(stored, [(key, key % 25 or None) for key in range(200)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_writing_never_overwrites(spark, tmp_path):
     (tmp_path / "precious").write_text("kept")
     with pytest.raises(AnalysisException):

@@ -45,6 +45,15 @@ def test_a_users_method_size_limit_is_left_alone(spark):
     assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "12345"
 
 
+def test_temporary_defaults_end_with_their_block_and_spare_the_users_settings(spark):
+    session, settings = spark.newSession(), {"team.own": "default", "team.open": "default"}
+    session.conf.set("team.own", "chosen")
+    with pytest.raises(InterruptedError), runtime.temporary_defaults(session, settings):
+        assert [session.conf.get(name) for name in settings] == ["chosen", "default"]
+        raise InterruptedError
+    assert [session.conf.get(name, None) for name in settings] == ["chosen", None]
+
+
 def test_only_the_block_that_cached_a_frame_releases_it(spark):
     frame = spark.range(17)
     with pytest.raises(InterruptedError), runtime.cached(frame):
