@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from plumbline.runtime import prepare_for_wide_tables, temporary_defaults
-from plumbline.sources.storage import scratch_folder
+from plumbline.runtime import prepare_for_wide_tables, set_defaults, temporary_defaults
+from plumbline.sources.storage import extent, scratch_folder
 
 _CSV_DIALECT = {
     "header": True,
@@ -26,6 +27,10 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "null
 
 FORMATS = tuple(_WRITE_OPTIONS)
 
+#: A task's share of a table's files, ahead of heavy work on each row. Codes and small numbers take
+#: about ten times their size in Parquet once they are cached or shuffled.
+SPLIT_BYTES = 16 << 20
+
 # By default a task has one file open at a time, and so first sorts all its rows by partition.
 _FILE_PER_PARTITION = {"spark.sql.maxConcurrentOutputFileWriters": 16}
 
@@ -39,15 +44,14 @@ def input_table(
 ) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder.
 
-    ``spread_by`` names a unique key. A table of a few splits, too few to occupy the cores, is dealt
-    out by it, which pays off before heavy work on each row. No other table is shuffled for this.
+    ``spread_by`` names a unique key, and prepares for heavy work on each row. Unless the session
+    has a split size, it gets :data:`SPLIT_BYTES`, so that more rows make more tasks rather than
+    larger ones. A small table whose splits are too few to occupy the cores is dealt out by the key.
+    No other table is shuffled for this.
     """
     prepare_for_wide_tables(spark)
     table = read_table(spark, f"{data_dir}/{name}.parquet", schema=schema)
-    cores = spark.sparkContext.defaultParallelism
-    if spread_by is not None and 1 < table.select().rdd.getNumPartitions() < cores:
-        return table.repartition(cores, spread_by)
-    return table
+    return table if spread_by is None else _spread(table, spread_by)
 
 
 def write_table(
@@ -89,3 +93,14 @@ def materialized(table: DataFrame) -> Iterator[DataFrame]:
     """
     with scratch_folder(table.sparkSession) as folder:
         yield write_table(table, f"{folder}/table")
+
+
+def _spread(table: DataFrame, key: str) -> DataFrame:
+    spark = table.sparkSession
+    set_defaults(spark, {"spark.sql.files.maxPartitionBytes": SPLIT_BYTES})
+    cores = spark.sparkContext.defaultParallelism
+    if not 1 < table.select().rdd.getNumPartitions() < cores:
+        return table
+    # With large splits Spark aims at one per core, so even a large table can fall just short.
+    n_bytes = sum(extent(spark, unquote(file))[1] for file in table.inputFiles())
+    return table.repartition(cores, key) if n_bytes <= cores * SPLIT_BYTES else table
